@@ -1,0 +1,63 @@
+"""Scoring with a pretrained two-class transformer that was exported to ONNX."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from threadtone.functions.text import MAX_TOKENS
+from threadtone.models.scorer import ModelScorer
+from threadtone.sources import storage
+
+PRETRAINED_MODEL = "distilbert-base-uncased-finetuned-sst-2-english"
+INFERENCE_BATCH = 32
+MAX_FILE_BYTES = 1 << 30
+
+GRAPH_FILE, TOKENIZER_FILE = "model.onnx", "tokenizer.json"
+
+
+class _OnnxClassifier:
+    """Runs a graph that maps token ids and an attention mask to the logits of NEGATIVE and POSITIVE."""
+
+    def __init__(self, files: dict[str, bytes]):
+        import onnxruntime
+        import tokenizers
+
+        self.tokenizer = tokenizers.Tokenizer.from_buffer(files[TOKENIZER_FILE])
+        self.tokenizer.enable_truncation(MAX_TOKENS)
+        self.tokenizer.no_padding()
+        # Spark already runs one worker per core.
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        self.session = onnxruntime.InferenceSession(files[GRAPH_FILE], options, ["CPUExecutionProvider"])
+        self.inputs = [node.name for node in self.session.get_inputs()]
+
+    def __call__(self, texts: pa.Array) -> np.ndarray:
+        distinct = texts.dictionary_encode()
+        encoded = [self.tokenizer.encode(text).ids for text in distinct.dictionary.to_pylist()]
+        lengths = np.array([len(ids) for ids in encoded])
+        log_odds = np.empty(len(encoded))
+        # Texts of similar length go together, so that little of the work is padding.
+        by_length = np.argsort(lengths, kind="stable")
+        for start in range(0, len(encoded), INFERENCE_BATCH):
+            batch = by_length[start : start + INFERENCE_BATCH]
+            mask = np.arange(lengths[batch[-1]]) < lengths[batch, None]
+            ids = np.zeros(mask.shape, np.int64)
+            ids[mask] = np.concatenate([encoded[at] for at in batch])
+            feed = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
+            logits = self.session.run(None, {name: feed[name] for name in self.inputs})[0]
+            log_odds[batch] = logits[:, 1] - logits[:, 0]
+        return log_odds[distinct.indices.to_numpy()]
+
+
+class TransformerScorer(ModelScorer):
+    """Scores 32 texts at a time, each cut to 512 tokens. Workers need ``onnxruntime`` and ``tokenizers``.
+
+    ``model_dir`` holds ``model.onnx`` and ``tokenizer.json``, on any file system that Spark can read.
+    """
+
+    def __init__(self, spark: SparkSession, model_dir: str, name: str = PRETRAINED_MODEL):
+        files = {
+            file: storage.read_bytes(spark, f"{model_dir}/{file}", MAX_FILE_BYTES)
+            for file in (GRAPH_FILE, TOKENIZER_FILE)
+        }
+        super().__init__(spark, name, files, _OnnxClassifier)
