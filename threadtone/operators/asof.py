@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.functions.times import MINUTE, time_slot
-from threadtone.operators.running import running
+from threadtone.operators.running import Running
 from threadtone.operators.skew import find_hot_keys
 
 
@@ -50,5 +50,6 @@ def _match_in_blocks(requests: DataFrame, versions: DataFrame, name: str, key: S
         .groupBy(*key, at)
         .agg(F.max(name).alias(name), F.max("_asked").alias("_asked"))
     )
-    answers = running(instants, name, F.max, F.col(name), by=key, order=[at], block=time_slot(at, MINUTE))
-    return requests.join(answers.where("_asked"), [*key, at], "left").select(*requests.columns, name)
+    latest = Running(name, F.max, F.col(name), by=key, order=[at], block=time_slot(at, MINUTE))
+    answers = latest.add_in_blocks(instants).where("_asked")
+    return requests.join(answers, [*key, at], "left").select(*requests.columns, name)

@@ -8,11 +8,11 @@ listed ``keep`` discoveries later are settled by alternating two parallel steps,
 to repeats. Each pass gets a longer beginning of every feed right, and the fixed point is the sequential result.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.times import MINUTE, time_slot
-from threadtone.operators.running import running
+from threadtone.operators.running import Running
 from threadtone.sources.storage import materialize
 
 MEMORY_LIMIT = 10_000
@@ -45,8 +45,12 @@ def emit_new_ids(polls: DataFrame, limit: int = MEMORY_LIMIT, keep: int = MEMORY
 
 
 def _numbered(emissions: DataFrame) -> DataFrame:
-    block = time_slot("place.polled_at", MINUTE)
-    return materialize(running(emissions, "emit_no", F.sum, F.lit(1), by=["feed_id"], order=["place"], block=block))
+    emit_no = Running("emit_no", F.sum, F.lit(1), by=["feed_id"], order=["place"], block=_minute())
+    return materialize(emit_no.add_to(emissions))
+
+
+def _minute() -> Column:
+    return time_slot("place.polled_at", MINUTE)
 
 
 def _late_returns(sightings: DataFrame, discoveries: DataFrame, keep: int) -> DataFrame | None:
@@ -66,15 +70,9 @@ def _repeats(returns: DataFrame, emitted: DataFrame, limit: int, keep: int) -> D
     overflow = F.col("emit_no") - (limit + 1)
     cuts = emitted.where((overflow >= 0) & (overflow % (limit + 1 - keep) == 0))
     is_cut = F.col("item_id").isNull()
-    timeline = running(
-        returns.unionByName(cuts.select("feed_id", "place"), allowMissingColumns=True),
-        "last_cut",
-        F.max,
-        F.when(is_cut, F.col("place")),
-        by=["feed_id"],
-        order=["place", is_cut],
-        block=time_slot("place.polled_at", MINUTE),
-    )
+    cut_place = F.when(is_cut, F.col("place"))
+    last_cut = Running("last_cut", F.max, cut_place, by=["feed_id"], order=["place", is_cut], block=_minute())
+    timeline = last_cut.add_to(returns.unionByName(cuts.select("feed_id", "place"), allowMissingColumns=True))
     return materialize(
         timeline.where(~is_cut & (F.col("last_cut") >= F.col("displaced_at")))
         .groupBy(*_ITEM, "last_cut")

@@ -11,7 +11,7 @@ from threadtone.functions.posts import post_type
 from threadtone.functions.times import MINUTE, seconds_between, shift, time_slot, utc_day, utc_text
 from threadtone.operators.archive_health import WRITE_ORDER
 from threadtone.operators.latest import last_per_key
-from threadtone.operators.running import running
+from threadtone.operators.running import Running
 from threadtone.operators.skew import lookup
 from threadtone.schemas import CACHE_FIELDS
 
@@ -127,8 +127,7 @@ def stats_history(archive: DataFrame) -> DataFrame:
         .groupBy("last_batch_time")
         .agg(F.sum("change").alias("change"))
     )
-    timeline = running(
-        changes.unionByName(batches, allowMissingColumns=True),
+    cached = Running(
         "total_posts_cached",
         F.sum,
         F.col("change"),
@@ -136,6 +135,7 @@ def stats_history(archive: DataFrame) -> DataFrame:
         order=["last_batch_time", F.col("change").isNull()],
         block=time_slot("last_batch_time", MINUTE),
     )
+    timeline = cached.add_in_blocks(changes.unionByName(batches, allowMissingColumns=True))
     return timeline.where(F.col("change").isNull()).select(*batches.columns, "total_posts_cached")
 
 

@@ -14,7 +14,7 @@ from threadtone.operators.drift_tests import (
     with_alert,
     with_ks_p_value,
 )
-from threadtone.operators.running import running
+from threadtone.operators.running import Running
 from threadtone.sources.storage import materialize
 
 MONITORED = ("score", "num_comments", "sentiment_score")
@@ -96,8 +96,7 @@ def batch_verdicts(report: DataFrame, archive: DataFrame) -> DataFrame:
 
 def alert_episodes(verdicts: DataFrame) -> DataFrame:
     """Each stretch of successive alerting batches of a run. Its batches share the calm batch that ends it."""
-    resolved = running(
-        materialize(verdicts),
+    next_calm = Running(
         "next_calm",
         F.min,
         F.when(~F.col("drift_alert"), F.struct("batch_id", "checked_at")),
@@ -106,7 +105,8 @@ def alert_episodes(verdicts: DataFrame) -> DataFrame:
         block=-F.shiftright("batch_id", 16),
     )
     return (
-        resolved.where("drift_alert")
+        next_calm.add_to(materialize(verdicts))
+        .where("drift_alert")
         .groupBy("run_id", "next_calm")
         .agg(
             F.min("batch_id").alias("first_batch_id"),

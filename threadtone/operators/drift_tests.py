@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.statistics import chi_square_p_value, kolmogorov_p_value
 from threadtone.operators.quantiles import order_statistics
-from threadtone.operators.running import magnitude_block, running
+from threadtone.operators.running import Running, magnitude_block
 from threadtone.sources.storage import materialize
 
 SIGNIFICANCE = 0.05
@@ -43,16 +43,8 @@ def value_counts(rows: DataFrame, by: Sequence[str], features: Sequence[str], dt
 def _cumulative(counts: DataFrame, by: Sequence[str], side: str) -> DataFrame:
     """From the column ``<side>_n``, add ``<side>_upto`` (rows at or below the value) and ``<side>_rows``."""
     value = F.col("value")
-    return running(
-        counts,
-        f"{side}_upto",
-        F.sum,
-        F.col(f"{side}_n"),
-        by=by,
-        order=[value],
-        block=magnitude_block(value),
-        total=f"{side}_rows",
-    )
+    upto = Running(f"{side}_upto", F.sum, F.col(f"{side}_n"), by, [value], magnitude_block(value), total=f"{side}_rows")
+    return upto.add_to(counts)
 
 
 def _curves(baseline: DataFrame, current: DataFrame, by: Sequence[str], scope: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.times import MINUTE, time_slot
 from threadtone.operators.latest import last_per_key
-from threadtone.operators.running import running
+from threadtone.operators.running import Running
 from threadtone.sources.storage import materialize
 
 POLL_CAP = 50
@@ -60,16 +60,10 @@ def take_new_ids(
 
 def _cut_into_blocks(polls: DataFrame, block_ids: int) -> DataFrame:
     ids = F.coalesce(F.array_distinct(F.array_compact("ids")), F.array())
-    counted = running(
-        polls.select("poll_id", "feed_id", "polled_at", ids.alias("ids"), (F.size(ids) + 1).alias("work")),
-        "work_so_far",
-        F.sum,
-        F.col("work"),
-        by=["feed_id"],
-        order=["polled_at", "poll_id"],
-        block=time_slot("polled_at", MINUTE),
-    )
-    return counted.withColumn("block", F.expr(f"work_so_far div {block_ids}")).drop("work", "polled_at")
+    lists = polls.select("poll_id", "feed_id", "polled_at", ids.alias("ids"), (F.size(ids) + 1).alias("work"))
+    minute = time_slot("polled_at", MINUTE)
+    work = Running("work_so_far", F.sum, F.col("work"), by=["feed_id"], order=["polled_at", "poll_id"], block=minute)
+    return work.add_to(lists).withColumn("block", F.expr(f"work_so_far div {block_ids}")).drop("work", "polled_at")
 
 
 def _closed_ids(blocks: DataFrame, taken: DataFrame | None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.strict_json import as_integer, as_string
 from threadtone.functions.times import parse_iso_time, utc_text
-from threadtone.operators.running import running
+from threadtone.operators.running import Running
 from threadtone.operators.validation import invalid, malformed, missing, read_members
 from threadtone.schemas import POSITION_FIELDS, POST_FIELDS
 from threadtone.sources.storage import materialize
@@ -95,15 +95,8 @@ def partition_progress(messages: DataFrame) -> DataFrame:
         .groupBy(*POSITION_FIELDS, "sent_at", F.col("reason").isNotNull().alias("is_rejected"))
         .agg(F.count("*").alias("deliveries"))
     )
-    ordered = running(
-        materialize(positions),
-        "newest_before",
-        F.max,
-        F.col("sent_at"),
-        by=["partition_id"],
-        order=["msg_offset"],
-        block=offset_block(),
-    )
+    newest = Running("newest", F.max, F.col("sent_at"), by=["partition_id"], order=["msg_offset"], block=offset_block())
+    ordered = newest.add_to(materialize(positions))
     distinct, deliveries = F.count("*"), F.sum("deliveries")
     first_offset, next_offset = F.min("msg_offset"), F.max("msg_offset") + 1
     return ordered.groupBy("partition_id").agg(
@@ -113,6 +106,6 @@ def partition_progress(messages: DataFrame) -> DataFrame:
         first_offset.alias("first_offset"),
         next_offset.alias("next_offset"),
         (next_offset - first_offset - distinct).alias("missing_offsets"),
-        F.count_if(F.col("sent_at") < F.col("newest_before")).alias("late"),
+        F.count_if(F.col("sent_at") < F.col("newest")).alias("late"),
         F.count_if("is_rejected").alias("rejected"),
     )

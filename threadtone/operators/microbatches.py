@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.times import micros
 from threadtone.operators.messages import offset_block
-from threadtone.operators.running import running
+from threadtone.operators.running import Running
 from threadtone.sources.storage import materialize
 
 BATCH_SIZE = 100
@@ -40,7 +40,8 @@ def assign_batches(
     if not 0 < size <= block_rows:
         raise ValueError("size must be positive and at most block_rows")
     timed = materialize(messages.select("partition_id", "msg_offset", F.unix_micros("sent_at").alias("sent")))
-    numbered = running(timed, "no", F.sum, F.lit(1), by=["partition_id"], order=["msg_offset"], block=offset_block())
+    number = Running("no", F.sum, F.lit(1), by=["partition_id"], order=["msg_offset"], block=offset_block())
+    numbered = number.add_to(timed)
 
     # A block also sees the first messages of the next, where its last batch may end.
     own_block = F.expr(f"(no - 1) div {block_rows}")

@@ -1,60 +1,79 @@
 """Running aggregates over groups of any size."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from threadtone.operators.skew import find_hot_keys
 
-def running(
-    rows: DataFrame,
-    name: str,
-    aggregate: Callable[[str], Column],
-    value: Column,
-    *,
-    by: Sequence[str],
-    order: Sequence[Column | str],
-    block: Column,
-    include_current: bool = True,
-    total: str | None = None,
-) -> DataFrame:
-    """Add column ``name``: the sum, minimum or maximum of ``value`` so far within each group ``by``.
-
-    A plain window would put each group into one task. Here ``block``, which must not decrease along ``order``,
-    cuts groups into pieces. Only one summary per block is ordered across its group; each block then receives
-    what came before it as a leading row and is finished on its own.
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+@dataclass(frozen=True, eq=False)
+class Running:
+    """A column ``name`` with the sum, minimum or maximum of ``value`` so far within each group ``by``.
+
+    A plain window puts each group into one task. A group too large for that is cut into pieces by ``block``,
+    which must not decrease along ``order``. Only one summary per block is ordered across the group; each block
+    then receives what came before it as a leading row and is finished on its own.
 
     If ``total`` is given, a column of that name holds the aggregate of the whole group.
     """
-    marked = rows.withColumns({"_block": block, "_value": value, "_is_row": F.lit(True)})
-    group = Window.partitionBy(*by).orderBy("_block")
-    earlier_blocks = group.rowsBetween(Window.unboundedPreceding, -1)
-    all_blocks = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lead_ins = (
-        marked.groupBy(*by, "_block")
-        .agg(aggregate("_value").alias("_summary"))
-        .select(
-            *by,
-            "_block",
-            aggregate("_summary").over(earlier_blocks).alias("_value"),
-            aggregate("_summary").over(all_blocks).alias("_total"),
-            F.lit(False).alias("_is_row"),
+
+    name: str
+    aggregate: Callable[[Column | str], Column]
+    value: Column
+    by: Sequence[str]
+    order: Sequence[Column | str]
+    block: Column
+    include_current: bool = True
+    total: str | None = None
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Add the column, cutting only hot groups. They are found by a scan, so ``rows`` should be cheap to read."""
+        is_hot = find_hot_keys(rows, self.by)
+        if is_hot is None:
+            return self._add_per_group(rows)
+        return self._add_per_group(rows.where(~is_hot)).unionByName(self.add_in_blocks(rows.where(is_hot)))
+
+    def add_in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Add the column, cutting every group. Use this for groups that are known to be large."""
+        marked = rows.withColumns({"_block": self.block, "_value": self.value, "_is_row": F.lit(True)})
+        blocks = Window.partitionBy(*self.by).orderBy("_block")
+        combined = self.aggregate("_summary")
+        lead_ins = (
+            marked.groupBy(*self.by, "_block")
+            .agg(self.aggregate("_value").alias("_summary"))
+            .select(
+                *self.by,
+                "_block",
+                combined.over(blocks.rowsBetween(Window.unboundedPreceding, -1)).alias("_value"),
+                combined.over(blocks.rowsBetween(*_WHOLE)).alias("_total"),
+                F.lit(False).alias("_is_row"),
+            )
+        )
+        so_far = self._so_far(Window.partitionBy(*self.by, "_block").orderBy("_is_row", *self.order))
+        results = {self.name: self.aggregate("_value").over(so_far)}
+        if self.total:
+            results[self.total] = F.first("_total").over(so_far)
+        return (
+            marked.unionByName(lead_ins, allowMissingColumns=True)
+            .withColumns(results)
+            .where("_is_row")
+            .drop("_block", "_value", "_total", "_is_row")
         )
-    )
-    so_far = (
-        Window.partitionBy(*by, "_block")
-        .orderBy("_is_row", *order)
-        .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    )
-    results = {name: aggregate("_value").over(so_far)}
-    if total:
-        results[total] = F.first("_total").over(so_far)
-    return (
-        marked.unionByName(lead_ins, allowMissingColumns=True)
-        .withColumns(results)
-        .where("_is_row")
-        .drop("_block", "_value", "_total", "_is_row")
-    )
+
+    def _add_per_group(self, rows: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*self.by).orderBy(*self.order)
+        results = {self.name: self.aggregate(self.value).over(self._so_far(group))}
+        if self.total:
+            results[self.total] = self.aggregate(self.value).over(group.rowsBetween(*_WHOLE))
+        return rows.withColumns(results)
+
+    def _so_far(self, window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(Window.unboundedPreceding, 0 if self.include_current else -1)
 
 
 def magnitude_block(value: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.functions.times import slot_start
-from threadtone.operators.running import running
+from threadtone.operators.running import Running
 
 REQUEST_COUNTER = "api_request_count_total"
 LATENCY_BUCKETS = "api_request_latency_seconds_bucket"
@@ -19,26 +19,24 @@ _PANEL = ["window_start", "endpoint", "method"]
 def counter_increases(samples: DataFrame, metric: str, labels: Sequence[str], window: timedelta) -> DataFrame:
     """Each reading of ``metric`` but a series' first, with its ``increase`` and ``window_start``.
 
-    A reading below the one before marks a restart (``is_reset``), after which the counter began at zero.
+    A reading below the one before marks a restart (``is_reset``), after which the counter began at zero. A sample
+    that was shipped twice follows its own copy, and is dropped for that without a shuffle of its own.
     """
-    readings = (
-        samples.where((F.col("metric") == metric) & F.col("reading").isNotNull())
-        .select("series_id", "scraped_at", "reading", *labels)
-        .distinct()
-        .withColumn("window_start", slot_start("scraped_at", window))
+    reading, previous = F.col("reading"), F.col("previous.reading")
+    readings = samples.where((F.col("metric") == metric) & reading.isNotNull()).select(
+        "series_id", "scraped_at", reading, *labels, slot_start("scraped_at", window).alias("window_start")
     )
-    linked = running(
-        readings,
+    sample_before = Running(
         "previous",
         F.max,
-        F.struct("scraped_at", "reading"),
+        F.struct("scraped_at", reading),
         by=["series_id"],
         order=["scraped_at"],
         block=F.col("window_start"),
         include_current=False,
     )
-    reading, previous = F.col("reading"), F.col("previous.reading")
-    return linked.where(previous.isNotNull()).select(
+    linked = sample_before.add_to(readings)
+    return linked.where(F.col("previous.scraped_at") < F.col("scraped_at")).select(
         "window_start",
         *labels,
         (reading < previous).alias("is_reset"),

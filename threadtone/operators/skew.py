@@ -11,6 +11,7 @@ HOT_KEY_ROWS = "spark.threadtone.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _SAMPLED_ROWS_OF_A_HOT_KEY = 100
 _MAX_HOT_KEYS = 10_000
+_STORED_BYTES_PER_ROW = 16
 
 
 def hot_key_rows(rows: DataFrame) -> int:
@@ -18,6 +19,12 @@ def hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
+def _is_small(rows: DataFrame) -> bool:
+    """Whether all of ``rows`` take less room than one hot key, by the estimate on which Spark decides to broadcast."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size < hot_key_rows(rows) * _STORED_BYTES_PER_ROW
+
+
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A predicate on the ``key`` columns that holds for the hot keys of ``rows``, or None if there are none.
 
@@ -25,6 +32,8 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     doing the same work, so a misjudged key costs time and never changes a result. It names the 10,000 largest
     keys at most; any other then has less than a ten-thousandth of the rows.
     """
+    if _is_small(rows):
+        return None
     threshold = hot_key_rows(rows)
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / threshold)
     digest = "xxhash64(" + ", ".join(f"cast(`{name}` as string)" for name in key) + ")"

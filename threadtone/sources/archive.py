@@ -4,7 +4,7 @@ import secrets
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone import schemas
@@ -48,19 +48,18 @@ class Archive:
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to their folders, keeping what is there."""
         # With an attempt number of its own, a write never commits what a crashed one left half done.
-        attempt = secrets.randbelow(2**31)
-        self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).mode("append").parquet(self.path)
+        self._write(rows, "append", {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31))})
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the days that they fall on; other days' files are not touched.
 
         The folders are swapped only once all rows are written, so ``rows`` may be read from this store.
         """
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str, options: dict[str, str]) -> None:
         written_on = utc_day("written_at").cast("string")
         folders = {name: F.split_part(written_on, F.lit("-"), F.lit(at)) for at, name in enumerate(FOLDER_FIELDS, 1)}
         # Rebalancing gives a quiet day one file and splits a busy day into several of even size.
         filed = rows.withColumns(folders).hint("rebalance", *FOLDER_FIELDS)
-        return filed.write.partitionBy(*FOLDER_FIELDS).option("compression", "snappy")
+        storage.write_parquet(filed, self.path, mode, FOLDER_FIELDS, **options)

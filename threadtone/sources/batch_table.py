@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ class BatchTable:
     def append(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Add ``rows`` as batch ``batch_no``, by default the next one."""
         if self.merge and len(self._live_folders()) > self.max_batches:
-            newest = rows.to(self._struct()).withColumn(BATCH_NO, F.lit(self.last_batch() + 1))
+            newest = rows.to(self._struct).withColumn(BATCH_NO, F.lit(self.last_batch() + 1))
             self._write(self.merge(self.batches().unionByName(newest)), batch_no, "full")
         else:
             self._write(rows, batch_no, "added")
@@ -59,7 +60,7 @@ class BatchTable:
 
     def batches(self) -> DataFrame:
         """The unmerged rows, each with its ``BATCH_NO``."""
-        schema = StructType(list(self._struct())).add(BATCH_NO, "long")
+        schema = StructType(list(self._struct)).add(BATCH_NO, "long")
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in self._live_folders()))
 
     def read(self) -> DataFrame:
@@ -67,8 +68,9 @@ class BatchTable:
         rows = self.batches()
         if self.merge and len(self._live_folders()) > 1:
             rows = self.merge(rows)
-        return rows.select(self._struct().names)
+        return rows.select(self._struct.names)
 
+    @cached_property
     def _struct(self) -> StructType:
         return (StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema).toNullable()
 
@@ -83,7 +85,7 @@ class BatchTable:
         if batch_no <= last:
             return
         staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
-        rows.to(self._struct()).withColumn(BATCH_NO, F.lit(batch_no).cast("long")).write.parquet(staged)
+        storage.write_parquet(rows.to(self._struct).withColumn(BATCH_NO, F.lit(batch_no).cast("long")), staged)
         storage.publish(self.spark, staged, f"{self.path}/{batch_no:012d}-{kind}")
 
 

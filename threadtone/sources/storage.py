@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadtone.session import PARQUET_DEFAULTS, configured, left_open
+
 _made_in_scope: ContextVar[list | None] = ContextVar("scratch folders made in scope", default=None)
 
 
@@ -22,6 +24,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_mounted(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is reached through the operating system, as a local or network folder is."""
+    return _resolve(spark, location)[0].getUri().getScheme() == "file"
+
+
 def children(spark: SparkSession, location: str) -> list[str]:
     """The sorted names inside a folder; none if it does not exist."""
     file_system, path = _resolve(spark, location)
@@ -43,6 +50,15 @@ def read_bytes(spark: SparkSession, location: str, max_bytes: int) -> bytes:
     return bytes(spark.read.format("binaryFile").load(location).select("content").first()[0])
 
 
+def write_parquet(
+    rows: DataFrame, location: str, mode: str = "error", folders: Sequence[str] = (), **options: str
+) -> None:
+    """Write snappy Parquet with statistics for every column, in subfolders by the columns ``folders``."""
+    spark = rows.sparkSession
+    with configured(spark, left_open(spark, PARQUET_DEFAULTS)):
+        rows.write.options(**options).parquet(location, mode, list(folders), compression="snappy")
+
+
 def publish(spark: SparkSession, staged: str, location: str) -> None:
     """Give a fully written folder its final name, so that readers see all of it or nothing."""
     file_system, target = _resolve(spark, location)
@@ -56,7 +72,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="threadtone-"))
     return context.getCheckpointDir()
@@ -95,5 +111,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     location = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(location)
+    write_parquet(rows, location)
     return spark.read.schema(rows.schema).parquet(location)

@@ -1,21 +1,22 @@
 """What the streaming jobs share: how they are started, and how redeliveries are dropped."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadtone.sources.storage import scratch_scope
+from threadtone.session import PARQUET_DEFAULTS, configured, left_open
+from threadtone.sources.storage import is_mounted, scratch_scope
 
 # How long a topic keeps its messages, and so how long after its first delivery one can come again.
 TOPIC_RETENTION = timedelta(hours=168)
 
 # Used unless the session says otherwise. State is kept off the heap and checkpointed incrementally.
-_STREAM_DEFAULTS = {
+_STREAM_DEFAULTS = PARQUET_DEFAULTS | {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -23,20 +24,13 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
-
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+# Hadoop checksums mounted files itself, and its default way to rename them starts several processes per file.
+_MOUNTED_CHECKPOINT_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 def drop_redeliveries(stream: DataFrame, key: Sequence[str], memory: timedelta = TOPIC_RETENTION) -> DataFrame:
@@ -74,23 +68,27 @@ class StreamingJob(ABC):
         """Resume from the checkpoint. Look for input ``every`` so often, or else stop when caught up."""
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
         writer = (
-            self.stream()
-            .writeStream.outputMode(self.output_mode)
+            self._stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._handle)
         )
         cores = self.spark.sparkContext.defaultParallelism
         defaults = _STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(cores)}
-        unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
-        with _configured(self.spark, unset):
+        if is_mounted(self.spark, self.output_dir):
+            defaults |= _MOUNTED_CHECKPOINT_DEFAULTS
+        with configured(self.spark, left_open(self.spark, defaults)):
             return writer.start()
 
     def catch_up(self) -> None:
         """Process all input that is there, then stop."""
         self.start().awaitTermination()
 
+    @cached_property
+    def _stream(self) -> DataFrame:
+        return self.stream()
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for a stateful stream, but the writes need it to split hot keys.
-        with scratch_scope(), _configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with scratch_scope(), configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             self.write_batch(batch, batch_id)
