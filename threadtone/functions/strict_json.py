@@ -1,8 +1,9 @@
 """Strict reading of JSON objects.
 
 ``from_json`` alone is too forgiving for validation: it ignores text after the object, turns numbers into
-strings and cannot tell an absent member from a null one. Here members are read as variants, which keep their
-JSON type.
+strings and cannot tell an absent member from a null one. So strings and nulls are marked before parsing, and
+every member is read as text that shows its JSON type: ``'abc`` is a string, ``null'`` is null, and any other
+value stands as it was written.
 """
 
 from collections.abc import Iterable
@@ -10,6 +11,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MARK = "'"
+_STRING_OR_NULL = r'(?s)"([^"\\]*(?:\\.[^"\\]*)*+)"?|(null)(?=\s*[,}\]])'
+
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -18,43 +22,48 @@ _OPTIONS = {
 
 
 def parse_object(text: Column, members: Iterable[str]) -> Column:
-    """A struct with one variant per member, or null unless ``text`` is exactly one strict JSON object.
+    """A struct to take ``members`` from, or null unless ``text`` is exactly one strict JSON object.
 
-    An absent member is SQL null, and of a repeated name the last counts. The text is parsed between two guard
-    objects that carry its hash: both arrive in place only if it holds one value and nothing else.
+    The text is parsed as the first element of an array. The closing element, whose unmarked name no text can
+    forge, comes second only if the text holds one value and nothing else.
     """
-    checksum = F.xxhash64(text)
-    guard = F.concat(F.lit('{"__guard":'), checksum.cast("string"), F.lit("}"))
-    framed = F.concat(F.lit('{"parts":['), guard, F.lit(","), text, F.lit(","), guard, F.lit("]}"))
-    fields = ", ".join(f"`{name}`: variant" for name in (*members, "__guard"))
-    parsed = F.from_json(framed, f"parts array<struct<{fields}>>, corrupt string", _OPTIONS)
+    marked = F.regexp_replace(text, _STRING_OR_NULL, f'"$2{_MARK}$1"')
+    framed = F.concat(F.lit('{"parts":['), marked, F.lit(',{"closing":true}]}'))
+    fields = ", ".join(f"`{_MARK}{name}`: string" for name in members)
+    parsed = F.from_json(framed, f"parts array<struct<{fields}, closing: boolean>>, corrupt string", _OPTIONS)
 
     def unframe(frame: Column) -> Column:
-        parts = frame["parts"]
-        opening, closing = (F.get(parts, at)["__guard"].try_cast("bigint") == checksum for at in (0, 2))
-        return F.when(frame["corrupt"].isNull() & opening & closing, F.get(parts, 1))
+        return F.when(frame["corrupt"].isNull() & F.get(frame["parts"], 1)["closing"], F.get(frame["parts"], 0))
 
     # Passing the parse through a one-element array names its result, so it runs once.
     return F.transform(F.array(parsed), unframe)[0]
 
 
+def member_of(parsed: Column, name: str) -> Column:
+    """A member of a parsed object. It is SQL null if absent, and of a repeated name the last counts."""
+    return parsed[_MARK + name]
+
+
 def is_null(member: Column) -> Column:
     """Whether a member is absent or the JSON value null."""
-    return member.isNull() | F.is_variant_null(member)
+    return member.isNull() | (member == f"null{_MARK}")
 
 
 def as_string(member: Column) -> Column:
     """A member's unescaped text, or null unless it is a JSON string."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    return F.when(member.startswith(_MARK), F.substr(member, F.lit(2)))
 
 
 def as_integer(member: Column) -> Column:
     """A member's value, or null unless it is a 64-bit number without fraction or exponent."""
-    return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("bigint"))
+    return member.try_cast("bigint")
 
 
 def as_strings(member: Column) -> Column:
     """A member's elements, or null unless it is an array of nothing but strings."""
-    elements = member.try_cast("array<string>")
-    typed = F.schema_of_variant(member).isin("ARRAY<STRING>", "ARRAY<VOID>")
-    return F.when(typed & F.forall(elements, lambda element: element.isNotNull()), elements)
+    elements = F.from_json(F.when(member.startswith("["), member), "array<string>")
+    return F.get(F.filter(F.array(F.transform(elements, as_string)), _has_no_null), 0)
+
+
+def _has_no_null(elements: Column) -> Column:
+    return F.forall(elements, lambda element: element.isNotNull())

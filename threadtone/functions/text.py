@@ -11,6 +11,9 @@ MAX_TOKENS = 512
 # Unicode White_Space plus the separators U+001C to U+001F, as the inside of a character class.
 WHITE_SPACE = r"\p{IsWhite_Space}\x1C-\x1F"
 
+# The only characters outside ASCII whose lower case holds an ASCII letter.
+_LOWER_TO_ASCII = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"
+
 
 def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
@@ -33,7 +36,9 @@ def words(text: Column) -> Column:
 
 def letter_tokens(text: Column) -> Column:
     """The maximal runs of ASCII letters within the input window, lower-cased."""
-    return F.transform(F.slice(_matches(text, "[A-Za-z]+"), 1, MAX_TOKENS), lambda token: F.lower(token))
+    for letter in _LOWER_TO_ASCII:
+        text = F.replace(text, F.lit(letter), F.lit(" "))
+    return F.slice(_matches(F.lower(text), "[a-z]+"), 1, MAX_TOKENS)
 
 
 def words_and_signs(text: Column) -> Column:

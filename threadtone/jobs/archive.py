@@ -40,6 +40,7 @@ def compact(rows: DataFrame, target_root: str) -> Archive:
 
 def rescore(archive: Archive, scorer: Scorer, first_day: date, last_day: date) -> None:
     """Score a range of days again and replace just their folders. No other folder is read or written."""
+    archive.finish_swaps()
     archive.replace_days(scorer.score_posts(archive.read(first_day, last_day)))
 
 

@@ -13,6 +13,8 @@ from threadtone.schemas import NEGATIVE, NEUTRAL, POSITIVE
 
 MAX_INLINE_WORDS = 20_000
 
+_NO_WEIGHT = "named_struct('plus', 0L, 'minus', 0L)"
+
 
 class LexiconScorer(Scorer):
     """Weighs a text's positive words against its negative ones; the confidence is the winner's share.
@@ -68,15 +70,15 @@ def _tally_sql(entries: list[tuple[str, int]]) -> str:
     quoted = defaultdict(list)
     for word, polarity in entries:
         quoted[polarity].append(f"'{word}'")
-    known = ", ".join(["''", *(word for words in quoted.values() for word in words)])
+    if not quoted:
+        return _NO_WEIGHT
+    known = ", ".join(word for words in quoted.values() for word in words)
     cases = " ".join(f"when token in ({', '.join(words)}) then {polarity}" for polarity, words in quoted.items())
     return f"""aggregate(
-        transform(tokens, token -> case when token not in ({known}) then 0 {cases} end),
-        named_struct('plus', 0L, 'minus', 0L),
-        (sums, polarity) -> if(
-            polarity = 0,
-            sums,
-            named_struct('plus', sums.plus + greatest(polarity, 0), 'minus', sums.minus - least(polarity, 0))))"""
+        transform(filter(tokens, token -> token in ({known})), token -> case {cases} end),
+        {_NO_WEIGHT},
+        (sums, polarity) -> named_struct(
+            'plus', sums.plus + greatest(polarity, 0), 'minus', sums.minus - least(polarity, 0)))"""
 
 
 def _verdict(tally: Column) -> dict[str, Column]:

@@ -1,81 +1,119 @@
 """Emitting the new ids of each feed with a memory that is bounded by count.
 
-Whenever a feed remembers more than ``limit`` ids, it keeps the ``keep`` that it discovered last. A forgotten id
-that is listed again is emitted again, and so takes up memory and brings the next cut forward.
+When a poll leaves its feed with more than ``limit`` remembered ids, the ``keep`` most recently listed stay. So an
+id that remains on the list, such as a pinned post, is never forgotten. A forgotten id that returns is emitted again.
 
-No memory is ever held. First sightings are always emitted and need only numbering. The few ids that are still
-listed ``keep`` discoveries later are settled by alternating two parallel steps, from repeats to cuts and from cuts
-to repeats. Each pass gets a longer beginning of every feed right, and the fixed point is the sequential result.
+Under this rule the memory is always the head of one ranking, that of all ids by their last listing, and cuts do not
+change that ranking. An id is remembered if its rank is below the memory's size, which is thus the only state. Blocks
+of polls are solved in parallel for every size that they might begin with, and are then chained.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadtone.functions.times import MINUTE, time_slot
-from threadtone.operators.running import Running
+from threadtone.operators.chains import follow_blocks
+from threadtone.operators.intake import BLOCK_IDS, BLOCK_KEY, cut_into_blocks
 from threadtone.sources.storage import materialize
 
 MEMORY_LIMIT = 10_000
 MEMORY_KEPT = 5_000
 
-_ITEM = ["feed_id", "item_id"]
+_POLL = "feed_id bigint, block bigint, place bigint, poll_id bigint, polled bigint, ids array<bigint>"
+_SOLVED = f"{_POLL}, ranks array<int>, exits array<int>, counts array<int>"
+_EMITTED = f"{_POLL}, emitted_before bigint, memory_size int"
 
 
-def emit_new_ids(polls: DataFrame, limit: int = MEMORY_LIMIT, keep: int = MEMORY_KEPT) -> DataFrame:
-    """One row per emission, numbered within its feed by ``emit_no``; ``is_repeat`` marks a forgotten id."""
+def emit_new_ids(
+    polls: DataFrame, limit: int = MEMORY_LIMIT, keep: int = MEMORY_KEPT, block_ids: int = BLOCK_IDS
+) -> DataFrame:
+    """One row per emission, numbered within its feed by ``emit_no``.
+
+    ``is_repeat`` marks an id that had been forgotten, and ``memory_size`` is what the poll left in memory.
+    """
     if not 0 < keep <= limit:
         raise ValueError("keep must be positive and at most limit")
-    sightings = (
-        polls.select("*", F.posexplode("ids").alias("position", "item_id"))
-        .dropna(subset="item_id")
-        .select(*_ITEM, F.struct("polled_at", "poll_id", "position").alias("place"))
+    blocks = cut_into_blocks(polls, block_ids)
+    solved = materialize(
+        blocks.select(*BLOCK_KEY, "place", "poll_id", F.unix_micros("polled_at").alias("polled"), "ids")
+        .groupBy(*BLOCK_KEY)
+        .cogroup(_opening_rankings(blocks, limit).groupBy(*BLOCK_KEY))
+        .applyInPandas(lambda block, opening: _solve_block(block, opening, limit, keep), _SOLVED)
+    )
+    entries = follow_blocks(solved.dropna(subset="exits"), "feed_id")
+    emit_no = (F.col("emitted_before") + F.col("position") + 1).alias("emit_no")
+    is_repeat = F.col("place") > F.min("place").over(Window.partitionBy("feed_id", "item_id"))
+    return (
+        solved.drop("exits", "counts")
+        .groupBy(*BLOCK_KEY)
+        .cogroup(entries.groupBy(*BLOCK_KEY))
+        .applyInPandas(lambda block, entry: _emit_block(block, entry, limit, keep), _EMITTED)
+        .select("*", F.posexplode("ids").alias("position", "item_id"))
+        .withColumns({"polled_at": F.timestamp_micros("polled"), "is_repeat": is_repeat})
+        .select("feed_id", emit_no, "item_id", "poll_id", "polled_at", "is_repeat", "memory_size")
     )
-    spans = materialize(sightings.groupBy(*_ITEM).agg(F.min("place").alias("place"), F.max("place").alias("last")))
-    emitted = discoveries = _numbered(spans.withColumn("is_repeat", F.lit(False)))
-
-    returns = _late_returns(sightings, discoveries, keep)
-    repeats = None
-    while returns is not None:
-        found = _repeats(returns, emitted, limit, keep)
-        if repeats is not None and found.subtract(repeats).union(repeats.subtract(found)).isEmpty():
-            break
-        repeats = found
-        emitted = _numbered(discoveries.select(*repeats.columns).union(repeats))
-    return emitted.select("feed_id", "emit_no", "item_id", "place.poll_id", "place.polled_at", "is_repeat")
-
-
-def _numbered(emissions: DataFrame) -> DataFrame:
-    emit_no = Running("emit_no", F.sum, F.lit(1), by=["feed_id"], order=["place"], block=_minute())
-    return materialize(emit_no.add_to(emissions))
-
-
-def _minute() -> Column:
-    return time_slot("place.polled_at", MINUTE)
 
 
-def _late_returns(sightings: DataFrame, discoveries: DataFrame, keep: int) -> DataFrame | None:
-    """Sightings of ids after ``displaced_at``, the place from which a cut forgets them; None if there are none."""
-    displacers = discoveries.select(
-        "feed_id", (F.col("emit_no") - keep).alias("emit_no"), F.col("place").alias("displaced_at")
-    )
-    lingering = discoveries.join(displacers, ["feed_id", "emit_no"]).where(F.col("last") > F.col("displaced_at"))
-    if lingering.isEmpty():
-        return None
-    lingering = materialize(lingering.select(*_ITEM, "displaced_at"))
-    return materialize(sightings.join(lingering, _ITEM).where(F.col("place") > F.col("displaced_at")))
-
-
-def _repeats(returns: DataFrame, emitted: DataFrame, limit: int, keep: int) -> DataFrame:
-    """Given the emissions, each id's first return after every cut that forgets it."""
-    overflow = F.col("emit_no") - (limit + 1)
-    cuts = emitted.where((overflow >= 0) & (overflow % (limit + 1 - keep) == 0))
-    is_cut = F.col("item_id").isNull()
-    cut_place = F.when(is_cut, F.col("place"))
-    last_cut = Running("last_cut", F.max, cut_place, by=["feed_id"], order=["place", is_cut], block=_minute())
-    timeline = last_cut.add_to(returns.unionByName(cuts.select("feed_id", "place"), allowMissingColumns=True))
-    return materialize(
-        timeline.where(~is_cut & (F.col("last_cut") >= F.col("displaced_at")))
-        .groupBy(*_ITEM, "last_cut")
-        .agg(F.min("place").alias("place"))
-        .select(*_ITEM, "place", F.lit(True).alias("is_repeat"))
-    )
+def _opening_rankings(blocks: DataFrame, limit: int) -> DataFrame:
+    """Per block but the first, the ``limit`` ids last listed before it, most recent first.
+
+    One block usually has that many. Where it has not, each pass doubles the number of blocks looked back on.
+    """
+
+    def head(ids: Column) -> Column:
+        return F.slice(F.array_distinct(ids), 1, limit).alias("ranking")
+
+    block = F.col("block")
+    lists = F.sort_array(F.collect_list(F.struct("place", "ids")), asc=False)["ids"]
+    closing = materialize(blocks.where(block < F.col("last_block")).groupBy(*BLOCK_KEY).agg(head(F.flatten(lists))))
+    span = 1
+    while not closing.where((F.size("ranking") < limit) & (block >= span)).isEmpty():
+        earlier = closing.withColumn("block", block + span).withColumnRenamed("ranking", "earlier")
+        extended = head(F.concat("ranking", F.coalesce("earlier", F.array())))
+        closing = materialize(closing.join(earlier, BLOCK_KEY, "left").select(*BLOCK_KEY, extended))
+        span *= 2
+    return closing.withColumn("block", block + 1)
+
+
+def _solve_block(polls: pd.DataFrame, opening: pd.DataFrame, limit: int, keep: int) -> pd.DataFrame:
+    """Narrow each poll to the ids that may be new, with their ranks. The first row also gets the block's summary."""
+    polls = polls.sort_values("place", ignore_index=True)
+    lists = [opening["ranking"].iloc[0] if len(opening) else np.empty(0, np.int64), *polls["ids"]]
+    codes, items = pd.factorize(np.concatenate(lists))
+    ranking, *coded_lists = np.split(codes, np.cumsum([len(ids) for ids in lists[:-1]]))
+
+    rank_of = np.full(len(items), limit, np.int32)
+    sizes, counts = np.arange(limit + 1, dtype=np.int32), np.zeros(limit + 1, np.int32)
+    candidates, ranks = [], []
+    for listed in coded_lists:
+        rank_of[ranking] = np.minimum(np.arange(len(ranking)), limit)
+        may_be_new = listed[rank_of[listed] >= keep]
+        candidates.append(items[may_be_new])
+        ranks.append(rank_of[may_be_new])
+        if len(may_be_new):
+            in_doubt = np.sort(ranks[-1][ranks[-1] < limit])
+            emitted = len(may_be_new) - (np.searchsorted(in_doubt, sizes) if len(in_doubt) else 0)
+            counts += emitted
+            sizes += emitted
+            sizes[sizes > limit] = keep
+        rank_of[listed] = limit
+        ranking = np.concatenate([listed, ranking[rank_of[ranking] < limit]])
+
+    rest = [None] * (len(polls) - 1)
+    return polls.assign(ids=candidates, ranks=ranks, exits=[sizes, *rest], counts=[counts, *rest])
+
+
+def _emit_block(polls: pd.DataFrame, entry: pd.DataFrame, limit: int, keep: int) -> pd.DataFrame:
+    """Narrow each poll to the ids that are new, now that the memory's size at the start is known."""
+    polls = polls.sort_values("place", ignore_index=True)
+    size, count = int(entry["entry"].iloc[0]), int(entry["count_before"].iloc[0])
+    new_ids, counts, sizes = [], [], []
+    for ids, ranks in zip(polls["ids"], polls["ranks"]):
+        new = ids[ranks >= size]
+        size = keep if size + len(new) > limit else size + len(new)
+        new_ids.append(new)
+        counts.append(count)
+        sizes.append(size)
+        count += len(new)
+    return polls.drop(columns="ranks").assign(ids=new_ids, emitted_before=counts, memory_size=sizes)

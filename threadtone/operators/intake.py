@@ -3,10 +3,11 @@
 A poll takes the first ``cap`` ids of its list that its feed has not taken yet; the rest wait until they are listed
 again. Each poll thus depends on all earlier ones, yet a feed must not pass through one task.
 
-So feeds are cut into blocks of polls that are replayed in parallel, on the assumption that every id listed in an
-earlier block was taken there. That is wrong only for ids still waiting at the end of a block. These are reopened
-in the next block that lists them, just those blocks are replayed, and so on until nothing is reopened. More open
-ids can only lengthen a backlog, so no step is ever undone, and the end is exactly the sequential result.
+So feeds are cut into blocks of polls that are replayed in parallel. An id is *starved* in a block if the cap is
+used up before its place in every list there. It is taken by the first block that lists it without starving it,
+and is *closed* in all later ones. The first replay assumes that nothing starves. Where that proves wrong, ids are
+reopened and just their blocks are replayed. More open ids can only starve more, so no step is ever undone, and the
+end is exactly the sequential result.
 """
 
 from functools import reduce
@@ -18,95 +19,114 @@ from pyspark.sql import functions as F
 from threadtone.functions.times import MINUTE, time_slot
 from threadtone.operators.latest import last_per_key
 from threadtone.operators.running import Running
+from threadtone.operators.skew import rows_with_keys
 from threadtone.sources.storage import materialize
 
 POLL_CAP = 50
 
-_BLOCK_KEY = ["feed_id", "block"]
-_HANDOVER_KEY = ["feed_id", "earlier_block", "item_id"]
+BLOCK_IDS = 500_000
+BLOCK_KEY = ["feed_id", "block"]
+
+_ITEM = ["feed_id", "item_id"]
 _REPLAYED = """poll_id bigint, feed_id bigint, block bigint, listed int, unseen int, taken_ids array<bigint>,
-    waiting array<bigint>"""
+    starved array<bigint>"""
 
 
 def take_new_ids(
-    polls: DataFrame, cap: int = POLL_CAP, taken: DataFrame | None = None, block_ids: int = 500_000
+    polls: DataFrame, cap: int = POLL_CAP, taken: DataFrame | None = None, block_ids: int = BLOCK_IDS
 ) -> DataFrame:
     """Per poll: the counts ``listed``, ``unseen`` and ``left_over``, and ``taken_ids`` in list order.
 
-    ``taken`` holds the distinct ``feed_id`` and ``item_id`` that earlier runs took. ``block_ids`` is about the
-    number of list elements that one task replays at a time.
+    ``taken`` holds the distinct ``feed_id`` and ``item_id`` that earlier runs took.
     """
     if cap < 1:
         raise ValueError("cap must be at least 1")
-    blocks = materialize(_cut_into_blocks(polls, block_ids))
-    closed = materialize(_closed_ids(blocks, taken))
-    passes = [_replay(blocks, closed, cap)]
-    while True:
-        waiting = passes[-1].select(
-            "feed_id", F.col("block").alias("earlier_block"), F.explode("waiting").alias("item_id")
-        )
-        reopened = closed.join(waiting, _HANDOVER_KEY, "left_semi").select(*_BLOCK_KEY).distinct()
-        if reopened.isEmpty():
-            break
-        closed = materialize(closed.join(waiting, _HANDOVER_KEY, "left_anti"))
-        again = [frame.join(reopened, _BLOCK_KEY, "left_semi") for frame in (blocks, closed)]
-        passes.append(_replay(*again, cap))
-
+    blocks = cut_into_blocks(polls, block_ids)
+    listings = _close(_listings(blocks, taken).withColumn("is_starved", F.lit(False)))
+    if blocks.where(F.col("block") > 0).isEmpty():
+        replayed = _replay(blocks, listings, cap)
+    else:
+        replayed = _replay_until_settled(blocks, materialize(listings), cap)
     left_over = F.col("unseen") - F.size("taken_ids")
-    return _last_replay(passes).select(
-        "poll_id", "feed_id", "listed", "unseen", "taken_ids", left_over.alias("left_over")
-    )
+    return replayed.select("poll_id", "feed_id", "listed", "unseen", "taken_ids", left_over.alias("left_over"))
 
 
-def _cut_into_blocks(polls: DataFrame, block_ids: int) -> DataFrame:
-    ids = F.coalesce(F.array_distinct(F.array_compact("ids")), F.array())
-    lists = polls.select("poll_id", "feed_id", "polled_at", ids.alias("ids"), (F.size(ids) + 1).alias("work"))
+def cut_into_blocks(polls: DataFrame, block_ids: int = BLOCK_IDS) -> DataFrame:
+    """The polls with their distinct non-null ``ids``, in blocks of about ``block_ids`` list elements.
+
+    Within a feed, ``place`` orders the polls and ``block`` counts from 0 to ``last_block`` without gaps.
+    """
+    ids = F.coalesce(F.array_except("ids", F.array(F.lit(None))), F.array())
+    work = F.least(F.zeroifnull(F.array_size("ids")) + 1, F.lit(block_ids))
     minute = time_slot("polled_at", MINUTE)
-    work = Running("work_so_far", F.sum, F.col("work"), by=["feed_id"], order=["polled_at", "poll_id"], block=minute)
-    return work.add_to(lists).withColumn("block", F.expr(f"work_so_far div {block_ids}")).drop("work", "polled_at")
+    place = Running("place", F.sum, work, ["feed_id"], ["polled_at", "poll_id"], minute, total="last_place")
+    numbers = {f"{which}block": F.expr(f"({which}place - 1) div {block_ids}") for which in ("", "last_")}
+    return materialize(place.add_to(polls).withColumns({"ids": ids, **numbers}).drop("last_place"))
 
 
-def _closed_ids(blocks: DataFrame, taken: DataFrame | None) -> DataFrame:
-    """The ids that a block lists but counts as taken, each with the last earlier block that lists it."""
-    listings = blocks.select(*_BLOCK_KEY, F.explode("ids").alias("item_id")).distinct()
-    earlier_block = F.lag("block").over(Window.partitionBy("feed_id", "item_id").orderBy("block"))
-    chained = listings.withColumn("earlier_block", earlier_block)
+def _listings(blocks: DataFrame, taken: DataFrame | None) -> DataFrame:
+    """The ids of each block that may depend on another. What earlier runs took counts as block -1."""
+    listings = blocks.select(*BLOCK_KEY, F.explode("ids").alias("item_id"), "last_block")
     if taken is None:
-        return chained.where(F.col("earlier_block").isNotNull())
-    known = taken.select("feed_id", "item_id", F.lit(True).alias("is_taken"))
-    return (
-        chained.join(known, ["feed_id", "item_id"], "left")
-        .where(F.col("earlier_block").isNotNull() | F.col("is_taken"))
-        .drop("is_taken")
-    )
+        return listings.where(F.col("last_block") > 0).drop("last_block").distinct()
+    listings = materialize(listings.drop("last_block").distinct())
+    return listings.union(rows_with_keys(taken, listings, _ITEM).select("feed_id", F.lit(-1), "item_id"))
 
 
-def _replay(blocks: DataFrame, closed: DataFrame, cap: int) -> DataFrame:
-    def replay_block(polls: pa.Table, closed_ids: pa.Table) -> pa.Table:
-        polls = polls.sort_by("work_so_far")
-        lists = polls["ids"].to_numpy()
-        taken, unseen = set(closed_ids["item_id"].to_pylist()), []
-        for ids in lists:
-            unseen.append([item for item in ids.tolist() if item not in taken])
-            taken.update(unseen[-1][:cap])
-        waiting = list({item for ids in unseen for item in ids[cap:]} - taken)
-        return pa.table(
-            {
-                **{name: polls[name] for name in ("poll_id", *_BLOCK_KEY)},
-                "listed": pa.array(map(len, lists), pa.int32()),
-                "unseen": pa.array(map(len, unseen), pa.int32()),
-                "taken_ids": pa.array([ids[:cap] for ids in unseen], pa.list_(pa.int64())),
-                "waiting": pa.array([waiting] + [None] * (len(lists) - 1), pa.list_(pa.int64())),
-            }
-        )
+def _close(listings: DataFrame) -> DataFrame:
+    """The listings of ids that several blocks share, with ``is_closed``."""
+    same_id = Window.partitionBy(*_ITEM)
+    taken_in = F.min(F.when(~F.col("is_starved"), F.col("block"))).over(same_id)
+    is_closed = F.coalesce(F.col("block") > taken_in, F.lit(False))
+    marked = listings.withColumns({"is_closed": is_closed, "blocks": F.count("*").over(same_id)})
+    return marked.where(F.col("blocks") > 1).drop("blocks")
 
-    pairs = blocks.groupBy(*_BLOCK_KEY).cogroup(closed.groupBy(*_BLOCK_KEY))
-    return materialize(pairs.applyInArrow(replay_block, _REPLAYED))
 
+def _replay_until_settled(blocks: DataFrame, listings: DataFrame, cap: int) -> DataFrame:
+    key = [*BLOCK_KEY, "item_id"]
+    passes = [materialize(_replay(blocks, listings, cap))]
+    while True:
+        starved = passes[-1].select(*BLOCK_KEY, F.explode("starved").alias("item_id"), F.lit(True).alias("starves"))
+        revised = listings.join(starved, key, "left").select(
+            *key, F.coalesce("starves", "is_starved").alias("is_starved"), F.col("is_closed").alias("was_closed")
+        )
+        listings = materialize(_close(revised))
+        reopened = listings.where(F.col("was_closed") & ~F.col("is_closed")).select(*BLOCK_KEY)
+        if reopened.isEmpty():
+            break
+        again = [rows.join(reopened.distinct(), BLOCK_KEY, "left_semi") for rows in (blocks, listings)]
+        passes.append(materialize(_replay(*again, cap)))
 
-def _last_replay(passes: list[DataFrame]) -> DataFrame:
-    """Each poll as the last pass that replayed it left it."""
     if len(passes) == 1:
         return passes[0]
-    numbered = [rows.drop("waiting").withColumn("pass_no", F.lit(no)) for no, rows in enumerate(passes)]
+    numbered = [rows.drop("starved").withColumn("pass_no", F.lit(no)) for no, rows in enumerate(passes)]
     return last_per_key(reduce(DataFrame.union, numbered), ["poll_id"], ["pass_no"])
+
+
+def _replay(blocks: DataFrame, listings: DataFrame, cap: int) -> DataFrame:
+    closed = listings.where("is_closed").select(*BLOCK_KEY, "item_id")
+    pairs = blocks.groupBy(*BLOCK_KEY).cogroup(closed.toDF(*closed.columns).groupBy(*BLOCK_KEY))
+    return pairs.applyInArrow(lambda polls, closed_ids: _replay_block(polls, closed_ids, cap), _REPLAYED)
+
+
+def _replay_block(polls: pa.Table, closed: pa.Table, cap: int) -> pa.Table:
+    polls = polls.sort_by("place")
+    lists = polls["ids"].to_numpy()
+    taken, reached, passed_over, unseen = set(closed["item_id"].to_pylist()), set(), set(), []
+    for listed in lists:
+        ids = listed.tolist()
+        new = [item for item in ids if item not in taken]
+        reach = ids.index(new[cap - 1]) + 1 if len(new) >= cap else len(ids)
+        taken.update(new[:cap])
+        reached.update(ids[:reach])
+        passed_over.update(ids[reach:])
+        unseen.append(new)
+    return pa.table(
+        {
+            **{name: polls[name] for name in ("poll_id", *BLOCK_KEY)},
+            "listed": pa.array(map(len, lists), pa.int32()),
+            "unseen": pa.array(map(len, unseen), pa.int32()),
+            "taken_ids": pa.array([new[:cap] for new in unseen], pa.list_(pa.int64())),
+            "starved": pa.array([list(passed_over - reached)] + [None] * (len(lists) - 1), pa.list_(pa.int64())),
+        }
+    )

@@ -17,8 +17,7 @@ _TIME_FIELDS = ("created_at", "fetched_at")
 
 
 def _as_time(member: Column) -> Column:
-    # No JSON value but a string renders as an ISO time, so the type needs no check of its own.
-    return parse_iso_time(member.cast("string"))
+    return parse_iso_time(as_string(member))
 
 
 _READERS = {

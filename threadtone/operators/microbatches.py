@@ -6,7 +6,6 @@ is solved for all those entries at once, a pass over one summary per block picks
 blocks then emit their batches in parallel.
 """
 
-from collections.abc import Iterator
 from datetime import timedelta
 
 import numpy as np
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.times import micros
+from threadtone.operators.chains import follow_blocks
 from threadtone.operators.messages import offset_block
 from threadtone.operators.running import Running
 from threadtone.sources.storage import materialize
@@ -24,8 +24,7 @@ BATCH_TIMEOUT = timedelta(seconds=5)
 
 _BLOCK_KEY = ["partition_id", "block"]
 _SOLVED_BLOCK = """partition_id bigint, block bigint, offsets array<bigint>, sent array<bigint>, sizes array<int>,
-    exits array<int>, batch_counts array<int>"""
-_ENTRY = "partition_id bigint, block bigint, entry int, batches_before bigint"
+    exits array<int>, counts array<int>"""
 _BATCH = "partition_id bigint, batch_no bigint, opened bigint, first_offset bigint, last_offset bigint, size int"
 
 
@@ -53,15 +52,9 @@ def assign_batches(
             lambda block: _solve_block(block, size, limit, block_rows), _SOLVED_BLOCK
         )
     )
-    entries = (
-        solved.select(*_BLOCK_KEY, "exits", "batch_counts")
-        .repartition("partition_id")
-        .sortWithinPartitions(*_BLOCK_KEY)
-        .mapInPandas(_link_blocks, _ENTRY)
-    )
     return (
         solved.groupBy(*_BLOCK_KEY)
-        .cogroup(entries.groupBy(*_BLOCK_KEY))
+        .cogroup(follow_blocks(solved, "partition_id").groupBy(*_BLOCK_KEY))
         .applyInPandas(_emit_batches, _BATCH)
         .select(
             "partition_id",
@@ -100,25 +93,11 @@ def _solve_block(block: pd.DataFrame, size: int, limit: int, block_rows: int) ->
         "sent": sent,
         "sizes": sizes,
         "exits": (target[:size] - own).astype(np.int32),
-        "batch_counts": hops[:size],
+        "counts": hops[:size],
     }
     return pd.DataFrame([{**block[_BLOCK_KEY].iloc[0], **arrays}])
 
 
-def _link_blocks(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Follow the exits from block to block; the summaries arrive sorted and are not kept."""
-    entry = batches_before = 0
-    for chunk in chunks:
-        linked = []
-        for block in chunk.itertuples():
-            if block.block == 0:
-                entry = batches_before = 0
-            linked.append((block.partition_id, block.block, entry, batches_before))
-            batches_before += int(block.batch_counts[entry])
-            entry = int(block.exits[entry])
-        yield pd.DataFrame(linked, columns=[*_BLOCK_KEY, "entry", "batches_before"])
-
-
 def _emit_batches(solved: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
     block, start = solved.iloc[0], entries.iloc[0]
     sizes, at, openers = block["sizes"].tolist(), int(start["entry"]), []
@@ -129,7 +108,7 @@ def _emit_batches(solved: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(
         {
             "partition_id": block["partition_id"],
-            "batch_no": start["batches_before"] + 1 + np.arange(len(first)),
+            "batch_no": start["count_before"] + 1 + np.arange(len(first)),
             "opened": block["sent"][first],
             "first_offset": block["offsets"][first],
             "last_offset": block["offsets"][first + block["sizes"][first] - 1],

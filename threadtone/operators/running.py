@@ -31,12 +31,16 @@ class Running:
     include_current: bool = True
     total: str | None = None
 
-    def add_to(self, rows: DataFrame) -> DataFrame:
-        """Add the column, cutting only hot groups. They are found by a scan, so ``rows`` should be cheap to read."""
+    def add_to(self, rows: DataFrame, may_drop_copies: bool = False) -> DataFrame:
+        """Add the column, cutting only hot groups. They are found by a scan, so ``rows`` should be cheap to read.
+
+        Equal rows cannot be cut apart. With ``may_drop_copies``, those of hot groups are reduced to one instead.
+        """
         is_hot = find_hot_keys(rows, self.by)
         if is_hot is None:
             return self._add_per_group(rows)
-        return self._add_per_group(rows.where(~is_hot)).unionByName(self.add_in_blocks(rows.where(is_hot)))
+        hot = rows.where(is_hot).distinct() if may_drop_copies else rows.where(is_hot)
+        return self._add_per_group(rows.where(~is_hot)).unionByName(self.add_in_blocks(hot))
 
     def add_in_blocks(self, rows: DataFrame) -> DataFrame:
         """Add the column, cutting every group. Use this for groups that are known to be large."""

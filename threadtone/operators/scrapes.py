@@ -35,7 +35,7 @@ def counter_increases(samples: DataFrame, metric: str, labels: Sequence[str], wi
         block=F.col("window_start"),
         include_current=False,
     )
-    linked = sample_before.add_to(readings)
+    linked = sample_before.add_to(readings, may_drop_copies=True)
     return linked.where(F.col("previous.scraped_at") < F.col("scraped_at")).select(
         "window_start",
         *labels,

@@ -15,6 +15,7 @@ from threadtone.operators.cache import POST_KEY_PREFIX, cache_key, is_live
 from threadtone.operators.skew import lookup
 from threadtone.operators.validation import read_members
 from threadtone.schemas import CACHE_FIELDS, SENTIMENT_FIELDS
+from threadtone.sources.storage import materialize
 
 MAX_TEXTS = 100
 
@@ -77,7 +78,8 @@ def answer_post_lookups(calls: DataFrame, cache: DataFrame) -> DataFrame:
 def answer_stats(calls: DataFrame, stats_history: DataFrame) -> DataFrame:
     """The calls that ask for the stats, each with the record that was current when it came in."""
     asked = calls.where(routes.STATS.is_called()).drop("body")
-    matched = asof_join(asked, stats_history, "stats", key=[], at="received_at", order=["last_batch_time", "batch_id"])
+    history = materialize(stats_history)
+    matched = asof_join(asked, history, "stats", key=[], at="received_at", order=["last_batch_time", "batch_id"])
     status = F.when(F.col("stats").isNull(), NOT_FOUND).otherwise(OK)
     return matched.select(*asked.columns, status.alias("status_code"), *(f"stats.{name}" for name in _STATS_FIELDS))
 
@@ -148,4 +150,5 @@ def prediction_counts(responses: DataFrame, model_name: str) -> DataFrame:
             F.count("*").alias("calls"),
         )
     )
-    return hourly.withColumn("running_total", F.sum("predictions").over(Window.partitionBy(label).orderBy("hour_start")))
+    so_far = Window.partitionBy(label).orderBy("hour_start")
+    return hourly.withColumn("running_total", F.sum("predictions").over(so_far))

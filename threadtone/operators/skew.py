@@ -1,4 +1,4 @@
-"""Finding keys that hold too many rows for one task, and joining in spite of them."""
+"""Joins that stay cheap when one key holds many of the rows, or one side is far larger than the other."""
 
 from collections.abc import Sequence
 
@@ -57,3 +57,13 @@ def lookup(requests: DataFrame, table: DataFrame, key: Sequence[str], spread_by:
     salted = requests.withColumn("salt", F.pmod(F.hash(spread_by), salts))
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*key, "salt"], "left").drop("salt")
+
+
+def rows_with_keys(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a large ``table`` whose ``key`` occurs in the stored frame ``wanted``.
+
+    Ids rise with time, so the range of the last key column lets a recent batch skip the table's old files. While
+    ``wanted`` is below Spark's broadcast threshold, the table is not shuffled either.
+    """
+    low, high = wanted.agg(F.min(key[-1]), F.max(key[-1])).first()
+    return table.where(F.col(key[-1]).between(low, high)).join(wanted.select(*key).distinct(), list(key), "left_semi")

@@ -19,7 +19,7 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def read_members(rows: DataFrame, text: Column, readers: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
     """Add two structs: ``raw``, the members of the JSON object ``text``, and ``typed``, what ``readers`` accept."""
     parsed = evaluate_once(rows, "raw", strict_json.parse_object(text, readers))
-    typed = F.struct(*(read(F.col(f"raw.{member}")).alias(member) for member, read in readers.items()))
+    typed = F.struct(*(read(_raw(member)).alias(member) for member, read in readers.items()))
     return evaluate_once(parsed, "typed", typed)
 
 
@@ -30,11 +30,14 @@ def malformed() -> Column:
 
 def missing(member: str) -> Column:
     """The reason for a member that is absent or null, else null."""
-    return F.when(strict_json.is_null(F.col(f"raw.{member}")), f"missing:{member}")
+    return F.when(strict_json.is_null(_raw(member)), f"missing:{member}")
 
 
 def invalid(member: str, nullable: bool = False) -> Column:
     """The reason for a member that is present but that its reader refused, else null."""
-    raw = F.col(f"raw.{member}")
-    present = ~strict_json.is_null(raw) if nullable else raw.isNotNull()
-    return F.when(F.col(f"typed.{member}").isNull() & present, f"invalid:{member}")
+    present = ~strict_json.is_null(_raw(member)) if nullable else _raw(member).isNotNull()
+    return F.when(F.isnull(f"typed.{member}") & present, f"invalid:{member}")
+
+
+def _raw(member: str) -> Column:
+    return strict_json.member_of(F.col("raw"), member)

@@ -2,7 +2,7 @@
 
 import secrets
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,18 +48,43 @@ class Archive:
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to their folders, keeping what is there."""
         # With an attempt number of its own, a write never commits what a crashed one left half done.
-        self._write(rows, "append", {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31))})
+        attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31))}
+        storage.write_parquet(_filed(rows), self.path, "append", FOLDER_FIELDS, **attempt)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the days that they fall on; other days' files are not touched.
 
-        The folders are swapped only once all rows are written, so ``rows`` may be read from this store.
+        The folders are swapped only once all rows are written, so ``rows`` may be read from this store. Nothing
+        is deleted: the former folders are kept under ``_swaps/<time>/old``, from where they can be put back.
         """
-        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
-
-    def _write(self, rows: DataFrame, mode: str, options: dict[str, str]) -> None:
-        written_on = utc_day("written_at").cast("string")
-        folders = {name: F.split_part(written_on, F.lit("-"), F.lit(at)) for at, name in enumerate(FOLDER_FIELDS, 1)}
-        # Rebalancing gives a quiet day one file and splits a busy day into several of even size.
-        filed = rows.withColumns(folders).hint("rebalance", *FOLDER_FIELDS)
-        storage.write_parquet(filed, self.path, mode, FOLDER_FIELDS, **options)
+        swap = f"{self.root}/_swaps/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        storage.write_parquet(_filed(rows), f"{swap}/staged", folders=FOLDER_FIELDS)
+        storage.publish(self.spark, f"{swap}/staged", f"{swap}/new")
+        self.finish_swaps()
+
+    def finish_swaps(self) -> None:
+        """Put in place every fully written replacement, also one that a crash interrupted."""
+        for name in storage.children(self.spark, f"{self.root}/_swaps"):
+            swap = f"{self.root}/_swaps/{name}"
+            for day in self._day_folders(f"{swap}/new"):
+                if storage.exists(self.spark, f"{self.path}/{day}"):
+                    storage.publish(self.spark, f"{self.path}/{day}", f"{swap}/old/{day}")
+                storage.publish(self.spark, f"{swap}/new/{day}", f"{self.path}/{day}")
+
+    def _day_folders(self, root: str) -> list[str]:
+        folders = [""]
+        for field in FOLDER_FIELDS:
+            folders = [
+                f"{parent}{name}/"
+                for parent in folders
+                for name in storage.children(self.spark, f"{root}/{parent}")
+                if name.startswith(f"{field}=")
+            ]
+        return folders
+
+
+def _filed(rows: DataFrame) -> DataFrame:
+    written_on = utc_day("written_at").cast("string")
+    folders = {name: F.split_part(written_on, F.lit("-"), F.lit(at)) for at, name in enumerate(FOLDER_FIELDS, 1)}
+    # Rebalancing gives a quiet day one file and splits a busy day into several of even size.
+    return rows.withColumns(folders).hint("rebalance", *FOLDER_FIELDS)

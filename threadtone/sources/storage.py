@@ -14,7 +14,7 @@ _made_in_scope: ContextVar[list | None] = ContextVar("scratch folders made in sc
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -79,7 +79,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir``. It lasts until its ``scratch_scope`` or the application ends."""
+    """Make a new folder under ``spark.checkpoint.dir``, to last until its ``scratch_scope`` or the session ends."""
     location = f"{_shared_root(spark).rstrip('/')}/threadtone-{purpose}-{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)

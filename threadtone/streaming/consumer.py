@@ -24,9 +24,10 @@ from threadtone.sources.cache_store import CacheStore
 from threadtone.sources.storage import materialize
 from threadtone.streaming.runner import StreamingJob, drop_redeliveries
 
-_ARCHIVE = f"{schemas.POSITION}, {schemas.POST}, {schemas.SENTIMENT}, run_id bigint, batch_id bigint, written_at timestamp"
+_ARCHIVE = f"{schemas.POSITION}, {schemas.TABLES['post_archive']}"
 _QUARANTINE = f"{schemas.POSITION}, reason string, msg_value binary"
-_STATS = "batch_id bigint, last_batch_size bigint, last_batch_time timestamp, avg_score double, total_posts_cached bigint"
+_STATS = """batch_id bigint, last_batch_size bigint, last_batch_time timestamp, avg_score double,
+    total_posts_cached bigint"""
 _BASELINE = "feature_name string, value double, n bigint"
 _DRIFT = """run_id bigint, batch_id bigint, feature_name string, baseline_rows bigint, batch_rows bigint,
     statistic double, drift_score double, drifted boolean, drift_share double, drift_alert boolean"""
@@ -37,6 +38,7 @@ class Consumer(StreamingJob):
 
     Invalid messages go to ``quarantine``. A message's ``sent_at`` serves as its write time, so a repeated batch
     lands in the same folders. The first batch with posts is the drift baseline unless one was supplied before.
+    The archive has all columns of ``post_archive``, so every job that reads that table can read it too.
     """
 
     def __init__(self, messages: DataFrame, scorer: Scorer, output_dir: str, run_id: int = 1):
@@ -58,10 +60,15 @@ class Consumer(StreamingJob):
     def stream(self) -> DataFrame:
         records = self.messages.select(*POSITION_FIELDS, F.col("sent_at").alias("written_at"), "msg_value")
         parsed = parse_messages(drop_redeliveries(records, POSITION_FIELDS))
+        # Only the quarantine needs the original bytes.
         return parsed.withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value")))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        ids = {"run_id": F.lit(self.run_id).cast("long"), "batch_id": F.lit(batch_id).cast("long")}
+        ids = {
+            "row_id": F.xxhash64(*POSITION_FIELDS),
+            "run_id": F.lit(self.run_id).cast("long"),
+            "batch_id": F.lit(batch_id).cast("long"),
+        }
         records = materialize(self.scorer.score_posts(batch).withColumns(ids))
         posts = records.where(F.col("reason").isNull()).select(
             *POSITION_FIELDS, *POST_FIELDS, *SENTIMENT_FIELDS, *ids, "written_at"

@@ -10,8 +10,10 @@ from threadtone.models.scorer import Scorer
 from threadtone.operators.features import online_features
 from threadtone.operators.latest import first_per_key
 from threadtone.operators.messages import encode_posts, parse_messages
+from threadtone.operators.skew import rows_with_keys
 from threadtone.schemas import POSITION_FIELDS, POST_FIELDS, SENTIMENT_FIELDS
 from threadtone.sources.batch_table import BatchTable
+from threadtone.sources.storage import materialize
 from threadtone.sources.topics import Topic
 from threadtone.streaming.runner import StreamingJob, drop_redeliveries
 
@@ -41,7 +43,10 @@ class FirstSightings(StreamingJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         firsts = first_per_key(batch, ["id"], ["sent_at", *POSITION_FIELDS])
-        self.posts.append(firsts.join(self.posts.read(), "id", "left_anti"), batch_id)
+        if self.posts.is_written():
+            firsts = materialize(firsts)
+            firsts = firsts.join(rows_with_keys(self.posts.read(), firsts, ["id"]), "id", "left_anti")
+        self.posts.append(firsts, batch_id)
 
 
 class ProcessedTopic(StreamingJob):

@@ -8,7 +8,7 @@ from threadtone.operators.intake import POLL_CAP, take_new_ids
 from threadtone.operators.items import parse_items
 from threadtone.operators.latest import first_per_key
 from threadtone.operators.messages import encode_posts
-from threadtone.operators.skew import lookup
+from threadtone.operators.skew import lookup, rows_with_keys
 from threadtone.sources.batch_table import BatchTable
 from threadtone.sources.storage import materialize
 from threadtone.sources.tables import stream_files
@@ -61,6 +61,6 @@ class Producer(StreamingJob):
         fetches = self.spark.read.schema(schemas.TABLES["item_fetches"]).parquet(
             self.fetches_path, recursiveFileLookup=True
         )
-        parsed = parse_items(fetches.join(taken, "item_id", "left_semi")).drop("body")
+        parsed = parse_items(rows_with_keys(fetches, taken, ["item_id"])).drop("body")
         ranked = parsed.withColumn("is_rejected", F.col("reason").isNotNull())
         return first_per_key(ranked, ["item_id"], ["is_rejected", "fetched_at", "fetch_id"])

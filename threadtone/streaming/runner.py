@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,12 +34,20 @@ _MOUNTED_CHECKPOINT_DEFAULTS = {
 }
 
 
+def _is_first_of_its_key(keys: pa.Array) -> pa.Array:
+    return pa.array(~pa.Table.from_struct_array(keys).to_pandas().duplicated())
+
+
 def drop_redeliveries(stream: DataFrame, key: Sequence[str], memory: timedelta = TOPIC_RETENTION) -> DataFrame:
-    """Pass on each ``key`` once, remembering it for ``memory`` after it arrived.
+    """Pass on each non-null ``key`` once, remembering it for ``memory`` after it arrived.
 
     The watermark runs on arrival time. It bounds the state, yet no row is ever dropped for being late.
+
+    Streaming deduplication has no map-side step, so a storm of one message would all go to one task. Copies within
+    an Arrow batch are therefore dropped before the shuffle; only the key columns leave the JVM for that.
     """
-    stamped = stream.withColumn("arrived_at", F.current_timestamp())
+    is_first = F.arrow_udf(_is_first_of_its_key, "boolean").asNondeterministic()
+    stamped = stream.where(is_first(F.struct(*key))).withColumn("arrived_at", F.current_timestamp())
     watermarked = stamped.withWatermark("arrived_at", f"{int(memory.total_seconds())} seconds")
     return watermarked.dropDuplicatesWithinWatermark(list(key)).drop("arrived_at")
 

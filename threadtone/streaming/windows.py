@@ -1,7 +1,6 @@
-"""Live dashboards: windowed aggregates that are upserted into a table after every batch.
+"""Live dashboards: windowed aggregates whose table is current after every batch.
 
-Windows are never closed, so a row counts however late it is. Their state grows with the calendar, not with the
-number of rows.
+Windows are never closed, so a row counts however late it is.
 """
 
 from datetime import timedelta
@@ -10,17 +9,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.functions import routes
-from threadtone.functions.times import MINUTE, utc_hour
+from threadtone.functions.times import MINUTE, slot_start, utc_hour
 from threadtone.models.scorer import Scorer
 from threadtone.operators.request_metrics import is_server_error
 from threadtone.operators.scrapes import RATE_WINDOW
-from threadtone.sources.batch_table import keyed_table
+from threadtone.sources.batch_table import BatchTable, keyed_table
 from threadtone.streaming.posts import delivered_posts
 from threadtone.streaming.runner import StreamingJob, drop_redeliveries
 
 
 class SentimentWindows(StreamingJob):
-    """The sentiment distribution of messages by the hour in which their post was fetched."""
+    """The sentiment distribution of messages by the hour in which their post was fetched.
+
+    The aggregation's state is three rows per hour, whatever the number of messages.
+    """
 
     output_mode = "update"
 
@@ -53,36 +55,39 @@ class SentimentWindows(StreamingJob):
         )
 
 
+def _add_requests(windows: DataFrame) -> DataFrame:
+    return windows.groupBy("window_start", "route").agg(*(F.sum(name).alias(name) for name in ("requests", "errors")))
+
+
 class RequestRates(StreamingJob):
-    """Requests and server errors per route in sliding windows."""
+    """Requests and server errors per route in sliding windows.
 
-    output_mode = "update"
+    Any path that a client makes up is a route, so these windows are too many to stay in streaming state for good.
+    Each batch appends its own counts instead, and the table adds them up.
+    """
 
     def __init__(self, log: DataFrame, output_dir: str, window: timedelta = RATE_WINDOW, slide: timedelta = MINUTE):
+        if window % slide:
+            raise ValueError("window must be a multiple of slide")
         super().__init__(log.sparkSession, output_dir)
         self.log, self.window, self.slide = log, window, slide
-        schema = "window_start timestamp, route string, requests bigint, errors bigint, request_rate double"
-        self._rates = keyed_table(self.spark, f"{output_dir}/rates", schema, ["window_start", "route"])
+        schema = "window_start timestamp, route string, requests bigint, errors bigint"
+        self._counts = BatchTable(self.spark, f"{output_dir}/counts", schema, merge=_add_requests)
 
     def stream(self) -> DataFrame:
         requests = self.log.where(~routes.METRICS.has_path()).select(
             "request_id", "logged_at", routes.route_template().alias("route"), "status_code"
         )
-        window = F.window("logged_at", *(f"{span.total_seconds()} seconds" for span in (self.window, self.slide)))
-        return (
-            drop_redeliveries(requests, ["request_id"])
-            .groupBy(window, "route")
-            .agg(
-                F.count("*").alias("requests"),
-                F.count_if(is_server_error()).alias("errors"),
-                (F.count("*") / self.window.total_seconds()).alias("request_rate"),
-            )
-            .withColumn("window_start", F.col("window.start"))
-        )
+        return drop_redeliveries(requests, ["request_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._rates.append(batch, batch_id)
+        # Counting per slide first means that counts, not requests, are copied into the overlapping windows.
+        slides = batch.groupBy(slot_start("logged_at", self.slide).alias("slide_start"), "route").agg(
+            F.count("*").alias("requests"), F.count_if(is_server_error()).alias("errors")
+        )
+        window = F.window("slide_start", *(f"{span.total_seconds()} seconds" for span in (self.window, self.slide)))
+        self._counts.append(_add_requests(slides.withColumn("window_start", window["start"])), batch_id)
 
     def read(self) -> DataFrame:
-        """The current rates."""
-        return self._rates.read()
+        """The current counts, with ``request_rate`` per second."""
+        return self._counts.read().withColumn("request_rate", F.col("requests") / self.window.total_seconds())
