@@ -11,6 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from threadtone.functions.binding import let
+
 _MARK = "'"
 _STRING_OR_NULL = r'(?s)"([^"\\]*(?:\\.[^"\\]*)*+)"?|(null)(?=\s*[,}\]])'
 
@@ -35,8 +37,7 @@ def parse_object(text: Column, members: Iterable[str]) -> Column:
     def unframe(frame: Column) -> Column:
         return F.when(frame["corrupt"].isNull() & F.get(frame["parts"], 1)["closing"], F.get(frame["parts"], 0))
 
-    # Passing the parse through a one-element array names its result, so it runs once.
-    return F.transform(F.array(parsed), unframe)[0]
+    return let(parsed, unframe)
 
 
 def member_of(parsed: Column, name: str) -> Column:
@@ -61,9 +62,5 @@ def as_integer(member: Column) -> Column:
 
 def as_strings(member: Column) -> Column:
     """A member's elements, or null unless it is an array of nothing but strings."""
-    elements = F.from_json(F.when(member.startswith("["), member), "array<string>")
-    return F.get(F.filter(F.array(F.transform(elements, as_string)), _has_no_null), 0)
-
-
-def _has_no_null(elements: Column) -> Column:
-    return F.forall(elements, lambda element: element.isNotNull())
+    elements = F.transform(F.from_json(F.when(member.startswith("["), member), "array<string>"), as_string)
+    return let(elements, lambda texts: F.when(F.forall(texts, lambda text: text.isNotNull()), texts))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.operators.features import POST_FEATURES, SERVED_FEATURES, FeatureView, historical_features
@@ -12,15 +12,12 @@ from threadtone.sources.batch_table import BatchTable, keyed_table, write_report
 
 
 class OnlineTable:
-    """The latest features of each entity of a view, synced from ``source``.
+    """The latest features of each entity of a view."""
 
-    A sync takes rows by when they were written, not by their event time, so rows that arrive late are not lost.
-    """
-
-    def __init__(self, source: DataFrame, path: str, view: FeatureView = POST_FEATURES):
+    def __init__(self, spark: SparkSession, path: str, view: FeatureView = POST_FEATURES):
         self.view = view
-        self._source = source
-        spark, schema = source.sparkSession, view.rows(source).withColumn("sync_no", F.lit(0)).schema
+        no_rows = spark.read.schema(view.source_schema).parquet()
+        schema = view.rows(no_rows).withColumn("sync_no", F.lit(0)).schema
         self._rows = keyed_table(spark, f"{path}/rows", schema, [view.entity], view.order)
         self._syncs = BatchTable(spark, f"{path}/syncs", "synced_until timestamp")
 
@@ -28,21 +25,26 @@ class OnlineTable:
         """One row per entity, with the ``sync_no`` that took it."""
         return self._rows.read()
 
-    def sync(self, end: datetime | None = None) -> None:
+    def upsert(self, source: DataFrame, sync_no: int) -> None:
+        """Merge in source rows. An older row never replaces a newer one, so this is safe to repeat."""
+        self._rows.append(self.view.latest(source).withColumn("sync_no", F.lit(sync_no)))
+
+    def sync(self, source: DataFrame, end: datetime | None = None) -> None:
         """Upsert the rows written after the last sync's end and up to ``end``, by default all there are.
 
-        The end is saved last, so an interrupted sync is simply done again.
+        Rows are taken by when they were written, not by their event time, so a late snapshot is not lost. The end
+        is saved last, so an interrupted sync is simply done again.
         """
-        end = end or latest_time(self._source, "written_at")
+        end = end or latest_time(source, "written_at")
         start = latest_time(self._syncs.read(), "synced_until") if self._syncs.is_written() else None
         if end is None or (start and end <= start):
             return
-        fresh = self._source.where(F.col("written_at") <= end)
+        fresh = source.where(F.col("written_at") <= end)
         if start:
             fresh = fresh.where(F.col("written_at") > start)
         sync_no = max(self._syncs.last_batch(), 0) + 1
-        self._rows.append(self.view.latest(fresh).withColumn("sync_no", F.lit(sync_no)))
-        mark = self._source.sparkSession.range(0, 1, numPartitions=1).select(F.lit(end).alias("synced_until"))
+        self.upsert(fresh, sync_no)
+        mark = source.sparkSession.range(0, 1, numPartitions=1).select(F.lit(end).alias("synced_until"))
         self._syncs.replace(mark, sync_no)
 
 

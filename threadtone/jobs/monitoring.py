@@ -46,8 +46,7 @@ def monitor_drift(
 
 def refresh_dashboard(log: DataFrame, archive: DataFrame, path: str) -> DataFrame:
     """Replace the hours that the inputs cover in the dashboard table at ``path``, and return the table."""
-    verdicts = drift_monitor.batch_verdicts(drift_monitor.check_batches(archive), archive)
-    hours = hourly_dashboard(log, archive, verdicts)
+    hours = hourly_dashboard(log, archive, drift_monitor.batch_verdicts(archive))
     table = keyed_table(log.sparkSession, path, hours.schema, ["hour_start"])
     table.append(hours)
     return table.read()

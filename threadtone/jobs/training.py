@@ -39,7 +39,8 @@ def _publish(model: TextClassifier, settings: Settings, tests: DataFrame, output
     """Save the model, and log and return its accuracy on the usable rows of ``tests``."""
     model.save(model_path(output_dir))
     is_right = (F.col("sentiment_label") == F.col("label")).cast("int")
-    rows, accuracy = model.score(text_classifier.usable(tests), F.col("text")).agg(F.count("*"), F.avg(is_right)).first()
+    scored = model.score(text_classifier.usable(tests), F.col("text"))
+    rows, accuracy = scored.agg(F.count("*"), F.avg(is_right)).first()
     params = {"model_name": model.name, **asdict(settings)}
     metrics = {"held_out_rows": rows, "held_out_accuracy": accuracy}
     _log(output_dir, named_run(tests.sparkSession, "training", params, metrics))

@@ -24,13 +24,13 @@ def _vectorize(rows: DataFrame) -> DataFrame:
 def train(rows: DataFrame, regularization: float = 0.002) -> LogisticRegressionModel:
     """Fit a logistic regression to the rows that have features and a ``front_page`` of 0 or 1."""
     examples = rows.where(has_features() & F.col("front_page").isin(0, 1))
-    if examples.isEmpty():
-        raise ValueError("there are no labelled rows with features to train on")
+    # One featureless example per class smooths the prior, and keeps the fit defined when a class is missing.
+    prior = rows.sparkSession.range(0, 2, numPartitions=1).toDF("front_page")
     # Without standardization the penalty holds back authors with few posts more than prolific ones.
     regression = LogisticRegression(
         labelCol="front_page", family="binomial", regParam=regularization, standardization=False, maxIter=20
     )
-    return regression.fit(_vectorize(examples))
+    return regression.fit(_vectorize(examples.unionByName(prior, allowMissingColumns=True)))
 
 
 def predict(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:

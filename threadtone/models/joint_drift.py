@@ -34,7 +34,8 @@ def joint_drift(archive: DataFrame, features: Sequence[str] = MONITORED, bins: i
     )
     baseline = counts.where(F.col("day") == first_day).drop("day").toDF("cell", "baseline_train", "baseline_test")
     later = counts.where(F.col("day") > first_day)
-    grid = later.select("day").distinct().withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(bins ** len(features) - 1))))
+    cells = F.sequence(F.lit(0), F.lit(bins ** len(features) - 1))
+    grid = later.select("day").distinct().withColumn("cell", F.explode(cells))
     ranked = (
         grid.join(later, ["day", "cell"], "left")
         .join(baseline, "cell", "left")

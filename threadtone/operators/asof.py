@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from threadtone.functions.times import MINUTE, time_slot
 from threadtone.operators.running import Running
 from threadtone.operators.skew import find_hot_keys
+from threadtone.sources.storage import materialize
 
 
 def asof_join(
@@ -51,5 +52,5 @@ def _match_in_blocks(requests: DataFrame, versions: DataFrame, name: str, key: S
         .agg(F.max(name).alias(name), F.max("_asked").alias("_asked"))
     )
     latest = Running(name, F.max, F.col(name), by=key, order=[at], block=time_slot(at, MINUTE))
-    answers = latest.add_in_blocks(instants).where("_asked")
+    answers = latest.add_in_blocks(materialize(instants)).where("_asked")
     return requests.join(answers, [*key, at], "left").select(*requests.columns, name)

@@ -80,12 +80,19 @@ def check_batches(
     return batch_report(ks_statistics(baselines, counts, ["batch_id"], scope=["run_id"]), alert_share)
 
 
-def batch_verdicts(report: DataFrame, archive: DataFrame) -> DataFrame:
+def batch_records(report: DataFrame) -> DataFrame:
+    """The report as one self-contained record per batch, fit to be sent to an alerting system."""
+    details = F.sort_array(F.collect_list(F.struct("feature_name", "drifted", "drift_score")))
+    return report.groupBy(*_BATCH, "drift_alert", "drift_share").agg(details.alias("details"))
+
+
+def batch_verdicts(archive: DataFrame) -> DataFrame:
     """One row per checked batch: its time, share, alert, and which features were tested and which drifted."""
     times = archive.groupBy(*_BATCH).agg(F.max("written_at").alias("checked_at"))
     feature = F.col("feature_name")
     return (
-        report.groupBy(*_BATCH, "drift_share", "drift_alert")
+        check_batches(archive)
+        .groupBy(*_BATCH, "drift_share", "drift_alert")
         .agg(
             F.collect_list(feature).alias("tested_features"),
             F.sort_array(F.collect_list(F.when(F.col("drifted"), feature))).alias("drifted_features"),

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadtone import schemas
 from threadtone.functions.posts import post_type
 from threadtone.functions.times import shift, slot_start, utc_day
 from threadtone.operators.asof import asof_join
@@ -30,6 +31,7 @@ class FeatureView:
     event_time: str
     tie_breaks: tuple[str, ...]
     ttl: timedelta
+    source_schema: str
     derive: Callable[[DataFrame], DataFrame]
 
     @property
@@ -56,6 +58,7 @@ POST_FEATURES = FeatureView(
     event_time="created_at",
     tie_breaks=("fetched_at", "row_id"),
     ttl=timedelta(days=7),
+    source_schema=schemas.TABLES["post_archive"],
     derive=lambda archive: archive.withColumns({"post_id": F.col("id"), "post_type": post_type()}),
 )
 
@@ -95,6 +98,20 @@ def online_features(
     return answers.select(*requests.columns, "found", *features)
 
 
+def features_at(
+    entities: DataFrame, source: DataFrame, view: FeatureView, at: datetime, features: Sequence[str] = SERVED_FEATURES
+) -> DataFrame:
+    """Each distinct entity of ``entities`` with ``found`` and its ``features`` as of the one moment ``at``.
+
+    This is ``historical_features`` for a single time. That time becomes a filter on the source's files, and no
+    timeline has to be sorted.
+    """
+    valid = view.latest(source.where(F.col(view.event_time).between(at - view.ttl, at)))
+    wanted = entities.select(view.entity).dropna().distinct()
+    found = F.col(view.event_time).isNotNull()
+    return wanted.join(valid, view.entity, "left").select(view.entity, found.alias("found"), *features)
+
+
 def leak_audit(entities: DataFrame, archive: DataFrame) -> DataFrame:
     """Per day, the coverage of retrieval by creation time and by fetch time, and how much the former leaks."""
     requests = entities.select("entity_row_id", "post_id", "event_timestamp")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadtone.functions.binding import let
 from threadtone.functions.strict_json import as_integer, as_string
 from threadtone.functions.times import parse_iso_time, utc_text
 from threadtone.operators.running import Running
@@ -17,7 +18,7 @@ _TIME_FIELDS = ("created_at", "fetched_at")
 
 
 def _as_time(member: Column) -> Column:
-    return parse_iso_time(as_string(member))
+    return let(as_string(member), parse_iso_time)
 
 
 _READERS = {

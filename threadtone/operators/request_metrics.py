@@ -25,15 +25,20 @@ def measured_requests(log: DataFrame, *columns: Column | str) -> DataFrame:
     return log.where(~routes.METRICS.has_path()).select("request_id", *columns).distinct().drop("request_id")
 
 
-def request_counts(log: DataFrame) -> DataFrame:
-    """Requests per endpoint, method and status, beside the total of the endpoint's route."""
-    series = ["route", "method", "status_code"]
-    counts = materialize(
-        measured_requests(log, "path", "method", "status_code")
-        .groupBy("path", "method", "status_code")
+def endpoint_counts(log: DataFrame) -> DataFrame:
+    """Requests per endpoint, method and status."""
+    return (
+        measured_requests(log, F.col("path").alias("endpoint"), "method", "status_code")
+        .groupBy("endpoint", "method", "status_code")
         .agg(F.count("*").alias("requests"))
-        .withColumn("route", routes.route_template())
     )
+
+
+def request_counts(log: DataFrame) -> DataFrame:
+    """``endpoint_counts`` beside the total of each endpoint's route."""
+    series = ["route", "method", "status_code"]
+    by_path = endpoint_counts(log).withColumnRenamed("endpoint", "path")
+    counts = materialize(by_path.withColumn("route", routes.route_template()))
     totals = counts.groupBy(*series).agg(F.sum("requests").alias("route_requests"))
     return lookup(counts, totals, series, spread_by="path").select(
         F.col("path").alias("endpoint"), "method", "status_code", "requests", "route", "route_requests"

@@ -18,9 +18,13 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def read_members(rows: DataFrame, text: Column, readers: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
     """Add two structs: ``raw``, the members of the JSON object ``text``, and ``typed``, what ``readers`` accept."""
-    parsed = evaluate_once(rows, "raw", strict_json.parse_object(text, readers))
-    typed = F.struct(*(read(_raw(member)).alias(member) for member, read in readers.items()))
-    return evaluate_once(parsed, "typed", typed)
+
+    def with_typed(raw: Column) -> Column:
+        typed = F.struct(*(read(strict_json.member_of(raw, name)).alias(name) for name, read in readers.items()))
+        return F.struct(raw.alias("raw"), typed.alias("typed"))
+
+    # As generated code, the readers would form one method too large for the JVM to compile.
+    return rows.select("*", F.inline(F.transform(F.array(strict_json.parse_object(text, readers)), with_typed)))
 
 
 def malformed() -> Column:

@@ -1,6 +1,7 @@
 """Writing, auditing and repairing the archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadtone.functions.times import DAY, EPOCH
 from threadtone.jobs.archive import compact, folder_summary, rescore
@@ -38,8 +39,8 @@ def archive_rescore_backfill(spark: SparkSession, data_dir: str, days: int = 7)
     last_day = (latest_time(archive.read(), "written_at") or EPOCH).date()
     first_day = last_day - (days - 1) * DAY
     rescore(archive, subword_scorer(spark, data_dir), first_day, last_day)
-    day = folder_date()
-    return archive.read().select("row_id", "id", day.alias("day"), *SENTIMENT_FIELDS, (day >= first_day).alias("rescored"))
+    stored = archive.read().select("row_id", "id", folder_date().alias("day"), *SENTIMENT_FIELDS)
+    return stored.withColumn("rescored", F.col("day") >= first_day)
 
 
 def archive_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,7 @@ def _days(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    archive = read_table(spark, data_dir, "post_archive")
-    return drift_monitor.batch_verdicts(drift_monitor.check_batches(archive), archive)
+    return drift_monitor.batch_verdicts(read_table(spark, data_dir, "post_archive"))
 
 
 def drift_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +24,11 @@ def drift_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor_drift(read_table(spark, data_dir, "post_archive"), scratch_folder(spark, "drift"))
 
 
+def drift_batch_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each checked batch as one record: alert, share of drifted features, and each feature's verdict."""
+    return drift_monitor.batch_records(drift_monitor.check_batches(read_table(spark, data_dir, "post_archive")))
+
+
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day against the first, by the Kolmogorov-Smirnov test."""
     return drift_tests.ks_test(*_days(spark, data_dir), ["day"])

@@ -109,6 +109,11 @@ select run_id, batch_id, feature_name, baseline_rows, current_rows as batch_rows
        drifted, drift_share, drift_share > 0.5 as drift_alert
 from ({ks_tests(_BATCH_PAIRS, "run_id, batch_id")})"""
 
+BATCH_RECORDS = f"""
+select run_id, batch_id, drift_alert, drift_share,
+       list(struct_pack(feature_name, drifted, drift_score) order by feature_name) as details
+from ({BATCH_REPORT}) group by all"""
+
 _TIMED_CHECKS = f"""
 select * from ({BATCH_REPORT})
 join (select run_id, batch_id, max(written_at) as checked_at from post_archive group by all) using (run_id, batch_id)"""

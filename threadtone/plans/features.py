@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from threadtone.functions.times import DAY, EPOCH
 from threadtone.jobs.features import OnlineTable, write_training_set
 from threadtone.operators import features
-from threadtone.operators.features import POST_FEATURES_AS_FETCHED, SERVED_FEATURES
+from threadtone.operators.features import POST_FEATURES, POST_FEATURES_AS_FETCHED, SERVED_FEATURES
 from threadtone.operators.latest import latest_time
 from threadtone.sources.storage import scratch_folder
 from threadtone.sources.tables import read_table
@@ -18,18 +18,18 @@ def _entities_and_archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 def synced_online_table(spark: SparkSession, data_dir: str) -> OnlineTable:
     """A new online table that holds the whole archive."""
-    online = OnlineTable(read_table(spark, data_dir, "post_archive"), scratch_folder(spark, "online"))
-    online.sync()
+    online = OnlineTable(spark, scratch_folder(spark, "online"))
+    online.sync(read_table(spark, data_dir, "post_archive"))
     return online
 
 
 def feature_materialize_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online table after three syncs, which end a week before, a day before and at the last write."""
     archive = read_table(spark, data_dir, "post_archive")
-    online = OnlineTable(archive, scratch_folder(spark, "online"))
+    online = OnlineTable(spark, scratch_folder(spark, "online"))
     last_write = latest_time(archive, "written_at") or EPOCH
     for days_before in (7, 1, 0):
-        online.sync(last_write - days_before * DAY)
+        online.sync(archive, last_write - days_before * DAY)
     return online.read().select("post_id", *online.view.features, "created_at", "fetched_at", "sync_no")
 
 
@@ -45,6 +45,12 @@ def feature_online_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.online_features(requests, online.read(), online.view, "entity_row_id")
 
 
+def feature_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested post with its features as of the archive's last write, unless they have expired by then."""
+    entities, archive = _entities_and_archive(spark, data_dir)
+    return features.features_at(entities, archive, POST_FEATURES, latest_time(archive, "written_at") or EPOCH)
+
+
 def feature_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity row with only the features that had been fetched by its time."""
     rows = features.historical_features(*_entities_and_archive(spark, data_dir), POST_FEATURES_AS_FETCHED)

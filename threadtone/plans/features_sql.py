@@ -27,6 +27,13 @@ ONLINE_ANSWERS = f"""
 select entity_row_id, post_id, sync_no is not null as found, score, num_comments, post_type, author
 from feature_requests left join ({ONLINE_TABLE}) using (post_id)"""
 
+FEATURES_AT_LAST_WRITE = f"""
+select post_id, id is not null as found, score, num_comments, post_type, author
+from (select distinct post_id, (select max(written_at) from post_archive) as moment
+      from feature_requests where post_id is not null)
+left join ({_SOURCE}) on id = post_id and created_at between moment - interval 168 hour and moment
+qualify row_number() over (partition by post_id order by {_NEWEST_FIRST}) = 1"""
+
 LEAK_FREE_FEATURES = f"""
 select entity_row_id, post_id, event_timestamp, fetched_at as feature_time, score, num_comments, post_type, author
 from ({_retrieved("fetched_at")})"""

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.jobs.monitoring import log_batches, refresh_dashboard
 from threadtone.models.transformer import PRETRAINED_MODEL
-from threadtone.operators import request_metrics, scrapes, tracking
+from threadtone.operators import drift_monitor, exposition, request_metrics, scrapes, tracking
+from threadtone.plans.serving import prediction_counts
 from threadtone.sources.storage import scratch_folder
 from threadtone.sources.tables import read_table
 
@@ -15,6 +16,13 @@ def dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(log, archive, scratch_folder(spark, "dashboard"))
 
 
+def metrics_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every counter, histogram and gauge sample that the metrics endpoint shows once all input is processed."""
+    verdicts = drift_monitor.batch_verdicts(read_table(spark, data_dir, "post_archive"))
+    log = read_table(spark, data_dir, "request_log")
+    return exposition.metrics_page(log, prediction_counts(spark, data_dir), verdicts)
+
+
 def batch_tracking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log a tracking run for every archived batch, under the name of the model that scored it."""
     archive = read_table(spark, data_dir, "post_archive")

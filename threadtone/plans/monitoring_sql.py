@@ -2,6 +2,7 @@
 
 from threadtone.models.transformer import PRETRAINED_MODEL
 from threadtone.plans.drift_sql import BATCH_VERDICTS
+from threadtone.plans.serving_sql import PREDICTION_COUNTS
 from threadtone.plans.shared_sql import LABEL_COUNTS, MEASURED_REQUESTS, day, slot, time_text
 
 
@@ -57,7 +58,8 @@ select path as endpoint, method, status_code, count(*) as requests, route,
 from ({MEASURED_REQUESTS}) group by path, method, status_code, route"""
 
 LATENCY_HISTOGRAM = f"""
-select path as endpoint, method, le, count(*) filter (le = '+Inf' or duration_s <= try_cast(le as double)) as bucket_count,
+select path as endpoint, method, le,
+       count(*) filter (le = '+Inf' or duration_s <= try_cast(le as double)) as bucket_count,
        count(*) as total_count, sum(duration_s) as total_seconds
 from (select *, unnest(['0.005', '0.01', '0.025', '0.05', '0.075', '0.1', '0.25', '0.5', '0.75', '1.0', '2.5', '5.0',
                         '7.5', '10.0', '+Inf']) as le
@@ -93,3 +95,30 @@ select window_start, endpoint, method, requests::bigint as requests,
             else lower_bound + (bound - lower_bound) * (requests * 95 / 100 - below) / (upto - below) end as p95_seconds
 from buckets where requests > 0 and isfinite(lowest) and upto * 100 >= requests * 95
 qualify row_number() over (partition by window_start, endpoint, method order by bound) = 1"""
+
+_ENDPOINT = r"""replace(replace(replace(endpoint, '\', '\\'), '"', '\"'), chr(10), '\n')"""
+
+METRIC_SAMPLES = f"""
+with histogram as ({LATENCY_HISTOGRAM}),
+last_check as (select * from ({BATCH_VERDICTS}) order by checked_at desc, batch_id desc, run_id desc limit 1)
+select 'api_request_count_total' as metric,
+       printf('endpoint="%s",method="%s",status_code="%d"', {_ENDPOINT}, method, status_code) as labels,
+       requests::double as value
+from ({REQUEST_COUNTS})
+union all
+select 'api_request_latency_seconds_bucket', printf('endpoint="%s",le="%s",method="%s"', {_ENDPOINT}, le, method),
+       bucket_count
+from histogram
+union all
+select unnest(['api_request_latency_seconds_count', 'api_request_latency_seconds_sum']),
+       printf('endpoint="%s",method="%s"', {_ENDPOINT}, method), unnest([total_count, total_seconds])
+from histogram where le = '+Inf'
+union all
+select 'model_prediction_count_total', printf('label="%s",model_name="%s"', sentiment_label, model_name),
+       sum(predictions)
+from ({PREDICTION_COUNTS}) group by all
+union all
+select 'data_drift_score', '', drift_share from last_check
+union all
+select 'feature_drift_detected', printf('feature_name="%s"', name), list_contains(drifted_features, name)::int
+from (select *, unnest(['score', 'num_comments', 'sentiment_score']) as name from last_check)"""

@@ -23,7 +23,8 @@ def slot(time: str, seconds: int = 3600) -> str:
 
 def time_text(time: str, separator: str) -> str:
     """A timestamp as UTC text, without a fraction of zero."""
-    return f"replace(strftime(make_timestamp(epoch_us({time})), '%Y-%m-%d{separator}%H:%M:%S.%f+00:00'), '.000000', '')"
+    text = f"strftime(make_timestamp(epoch_us({time})), '%Y-%m-%d{separator}%H:%M:%S.%f+00:00')"
+    return f"replace({text}, '.000000', '')"
 
 
 def integer(text: str) -> str:

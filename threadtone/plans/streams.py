@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from threadtone import schemas
 from threadtone.functions.times import parse_iso_time, utc_day
+from threadtone.jobs.features import OnlineTable
+from threadtone.operators.drift_monitor import MONITORED
 from threadtone.operators.messages import header
 from threadtone.plans.features import synced_online_table
 from threadtone.plans.scoring import lexicon_scorer, subword_scorer
@@ -15,31 +17,32 @@ from threadtone.sources.replay import replay
 from threadtone.sources.storage import scratch_folder
 from threadtone.sources.tables import read_table, stream_files, stream_table
 from threadtone.sources.topics import FolderTopic
-from threadtone.streaming.cache_stays import CacheStays
+from threadtone.streaming.cache_stays import WRITE_FIELDS, CacheStays
 from threadtone.streaming.delivery import DeliveryCheck
 from threadtone.streaming.drift import HourlyDrift
-from threadtone.streaming.posts import FeatureInference, FirstSightings, ProcessedTopic
+from threadtone.streaming.features import FeatureInference, FeatureSync
+from threadtone.streaming.posts import FirstSightings, ProcessedTopic
 from threadtone.streaming.runner import StreamingJob
 from threadtone.streaming.windows import RequestRates, SentimentWindows
 
 Job = TypeVar("Job", bound=StreamingJob)
 
 
-def replay_table(
-    spark: SparkSession, data_dir: str, name: str, time: str, make_job: Callable[[DataFrame, str], Job]
-) -> Job:
-    """Feed a table to ``make_job(stream, output_dir)`` in slices of ``time``, restarting the job for each slice."""
+def replay_into(rows: DataFrame, time: str, make_job: Callable[[DataFrame, str], Job]) -> Job:
+    """Feed ``rows`` to ``make_job(stream, output_dir)`` in slices of ``time``, restarting the job for each slice."""
+    spark = rows.sparkSession
     folder = scratch_folder(spark, "stream")
     inbox = f"{folder}/inbox"
-    job = make_job(stream_files(spark, inbox, schemas.TABLES[name]), f"{folder}/output")
-    for _ in replay(read_table(spark, data_dir, name), time, inbox):
+    job = make_job(stream_files(spark, inbox, rows.schema.toDDL()), f"{folder}/output")
+    for _ in replay(rows, time, inbox):
         job.catch_up()
     return job
 
 
 def stream_post_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post once, by its first valid message."""
-    return replay_table(spark, data_dir, "post_messages", "sent_at", FirstSightings).posts.read()
+    messages = read_table(spark, data_dir, "post_messages", spread=True)
+    return replay_into(messages, "sent_at", FirstSightings).posts.read()
 
 
 def stream_processed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +53,8 @@ def stream_processed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     ProcessedTopic(raw, subword_scorer(spark, data_dir), topic, folder).catch_up()
 
     key, value = (F.col(name).cast("string") for name in ("msg_key", "msg_value"))
-    published = topic.read().withColumn("post", F.from_json(value, f"id bigint, fetched_at string, {schemas.SENTIMENT}"))
+    post = F.from_json(value, f"id bigint, fetched_at string, {schemas.SENTIMENT}")
+    published = topic.read().withColumn("post", post)
     return published.select(
         *map(header, schemas.POSITION_FIELDS),
         key,
@@ -64,20 +68,19 @@ def stream_processed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live hourly sentiment distribution of the raw topic."""
-    scorer = lexicon_scorer(spark, data_dir)
-    return replay_table(
-        spark, data_dir, "post_messages", "sent_at", lambda rows, out: SentimentWindows(rows, scorer, out)
-    ).read()
+    messages, scorer = read_table(spark, data_dir, "post_messages"), lexicon_scorer(spark, data_dir)
+    return replay_into(messages, "sent_at", lambda rows, out: SentimentWindows(rows, scorer, out)).read()
 
 
 def stream_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding five-minute request and error rates per route."""
-    return replay_table(spark, data_dir, "request_log", "logged_at", RequestRates).read()
+    return replay_into(read_table(spark, data_dir, "request_log"), "logged_at", RequestRates).read()
 
 
 def stream_cache_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken stay of a post in the cache."""
-    return replay_table(spark, data_dir, "post_archive", "written_at", CacheStays).read()
+    writes = read_table(spark, data_dir, "post_archive").select(*WRITE_FIELDS)
+    return replay_into(writes, "written_at", CacheStays).read()
 
 
 def stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +91,15 @@ def stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     def make_job(posts: DataFrame, output_dir: str) -> HourlyDrift:
         return HourlyDrift(posts.where(day > first_day), archive.where(day == first_day), output_dir)
 
-    return replay_table(spark, data_dir, "post_archive", "written_at", make_job).read()
+    return replay_into(archive.select("written_at", *MONITORED), "written_at", make_job).read()
+
+
+def stream_feature_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The online feature table, kept current by a sync after every batch of the archive."""
+    online = OnlineTable(spark, scratch_folder(spark, "online"))
+    archive = read_table(spark, data_dir, "post_archive")
+    replay_into(archive, "written_at", lambda rows, out: FeatureSync(rows, online, out))
+    return online.read().select("post_id", *online.view.features, "created_at", "fetched_at")
 
 
 def stream_feature_inference(spark: SparkSession, data_dir: str) -> DataFrame:

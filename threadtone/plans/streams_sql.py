@@ -48,6 +48,8 @@ select hour_start, current_rows as row_count, max(p_value) filter (feature_name
        drift_share, drift_share > 0.5 as drift_alert
 from ({ks_tests(_HOUR_PAIRS, "hour_start")}) group by hour_start, current_rows, drift_share"""
 
+SYNCED_FEATURES = f"select * exclude (sync_no) from ({ONLINE_TABLE})"
+
 FEATURE_ANSWERS = f"""
 select call_id, post_id, sync_no is not null as found, score, num_comments, post_type, author, sentiment_label,
        sentiment_score

@@ -32,6 +32,12 @@ class Archive:
     root: str
     schema: str = schemas.TABLES["post_archive"]
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Archive":
+        """An existing archive with the columns that its files have, so that rewriting a day loses none."""
+        stored = spark.read.parquet(f"{root}/raw", mergeSchema=True).drop(*FOLDER_FIELDS)
+        return cls(spark, root, stored.schema.toDDL())
+
     @property
     def path(self) -> str:
         """The folder above the date folders."""

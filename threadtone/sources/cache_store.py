@@ -19,6 +19,10 @@ class CacheStore:
     def __init__(self, spark: SparkSession, path: str):
         self._table = keyed_table(spark, path, schemas.TABLES["cache_entries"], ["cache_key"], ["expires_at"])
 
+    def is_written(self) -> bool:
+        """Whether anything has been stored."""
+        return self._table.is_written()
+
     def read(self) -> DataFrame:
         """All entries, expired ones included."""
         return self._table.read()

@@ -3,17 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtone import schemas
 from threadtone.operators.features import POST_FEATURES, FeatureView
 
 
-def read_feature_source(
-    spark: SparkSession, path: str, view: FeatureView = POST_FEATURES, schema: str = schemas.TABLES["post_archive"]
-) -> DataFrame:
+def read_feature_source(spark: SparkSession, path: str, view: FeatureView = POST_FEATURES) -> DataFrame:
     """All files below ``path`` with the view's entity, derived features and ``event_timestamp``.
 
     Writers that infer a schema per batch leave out columns that are null throughout. Reading with the declared
     schema gives nulls for those, without the pass over every footer that merging schemas would take.
     """
-    rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    rows = spark.read.schema(view.source_schema).option("recursiveFileLookup", True).parquet(path)
     return view.derive(rows).withColumn("event_timestamp", F.col(view.event_time))

@@ -6,6 +6,7 @@ from threadtone import schemas
 from threadtone.sources import storage
 
 _SPLIT_BYTES = 128 << 20
+_MIN_TASK_BYTES = 128 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -13,18 +14,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_landed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet files at or below ``path``, with the fixed schema of the table ``name``."""
+    return spark.read.schema(schemas.TABLES[name]).parquet(path, recursiveFileLookup=True)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table with its fixed schema.
 
     Pass ``spread`` ahead of costly per-row work such as parsing or scoring: a table stored in too few files
-    to occupy the cores is then dealt out to all of them. A large table is never shuffled for this.
+    to occupy the cores is then dealt out to more of them. A large table is never shuffled for this.
     """
     path = table_path(data_dir, name)
     rows = spark.read.schema(schemas.TABLES[name]).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread and len(rows.inputFiles()) < cores and storage.size_in_bytes(spark, path) < cores * _SPLIT_BYTES:
-        return rows.repartition(cores)
-    return rows
+    if not spread or (files := len(rows.inputFiles())) >= cores:
+        return rows
+    size = storage.size_in_bytes(spark, path)
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks) if files < tasks and size < cores * _SPLIT_BYTES else rows
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, max_bytes_per_batch: int | None = None) -> DataFrame:
@@ -37,9 +45,14 @@ def stream_files(spark: SparkSession, path: str, schema: str, max_bytes_per_batc
     return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
+def stream_landed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """``read_landed`` as a stream, in batches of a few splits per core."""
+    return stream_files(spark, path, schemas.TABLES[name], batch_bytes(spark))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table as a stream, in batches of a few splits per core."""
-    return stream_files(spark, table_path(data_dir, name), schemas.TABLES[name], batch_bytes(spark))
+    """Read a table as a stream."""
+    return stream_landed(spark, table_path(data_dir, name), name)
 
 
 def batch_bytes(spark: SparkSession) -> int:

@@ -6,6 +6,8 @@ from threadtone.operators.cache import stays, unite_stays
 from threadtone.sources.batch_table import BatchTable
 from threadtone.streaming.runner import StreamingJob
 
+WRITE_FIELDS = ("id", "written_at", "row_id", "score", "num_comments")
+
 _STAY = """id bigint, cached_from timestamp, expires_at timestamp, writes bigint,
     last_write struct<written_at: timestamp, row_id: bigint, score: bigint, num_comments: bigint>"""
 
@@ -22,7 +24,7 @@ class CacheStays(StreamingJob):
         self._stays = BatchTable(self.spark, f"{output_dir}/stays", _STAY, merge=unite_stays)
 
     def stream(self) -> DataFrame:
-        return self.writes.select("id", "written_at", "row_id", "score", "num_comments")
+        return self.writes.select(*WRITE_FIELDS)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._stays.append(stays(batch), batch_id)

@@ -1,13 +1,10 @@
-"""Streams that pass posts on: once each, scored, or enriched with features."""
+"""Streams that pass posts on: once each, or scored."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone import schemas
-from threadtone.functions import routes
-from threadtone.jobs.features import OnlineTable
 from threadtone.models.scorer import Scorer
-from threadtone.operators.features import online_features
 from threadtone.operators.latest import first_per_key
 from threadtone.operators.messages import encode_posts, parse_messages
 from threadtone.operators.skew import rows_with_keys
@@ -77,24 +74,3 @@ class ArchiveScoring(StreamingJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.scores.append(self.scorer.score_posts(batch), batch_id)
-
-
-class FeatureInference(StreamingJob):
-    """Answers a stream of post lookups with the online features of the moment and the sentiment of the title."""
-
-    def __init__(self, calls: DataFrame, online: OnlineTable, scorer: Scorer, output_dir: str):
-        super().__init__(calls.sparkSession, output_dir)
-        self.calls, self.online, self.scorer = calls, online, scorer
-        schema = f"""call_id bigint, post_id bigint, found boolean, score bigint, num_comments bigint,
-            post_type string, author string, {schemas.SENTIMENT}"""
-        self.answers = BatchTable(self.spark, f"{output_dir}/answers", schema)
-
-    def stream(self) -> DataFrame:
-        lookups = self.calls.where(routes.POST.is_called())
-        return lookups.select("call_id", routes.requested_post_id().alias("post_id")).dropna()
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        view = self.online.view
-        enriched = online_features(batch, self.online.read(), view, "call_id", view.features)
-        if_found = {name: F.when(F.col("found"), F.col(name)) for name in SENTIMENT_FIELDS}
-        self.answers.append(self.scorer.score(enriched, F.col("title")).withColumns(if_found), batch_id)

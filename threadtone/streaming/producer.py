@@ -11,7 +11,7 @@ from threadtone.operators.messages import encode_posts
 from threadtone.operators.skew import lookup, rows_with_keys
 from threadtone.sources.batch_table import BatchTable
 from threadtone.sources.storage import materialize
-from threadtone.sources.tables import stream_files
+from threadtone.sources.tables import read_landed, stream_files
 from threadtone.sources.topics import Topic
 from threadtone.streaming.runner import StreamingJob
 
@@ -58,9 +58,7 @@ class Producer(StreamingJob):
 
     def _answers(self, taken: DataFrame) -> DataFrame:
         """The earliest valid fetch of each taken id, or else its earliest fetch with the reason against it."""
-        fetches = self.spark.read.schema(schemas.TABLES["item_fetches"]).parquet(
-            self.fetches_path, recursiveFileLookup=True
-        )
+        fetches = read_landed(self.spark, self.fetches_path, "item_fetches")
         parsed = parse_items(rows_with_keys(fetches, taken, ["item_id"])).drop("body")
         ranked = parsed.withColumn("is_rejected", F.col("reason").isNotNull())
         return first_per_key(ranked, ["item_id"], ["is_rejected", "fetched_at", "fetch_id"])
