@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from threadtone.functions.binding import let
 
 _MARK = "'"
-_STRING_OR_NULL = r'(?s)"([^"\\]*(?:\\.[^"\\]*)*+)"?|(null)(?=\s*[,}\]])'
+# Half a surrogate pair has no UTF-8 form. It ends the match, so it lands outside the quotes and fails the parse.
+_ESCAPE = r"\\(?:u[dD][89abAB]\w\w\\u[dD][c-fC-F]|(?!u[dD][89a-fA-F]).)"
+_STRING_OR_NULL = rf'(?s)"([^"\\]*(?:{_ESCAPE}[^"\\]*)*+)"?|(null)(?=\s*[,}}\]])'
 
 _OPTIONS = {
     "allowSingleQuotes": "false",

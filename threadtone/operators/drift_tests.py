@@ -57,7 +57,8 @@ def _curves(baseline: DataFrame, current: DataFrame, by: Sequence[str], scope: S
         .agg(F.sum("n").alias("baseline_n"))
     )
     steps = _cumulative(current.withColumnRenamed("n", "current_n"), [*shared, *by], "current")
-    return steps.join(_cumulative(pooled, shared, "baseline"), [*shared, "value"])
+    expected = _cumulative(pooled, shared, "baseline").where(F.col("baseline_rows") > 0)
+    return steps.join(expected, [*shared, "value"])
 
 
 def _share_upto(side: str) -> Column:

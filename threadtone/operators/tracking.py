@@ -67,7 +67,6 @@ def rollup(archive: DataFrame) -> DataFrame:
     """
     rows = archive.withColumn("day", utc_day("written_at"))
     level = F.array(*map(F.lit, ("run_day", "run", "day", "all")))[F.grouping_id()].alias("level")
-    cell = F.struct("level", "run_id", "day").alias("cell")
     measures = (
         rows.groupBy("run_id", "day", "batch_id")
         .agg(
@@ -88,8 +87,14 @@ def rollup(archive: DataFrame) -> DataFrame:
         )
     )
     posts = rows.select("run_id", "day", "id").cube("run_id", "day").agg(level, F.count_distinct("id").alias("posts"))
+    # The cube of an empty archive has no rows, but its overall totals are still due.
+    overall = archive.sparkSession.range(0, 1, numPartitions=1).select(F.lit("all").alias("level"))
     return (
-        measures.select("*", cell)
-        .join(posts.select(cell, "posts"), "cell")
-        .select("cell.*", "batches", "row_count", "posts", *_COUNTS, *measures.columns[-3:])
+        measures.unionByName(posts, allowMissingColumns=True)
+        .unionByName(overall, allowMissingColumns=True)
+        .groupBy("level", "run_id", "day")
+        .agg(
+            *(F.zeroifnull(F.max(name)).alias(name) for name in ("batches", "row_count", "posts", *_COUNTS)),
+            *(F.max(name).alias(name) for name in ("avg_confidence", "min_confidence", "avg_post_score")),
+        )
     )
