@@ -92,6 +92,7 @@ def test_history_is_consumed_again_with_a_trained_model(shell):
         ("first-sightings --topic ~/topic", "posts", 2),
         (f"publish-scores --topic ~/topic --processed-topic ~/publish-scores/topic {WORD_LIST}", "topic", 2),
         (f"follow-features {ARCHIVE} --online ~/follow-features/online", "online/rows", 2),
+        (f"score-archive {ARCHIVE} --pieces ~/model_pieces.parquet", "scores", 2),
         (f"monitor-drift {ARCHIVE} --columns score --alert-share 0.1", "baselines", 1),
         (f"track-batches {ARCHIVE} --model-name lexicon", "", 8),
         (f"dashboard --log ~/request_log.parquet {ARCHIVE}", "", 2),

@@ -68,6 +68,13 @@ def test_a_distilled_model_agrees_with_the_stored_one(spark, data_root, scale, a
     assert accuracy(newest, "stored_label") >= at_least
 
 
+def test_a_distilled_model_takes_a_side_even_on_a_blank_post(spark, tmp_path):
+    rows = [snapshot(1), snapshot(2), snapshot(3, text=" ", written_at=at(hours=96))]
+    rows.append(snapshot(4, sentiment_label="NEUTRAL", written_at=at(hours=96)))
+    newest = training.distill_sentiment(frame(spark, "post_archive", rows), str(tmp_path))
+    assert tuples_of(newest, "id", *SENTIMENT_FIELDS) == [(3, "POSITIVE", 0.75)]
+
+
 def test_tuning_tracks_every_trial_and_keeps_the_best(spark, data_dir, tmp_path):
     texts = read_table(spark, data_dir, "labeled_texts")
     trials = rows_of(training.tune_sentiment(texts, str(tmp_path)))

@@ -30,7 +30,7 @@ from threadtone.streaming.delivery import DeliveryCheck
 from threadtone.streaming.drift import HourlyDrift
 from threadtone.streaming.end_to_end import Settings, SourceToSentiment
 from threadtone.streaming.features import FeatureInference, FeatureSync
-from threadtone.streaming.posts import FirstSightings, ProcessedTopic
+from threadtone.streaming.posts import ArchiveScoring, FirstSightings, ProcessedTopic
 from threadtone.streaming.producer import Producer
 from threadtone.streaming.runner import StreamingJob
 from threadtone.streaming.windows import RequestRates, SentimentWindows
@@ -234,6 +234,12 @@ def distill(spark: SparkSession, args: Arguments) -> None:
     training.distill_sentiment(_posts(spark, args), args.output)
 
 
+@command("archive", "output", "scorer", "every")
+def score_archive(spark: SparkSession, args: Arguments) -> None:
+    """Score archive rows with another model as they land, into a table of their own."""
+    _run(ArchiveScoring(stream_landed(spark, args.archive, "post_archive"), _scorer(spark, args), args.output), args)
+
+
 @command("entities", "archive", "output")
 def train_front_page(spark: SparkSession, args: Arguments) -> None:
     """Train a model of which posts reach the front page."""

@@ -41,11 +41,6 @@ def letter_tokens(text: Column) -> Column:
     return F.slice(_matches(F.lower(text), "[a-z]+"), 1, MAX_TOKENS)
 
 
-def words_and_signs(text: Column) -> Column:
-    """Runs of ASCII letters and digits, and each other visible code point alone. Case is kept."""
-    return _matches(text, f"[A-Za-z0-9]+|[^{WHITE_SPACE}]")
-
-
 def parse_integer(text: Column) -> Column:
     """The value of an optional minus and ASCII digits that fit 64 bits; null for any other text."""
     return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))

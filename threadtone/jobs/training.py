@@ -87,7 +87,7 @@ def distill_sentiment(archive: DataFrame, output_dir: str, test_period: timedelt
     is_test = _is_recent(archive, "written_at", test_period)
     model = text_classifier.train(posts.where(~is_test))
     _publish(model, Settings(), posts.where(is_test), output_dir)
-    return model.score(posts.where(is_test), F.col("text"))
+    return model.classify(posts.where(is_test), F.col("text"))
 
 
 def train_front_page(

@@ -79,10 +79,6 @@ class ModelScorer(Scorer):
 
         self._loaded_model = loaded_model
 
-    def model_input(self, text: Column) -> Column:
-        """What the model is given for a text. Override it to do the preparation in Spark."""
-        return text
-
     def score(self, rows: DataFrame, text: Column) -> DataFrame:
         loaded_model = self._loaded_model
 
@@ -95,4 +91,4 @@ class ModelScorer(Scorer):
                     values[~blank] = loaded_model()(inputs.drop_null())
                 yield pa.array(values, mask=blank)
 
-        return with_sentiment(rows, log_odds(F.when(~is_blank(text), self.model_input(text))))
+        return with_sentiment(rows, log_odds(F.when(~is_blank(text), text)))

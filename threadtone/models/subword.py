@@ -1,5 +1,6 @@
 """A ready-made linear model over sub-word pieces."""
 
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.functions.text import MAX_TOKENS, words_and_signs
+from threadtone.functions.text import MAX_TOKENS
 from threadtone.models.scorer import ModelScorer
 
 UNKNOWN = "[UNK]"
@@ -19,6 +20,9 @@ MAX_PIECES = MAX_TOKENS - 2
 # Every worker holds the model, as it would any other. Published vocabularies stay well below this.
 MAX_VOCABULARY = 1_000_000
 
+# A run of lower-case ASCII letters and digits, or any other visible code point alone.
+_WORD = re.compile(r"[a-z0-9]+|\S")
+
 
 class _PieceModel:
     """Greedy longest-match splitting. Each distinct word is split once; the rest is array arithmetic."""
@@ -43,15 +47,18 @@ class _PieceModel:
             start = end
         return numbers if start == len(word) else [self.numbers[UNKNOWN]]
 
-    def encode(self, texts: pa.ListArray) -> pa.ListArray:
-        """The piece numbers of each list of words."""
-        words = pc.ascii_lower(texts.flatten()).dictionary_encode()
-        distinct = pa.array([self.split(word) for word in words.dictionary.to_pylist()], pa.list_(pa.int32()))
-        per_word = distinct.take(words.indices)
-        first_words = pc.subtract(texts.offsets, texts.offsets[0])
-        return pa.ListArray.from_arrays(per_word.offsets.take(first_words), per_word.values)
+    def _split_run(self, run: str) -> list[int]:
+        return [number for word in _WORD.findall(run) for number in self.split(word)]
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The piece numbers of each text. Only the distinct runs between spaces pass through Python."""
+        spaced = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        runs = spaced.flatten().dictionary_encode()
+        distinct = pa.array(map(self._split_run, runs.dictionary.to_numpy(False)), pa.list_(pa.int32()))
+        per_run = distinct.take(runs.indices)
+        return pa.ListArray.from_arrays(per_run.offsets.take(spaced.offsets), per_run.values)
 
-    def __call__(self, texts: pa.ListArray) -> np.ndarray:
+    def __call__(self, texts: pa.Array) -> np.ndarray:
         kept = pc.list_slice(self.encode(texts), 0, MAX_PIECES)
         return _sum_per_list(kept, self.weights) / np.sqrt(kept.value_lengths().to_numpy())
 
@@ -70,9 +77,6 @@ class SubwordScorer(ModelScorer):
             raise ValueError(f"a model that every worker loads may have at most {MAX_VOCABULARY:,} pieces")
         super().__init__(pieces.sparkSession, "subword", dict(weights), _PieceModel)
 
-    def model_input(self, text: Column) -> Column:
-        return words_and_signs(text)
-
     def with_pieces(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add the ``pieces`` that the model sees of ``text``, with counts over the whole text."""
         loaded_model = self._loaded_model
@@ -90,5 +94,5 @@ class SubwordScorer(ModelScorer):
             }
             return pa.StructArray.from_arrays(list(columns.values()), names=list(columns))
 
-        split = rows.withColumn("split", tokenize(words_and_signs(F.coalesce(text, F.lit("")))))
+        split = rows.withColumn("split", tokenize(F.coalesce(text, F.lit(""))))
         return split.select(*rows.columns, "split.*").withColumn("truncated", F.col("piece_count") > MAX_PIECES)

@@ -16,6 +16,7 @@ from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadtone.functions.binding import let
 from threadtone.functions.text import is_blank, letter_tokens
 from threadtone.models.scorer import Scorer, with_sentiment
 from threadtone.schemas import NEGATIVE, POSITIVE
@@ -61,9 +62,15 @@ class TextClassifier(Scorer):
         self._model.write().save(path)
 
     def score(self, rows: DataFrame, text: Column) -> DataFrame:
+        return self._predict(rows, text, abstains=is_blank(text))
+
+    def classify(self, rows: DataFrame, text: Column) -> DataFrame:
+        """Like ``score``, but never NEUTRAL: a blank text gets the more frequent class."""
+        return self._predict(rows, text, abstains=F.lit(False))
+
+    def _predict(self, rows: DataFrame, text: Column, abstains: Column) -> DataFrame:
         scored = self._model.transform(rows.withColumn("nb_tokens", letter_tokens(F.coalesce(text, F.lit("")))))
-        evidence = vector_to_array("nb_evidence")
-        log_odds = F.when(~is_blank(text), evidence[1] - evidence[0])
+        log_odds = F.when(~abstains, let(vector_to_array("nb_evidence"), lambda evidence: evidence[1] - evidence[0]))
         return with_sentiment(scored, log_odds).drop("nb_tokens", "nb_terms", "nb_features", "nb_evidence")
 
 

@@ -121,8 +121,10 @@ def batch_stats() -> list[Column]:
 def stats_history(archive: DataFrame) -> DataFrame:
     """The stats record after each batch. The number of cached posts is a running sum of arrivals and expiries."""
     batches = archive.groupBy("batch_id").agg(*batch_stats())
+    renewed_until = F.lag("expires_at").over(Window.partitionBy("id").orderBy("cached_from"))
     changes = (
-        stays(archive)
+        _daily_stays(archive)
+        .withColumn("cached_from", F.greatest("cached_from", renewed_until))
         .selectExpr("stack(2, cached_from, 1, expires_at, -1) as (last_batch_time, change)")
         .groupBy("last_batch_time")
         .agg(F.sum("change").alias("change"))
