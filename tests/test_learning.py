@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of, tuples_of
 from tests.rows import at, frame, snapshot
+from threadtone.functions.text import letter_tokens
 from threadtone.jobs import training
-from threadtone.models.text_classifier import SEARCH_SPACE, TextClassifier
+from threadtone.models.text_classifier import SEARCH_SPACE, Settings, TextClassifier, train, tune
 from threadtone.operators.tracking import RUN_SCHEMA
 from threadtone.plans import learning
 from threadtone.schemas import SENTIMENT_FIELDS
@@ -36,9 +37,9 @@ def test_held_out_accuracy_is_reached_and_logged(spark, data_root, tmp_path, sca
 
 
 def test_held_out_labels_and_odd_rows_do_not_shape_the_model(spark, tmp_path):
-    train = [("good", "POSITIVE"), ("bad", "NEGATIVE"), ("bad", "positive"), ("bad", None), (None, "POSITIVE")]
+    known = [("good", "POSITIVE"), ("bad", "NEGATIVE"), ("bad", "positive"), ("bad", None), (None, "POSITIVE")]
     held_out = ["good", "GOOD", "x " * 511 + "good bad bad", "unseen 123", "\u00a0", None]
-    rows = [(text, label, False) for text, label in train * 3] + [(text, "NEGATIVE", True) for text in held_out * 9]
+    rows = [(text, label, False) for text, label in known * 3] + [(text, "NEGATIVE", True) for text in held_out * 9]
     texts = frame(spark, "labeled_texts", [(n, *row) for n, row in enumerate(rows)])
     predictions = training.train_sentiment(texts, str(tmp_path))
     verdicts = {text: verdict for text, *verdict in tuples_of(predictions, "text", *SENTIMENT_FIELDS)}
@@ -48,7 +49,7 @@ def test_held_out_labels_and_odd_rows_do_not_shape_the_model(spark, tmp_path):
     assert verdicts["unseen 123"][1] == 0.5
     assert verdicts["\u00a0"] == verdicts[None] == ["NEUTRAL", 0.0]
 
-    loaded = TextClassifier.load(training.model_path(str(tmp_path)))
+    loaded = TextClassifier.load(spark, training.model_path(str(tmp_path)))
     assert tuples_of(loaded.score(texts.where("held_out"), F.col("text"))) == tuples_of(predictions)
 
 
@@ -72,7 +73,20 @@ def test_a_distilled_model_takes_a_side_even_on_a_blank_post(spark, tmp_path):
     rows = [snapshot(1), snapshot(2), snapshot(3, text=" ", written_at=at(hours=96))]
     rows.append(snapshot(4, sentiment_label="NEUTRAL", written_at=at(hours=96)))
     newest = training.distill_sentiment(frame(spark, "post_archive", rows), str(tmp_path))
-    assert tuples_of(newest, "id", *SENTIMENT_FIELDS) == [(3, "POSITIVE", 0.75)]
+    smoothing = Settings().smoothing
+    prior = (2 + smoothing) / (2 + 2 * smoothing)
+    assert tuples_of(newest, "id", *SENTIMENT_FIELDS) == [(3, "POSITIVE", round(prior, 4))]
+
+
+def test_cross_validation_equals_training_without_each_fold(spark, data_dir):
+    texts, settings = read_table(spark, data_dir, "labeled_texts"), Settings(4, 0.5)
+    fold = F.pmod(F.hash(letter_tokens(F.col("text"))), 2)
+    by_fold = [
+        accuracy(rows_of(train(texts.where(fold != n), settings).score(texts.where(fold == n), F.col("text"))), "label")
+        for n in range(2)
+    ]
+    _, (_, trial) = tune(texts, [Settings(0, 9.0), settings], folds=2)
+    assert (trial.accuracy, trial.deviation) == pytest.approx((np.mean(by_fold), np.std(by_fold)))
 
 
 def test_tuning_tracks_every_trial_and_keeps_the_best(spark, data_dir, tmp_path):
@@ -83,7 +97,7 @@ def test_tuning_tracks_every_trial_and_keeps_the_best(spark, data_dir, tmp_path)
     assert logged(spark, tmp_path, "cv_accuracy") == sorted(trial["cv_accuracy"] for trial in trials)
     assert best["cv_accuracy"] == max(trial["cv_accuracy"] for trial in trials)
 
-    kept = TextClassifier.load(training.model_path(str(tmp_path)))
+    kept = TextClassifier.load(spark, training.model_path(str(tmp_path)))
     reached = accuracy(rows_of(kept.score(texts.where("held_out"), F.col("text"))), "label")
     assert reached == pytest.approx(best["held_out_accuracy"]) and reached >= 0.72
 

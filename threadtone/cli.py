@@ -111,7 +111,7 @@ def _scorer(spark: SparkSession, args: Arguments) -> Scorer:
     if args.pieces:
         return SubwordScorer(read_landed(spark, args.pieces, "model_pieces"))
     if args.trained:
-        return TextClassifier.load(training.model_path(args.trained))
+        return TextClassifier.load(spark, training.model_path(args.trained))
     return TransformerScorer(spark, args.transformer)
 
 

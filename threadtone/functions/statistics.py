@@ -1,4 +1,4 @@
-"""Tail probabilities of the distributions behind the drift tests."""
+"""Exact rounding, and tail probabilities of the distributions behind the drift tests."""
 
 import math
 from functools import reduce
@@ -11,6 +11,13 @@ _ERFC_SCALE = 0.3275911
 _ERFC_COEFFICIENTS = (0.254829592, -0.284496736, 1.421413741, -1.453152027, 1.061405429)
 
 
+def rounded_ratio(numerator: Column, denominator: Column, decimals: int) -> Column:
+    """A quotient rounded with halves to even. Scaling before dividing keeps an exact half exact."""
+    scale = float(10**decimals)
+    # Adding zero turns a negative zero into a plain one.
+    return F.rint(numerator * scale / denominator) / scale + 0.0
+
+
 def kolmogorov_p_value(statistic: Column, m: Column, n: Column) -> Column:
     """The asymptotic p-value of a two-sample KS statistic, with Stephens' small-sample correction.
 

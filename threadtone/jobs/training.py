@@ -35,13 +35,13 @@ def _is_recent(rows: DataFrame, time: str, period: timedelta) -> Column:
     return shift(time, period) > F.lit(latest_time(rows, time))
 
 
-def _publish(model: TextClassifier, settings: Settings, tests: DataFrame, output_dir: str) -> float | None:
+def _publish(model: TextClassifier, tests: DataFrame, output_dir: str) -> float | None:
     """Save the model, and log and return its accuracy on the usable rows of ``tests``."""
     model.save(model_path(output_dir))
     is_right = (F.col("sentiment_label") == F.col("label")).cast("int")
     scored = model.score(text_classifier.usable(tests), F.col("text"))
     rows, accuracy = scored.agg(F.count("*"), F.avg(is_right)).first()
-    params = {"model_name": model.name, **asdict(settings)}
+    params = {"model_name": model.name, **asdict(model.settings)}
     metrics = {"held_out_rows": rows, "held_out_accuracy": accuracy}
     _log(output_dir, named_run(tests.sparkSession, "training", params, metrics))
     return accuracy
@@ -51,7 +51,7 @@ def train_sentiment(labeled: DataFrame, output_dir: str, settings: Settings = Se
     """Train on the labelled sentences that are not held out; return the held-out ones with their predictions."""
     model = text_classifier.train(labeled.where(~F.col("held_out")), settings)
     held_out = labeled.where("held_out")
-    _publish(model, settings, held_out, output_dir)
+    _publish(model, held_out, output_dir)
     return model.score(held_out, F.col("text"))
 
 
@@ -64,7 +64,7 @@ def tune_sentiment(labeled: DataFrame, output_dir: str) -> DataFrame:
     model, trials = text_classifier.tune(labeled.where(~F.col("held_out")))
     best = max(trials, key=lambda trial: trial.accuracy)
     runs, rows = [], []
-    held_out_accuracy = _publish(model, best.settings, labeled.where("held_out"), output_dir)
+    held_out_accuracy = _publish(model, labeled.where("held_out"), output_dir)
     for number, trial in enumerate(trials, 1):
         params, metrics = asdict(trial.settings), {"cv_accuracy": trial.accuracy, "cv_deviation": trial.deviation}
         runs.append(named_run(spark, f"trial_{number}", params, metrics))
@@ -86,7 +86,7 @@ def distill_sentiment(archive: DataFrame, output_dir: str, test_period: timedelt
     posts = materialize(snapshots.where(F.col("label") != NEUTRAL))
     is_test = _is_recent(archive, "written_at", test_period)
     model = text_classifier.train(posts.where(~is_test))
-    _publish(model, Settings(), posts.where(is_test), output_dir)
+    _publish(model, posts.where(is_test), output_dir)
     return model.classify(posts.where(is_test), F.col("text"))
 
 

@@ -5,6 +5,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadtone.functions.statistics import rounded_ratio
 from threadtone.functions.text import letter_tokens
 from threadtone.models.scorer import SCORE_DECIMALS, Scorer
 from threadtone.operators.skew import lookup
@@ -83,7 +84,7 @@ def _tally_sql(entries: list[tuple[str, int]]) -> str:
 
 def _verdict(tally: Column) -> dict[str, Column]:
     plus, minus = tally["plus"], tally["minus"]
-    confidence = F.bround(F.greatest(plus, minus) / (plus + minus), SCORE_DECIMALS)
+    confidence = rounded_ratio(F.greatest(plus, minus), plus + minus, SCORE_DECIMALS)
     return {
         "sentiment_label": F.when(plus > minus, POSITIVE).when(plus < minus, NEGATIVE).otherwise(NEUTRAL),
         "sentiment_score": F.when(plus != minus, confidence).otherwise(0.0),

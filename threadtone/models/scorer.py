@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.functions.posts import scoring_text
+from threadtone.functions.statistics import rounded_ratio
 from threadtone.functions.text import is_blank
 from threadtone.schemas import NEGATIVE, NEUTRAL, POSITIVE, SENTIMENT_FIELDS
 
@@ -51,12 +52,18 @@ class Scorer(ABC):
         )
 
 
+def sum_per_list(numbers: pa.ListArray, values: np.ndarray) -> np.ndarray:
+    """For each list of ``numbers``, the sum of the ``values`` at those places."""
+    owners = np.repeat(np.arange(len(numbers)), numbers.value_lengths().fill_null(0).to_numpy())
+    return np.bincount(owners, weights=values[numbers.flatten().to_numpy()], minlength=len(numbers)).astype(float)
+
+
 def with_sentiment(rows: DataFrame, log_odds: Column) -> DataFrame:
     """Add the sentiment columns of a two-class model from its log-odds of POSITIVE, which are null for blanks."""
     z = F.col("log_odds")
     sentiment = {
         "sentiment_label": F.when(z >= 0, POSITIVE).when(z < 0, NEGATIVE).otherwise(NEUTRAL),
-        "sentiment_score": F.coalesce(F.bround(1 / (1 + F.exp(-F.abs(z))), SCORE_DECIMALS), F.lit(0.0)),
+        "sentiment_score": F.coalesce(rounded_ratio(F.lit(1), 1 + F.exp(-F.abs(z)), SCORE_DECIMALS), F.lit(0.0)),
     }
     return rows.withColumn("log_odds", log_odds).withColumns(sentiment).drop("log_odds")
 

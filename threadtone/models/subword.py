@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.text import MAX_TOKENS
-from threadtone.models.scorer import ModelScorer
+from threadtone.models.scorer import ModelScorer, sum_per_list
 
 UNKNOWN = "[UNK]"
 CONTINUATION = "##"
@@ -60,12 +60,7 @@ class _PieceModel:
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
         kept = pc.list_slice(self.encode(texts), 0, MAX_PIECES)
-        return _sum_per_list(kept, self.weights) / np.sqrt(kept.value_lengths().to_numpy())
-
-
-def _sum_per_list(numbers: pa.ListArray, values: np.ndarray) -> np.ndarray:
-    owners = numbers.value_parent_indices().to_numpy()
-    return np.bincount(owners, weights=values[numbers.flatten().to_numpy()], minlength=len(numbers))
+        return sum_per_list(kept, self.weights) / np.sqrt(kept.value_lengths().to_numpy())
 
 
 class SubwordScorer(ModelScorer):
@@ -89,7 +84,7 @@ class SubwordScorer(ModelScorer):
             is_unknown = np.arange(len(model.pieces)) == model.numbers[UNKNOWN]
             columns = {
                 "piece_count": numbers.value_lengths(),
-                "unknown_count": pa.array(_sum_per_list(numbers, is_unknown).astype(np.int32)),
+                "unknown_count": pa.array(sum_per_list(numbers, is_unknown).astype(np.int32)),
                 "pieces": pa.ListArray.from_arrays(kept.offsets, model.pieces.take(kept.values)),
             }
             return pa.StructArray.from_arrays(list(columns.values()), names=list(columns))

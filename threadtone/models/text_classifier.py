@@ -1,27 +1,28 @@
 """A two-class sentiment model trained on Spark.
 
-It is naive Bayes over hashed words and word stems: training is a single aggregation, and the model's size is
-fixed however large the vocabulary grows. Stems let inflected forms share their evidence.
+It is naive Bayes over hashed words and word stems; stems let inflected forms share their evidence. Training is one
+aggregation into a fixed number of buckets, so the model's size does not grow with the data. Counts also subtract,
+which lets cross-validation fit every fold and every smoothing from the same pass.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import HashingTF, SQLTransformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator
-from pyspark.sql import Column, DataFrame
+from dataclasses import asdict, dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtone.functions.binding import let
 from threadtone.functions.text import is_blank, letter_tokens
-from threadtone.models.scorer import Scorer, with_sentiment
+from threadtone.models.scorer import Scorer, sum_per_list, with_sentiment
+from threadtone.operators.validation import evaluate_once
 from threadtone.schemas import NEGATIVE, POSITIVE
+from threadtone.sources.storage import write_parquet
 
 _HASH_BUCKETS = 1 << 18
+# Every text has this extra bucket, so its counts are the class sizes and its weight is the prior.
+_PRIOR = _HASH_BUCKETS
+_SIZE = _HASH_BUCKETS + 1
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ SEARCH_SPACE = tuple(Settings(stem_length, smoothing) for stem_length in (0, 6)
 
 @dataclass(frozen=True)
 class Trial:
-    """The cross-validated accuracy of one choice of settings."""
+    """The mean accuracy of one choice of settings over the folds, and its standard deviation."""
 
     settings: Settings
     accuracy: float
@@ -45,48 +46,37 @@ class Trial:
 
 
 class TextClassifier(Scorer):
-    """A fitted model. It runs in the JVM and works on streams."""
+    """A fitted model: one weight per bucket, and a text's log-odds are the sum over its buckets."""
 
     name = "naive_bayes"
 
-    def __init__(self, model: PipelineModel):
-        self._model = model
+    def __init__(self, spark: SparkSession, settings: Settings, weights: np.ndarray):
+        self.settings = settings
+        self._spark, self._weights = spark, weights
+        self._log_odds = _weigher(spark, weights)
 
     @classmethod
-    def load(cls, path: str) -> "TextClassifier":
+    def load(cls, spark: SparkSession, path: str) -> "TextClassifier":
         """The model saved at ``path``."""
-        return cls(PipelineModel.load(path))
+        stored = spark.read.parquet(path).first().asDict()
+        weights = np.array(stored.pop("weights"))
+        return cls(spark, Settings(**stored), weights)
 
     def save(self, path: str) -> None:
-        """Save the model with its settings. A saved model is never overwritten."""
-        self._model.write().save(path)
+        """Save the settings and weights as one Parquet row. A saved model is never overwritten."""
+        stored = pa.Table.from_pylist([asdict(self.settings) | {"weights": self._weights}])
+        write_parquet(self._spark.createDataFrame(stored), path)
 
     def score(self, rows: DataFrame, text: Column) -> DataFrame:
-        return self._predict(rows, text, abstains=is_blank(text))
+        return self._predict(rows, F.when(~is_blank(text), text))
 
     def classify(self, rows: DataFrame, text: Column) -> DataFrame:
         """Like ``score``, but never NEUTRAL: a blank text gets the more frequent class."""
-        return self._predict(rows, text, abstains=F.lit(False))
-
-    def _predict(self, rows: DataFrame, text: Column, abstains: Column) -> DataFrame:
-        scored = self._model.transform(rows.withColumn("nb_tokens", letter_tokens(F.coalesce(text, F.lit("")))))
-        log_odds = F.when(~abstains, let(vector_to_array("nb_evidence"), lambda evidence: evidence[1] - evidence[0]))
-        return with_sentiment(scored, log_odds).drop("nb_tokens", "nb_terms", "nb_features", "nb_evidence")
-
+        return self._predict(rows, F.coalesce(text, F.lit("")))
 
-def _stages() -> tuple[SQLTransformer, HashingTF, NaiveBayes]:
-    hashing = HashingTF(inputCol="nb_terms", outputCol="nb_features", numFeatures=_HASH_BUCKETS, binary=True)
-    bayes = NaiveBayes(featuresCol="nb_features", rawPredictionCol="nb_evidence", probabilityCol="")
-    return SQLTransformer(), hashing, bayes
-
-
-def _params(stages: tuple[SQLTransformer, HashingTF, NaiveBayes], settings: Settings) -> dict:
-    stems = f"transform(nb_tokens, word -> concat(left(word, {settings.stem_length}), '-'))"
-    terms = f"concat(nb_tokens, {stems})" if settings.stem_length else "nb_tokens"
-    return {
-        stages[0].statement: f"select *, {terms} as nb_terms from __THIS__",
-        stages[2].smoothing: settings.smoothing,
-    }
+    def _predict(self, rows: DataFrame, text: Column) -> DataFrame:
+        tokenized = evaluate_once(rows, "tokens", letter_tokens(text))
+        return with_sentiment(tokenized, self._log_odds(_buckets(self.settings.stem_length))).drop("tokens")
 
 
 def usable(examples: DataFrame) -> DataFrame:
@@ -94,41 +84,80 @@ def usable(examples: DataFrame) -> DataFrame:
     return examples.where(F.col("label").isin(POSITIVE, NEGATIVE) & ~is_blank(F.col("text")))
 
 
-def _training_rows(examples: DataFrame, folds: int = 1) -> DataFrame:
-    """Tokens, a numeric label and a fold. Copies of a text share a fold, so none is tested against itself."""
-    rows = usable(examples).select(
-        letter_tokens(F.col("text")).alias("nb_tokens"), (F.col("label") == POSITIVE).cast("double").alias("label")
+def train(examples: DataFrame, settings: Settings = Settings()) -> TextClassifier:
+    """Fit a model to rows of ``text`` and ``label``."""
+    (counts,) = _count(_in_folds(examples, 1), settings.stem_length, 1)
+    return TextClassifier(examples.sparkSession, settings, _weights(counts, settings.smoothing))
+
+
+def tune(
+    examples: DataFrame, candidates: Sequence[Settings] = SEARCH_SPACE, folds: int = 3
+) -> tuple[TextClassifier, list[Trial]]:
+    """Cross-validate every candidate. Returns the first best one, fitted to all examples, and all trials.
+
+    The examples are read once per stem length to count, and once more to test all candidates together.
+    """
+    spark, rows = examples.sparkSession, _in_folds(examples, folds)
+    counts = {length: _count(rows, length, folds) for length in {settings.stem_length for settings in candidates}}
+    for length in counts:
+        in_own_fold = F.transform(_buckets(length), lambda bucket: bucket + F.col("fold") * _SIZE)
+        rows = evaluate_once(rows, f"buckets_{length}", in_own_fold)
+
+    def accuracy(settings: Settings) -> Column:
+        per_fold = counts[settings.stem_length]
+        weights = [_weights(per_fold.sum(axis=0) - left_out, settings.smoothing) for left_out in per_fold]
+        log_odds = _weigher(spark, np.concatenate(weights))(f"buckets_{settings.stem_length}")
+        return F.avg(((log_odds >= 0) == F.col("is_positive")).cast("int"))
+
+    by_fold = rows.groupBy("fold").agg(*map(accuracy, candidates)).drop("fold").take(folds)
+    scores = np.array(by_fold or [[0.0] * len(candidates)]).T
+    trials = [Trial(settings, float(own.mean()), float(own.std())) for settings, own in zip(candidates, scores)]
+    best = max(trials, key=lambda trial: trial.accuracy).settings
+    return TextClassifier(spark, best, _weights(counts[best.stem_length].sum(axis=0), best.smoothing)), trials
+
+
+def _in_folds(examples: DataFrame, folds: int) -> DataFrame:
+    """Copies of a text share a fold, so none is tested against itself."""
+    return evaluate_once(usable(examples), "tokens", letter_tokens(F.col("text"))).select(
+        "tokens", (F.col("label") == POSITIVE).alias("is_positive"), F.pmod(F.hash("tokens"), folds).alias("fold")
     )
-    # One wordless example per class and fold smooths the prior, and keeps both classes in every fit.
-    prior = examples.sparkSession.range(0, 2 * folds, numPartitions=1).selectExpr(
-        "array()", "double(id % 2)", "int(id div 2)"
+
+
+def _buckets(stem_length: int) -> Column:
+    """The distinct buckets of the column ``tokens``."""
+    hashed = [F.transform("tokens", lambda word: F.pmod(F.hash(word), _HASH_BUCKETS))]
+    if stem_length:
+        length = F.lit(stem_length)
+        hashed.append(F.transform("tokens", lambda word: F.pmod(F.hash(F.left(word, length), length), _HASH_BUCKETS)))
+    return F.array_distinct(F.concat(F.lit([_PRIOR]), *hashed))
+
+
+def _count(rows: DataFrame, stem_length: int, folds: int) -> np.ndarray:
+    """The number of texts by fold, class and bucket. The result's size is fixed by the number of buckets."""
+    cells = (
+        rows.select("fold", F.col("is_positive").cast("int"), F.explode(_buckets(stem_length)).alias("bucket"))
+        .groupBy("fold", "is_positive", "bucket")
+        .count()
     )
-    return rows.withColumn("fold", F.pmod(F.hash("nb_tokens"), F.lit(folds))).union(prior)
+    *places, texts = (column.to_numpy() for column in cells.toArrow().columns)
+    counts = np.zeros((folds, 2, _SIZE))
+    counts[tuple(places)] = texts
+    return counts
 
 
-def _classifier(model: PipelineModel) -> TextClassifier:
-    model.stages[-1].setPredictionCol("")
-    return TextClassifier(model)
+def _weights(counts: np.ndarray, smoothing: float) -> np.ndarray:
+    """Each bucket's log-odds of POSITIVE. A bucket that no example had says nothing."""
+    shares = counts + smoothing
+    shares[:, :_PRIOR] /= shares[:, :_PRIOR].sum(axis=1, keepdims=True)
+    return np.where(counts.any(axis=0), np.log(shares[1] / shares[0]), 0.0)
 
 
-def train(examples: DataFrame, settings: Settings = Settings()) -> TextClassifier:
-    """Fit a model to rows of ``text`` and ``label``."""
-    stages = _stages()
-    return _classifier(Pipeline(stages=list(stages)).fit(_training_rows(examples), _params(stages, settings)))
+def _weigher(spark: SparkSession, weights: np.ndarray):
+    """A function that sums the ``weights`` of a column of bucket lists; a null list gives null."""
+    shared = spark.sparkContext.broadcast(weights)
 
+    @F.arrow_udf("double")
+    def sum_weights(buckets: pa.Array) -> pa.Array:
+        return pa.array(sum_per_list(buckets, shared.value), mask=buckets.is_null().to_numpy(False))
 
-def tune(
-    examples: DataFrame, candidates: Sequence[Settings] = SEARCH_SPACE, folds: int = 3
-) -> tuple[TextClassifier, list[Trial]]:
-    """Cross-validate every candidate. Returns the first best one, fitted to all examples, and all trials."""
-    stages = _stages()
-    search = CrossValidator(
-        estimator=Pipeline(stages=list(stages)),
-        estimatorParamMaps=[_params(stages, settings) for settings in candidates],
-        evaluator=MulticlassClassificationEvaluator(metricName="accuracy"),
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=len(candidates),
-    ).fit(_training_rows(examples, folds))
-    scores = zip(candidates, map(float, search.avgMetrics), map(float, search.stdMetrics))
-    return _classifier(search.bestModel), [Trial(*trial) for trial in scores]
+    return sum_weights

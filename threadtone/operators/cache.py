@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions import routes
 from threadtone.functions.posts import post_type
+from threadtone.functions.statistics import rounded_ratio
 from threadtone.functions.times import MINUTE, seconds_between, shift, time_slot, utc_day, utc_text
 from threadtone.operators.archive_health import WRITE_ORDER
 from threadtone.operators.latest import last_per_key
@@ -114,7 +115,7 @@ def batch_stats() -> list[Column]:
     return [
         F.count("*").alias("last_batch_size"),
         F.max("written_at").alias("last_batch_time"),
-        F.bround(F.avg("score"), 2).alias("avg_score"),
+        rounded_ratio(F.sum(F.col("score").cast("double")), F.count("*"), 2).alias("avg_score"),
     ]
 
 

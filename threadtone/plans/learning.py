@@ -22,7 +22,7 @@ def learned_sentiment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a sentiment model, then score the archive as a stream with the loaded copy."""
     folder = scratch_folder(spark, "model")
     training.train_sentiment(read_table(spark, data_dir, "labeled_texts"), folder)
-    model = TextClassifier.load(training.model_path(folder))
+    model = TextClassifier.load(spark, training.model_path(folder))
     job = ArchiveScoring(stream_table(spark, data_dir, "post_archive"), model, folder)
     job.catch_up()
     return job.scores.read()
