@@ -64,6 +64,11 @@ def test_polls_take_what_a_loop_takes(spark, cap, block_ids, already_taken):
     assert tuples_of(result) == take_in_a_loop(polls, cap, already_taken or ())
 
 
+def test_polls_of_one_crowded_instant_keep_their_order(spark, hot_keys):
+    polls = [(n * 300 - 9000, 1, at(seconds=n % 3 // 2), ids) for n, _, _, ids in random_polls(0)]
+    assert tuples_of(intake.take_new_ids(frame(spark, "story_polls", polls), 3)) == take_in_a_loop(polls, 3)
+
+
 def test_an_id_that_waits_through_many_blocks_costs_one_more_pass(spark, monkeypatch):
     polls = [(n, 1, at(minutes=n), [2 * n, 2 * n + 1, -1]) for n in range(60)] + [(60, 1, at(hours=1), [-1])]
     passes, replay = [], intake._replay

@@ -33,12 +33,13 @@ def monitor_drift(
     """
     spark = archive.sparkSession
     baselines = BatchTable(spark, f"{output_dir}/baselines", _BASELINE)
-    candidates = drift_monitor.first_batches(archive, features)
+    counts = drift_monitor.batch_counts(archive, features)
+    candidates = drift_monitor.first_batches(counts)
     if baselines.is_written():
         candidates = candidates.join(baselines.read(), ["run_id", "feature_name"], "left_anti")
     baselines.append(candidates)
 
-    checks = drift_monitor.check_batches(archive, baselines.read(), features, alert_share)
+    checks = drift_monitor.check_batches(counts, baselines.read(), alert_share)
     report = keyed_table(spark, f"{output_dir}/report", checks.schema, ["run_id", "batch_id", "feature_name"])
     report.append(checks)
     return report.read()

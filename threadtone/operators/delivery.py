@@ -6,32 +6,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.functions.times import shift, time_slot
+from threadtone.operators.skew import find_hot_keys
+from threadtone.sources.storage import materialize
 
 DEADLINE = timedelta(minutes=10)
 
+_CELL = ["item_id", "slot"]
+_COUNTS = ["in_this_slot", "in_next_slot"]
+
 
 def confirm_deliveries(fetches: DataFrame, messages: DataFrame, deadline: timedelta = DEADLINE) -> DataFrame:
     """Per fetch, the messages of its ``item_id`` sent from ``fetched_at`` until ``deadline`` later, inclusive.
 
     A range join would pair every fetch of a hot post with every message near it. Instead time is cut into slots
     of ``deadline``: a fetch's range is the rest of its slot plus the same start of the next. Each message is also
-    laid one slot earlier, so that both parts are running counts within one item and slot.
+    laid one slot earlier, so that both parts are running counts within one item and slot. A crowded slot is
+    reduced to its distinct instants first.
     """
-    placed = messages.select("item_id", "sent_at", F.explode(F.array(F.lit(False), F.lit(True))).alias("is_next"))
-    at = F.when(F.col("is_next"), shift("sent_at", -deadline)).otherwise(F.col("sent_at"))
-    timeline = placed.withColumn("at", at).unionByName(
-        fetches.select("fetch_id", "item_id", F.col("fetched_at").alias("at")), allowMissingColumns=True
+    sent = F.col("sent_at")
+    placings = [(sent, 1, 0), (shift(sent, -deadline), 0, 1)]
+    placed = F.array(*(F.struct(at.alias("at"), F.lit(own), F.lit(later)) for at, own, later in placings))
+    timeline = materialize(
+        messages.select("item_id", F.inline(placed).alias("at", *_COUNTS))
+        .unionByName(fetches.select("fetch_id", "item_id", F.col("fetched_at").alias("at")), allowMissingColumns=True)
+        .withColumn("slot", time_slot("at", deadline))
     )
-    slot = Window.partitionBy("item_id", "slot")
-    parts = [
-        (F.when(~F.col("is_next"), F.col("sent_at")), slot.orderBy(F.desc("at"))),
-        (F.when(F.col("is_next"), F.col("sent_at")), slot.orderBy("at")),
-    ]
-    count = sum(F.count(sent).over(part) for sent, part in parts)
-    first_sent = F.coalesce(*(F.min(sent).over(part) for sent, part in parts))
-    return (
-        timeline.withColumn("slot", time_slot("at", deadline))
-        .withColumns({"messages": count, "first_sent_at": first_sent})
-        .where(F.col("fetch_id").isNotNull())
-        .select("fetch_id", "item_id", "messages", (F.col("messages") > 0).alias("delivered"), "first_sent_at")
+    is_hot = find_hot_keys(timeline, _CELL)
+    if is_hot is None:
+        counted = _count_ranges(timeline, deadline)
+    else:
+        crowded = timeline.where(is_hot)
+        instants = crowded.groupBy(*_CELL, "at").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        answered = crowded.drop(*_COUNTS).join(_count_ranges(instants, deadline), [*_CELL, "at"])
+        counted = _count_ranges(timeline.where(~is_hot), deadline).unionByName(answered)
+    return counted.where(F.col("fetch_id").isNotNull()).select(
+        "fetch_id", "item_id", "messages", (F.col("messages") > 0).alias("delivered"), "first_sent_at"
     )
+
+
+def _count_ranges(timeline: DataFrame, deadline: timedelta) -> DataFrame:
+    cell = Window.partitionBy(*_CELL)
+    parts = dict(zip(_COUNTS, (cell.orderBy(F.desc("at")), cell.orderBy("at"))))
+    count = sum(F.zeroifnull(F.sum(name).over(part)) for name, part in parts.items())
+    first_own, first_later = (F.min(F.when(F.col(name) > 0, F.col("at"))).over(part) for name, part in parts.items())
+    first_sent = F.coalesce(first_own, shift(first_later, deadline))
+    return timeline.withColumns({"messages": count, "first_sent_at": first_sent}).drop(*_COUNTS)

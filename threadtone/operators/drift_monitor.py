@@ -60,24 +60,26 @@ def batch_report(statistics: DataFrame, alert_share: float = ALERT_SHARE) -> Dat
     return with_alert(tests, _BATCH, alert_share)
 
 
-def first_batches(archive: DataFrame, features: Sequence[str] = MONITORED) -> DataFrame:
-    """The value counts of each run's first batch, which is its baseline."""
-    firsts = materialize(archive.groupBy("run_id").agg(F.min("batch_id").alias("batch_id")))
-    return value_counts(archive.join(firsts, _BATCH, "left_semi"), _BATCH, features)
+def batch_counts(archive: DataFrame, features: Sequence[str] = MONITORED) -> DataFrame:
+    """The value counts of every batch. All checks work from these, so the archive is read once."""
+    return materialize(value_counts(archive, _BATCH, features))
 
 
-def check_batches(
-    archive: DataFrame,
-    baselines: DataFrame | None = None,
-    features: Sequence[str] = MONITORED,
-    alert_share: float = ALERT_SHARE,
-) -> DataFrame:
-    """Test every batch against the baseline of its run: one row per batch and feature."""
+def first_batches(counts: DataFrame) -> DataFrame:
+    """The ``batch_counts`` of each run's first batch, which is its baseline."""
+    firsts = materialize(counts.groupBy("run_id").agg(F.min("batch_id").alias("batch_id")))
+    return counts.join(firsts, _BATCH, "left_semi")
+
+
+def check_batches(counts: DataFrame, baselines: DataFrame | None = None, alert_share: float = ALERT_SHARE) -> DataFrame:
+    """Test the ``batch_counts`` of every batch against the baseline of its run: one row per batch and feature."""
     if baselines is None:
-        baselines = materialize(first_batches(archive, features))
-    later = archive.join(baselines.select(*_BATCH).distinct(), _BATCH, "left_anti")
-    counts = materialize(value_counts(later, _BATCH, features))
-    return batch_report(ks_statistics(baselines, counts, ["batch_id"], scope=["run_id"]), alert_share)
+        baselines = materialize(first_batches(counts))
+    series = ["run_id", "feature_name"]
+    baseline_batches = baselines.select(*series, F.col("batch_id").alias("baseline_batch_id")).distinct()
+    statistics = ks_statistics(baselines, counts, ["batch_id"], scope=["run_id"])
+    others = statistics.join(baseline_batches, series).where(F.col("batch_id") != F.col("baseline_batch_id"))
+    return batch_report(others.select(statistics.columns), alert_share)
 
 
 def batch_records(report: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ def batch_verdicts(archive: DataFrame) -> DataFrame:
     times = archive.groupBy(*_BATCH).agg(F.max("written_at").alias("checked_at"))
     feature = F.col("feature_name")
     return (
-        check_batches(archive)
+        check_batches(batch_counts(archive))
         .groupBy(*_BATCH, "drift_share", "drift_alert")
         .agg(
             F.collect_list(feature).alias("tested_features"),

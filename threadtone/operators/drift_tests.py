@@ -40,6 +40,11 @@ def value_counts(rows: DataFrame, by: Sequence[str], features: Sequence[str], dt
     )
 
 
+def _with_feature_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Join ``facts`` that were grouped by ``feature_name`` alone, and so have one row per monitored column."""
+    return rows.join(F.broadcast(facts), "feature_name")
+
+
 def _cumulative(counts: DataFrame, by: Sequence[str], side: str) -> DataFrame:
     """From the column ``<side>_n``, add ``<side>_upto`` (rows at or below the value) and ``<side>_rows``."""
     value = F.col("value")
@@ -57,7 +62,7 @@ def _curves(baseline: DataFrame, current: DataFrame, by: Sequence[str], scope: S
         .agg(F.sum("n").alias("baseline_n"))
     )
     steps = _cumulative(current.withColumnRenamed("n", "current_n"), [*shared, *by], "current")
-    expected = _cumulative(pooled, shared, "baseline").where(F.col("baseline_rows") > 0)
+    expected = _cumulative(materialize(pooled), shared, "baseline").where(F.col("baseline_rows") > 0)
     return steps.join(expected, [*shared, "value"])
 
 
@@ -114,7 +119,7 @@ def wasserstein(baseline: DataFrame, current: DataFrame, by: Sequence[str]) -> D
     value, n = F.col("value"), F.col("n")
     means = baseline.groupBy("feature_name").agg((F.sum(value * n) / F.sum(n)).alias("mean"))
     spreads = (
-        baseline.join(means, "feature_name")
+        _with_feature_facts(baseline, means)
         .groupBy("feature_name", "mean")
         .agg(F.sqrt(F.sum(F.pow(value - F.col("mean"), 2) * n) / F.sum(n)).alias("deviation"))
     )
@@ -123,8 +128,7 @@ def wasserstein(baseline: DataFrame, current: DataFrame, by: Sequence[str]) -> D
     gap_before, gap_after = (F.abs(share("current") - share("baseline")) for share in (_share_below, _share_upto))
     score = F.col("distance") / F.greatest("deviation", F.lit(_MIN_DEVIATION))
     return (
-        _curves(baseline, padded, by, scope=())
-        .join(spreads, "feature_name")
+        _with_feature_facts(_curves(baseline, padded, by, scope=()), spreads)
         .groupBy(*by, "feature_name", "deviation")
         .agg(F.abs(F.sum((value - F.col("mean")) * (gap_before - gap_after))).alias("distance"))
         .select(
@@ -153,19 +157,19 @@ def population_stability(baseline: DataFrame, current: DataFrame, by: Sequence[s
     cuts = materialize(quantile_cuts(baseline, _PSI_BINS))
 
     def binned(counts: DataFrame, sample: Sequence[str], name: str) -> DataFrame:
-        per_bin = [F.sum(F.when(F.col("bin") == index, F.col("n")).otherwise(0)) for index in range(_PSI_BINS)]
-        shares = [(count + 0.5) / (F.sum("n") + _PSI_BINS / 2) for count in per_bin]
+        per_bin = F.array(*(F.expr(f"sum(if(bin = {index}, n, 0))") for index in range(_PSI_BINS)))
+        shares = F.transform("bin_counts", lambda count: (count + 0.5) / (F.col("size") + _PSI_BINS / 2))
         return (
-            counts.join(cuts, "feature_name")
+            _with_feature_facts(counts, cuts)
             .withColumn("bin", bin_of(F.col("value"), F.col("cuts")))
             .groupBy(*sample, "feature_name")
-            .agg(F.array(*per_bin).alias("bin_counts"), F.array(*shares).alias(name))
+            .agg(per_bin.alias("bin_counts"), F.sum("n").alias("size"))
+            .select(*sample, "feature_name", "bin_counts", shares.alias(name))
         )
 
     terms = F.zip_with("observed", "expected", lambda c, b: (c - b) * F.log(c / b))
     return (
-        binned(current, by, "observed")
-        .join(binned(baseline, [], "expected").drop("bin_counts"), "feature_name")
+        _with_feature_facts(binned(current, by, "observed"), binned(baseline, [], "expected").drop("bin_counts"))
         .select(*by, "feature_name", "bin_counts", F.aggregate(terms, F.lit(0.0), lambda a, b: a + b).alias("psi"))
         .withColumn("drifted", F.col("psi") >= DISTANCE_THRESHOLD)
     )
@@ -178,11 +182,9 @@ def jensen_shannon(baseline: DataFrame, current: DataFrame, by: Sequence[str]) -
     """
     sample = [*by, "feature_name"]
     expected = baseline.select("feature_name", "value", F.col("n").alias("expected_n"))
-    sizes = (
-        current.groupBy(*sample)
-        .agg(F.sum("n").alias("current_rows"))
-        .join(baseline.groupBy("feature_name").agg(F.sum("n").alias("baseline_rows")), "feature_name")
-    )
+    baseline_sizes = baseline.groupBy("feature_name").agg(F.sum("n").alias("baseline_rows"))
+    current_sizes = current.groupBy(*sample).agg(F.sum("n").alias("current_rows"))
+    sizes = materialize(_with_feature_facts(current_sizes, baseline_sizes))
     expected_n, baseline_rows = F.zeroifnull("expected_n"), F.col("baseline_rows")
     b, c = expected_n / baseline_rows, F.col("n") / F.col("current_rows")
     middle = (b + c) / 2

@@ -41,21 +41,27 @@ def sightings(polls: DataFrame) -> DataFrame:
 
 
 def unarchived_ids(polls: DataFrame, fetches: DataFrame, archive: DataFrame) -> DataFrame:
-    """The ids that were listed but never archived, with their fetch attempts: the work list of a backfill."""
-    listed = (
-        listed_ids(polls)
-        .groupBy("item_id")
-        .agg(F.min("polled_at").alias("first_listed_at"), F.count_distinct("feed_id").alias("feeds"))
-    )
-    attempts = fetches.groupBy("item_id").agg(
-        F.count("*").alias("attempts"),
-        F.count_if(~fetch_succeeded()).alias("failed_attempts"),
-        F.max("fetched_at").alias("last_attempt_at"),
-    )
+    """The ids that were listed but never archived, with their fetch attempts: the work list of a backfill.
+
+    The three tables meet in one aggregation. An anti-join would be pushed below it and shuffle every list element.
+    """
+    listed = listed_ids(polls).groupBy("item_id", "feed_id").agg(F.min("polled_at").alias("polled_at"))
+    attempts = fetches.select("item_id", "fetched_at", (~fetch_succeeded()).alias("has_failed"))
+    archived = archive.select(F.col("id").alias("item_id"), F.lit(True).alias("is_archived"))
     return (
-        listed.join(archive.select(F.col("id").alias("item_id")).distinct(), "item_id", "left_anti")
-        .join(attempts, "item_id", "left")
-        .fillna(0, ["attempts", "failed_attempts"])
+        listed.unionByName(attempts, allowMissingColumns=True)
+        .unionByName(archived, allowMissingColumns=True)
+        .groupBy("item_id")
+        .agg(
+            F.min("polled_at").alias("first_listed_at"),
+            F.count("feed_id").alias("feeds"),
+            F.count("fetched_at").alias("attempts"),
+            F.count_if("has_failed").alias("failed_attempts"),
+            F.max("fetched_at").alias("last_attempt_at"),
+            F.count("is_archived").alias("archived"),
+        )
+        .where((F.col("feeds") > 0) & (F.col("archived") == 0))
+        .drop("archived")
     )
 
 

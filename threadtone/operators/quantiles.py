@@ -44,10 +44,11 @@ def order_statistics(
     return (
         values.select(cell, "value", "n")
         .join(wanted_blocks, "cell")
-        .groupBy("cell", "before", "size", "value")
+        # Not grouping by the join key gives this step a map side, which shrinks a frequent value.
+        .groupBy("cell.grp", "cell.block", "before", "size", "value")
         .agg(F.sum(n).alias("n"))
-        .withColumn("before", before + F.sum(n).over(Window.partitionBy("cell").orderBy("value")) - n)
-        .groupBy("cell.grp", "size")
+        .withColumn("before", before + F.sum(n).over(Window.partitionBy("grp", "block").orderBy("value")) - n)
+        .groupBy("grp", "size")
         .agg(F.array(*(F.max(F.when(holds, F.col("value"))) for holds in holds_rank)).alias("picked"))
         .select("grp.*", "size", "picked")
     )

@@ -44,26 +44,30 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     return F.expr(f"{digest} in ({', '.join(str(row.digest) for row in hot)})")
 
 
-def lookup(requests: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
-    """Left-join ``requests`` to a ``table`` that has at most one row per key.
+def lookup(requests: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+    """Join ``requests`` to a ``table`` that has at most one row per key.
 
     Requests for a hot key are salted by the column ``spread_by``, and only those keys' table rows are copied.
-    Adaptive execution cannot do this when ``table`` comes straight out of an aggregation on the key.
+    Adaptive execution cannot do this when the join shares its shuffle with an aggregation on the key.
     """
     is_hot = find_hot_keys(requests, key)
     if is_hot is None:
-        return requests.join(table, list(key), "left")
+        return requests.join(table, list(key), how)
     salts = F.when(is_hot, requests.sparkSession.sparkContext.defaultParallelism).otherwise(1)
     salted = requests.withColumn("salt", F.pmod(F.hash(spread_by), salts))
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*key, "salt"], "left").drop("salt")
+    return salted.join(copies, [*key, "salt"], how).drop("salt")
 
 
-def rows_with_keys(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+def rows_with_keys(table: DataFrame, wanted: DataFrame, key: Sequence[str], spread_by: str | None = None) -> DataFrame:
     """The rows of a large ``table`` whose ``key`` occurs in the stored frame ``wanted``.
 
     Ids rise with time, so the range of the last key column lets a recent batch skip the table's old files. While
-    ``wanted`` is below Spark's broadcast threshold, the table is not shuffled either.
+    ``wanted`` is below Spark's broadcast threshold, the table is not shuffled either. If the table may hold a key
+    many times, name a column to ``spread_by``.
     """
     low, high = wanted.agg(F.min(key[-1]), F.max(key[-1])).first()
-    return table.where(F.col(key[-1]).between(low, high)).join(wanted.select(*key).distinct(), list(key), "left_semi")
+    in_range, keys = table.where(F.col(key[-1]).between(low, high)), wanted.select(*key).distinct()
+    if spread_by:
+        return lookup(in_range, keys, key, spread_by, "left_semi")
+    return in_range.join(keys, list(key), "left_semi")

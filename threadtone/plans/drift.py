@@ -26,7 +26,8 @@ def drift_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_batch_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each checked batch as one record: alert, share of drifted features, and each feature's verdict."""
-    return drift_monitor.batch_records(drift_monitor.check_batches(read_table(spark, data_dir, "post_archive")))
+    counts = drift_monitor.batch_counts(read_table(spark, data_dir, "post_archive"))
+    return drift_monitor.batch_records(drift_monitor.check_batches(counts))
 
 
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ DEFAULTS = PARQUET_DEFAULTS | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A batch of the consumer compiles more classes than the default cache holds, and the next needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression costs more than planning most of these queries.

@@ -59,6 +59,6 @@ class Producer(StreamingJob):
     def _answers(self, taken: DataFrame) -> DataFrame:
         """The earliest valid fetch of each taken id, or else its earliest fetch with the reason against it."""
         fetches = read_landed(self.spark, self.fetches_path, "item_fetches")
-        parsed = parse_items(rows_with_keys(fetches, taken, ["item_id"])).drop("body")
+        parsed = parse_items(rows_with_keys(fetches, taken, ["item_id"], spread_by="fetch_id")).drop("body")
         ranked = parsed.withColumn("is_rejected", F.col("reason").isNotNull())
         return first_per_key(ranked, ["item_id"], ["is_rejected", "fetched_at", "fetch_id"])

@@ -24,6 +24,7 @@ _STREAM_DEFAULTS = PARQUET_DEFAULTS | {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 # Hadoop checksums mounted files itself, and its default way to rename them starts several processes per file.
