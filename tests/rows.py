@@ -36,9 +36,10 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
 
 
 def land(folder: Path, table: str, rows: list) -> str:
-    """Add one Parquet file of ``rows`` to ``folder``."""
+    """Add one Parquet file of ``rows`` to ``folder``. A running stream never sees it half written."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table, rows), folder / f"{len(list(folder.iterdir())):04d}.parquet")
+    pq.write_table(_arrow(table, rows), folder / "_landing")
+    (folder / "_landing").rename(folder / f"{len(list(folder.iterdir())):04d}.parquet")
     return str(folder)
 
 

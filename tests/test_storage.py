@@ -122,10 +122,11 @@ def test_a_feature_source_may_lack_columns_in_some_files(spark, tmp_path):
 def test_a_folder_topic_gives_each_message_its_own_position(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
     messages = encode_posts(frame(spark, "post_archive", [snapshot(n) for n in range(9)]))
-    for batch_no in (0, 1, 1):
-        topic.publish(messages, batch_no)
+    assert topic.read().isEmpty()
+    for publisher, batch_no in [("one", 0), ("one", 1), ("one", 1), ("another", 1)]:
+        topic.publish(messages, publisher, batch_no)
     positions = tuples_of(topic.read(), "partition_id", "msg_offset")
-    assert len(positions) == len(set(positions)) == 18
+    assert len(positions) == len(set(positions)) == 27
 
 
 def test_messages_map_to_kafka_records_and_back(spark):
@@ -136,6 +137,7 @@ def test_messages_map_to_kafka_records_and_back(spark):
 
 def test_topic_locations(spark):
     assert open_topic(spark, "kafka://a:1,b:2/posts") == KafkaTopic(spark, "a:1,b:2", "posts")
+    assert open_topic(spark, "kafka://a:1/posts?maxOffsetsPerTrigger=100").options == {"maxOffsetsPerTrigger": "100"}
     assert open_topic(spark, "topics/posts") == FolderTopic(spark, "topics/posts")
     with pytest.raises(ValueError):
         open_topic(spark, "kafka://a:1")

@@ -1,6 +1,8 @@
 """Streams are fed one file at a time and built anew for each, so that only their stored state carries over."""
 
 import json
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,6 +18,7 @@ from threadtone.streaming.cache_stays import CacheStays
 from threadtone.streaming.consumer import Consumer
 from threadtone.streaming.delivery import DeliveryCheck
 from threadtone.streaming.drift import HourlyDrift
+from threadtone.streaming.end_to_end import Settings, SourceToSentiment
 from threadtone.streaming.features import FeatureInference, FeatureSync
 from threadtone.streaming.posts import FirstSightings, ProcessedTopic
 from threadtone.streaming.producer import Producer
@@ -79,6 +82,30 @@ def test_the_producer_publishes_nothing_twice_across_restarts_and_a_crash(spark,
     assert tuples_of(producer.quarantine.read()) == [(1, 4, 2, "invalid:title"), (1, 5, 4, "not_fetched")]
 
 
+def test_producers_can_share_a_topic(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    fetches = land(tmp_path / "fetches", "item_fetches", [fetch(1, 1)])
+    for feed_id in (1, 2):
+        polls = land(tmp_path / f"polls-{feed_id}", "story_polls", [(feed_id, feed_id, at(), [1])])
+        Producer(spark, polls, fetches, topic, str(tmp_path / f"output-{feed_id}")).catch_up()
+    assert tuples_of(topic.read().select(header("feed_id"))) == [(1,), (2,)]
+
+
+def test_running_stages_pick_up_polls_as_they_land(spark, tmp_path):
+    fetches = land(tmp_path / "fetches", "item_fetches", [fetch(1, 1), fetch(2, 2)])
+    stages = SourceToSentiment(spark, Settings(str(tmp_path / "polls"), fetches, str(tmp_path / "out")), lexicon(spark))
+    running = stages.start(every=timedelta(milliseconds=200))
+    try:
+        for item_id in (1, 2):
+            land(tmp_path / "polls", "story_polls", [(item_id, 1, at(minutes=item_id), [item_id, 1])])
+            for stage in running:
+                stage.processAllAvailable()
+            assert stages.consumer.archive.read().count() == item_id
+    finally:
+        for stage in running:
+            stage.stop()
+
+
 @pytest.mark.parametrize("failing_table", ["quarantine", "stats"])
 def test_the_consumer_feeds_every_output_once_despite_a_crash(spark, feed, crash_once, failing_table):
     def make(messages, output_dir):
@@ -118,6 +145,13 @@ def test_a_post_is_passed_on_once_by_its_first_valid_message(feed):
     assert tuples_of(job.posts.read(), "id", "msg_offset", "title") == [(1, 2, "good"), (2, 4, "good")]
 
 
+def test_old_outputs_are_refused_after_the_checkpoint_is_lost(tmp_path, feed):
+    job = feed(FirstSightings, "post_messages", [message(0, 1)])
+    Path(job.output_dir, "checkpoint").rename(tmp_path / "mislaid")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        feed(FirstSightings, "post_messages", [message(1, 2)])
+
+
 def test_the_processed_topic_gets_each_position_once(spark, tmp_path, feed):
     topic = FolderTopic(spark, str(tmp_path / "processed"))
     files = [message(0, 1) | {"msg_key": None}] * 3, [message(0, 1), message(1, 1, title="bad"), message(2, 1) | BROKEN]

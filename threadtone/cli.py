@@ -1,6 +1,7 @@
 """Runs the jobs of the post sentiment service. Every location may be on any file system that Spark can reach."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
@@ -342,6 +343,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one subcommand, in a session of its own unless ``spark`` is given."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("threadtone").setLevel(logging.INFO)
     if args.job:
         args.job(spark or build_session(args.master, dict(args.conf)), args)
     else:

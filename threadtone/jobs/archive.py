@@ -46,4 +46,4 @@ def rescore(archive: Archive, scorer: Scorer, first_day: date, last_day: date) -
 
 def republish(rows: DataFrame, topic: Topic) -> None:
     """Send archived posts to a topic, so that a consumer can process history again. ``row_id`` is a header."""
-    topic.publish(encode_posts(rows, headers=["row_id"]))
+    topic.publish(encode_posts(rows, headers=["row_id"]), "republish")

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from threadtone.functions import routes
 from threadtone.functions.posts import post_type
 from threadtone.functions.statistics import rounded_ratio
-from threadtone.functions.times import MINUTE, seconds_between, shift, time_slot, utc_day, utc_text
+from threadtone.functions.times import MINUTE, seconds_between, shift, slot_start, time_slot, utc_day, utc_text
 from threadtone.operators.archive_health import WRITE_ORDER
 from threadtone.operators.latest import last_per_key
 from threadtone.operators.running import Running
 from threadtone.operators.skew import lookup
 from threadtone.schemas import CACHE_FIELDS
+from threadtone.sources.storage import materialize
 
 CACHE_TTL = timedelta(hours=24)
 POST_KEY_PREFIX = "hn:post:"
@@ -120,26 +121,33 @@ def batch_stats() -> list[Column]:
 
 
 def stats_history(archive: DataFrame) -> DataFrame:
-    """The stats record after each batch. The number of cached posts is a running sum of arrivals and expiries."""
+    """The stats record after each batch.
+
+    The number of cached posts is a running sum of arrivals and expiries. A stay that lasts over midnight arrives
+    again then, so that every day is summed on its own.
+    """
     batches = archive.groupBy("batch_id").agg(*batch_stats())
     renewed_until = F.lag("expires_at").over(Window.partitionBy("id").orderBy("cached_from"))
     changes = (
         _daily_stays(archive)
         .withColumn("cached_from", F.greatest("cached_from", renewed_until))
-        .selectExpr("stack(2, cached_from, 1, expires_at, -1) as (last_batch_time, change)")
-        .groupBy("last_batch_time")
+        .withColumn("midnight", slot_start("expires_at", CACHE_TTL))
+        .selectExpr("stack(3, cached_from, 1, midnight, int(cached_from < midnight), expires_at, -1) as (at, change)")
+        .groupBy(F.col("at").alias("last_batch_time"))
         .agg(F.sum("change").alias("change"))
     )
+    day = time_slot("last_batch_time", CACHE_TTL)
+    timeline = changes.unionByName(batches, allowMissingColumns=True).withColumn("day", day)
+    is_batch = F.col("change").isNull()
     cached = Running(
         "total_posts_cached",
         F.sum,
         F.col("change"),
-        by=[],
-        order=["last_batch_time", F.col("change").isNull()],
+        by=["day"],
+        order=["last_batch_time", is_batch],
         block=time_slot("last_batch_time", MINUTE),
     )
-    timeline = cached.add_in_blocks(changes.unionByName(batches, allowMissingColumns=True))
-    return timeline.where(F.col("change").isNull()).select(*batches.columns, "total_posts_cached")
+    return cached.add_to(materialize(timeline)).where(is_batch).select(*batches.columns, "total_posts_cached")
 
 
 def hit_ratio(calls: DataFrame, archive: DataFrame) -> DataFrame:

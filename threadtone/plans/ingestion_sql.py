@@ -59,10 +59,11 @@ select poll_id, feed_id, len(items)::int as listed, len(fresh)::int as unseen, f
 from walk join polls using (feed_id, n)"""
 
 PUBLISHED_POSTS = f"""
-select feed_id, item_id, poll_id, id::varchar as msg_key, {POST_COLUMNS}
-from (select feed_id, poll_id, unnest(taken_ids) as item_id from ({POLL_BACKLOG}))
-join (select * from ({_ACCEPTED_ITEMS})
-      qualify row_number() over (partition by item_id order by fetched_at, fetch_id) = 1) using (item_id)"""
+with taken as materialized (select feed_id, poll_id, unnest(taken_ids) as item_id from ({POLL_BACKLOG})),
+earliest as materialized (
+    select * from ({_ACCEPTED_ITEMS})
+    qualify row_number() over (partition by item_id order by fetched_at, fetch_id) = 1)
+select feed_id, item_id, poll_id, id::varchar as msg_key, {POST_COLUMNS} from taken join earliest using (item_id)"""
 
 DAILY_SENTIMENT = f"""
 select {sql.day("fetched_at")} as day, sentiment_label, count(*) as messages, count(distinct id) as posts,

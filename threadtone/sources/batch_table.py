@@ -1,5 +1,6 @@
 """Output tables that grow by numbered batches and never rewrite a file."""
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from threadtone.operators.latest import last_per_key
 from threadtone.sources import storage
 
+_log = logging.getLogger(__name__)
+
 BATCH_NO = "table_batch"
 
 _FOLDER = re.compile(r"(\d+)-(added|full)")
@@ -83,6 +86,7 @@ class BatchTable:
         last = self.last_batch()
         batch_no = last + 1 if batch_no is None else batch_no
         if batch_no <= last:
+            _log.info("%s already holds batch %d", self.path, batch_no)
             return
         staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
         storage.write_parquet(rows.to(self._struct).withColumn(BATCH_NO, F.lit(batch_no).cast("long")), staged)

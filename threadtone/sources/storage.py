@@ -37,6 +37,12 @@ def children(spark: SparkSession, location: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The total size of a file or folder."""
     file_system, path = _resolve(spark, location)

@@ -1,12 +1,15 @@
 """Message topics, kept in Kafka or in a folder. Jobs work with either."""
 
+import zlib
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone import schemas
+from threadtone.sources import storage
 from threadtone.sources.batch_table import BatchTable
 from threadtone.sources.tables import batch_bytes, stream_files
 
@@ -14,6 +17,7 @@ RECORD = schemas.TABLES["post_messages"] + ", headers map<string, string>"
 
 # The row number within a task, as the low bits of monotonically_increasing_id.
 _ROW_BITS = 33
+_TASK_BITS = 24
 
 
 class Topic(Protocol):
@@ -22,13 +26,16 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """All records from the start, and those published later."""
 
-    def publish(self, messages: DataFrame, batch_no: int | None = None) -> None:
-        """Send a batch of messages."""
+    def publish(self, messages: DataFrame, publisher: str, batch_no: int | None = None) -> None:
+        """Send a batch of messages, by default the next one of this ``publisher``."""
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic as Parquet files, with one publisher. Publishing a batch number again sends nothing."""
+    """A topic as Parquet files.
+
+    Each publisher has its own subfolder and partitions. If it repeats a batch number, nothing is sent.
+    """
 
     spark: SparkSession
     path: str
@@ -38,13 +45,15 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """All records published so far."""
-        return BatchTable(self.spark, self.path, RECORD).read()
+        paths = [self.path] if storage.exists(self.spark, self.path) else []
+        return self.spark.read.schema(RECORD).parquet(*paths, recursiveFileLookup=True)
 
-    def publish(self, messages: DataFrame, batch_no: int | None = None) -> None:
-        table = BatchTable(self.spark, self.path, RECORD)
+    def publish(self, messages: DataFrame, publisher: str, batch_no: int | None = None) -> None:
+        publisher_no = zlib.crc32(publisher.encode())
+        table = BatchTable(self.spark, f"{self.path}/publisher-{publisher_no:08x}", RECORD)
         batch_no = table.last_batch() + 1 if batch_no is None else batch_no
         position = {
-            "partition_id": F.spark_partition_id(),
+            "partition_id": F.spark_partition_id().cast("long") + (publisher_no << _TASK_BITS),
             "msg_offset": F.monotonically_increasing_id() % (1 << _ROW_BITS) + (batch_no << _ROW_BITS),
             "sent_at": F.current_timestamp(),
         }
@@ -64,7 +73,7 @@ class KafkaTopic:
         defaults = {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true"}
         return from_kafka(self.spark.readStream.format("kafka").options(**self._options(defaults)).load())
 
-    def publish(self, messages: DataFrame, batch_no: int | None = None) -> None:
+    def publish(self, messages: DataFrame, publisher: str, batch_no: int | None = None) -> None:
         defaults = {"topic": self.name, "kafka.acks": "all"}
         to_kafka(messages).write.format("kafka").options(**self._options(defaults)).save()
 
@@ -97,10 +106,10 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
-    """The topic at ``kafka://<servers>/<name>``, or the one in a folder."""
+    """The topic at ``kafka://<servers>/<name>[?<connector option>=<value>&...]``, or the one in a folder."""
     if not location.startswith("kafka://"):
         return FolderTopic(spark, location)
-    servers, _, name = location.removeprefix("kafka://").partition("/")
-    if not servers or not name:
+    address = urlsplit(location)
+    if not address.netloc or not address.path.strip("/"):
         raise ValueError(f"expected kafka://<servers>/<name>, got {location}")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, address.netloc, address.path.strip("/"), dict(parse_qsl(address.query)))

@@ -58,7 +58,7 @@ class ProcessedTopic(StreamingJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         scored = self.scorer.score_posts(batch)
-        self.topic.publish(encode_posts(scored, SENTIMENT_FIELDS, headers=POSITION_FIELDS), batch_id)
+        self.topic.publish(encode_posts(scored, SENTIMENT_FIELDS, headers=POSITION_FIELDS), self.stream_id, batch_id)
 
 
 class ArchiveScoring(StreamingJob):

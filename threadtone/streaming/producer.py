@@ -52,7 +52,7 @@ class Producer(StreamingJob):
         answered = materialize(lookup(taken, self._answers(taken), ["item_id"], spread_by="feed_id"))
 
         has_post = F.col("fetch_id").isNotNull() & F.col("reason").isNull()
-        self.topic.publish(encode_posts(answered.where(has_post), headers=ORIGIN_HEADERS), batch_id)
+        self.topic.publish(encode_posts(answered.where(has_post), headers=ORIGIN_HEADERS), self.stream_id, batch_id)
         self.quarantine.append(answered.where(~has_post).fillna({"reason": "not_fetched"}), batch_id)
         self.ledger.append(taken, batch_id)
 

@@ -1,5 +1,7 @@
 """What the streaming jobs share: how they are started, and how redeliveries are dropped."""
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
@@ -11,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadtone.session import PARQUET_DEFAULTS, configured, left_open
-from threadtone.sources.storage import is_mounted, scratch_scope
+from threadtone.sources import storage
+
+_log = logging.getLogger(__name__)
 
 # How long a topic keeps its messages, and so how long after its first delivery one can come again.
 TOPIC_RETENTION = timedelta(hours=168)
@@ -86,7 +90,7 @@ class StreamingJob(ABC):
         )
         cores = self.spark.sparkContext.defaultParallelism
         defaults = _STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(cores)}
-        if is_mounted(self.spark, self.output_dir):
+        if storage.is_mounted(self.spark, self.output_dir):
             defaults |= _MOUNTED_CHECKPOINT_DEFAULTS
         with configured(self.spark, left_open(self.spark, defaults)):
             return writer.start()
@@ -95,11 +99,26 @@ class StreamingJob(ABC):
         """Process all input that is there, then stop."""
         self.start().awaitTermination()
 
+    @property
+    def stream_id(self) -> str:
+        """Inside ``write_batch``: the id that Spark keeps in the checkpoint, and that batch numbers belong to."""
+        return self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
     @cached_property
     def _stream(self) -> DataFrame:
         return self.stream()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        self._claim_outputs()
+        started = time.monotonic()
         # Spark turns adaptive execution off for a stateful stream, but the writes need it to split hot keys.
-        with scratch_scope(), configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with storage.scratch_scope(), configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             self.write_batch(batch, batch_id)
+        _log.info("wrote batch %d to %s in %.1f s", batch_id, self.output_dir, time.monotonic() - started)
+
+    def _claim_outputs(self) -> None:
+        """A new checkpoint numbers its batches from 0 again, and old outputs would skip them as already written."""
+        owners = f"{self.output_dir}/_owner"
+        if set(storage.children(self.spark, owners)) - {self.stream_id}:
+            raise RuntimeError(f"{self.output_dir} was written under another checkpoint; choose a new output folder")
+        storage.make_folder(self.spark, f"{owners}/{self.stream_id}")
