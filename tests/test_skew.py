@@ -47,6 +47,14 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
         assert largest_task_share(lookup(rows, rows.groupBy("k").count(), ["k"], spread_by="id")) < 0.25
 
 
+def test_a_crowded_block_of_a_hot_key_is_cut_again(spark):
+    number = Running("no", F.sum, F.lit(1), ["k"], ["id"], F.col("id") > 9, fine_block=F.shiftright("id", 10))
+    with configured(spark, MANY_TASKS):
+        numbered = number.add_to(skewed(spark))
+        assert largest_task_share(numbered) < 0.1
+        assert numbered.where("k = 0 and no = id div 3 + 1").count() == 100_000
+
+
 @pytest.mark.parametrize("include_current", [True, False])
 def test_running_sum(spark, either_path, include_current):
     chance = random.Random(2)

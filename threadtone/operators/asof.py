@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.functions.times import MINUTE, time_slot
-from threadtone.operators.running import Running
+from threadtone.operators.running import Running, moment_block
 from threadtone.operators.skew import find_hot_keys
 from threadtone.sources.storage import materialize
 
@@ -51,6 +51,6 @@ def _match_in_blocks(requests: DataFrame, versions: DataFrame, name: str, key: S
         .groupBy(*key, at)
         .agg(F.max(name).alias(name), F.max("_asked").alias("_asked"))
     )
-    latest = Running(name, F.max, F.col(name), by=key, order=[at], block=time_slot(at, MINUTE))
+    latest = Running(name, F.max, F.col(name), key, [at], time_slot(at, MINUTE), fine_block=moment_block(at))
     answers = latest.add_in_blocks(materialize(instants)).where("_asked")
     return requests.join(answers, [*key, at], "left").select(*requests.columns, name)

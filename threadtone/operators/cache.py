@@ -12,7 +12,7 @@ from threadtone.functions.statistics import rounded_ratio
 from threadtone.functions.times import MINUTE, seconds_between, shift, slot_start, time_slot, utc_day, utc_text
 from threadtone.operators.archive_health import WRITE_ORDER
 from threadtone.operators.latest import last_per_key
-from threadtone.operators.running import Running
+from threadtone.operators.running import Running, moment_block
 from threadtone.operators.skew import lookup
 from threadtone.schemas import CACHE_FIELDS
 from threadtone.sources.storage import materialize
@@ -146,6 +146,7 @@ def stats_history(archive: DataFrame) -> DataFrame:
         by=["day"],
         order=["last_batch_time", is_batch],
         block=time_slot("last_batch_time", MINUTE),
+        fine_block=moment_block("last_batch_time"),
     )
     return cached.add_to(materialize(timeline)).where(is_batch).select(*batches.columns, "total_posts_cached")
 

@@ -48,7 +48,16 @@ def _with_feature_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
 def _cumulative(counts: DataFrame, by: Sequence[str], side: str) -> DataFrame:
     """From the column ``<side>_n``, add ``<side>_upto`` (rows at or below the value) and ``<side>_rows``."""
     value = F.col("value")
-    upto = Running(f"{side}_upto", F.sum, F.col(f"{side}_n"), by, [value], magnitude_block(value), total=f"{side}_rows")
+    upto = Running(
+        f"{side}_upto",
+        F.sum,
+        F.col(f"{side}_n"),
+        by=by,
+        order=[value],
+        block=magnitude_block(value),
+        fine_block=magnitude_block(value, width=1e-7),
+        total=f"{side}_rows",
+    )
     return upto.add_to(counts)
 
 

@@ -13,13 +13,13 @@ end is exactly the sequential result.
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.functions.times import MINUTE, time_slot
 from threadtone.operators.latest import last_per_key
 from threadtone.operators.running import Running
-from threadtone.operators.skew import find_hot_keys, rows_with_keys
+from threadtone.operators.skew import rows_with_keys
 from threadtone.sources.storage import materialize
 
 POLL_CAP = 50
@@ -58,18 +58,18 @@ def cut_into_blocks(polls: DataFrame, block_ids: int = BLOCK_IDS) -> DataFrame:
     """
     ids = F.coalesce(F.array_except("ids", F.array(F.lit(None))), F.array())
     work = F.least(F.zeroifnull(F.array_size("ids")) + 1, F.lit(block_ids))
-    timed = polls.withColumn("minute", time_slot("polled_at", MINUTE))
-    place = Running("place", F.sum, work, ["feed_id"], ["polled_at", "poll_id"], _stretch(timed), total="last_place")
+    place = Running(
+        "place",
+        F.sum,
+        work,
+        by=["feed_id"],
+        order=["polled_at", "poll_id"],
+        block=time_slot("polled_at", MINUTE),
+        fine_block=F.struct("polled_at", F.shiftright("poll_id", 10)),
+        total="last_place",
+    )
     numbers = {f"{which}block": F.expr(f"({which}place - 1) div {block_ids}") for which in ("", "last_")}
-    return materialize(place.add_to(timed).withColumns({"ids": ids, **numbers}).drop("minute", "last_place"))
-
-
-def _stretch(polls: DataFrame) -> Column:
-    """Successive polls that one task can number: a minute's, or part of an instant's in a crowded minute."""
-    is_crowded = find_hot_keys(polls, ["feed_id", "minute"])
-    if is_crowded is None:
-        return F.col("minute")
-    return F.struct("minute", F.when(is_crowded, F.struct("polled_at", F.shiftright("poll_id", 10))))
+    return materialize(place.add_to(polls).withColumns({"ids": ids, **numbers}).drop("last_place"))
 
 
 def _listings(blocks: DataFrame, taken: DataFrame | None) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from threadtone.functions.times import time_slot
 from threadtone.operators.skew import find_hot_keys
 
 _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -17,7 +19,8 @@ class Running:
 
     A plain window puts each group into one task. A group too large for that is cut into pieces by ``block``,
     which must not decrease along ``order``. Only one summary per block is ordered across the group; each block
-    then receives what came before it as a leading row and is finished on its own.
+    then receives what came before it as a leading row and is finished on its own. A block that is still too large,
+    such as the minute of a burst, is cut again by ``fine_block``.
 
     If ``total`` is given, a column of that name holds the aggregate of the whole group.
     """
@@ -30,6 +33,7 @@ class Running:
     block: Column
     include_current: bool = True
     total: str | None = None
+    fine_block: Column | None = None
 
     def add_to(self, rows: DataFrame, may_drop_copies: bool = False) -> DataFrame:
         """Add the column, cutting only hot groups. They are found by a scan, so ``rows`` should be cheap to read.
@@ -39,12 +43,14 @@ class Running:
         is_hot = find_hot_keys(rows, self.by)
         if is_hot is None:
             return self._add_per_group(rows)
-        hot = rows.where(is_hot).distinct() if may_drop_copies else rows.where(is_hot)
-        return self._add_per_group(rows.where(~is_hot)).unionByName(self.add_in_blocks(hot))
+        hot = self.add_in_blocks(rows.where(is_hot), may_drop_copies)
+        return self._add_per_group(rows.where(~is_hot)).unionByName(hot)
 
-    def add_in_blocks(self, rows: DataFrame) -> DataFrame:
+    def add_in_blocks(self, rows: DataFrame, may_drop_copies: bool = False) -> DataFrame:
         """Add the column, cutting every group. Use this for groups that are known to be large."""
-        marked = rows.withColumns({"_block": self.block, "_value": self.value, "_is_row": F.lit(True)})
+        cut = self._cut(rows)
+        cut = cut.distinct() if may_drop_copies else cut
+        marked = cut.withColumns({"_value": self.value, "_is_row": F.lit(True)})
         blocks = Window.partitionBy(*self.by).orderBy("_block")
         combined = self.aggregate("_summary")
         lead_ins = (
@@ -69,6 +75,13 @@ class Running:
             .drop("_block", "_value", "_total", "_is_row")
         )
 
+    def _cut(self, rows: DataFrame) -> DataFrame:
+        cut = rows.withColumn("_block", self.block)
+        is_crowded = None if self.fine_block is None else find_hot_keys(cut, [*self.by, "_block"])
+        if is_crowded is None:
+            return cut
+        return cut.withColumn("_block", F.struct("_block", F.when(is_crowded, self.fine_block)))
+
     def _add_per_group(self, rows: DataFrame) -> DataFrame:
         group = Window.partitionBy(*self.by).orderBy(*self.order)
         results = {self.name: self.aggregate(self.value).over(self._so_far(group))}
@@ -80,6 +93,11 @@ class Running:
         return window.rowsBetween(Window.unboundedPreceding, 0 if self.include_current else -1)
 
 
-def magnitude_block(value: Column) -> Column:
-    """A block for ordering by a number of unknown range: values within about 0.5% of each other share one."""
-    return F.rint(F.signum(value) * F.log1p(F.abs(value) * 1e9) * 200)
+def moment_block(time: str) -> Column:
+    """A fine block for ordering by time. It holds at most 10,000 distinct instants."""
+    return time_slot(time, timedelta(milliseconds=10))
+
+
+def magnitude_block(value: Column, width: float = 0.005) -> Column:
+    """A block for ordering by a number of unknown range: values within about a share ``width`` of each other."""
+    return F.rint(F.signum(value) * F.log1p(F.abs(value) * 1e9) / width)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.functions.times import slot_start
-from threadtone.operators.running import Running
+from threadtone.operators.running import Running, moment_block
 
 REQUEST_COUNTER = "api_request_count_total"
 LATENCY_BUCKETS = "api_request_latency_seconds_bucket"
@@ -33,6 +33,7 @@ def counter_increases(samples: DataFrame, metric: str, labels: Sequence[str], wi
         by=["series_id"],
         order=["scraped_at"],
         block=F.col("window_start"),
+        fine_block=moment_block("scraped_at"),
         include_current=False,
     )
     linked = sample_before.add_to(readings, may_drop_copies=True)
