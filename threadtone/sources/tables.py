@@ -20,15 +20,17 @@ def read_landed(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table with its fixed schema.
-
-    Pass ``spread`` ahead of costly per-row work such as parsing or scoring: a table stored in too few files
-    to occupy the cores is then dealt out to more of them. A large table is never shuffled for this.
-    """
+    """Read a table with its fixed schema. Pass ``spread`` ahead of costly per-row work such as parsing or scoring."""
     path = table_path(data_dir, name)
     rows = spark.read.schema(schemas.TABLES[name]).parquet(path)
+    return spread_out(rows, path) if spread else rows
+
+
+def spread_out(rows: DataFrame, path: str) -> DataFrame:
+    """Deal ``rows`` read from too few files at ``path`` out to more cores. A large table is never shuffled for this."""
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if not spread or (files := len(rows.inputFiles())) >= cores:
+    if (files := len(rows.inputFiles())) >= cores:
         return rows
     size = storage.size_in_bytes(spark, path)
     tasks = min(cores, size // _MIN_TASK_BYTES)
