@@ -15,7 +15,7 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 @dataclass(frozen=True)
 class SideTable:
-    """A stored table of narrow rows with at most one row per key, and the number of its rows."""
+    """A stored table of narrow rows, only a few for any key, and the number of its rows."""
 
     rows: DataFrame
     size: int

@@ -1,16 +1,25 @@
 """Each operator with its production settings, applied to the corpus tables in a folder."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.llm import mixing, packing, sharding
-from threadtone.llm.tables import read_corpus_table
+from threadtone.llm.context_mixing import train_context_mixing
+from threadtone.llm.language import train_languages
+from threadtone.llm.near_duplicates import Similarity, find_near_duplicates
+from threadtone.llm.neighbours import MultiIndex
+from threadtone.llm.tables import in_fold, read_corpus_table
 from threadtone.llm.token_store import TokenStore, ids_crc32
 from threadtone.llm.tokenizer import tokenizer_file
+from threadtone.llm.toxicity import labelled_texts, train_toxicity
+from threadtone.llm.unigrams import UnigramModel
 from threadtone.sources.storage import scratch_folder
 
 SEQUENCE_LENGTH = 2048
 SHARDS = 24
+TOXIC_FROM = 0.5
 
 # The documents carry no topic, so they get the first of these whose marker they hold.
 TOPIC_KEYWORDS = {
@@ -62,6 +71,55 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.documents().select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
 
 
+def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by dictionaries learned from three quarters of them."""
+    held_out = in_fold(2, folds=4)
+    model = train_languages(read_corpus_table(spark, data_dir).where(~held_out))
+    docs = read_corpus_table(spark, data_dir, spread=True)
+    verdicts = docs.select("doc_id", held_out.alias("held_out"), model.identify("text").alias("verdict"))
+    return verdicts.select("doc_id", "held_out", "verdict.*").withColumnRenamed("lang", "lang_pred")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings nearest to each one whose id is divisible by 50."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    index, queries = MultiIndex.build(vectors), vectors.where(F.col("vec_id") % 50 == 0)
+    return index.search(queries, k=5, depth=index.depth_for(queries, k=5))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under context mixing and under unigrams, learned from six in seven."""
+    held_out = in_fold(2, folds=7)
+    docs = read_corpus_table(spark, data_dir, spread=True)
+    unigrams, model = UnigramModel.train(docs.where(~held_out)), train_context_mixing(docs.where(~held_out))
+    return unigrams.score(docs.select("doc_id", "text", model.cost("text").alias("cost"))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(unigrams.total).cast("long").alias("train_tokens"),
+        "base_score",
+        (F.col("cost.bits") * -math.log10(2)).alias("score"),
+        "cost.bits_per_byte",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model learned from four fifths of the labels."""
+    held_out = in_fold(0, folds=5)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    model = train_toxicity(labelled_texts(read_corpus_table(spark, data_dir), labels))
+    docs = read_corpus_table(spark, data_dir, spread=True)
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that are linked by sharing 80% of their four-word shingles."""
+    docs = read_corpus_table(spark, data_dir, spread=True)
+    return find_near_duplicates(docs, Similarity(shingle_words=4)).classes()
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """The packed pieces of ``docs``, with a checksum standing for the ids of each."""
     pieces = packing.cut_pieces(docs, tokenizer_file("byte_bpe_50k.json"), SEQUENCE_LENGTH, end_id=0)
