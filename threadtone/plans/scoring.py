@@ -6,7 +6,6 @@ from threadtone.functions.posts import scoring_text
 from threadtone.models.lexicon import LexiconScorer
 from threadtone.models.scorer import Scorer
 from threadtone.models.subword import SubwordScorer
-from threadtone.models.transformer import TransformerScorer
 from threadtone.operators import scoring
 from threadtone.schemas import SENTIMENT_FIELDS
 from threadtone.sources.tables import read_table
@@ -52,11 +51,6 @@ def model_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score_archive(spark, data_dir, subword_scorer(spark, data_dir))
 
 
-def transformer_scoring(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Every archive row's sentiment by the exported transformer in ``model_dir``."""
-    return _score_archive(spark, data_dir, TransformerScorer(spark, model_dir))
-
-
 def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the word list and the sub-word model agree with the stored labels."""
     scorers = [lexicon_scorer(spark, data_dir), subword_scorer(spark, data_dir)]
