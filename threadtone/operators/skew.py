@@ -1,6 +1,9 @@
 """Joins that stay cheap when one key holds many of the rows, or one side is far larger than the other."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +14,10 @@ HOT_KEY_ROWS = "spark.threadtone.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _SAMPLED_ROWS_OF_A_HOT_KEY = 100
 _MAX_HOT_KEYS = 10_000
-_STORED_BYTES_PER_ROW = 16
+
+# A lookup reads at most this many ranges of keys, which are put together from at most this many cells.
+_MAX_RANGES = 32
+_MAX_CELLS = 4096
 
 
 def hot_key_rows(rows: DataFrame) -> int:
@@ -19,28 +25,22 @@ def hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether all of ``rows`` take less room than one hot key, by the estimate on which Spark decides to broadcast."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size < hot_key_rows(rows) * _STORED_BYTES_PER_ROW
-
-
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A predicate on the ``key`` columns that holds for the hot keys of ``rows``, or None if there are none.
 
     Keys are sized from a sample of the key columns. The predicate only chooses between two exact ways of
-    doing the same work, so a misjudged key costs time and never changes a result. It names the 10,000 largest
-    keys at most; any other then has less than a ten-thousandth of the rows.
+    doing the same work, so a misjudged key costs time and never changes a result. If there are too many hot keys
+    to name, it holds for every key.
     """
-    if _is_small(rows):
-        return None
     threshold = hot_key_rows(rows)
     fraction = min(1.0, _SAMPLED_ROWS_OF_A_HOT_KEY / threshold)
     digest = "xxhash64(" + ", ".join(f"cast(`{name}` as string)" for name in key) + ")"
     sizes = rows.select(*key).sample(fraction, seed=0).groupBy(F.expr(digest).alias("digest")).count()
-    hot = sizes.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    hot = sizes.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1)
     if not hot:
         return None
+    if len(hot) > _MAX_HOT_KEYS:
+        return F.lit(True)
     return F.expr(f"{digest} in ({', '.join(str(row.digest) for row in hot)})")
 
 
@@ -59,15 +59,31 @@ def lookup(requests: DataFrame, table: DataFrame, key: Sequence[str], spread_by:
     return salted.join(copies, [*key, "salt"], how).drop("salt")
 
 
+def in_ranges_of(wanted: DataFrame, name: str) -> Column:
+    """A filter by a few ranges that cover every value which the integer column ``name`` has in ``wanted``.
+
+    Parquet skips the files and pages outside them. The ranges are parted at the widest gaps, so one old id or one
+    late row among recent ones does not drag in all that lies between.
+    """
+    for bits in range(4, 64, 8):
+        cells = wanted.dropna(subset=name).groupBy(F.shiftright(name, bits)).agg(F.min(name), F.max(name))
+        spans = [(low, high) for _, low, high in cells.orderBy(cells[1]).take(_MAX_CELLS + 1)]
+        if len(spans) <= _MAX_CELLS:
+            break
+    by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    cuts = sorted({0, *by_gap[: _MAX_RANGES - 1], len(spans)})
+    ranges = (F.col(name).between(spans[first][0], spans[end - 1][1]) for first, end in pairwise(cuts))
+    return reduce(or_, ranges, F.lit(False))
+
+
 def rows_with_keys(table: DataFrame, wanted: DataFrame, key: Sequence[str], spread_by: str | None = None) -> DataFrame:
     """The rows of a large ``table`` whose ``key`` occurs in the stored frame ``wanted``.
 
-    Ids rise with time, so the range of the last key column lets a recent batch skip the table's old files. While
-    ``wanted`` is below Spark's broadcast threshold, the table is not shuffled either. If the table may hold a key
-    many times, name a column to ``spread_by``.
+    Only the files that overlap the wanted values of the last key column are read. While ``wanted`` is below Spark's
+    broadcast threshold, the table is not shuffled either. If the table may hold a key many times, name a column to
+    ``spread_by``.
     """
-    low, high = wanted.agg(F.min(key[-1]), F.max(key[-1])).first()
-    in_range, keys = table.where(F.col(key[-1]).between(low, high)), wanted.select(*key).distinct()
+    in_range, keys = table.where(in_ranges_of(wanted, key[-1])), wanted.select(*key).distinct()
     if spread_by:
         return lookup(in_range, keys, key, spread_by, "left_semi")
     return in_range.join(keys, list(key), "left_semi")
