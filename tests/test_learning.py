@@ -78,6 +78,19 @@ def test_a_distilled_model_takes_a_side_even_on_a_blank_post(spark, tmp_path):
     assert tuples_of(newest, "id", *SENTIMENT_FIELDS) == [(3, "POSITIVE", round(prior, 4))]
 
 
+def test_a_distilled_model_reads_posts_to_their_end_also_once_loaded(spark, tmp_path):
+    texts = {"POSITIVE": "x " * 600 + "good", "NEGATIVE": "x " * 600 + "bad"}
+    rows = [
+        snapshot(hours + n, text=text, sentiment_label=label, written_at=at(hours=hours))
+        for n, (label, text) in enumerate(texts.items())
+        for hours in (0, 96)
+    ]
+    newest = training.distill_sentiment(frame(spark, "post_archive", rows), str(tmp_path))
+    loaded = TextClassifier.load(spark, training.model_path(str(tmp_path)))
+    for scored in (newest, loaded.score(newest, F.col("text"))):
+        assert dict(tuples_of(scored, "sentiment_label", "text")) == texts
+
+
 def test_cross_validation_equals_training_without_each_fold(spark, data_dir):
     texts, settings = read_table(spark, data_dir, "labeled_texts"), Settings(4, 0.5)
     fold = F.pmod(F.hash(letter_tokens(F.col("text"))), 2)

@@ -5,8 +5,9 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The length of a model's input window.
+# The length of a model's input window, and the value that stands for having none.
 MAX_TOKENS = 512
+WHOLE_TEXT = 0
 
 # Unicode White_Space plus the separators U+001C to U+001F, as the inside of a character class.
 WHITE_SPACE = r"\p{IsWhite_Space}\x1C-\x1F"
@@ -34,11 +35,12 @@ def words(text: Column) -> Column:
     return _matches(text, f"[^{WHITE_SPACE}]+")
 
 
-def letter_tokens(text: Column) -> Column:
-    """The maximal runs of ASCII letters within the input window, lower-cased."""
+def letter_tokens(text: Column, max_tokens: int = MAX_TOKENS) -> Column:
+    """The first ``max_tokens`` maximal runs of ASCII letters, lower-cased; all of them for ``WHOLE_TEXT``."""
     for letter in _LOWER_TO_ASCII:
         text = F.replace(text, F.lit(letter), F.lit(" "))
-    return F.slice(_matches(F.lower(text), "[a-z]+"), 1, MAX_TOKENS)
+    tokens = _matches(F.lower(text), "[a-z]+")
+    return tokens if max_tokens == WHOLE_TEXT else F.slice(tokens, 1, max_tokens)
 
 
 def parse_integer(text: Column) -> Column:

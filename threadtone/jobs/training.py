@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.posts import scoring_text
+from threadtone.functions.text import WHOLE_TEXT
 from threadtone.functions.times import shift
 from threadtone.models import front_page, text_classifier
 from threadtone.models.text_classifier import Settings, TextClassifier
@@ -68,8 +69,8 @@ def tune_sentiment(labeled: DataFrame, output_dir: str) -> DataFrame:
     for number, trial in enumerate(trials, 1):
         params, metrics = asdict(trial.settings), {"cv_accuracy": trial.accuracy, "cv_deviation": trial.deviation}
         runs.append(named_run(spark, f"trial_{number}", params, metrics))
-        is_best = trial is best
-        rows.append((number, *params.values(), *metrics.values(), is_best, held_out_accuracy if is_best else None))
+        is_best, searched = trial is best, (trial.settings.stem_length, trial.settings.smoothing)
+        rows.append((number, *searched, *metrics.values(), is_best, held_out_accuracy if is_best else None))
     _log(output_dir, *runs)
     return spark.createDataFrame(
         rows,
@@ -79,13 +80,13 @@ def tune_sentiment(labeled: DataFrame, output_dir: str) -> DataFrame:
 
 
 def distill_sentiment(archive: DataFrame, output_dir: str, test_period: timedelta = TEST_PERIOD) -> DataFrame:
-    """Learn a cheap scorer from the archive's stored labels; return the newest posts with its predictions."""
+    """Learn a cheap scorer from whole posts and their stored labels; return the newest with its predictions."""
     snapshots = latest_snapshots(
         archive, scoring_text().alias("text"), F.col("sentiment_label").alias("label"), "written_at"
     )
     posts = materialize(snapshots.where(F.col("label") != NEUTRAL))
     is_test = _is_recent(archive, "written_at", test_period)
-    model = text_classifier.train(posts.where(~is_test))
+    model = text_classifier.train(posts.where(~is_test), Settings(max_tokens=WHOLE_TEXT))
     _publish(model, posts.where(is_test), output_dir)
     return model.classify(posts.where(is_test), F.col("text"))
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtone.functions.text import is_blank, letter_tokens
+from threadtone.functions.text import MAX_TOKENS, is_blank, letter_tokens
 from threadtone.models.scorer import Scorer, sum_per_list, with_sentiment
 from threadtone.operators.validation import evaluate_once
 from threadtone.schemas import NEGATIVE, POSITIVE
@@ -27,10 +27,14 @@ _SIZE = _HASH_BUCKETS + 1
 
 @dataclass(frozen=True)
 class Settings:
-    """``stem_length`` letters of each word form a second feature (0 for none); ``smoothing`` is added to counts."""
+    """``stem_length`` letters of each word form a second feature (0 for none); ``smoothing`` is added to counts.
+
+    The model reads ``max_tokens`` of a text, in training and in use alike.
+    """
 
     stem_length: int = 6
     smoothing: float = 2.0
+    max_tokens: int = MAX_TOKENS
 
 
 SEARCH_SPACE = tuple(Settings(stem_length, smoothing) for stem_length in (0, 6) for smoothing in (0.5, 2.0, 8.0))
@@ -75,7 +79,7 @@ class TextClassifier(Scorer):
         return self._predict(rows, F.coalesce(text, F.lit("")))
 
     def _predict(self, rows: DataFrame, text: Column) -> DataFrame:
-        tokenized = evaluate_once(rows, "tokens", letter_tokens(text))
+        tokenized = evaluate_once(rows, "tokens", letter_tokens(text, self.settings.max_tokens))
         return with_sentiment(tokenized, self._log_odds(_buckets(self.settings.stem_length))).drop("tokens")
 
 
@@ -86,7 +90,7 @@ def usable(examples: DataFrame) -> DataFrame:
 
 def train(examples: DataFrame, settings: Settings = Settings()) -> TextClassifier:
     """Fit a model to rows of ``text`` and ``label``."""
-    (counts,) = _count(_in_folds(examples, 1), settings.stem_length, 1)
+    (counts,) = _count(_in_folds(examples, 1, settings.max_tokens), settings.stem_length, 1)
     return TextClassifier(examples.sparkSession, settings, _weights(counts, settings.smoothing))
 
 
@@ -97,7 +101,9 @@ def tune(
 
     The examples are read once per stem length to count, and once more to test all candidates together.
     """
-    spark, rows = examples.sparkSession, _in_folds(examples, folds)
+    if len({settings.max_tokens for settings in candidates}) != 1:
+        raise ValueError("the candidates must share one value of max_tokens")
+    spark, rows = examples.sparkSession, _in_folds(examples, folds, candidates[0].max_tokens)
     counts = {length: _count(rows, length, folds) for length in {settings.stem_length for settings in candidates}}
     for length in counts:
         in_own_fold = F.transform(_buckets(length), lambda bucket: bucket + F.col("fold") * _SIZE)
@@ -116,9 +122,9 @@ def tune(
     return TextClassifier(spark, best, _weights(counts[best.stem_length].sum(axis=0), best.smoothing)), trials
 
 
-def _in_folds(examples: DataFrame, folds: int) -> DataFrame:
+def _in_folds(examples: DataFrame, folds: int, max_tokens: int) -> DataFrame:
     """Copies of a text share a fold, so none is tested against itself."""
-    return evaluate_once(usable(examples), "tokens", letter_tokens(F.col("text"))).select(
+    return evaluate_once(usable(examples), "tokens", letter_tokens(F.col("text"), max_tokens)).select(
         "tokens", (F.col("label") == POSITIVE).alias("is_positive"), F.pmod(F.hash("tokens"), folds).alias("fold")
     )
 
