@@ -11,8 +11,9 @@ from tests.rows import at, frame
 from threadtone.operators.asof import asof_join
 from threadtone.operators.quantiles import exact_quantiles
 from threadtone.operators.running import Running
-from threadtone.operators.skew import find_hot_keys, lookup, rows_with_keys
+from threadtone.operators.skew import find_hot_keys, in_ranges_of, lookup, rows_with_keys
 from threadtone.session import configured
+from threadtone.sources.storage import materialize
 
 KEYS = (None, *[1] * 12, *range(2, 25))
 
@@ -39,6 +40,30 @@ def test_only_the_hot_key_is_found(spark):
     assert find_hot_keys(rows, ["id"]) is None
 
 
+def test_a_hot_key_is_found_however_well_it_compresses(spark):
+    rows = materialize(spark.range(2_000_000).select(F.lit(7).alias("k")))
+    assert rows.where(find_hot_keys(rows, ["k"])).count() == 2_000_000
+
+
+def test_no_hot_key_is_left_out_when_there_are_too_many_to_name(spark, hot_keys):
+    rows = spark.range(120_000).select((F.col("id") % 12_000).alias("k"))
+    assert rows.where(~find_hot_keys(rows, ["k"])).isEmpty()
+
+
+def test_one_old_id_among_recent_ones_does_not_drag_in_those_between(spark):
+    wanted = spark.range(900_000, 1_000_000).union(spark.range(17, 18))
+    assert spark.range(2_000_000).where(in_ranges_of(wanted, "id")).count() == 100_001
+
+
+def test_asof_join_on_time_alone_reaches_across_empty_days(spark, either_path):
+    history = frame(spark, "since timestamp", [(at(days=day, hours=hour),) for day in (1, 9) for hour in range(5, 15)])
+    asked = [at(), at(days=1, hours=6), at(days=4), at(days=9), at(days=9, hours=5), at(days=4000)]
+    requests = frame(spark, "asked timestamp", [(time,) for time in asked])
+    joined = tuples_of(asof_join(requests, history, "match", key=[], at="asked", order=["since"]), "asked", "match.since")
+    first_end = at(days=1, hours=14)
+    assert [since for _, since in joined] == [None, asked[1], first_end, first_end, asked[4], at(days=9, hours=14)]
+
+
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
     rows = skewed(spark)
     number = Running("no", F.sum, F.lit(1), ["k"], ["id"], F.shiftright("id", 10))

@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadtone import schemas
 from threadtone.jobs import archive, monitoring, serving, training
 from threadtone.jobs.features import OnlineTable, write_training_set
 from threadtone.models.lexicon import LexiconScorer
@@ -21,8 +22,9 @@ from threadtone.operators.intake import POLL_CAP
 from threadtone.plans.catalog import all_queries
 from threadtone.session import build_session
 from threadtone.sources.archive import Archive
+from threadtone.sources.batch_table import BatchTable
 from threadtone.sources.cache_store import CacheStore
-from threadtone.sources.storage import write_parquet
+from threadtone.sources.storage import scratch_scope, write_parquet
 from threadtone.sources.tables import read_landed, stream_landed
 from threadtone.sources.topics import open_topic
 from threadtone.streaming.cache_stays import CacheStays
@@ -62,6 +64,7 @@ _OPTIONS = {
     "processed-topic": {"help": "the topic for scored posts: a folder, or kafka://<servers>/<name>"},
     "archive": {"help": "scored posts (post_archive), such as <consumer output>/archive"},
     "cache": {"help": "the serving cache, such as <consumer output>/cache"},
+    "stats": {"help": "the stored stats records, such as <consumer output>/stats"},
     "calls": {"help": "incoming API calls (api_calls)"},
     "log": {"help": "timings of answered requests (request_log)"},
     "entities": {"help": "the rows that want features (feature_requests)"},
@@ -172,13 +175,13 @@ def first_sightings(spark: SparkSession, args: Arguments) -> None:
     _run(FirstSightings(_messages(spark, args), args.output), args)
 
 
-@command("calls", "cache", "archive", "output", "scorer")
+@command("calls", "cache", "stats", "output", "scorer")
 def serve(spark: SparkSession, args: Arguments) -> None:
     """Answer a table of API calls. The cache may also be a plain dump (cache_entries)."""
     store = CacheStore(spark, args.cache)
     cache = store.read() if store.is_written() else read_landed(spark, args.cache, "cache_entries")
     calls = read_landed(spark, args.calls, "api_calls")
-    serving.serve(calls, cache, _posts(spark, args), _scorer(spark, args), args.output)
+    serving.serve(calls, cache, BatchTable(spark, args.stats, schemas.STATS).read(), _scorer(spark, args), args.output)
 
 
 @command("cache", "until")
@@ -346,7 +349,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("threadtone").setLevel(logging.INFO)
     if args.job:
-        args.job(spark or build_session(args.master, dict(args.conf)), args)
+        with scratch_scope():
+            args.job(spark or build_session(args.master, dict(args.conf)), args)
     else:
         for name, function in all_queries().items():
             print(f"{name:28}{function.__doc__}")

@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame
 
 from threadtone.models.scorer import Scorer
 from threadtone.operators import serving
-from threadtone.operators.cache import stats_history
 from threadtone.sources.batch_table import write_report
+from threadtone.sources.storage import scratch_scope
 
 
-def serve(calls: DataFrame, cache: DataFrame, archive: DataFrame, scorer: Scorer, output_dir: str) -> DataFrame:
-    """Answer every call; write ``responses``, ``call_counts`` and ``prediction_counts``, and return the first."""
-    responses = write_report(serving.respond(calls, cache, stats_history(archive), scorer), f"{output_dir}/responses")
+@scratch_scope()
+def serve(calls: DataFrame, cache: DataFrame, stats: DataFrame, scorer: Scorer, output_dir: str) -> DataFrame:
+    """Answer every call from the stored ``cache`` and ``stats`` records.
+
+    Writes ``responses``, ``call_counts`` and ``prediction_counts``, and returns the first.
+    """
+    responses = write_report(serving.respond(calls, cache, stats, scorer), f"{output_dir}/responses")
     write_report(serving.call_counts(responses), f"{output_dir}/call_counts")
     write_report(serving.prediction_counts(responses, scorer.name), f"{output_dir}/prediction_counts")
     return responses

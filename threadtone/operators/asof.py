@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadtone.functions.times import MINUTE, time_slot
+from threadtone.functions.times import DAY, MINUTE, time_slot
 from threadtone.operators.running import Running, moment_block
-from threadtone.operators.skew import find_hot_keys
+from threadtone.operators.skew import find_hot_keys, lookup
 from threadtone.sources.storage import materialize
 
 
@@ -26,8 +27,28 @@ def asof_join(
     versions = history.dropna(subset=[*key, order[0]]).select(
         *key, F.col(order[0]).alias(at), F.struct(*payload).alias(name)
     )
-    if not key:
-        return _match_in_blocks(requests, versions, name, key, at)
+    return _match(requests, versions, name, key, at) if key else _match_by_day(requests, versions, name, at)
+
+
+def _match_by_day(requests: DataFrame, versions: DataFrame, name: str, at: str) -> DataFrame:
+    """Without a key the day serves as one, and each day's last version is carried into the days up to the next."""
+    day = time_slot(at, DAY)
+    dated, asked = materialize(versions.withColumn("_day", day)), requests.withColumn("_day", day)
+    # The calendar bounds the number of these rows.
+    days = sorted(dated.select("_day", F.lit(True)).union(asked.select("_day", F.lit(False))).distinct().collect())
+    carried, source = [], None
+    for number, has_versions in days:
+        if has_versions:
+            source = number
+        else:
+            carried.append({"_day": source, "_into": number})
+    moves = pa.Table.from_pylist(carried, pa.schema({"_day": pa.int64(), "_into": pa.int64()}))
+    closing = dated.groupBy("_day").agg(F.max(at).alias(at), F.max(name).alias(name))
+    opening = closing.join(requests.sparkSession.createDataFrame(moves), "_day").select(at, name, "_into")
+    return _match(asked, dated.union(opening), name, ["_day"], at).drop("_day")
+
+
+def _match(requests: DataFrame, versions: DataFrame, name: str, key: Sequence[str], at: str) -> DataFrame:
     is_hot = find_hot_keys(requests.select(*key).union(versions.select(*key)), key)
     if is_hot is None:
         return _match_per_key(requests, versions, name, key, at)
@@ -53,4 +74,5 @@ def _match_in_blocks(requests: DataFrame, versions: DataFrame, name: str, key: S
     )
     latest = Running(name, F.max, F.col(name), key, [at], time_slot(at, MINUTE), fine_block=moment_block(at))
     answers = latest.add_in_blocks(materialize(instants)).where("_asked")
-    return requests.join(answers, [*key, at], "left").select(*requests.columns, name)
+    salted = requests.withColumn("_row_hash", F.xxhash64(*requests.columns))
+    return lookup(salted, answers, [*key, at], spread_by="_row_hash").select(*requests.columns, name)

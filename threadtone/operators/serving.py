@@ -14,14 +14,12 @@ from threadtone.operators.asof import asof_join
 from threadtone.operators.cache import POST_KEY_PREFIX, cache_key, is_live
 from threadtone.operators.skew import lookup
 from threadtone.operators.validation import read_members
-from threadtone.schemas import CACHE_FIELDS, SENTIMENT_FIELDS
+from threadtone.schemas import CACHE_FIELDS, SENTIMENT_FIELDS, STATS_FIELDS
 
 MAX_TEXTS = 100
 
 OK, TOO_MANY_TEXTS, NOT_FOUND, WRONG_METHOD, UNPROCESSABLE, SERVER_ERROR = 200, 400, 404, 405, 422, 500
 
-_STATS_FIELDS = ("last_batch_size", "last_batch_time", "avg_score", "total_posts_cached")
-
 
 def _if_ok(value: Column) -> Column:
     return F.when(F.col("status_code") == OK, value)
@@ -79,7 +77,7 @@ def answer_stats(calls: DataFrame, stats_history: DataFrame) -> DataFrame:
     asked = calls.where(routes.STATS.is_called()).drop("body")
     matched = asof_join(asked, stats_history, "stats", key=[], at="received_at", order=["last_batch_time", "batch_id"])
     status = F.when(F.col("stats").isNull(), NOT_FOUND).otherwise(OK)
-    return matched.select(*asked.columns, status.alias("status_code"), *(f"stats.{name}" for name in _STATS_FIELDS))
+    return matched.select(*asked.columns, status.alias("status_code"), *(f"stats.{name}" for name in STATS_FIELDS))
 
 
 def _responses(answers: DataFrame, body: Column | None, labels: Column | None = None) -> DataFrame:
@@ -110,7 +108,7 @@ def prediction_responses(calls: DataFrame, scorer: Scorer) -> DataFrame:
 def respond(calls: DataFrame, cache: DataFrame, stats_history: DataFrame, scorer: Scorer) -> DataFrame:
     """Every call with its ``route``, ``status_code``, JSON ``response`` and the ``labels`` predicted for it."""
     post = F.struct(F.col("post_id").alias("id"), *CACHE_FIELDS)
-    stats = F.struct(*_STATS_FIELDS).withField("last_batch_time", utc_text("last_batch_time"))
+    stats = F.struct(*STATS_FIELDS).withField("last_batch_time", utc_text("last_batch_time"))
 
     def any_of(conditions: list[Column]) -> Column:
         return reduce(lambda a, b: a | b, conditions)

@@ -17,7 +17,7 @@ def serve_job(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = serve(
         read_table(spark, data_dir, "api_calls", spread=True),
         read_table(spark, data_dir, "cache_entries"),
-        read_table(spark, data_dir, "post_archive"),
+        stats_history(read_table(spark, data_dir, "post_archive")),
         lexicon_scorer(spark, data_dir),
         scratch_folder(spark, "serve"),
     )

@@ -16,6 +16,10 @@ POSITION = "partition_id bigint, msg_offset bigint"
 CACHE_FIELDS = ("title", "author", "score", "num_comments", "post_type", "created_at")
 CACHE_ENTRY = "struct<" + ", ".join(f"{name}: string" for name in CACHE_FIELDS) + ">"
 
+STATS_FIELDS = ("last_batch_size", "last_batch_time", "avg_score", "total_posts_cached")
+STATS = """batch_id bigint, last_batch_size bigint, last_batch_time timestamp, avg_score double,
+    total_posts_cached bigint"""
+
 TABLES = {
     "story_polls": "poll_id bigint, feed_id bigint, polled_at timestamp, ids array<bigint>",
     "item_fetches": "fetch_id bigint, item_id bigint, fetched_at timestamp, http_status int, body string",
