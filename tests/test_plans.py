@@ -26,7 +26,13 @@ def named(*queries):
     return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
 
 
-@named(features.feature_leak_free, features.feature_leak_audit, monitoring.latency_p95, serving.post_lookup)
+@named(
+    features.feature_leak_free,
+    features.feature_leak_audit,
+    monitoring.latency_p95,
+    serving.post_lookup,
+    serving.stats_lookup,
+)
 def test_joins_neither_pair_all_rows_nor_gather_them_in_one_task(spark, data_dir, plan_of, hot_keys, query):
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition", plan_of(query(spark, data_dir)))
 
@@ -54,6 +60,10 @@ def test_point_in_time_retrieval_takes_one_shuffle(spark, data_dir, plan_of):
     assert plan_of(features.feature_leak_free(spark, data_dir), "simple").count("Exchange") == 1
 
 
+def test_percentiles_come_from_stored_value_counts_not_from_more_scans_of_the_log(spark, data_dir):
+    assert not any("request_log" in file for file in monitoring.latency_p95(spark, data_dir).inputFiles())
+
+
 def test_routes_are_filtered_in_the_scan(spark, data_dir, plan_of):
     assert "EqualTo(path,/api/v1/predict)" in plan_of(serving.predict_single(spark, data_dir))
 

@@ -9,6 +9,7 @@ from threadtone.operators.latest import last_per_key
 from threadtone.operators.quantiles import exact_quantiles
 from threadtone.operators.request_metrics import measured_requests
 from threadtone.schemas import LABELS
+from threadtone.sources.storage import materialize
 
 
 def hourly_dashboard(log: DataFrame, archive: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -19,8 +20,9 @@ def hourly_dashboard(log: DataFrame, archive: DataFrame, verdicts: DataFrame) ->
     order = ["checked_at", "batch_id", "run_id"]
 
     requests = measured_requests(log, utc_hour("logged_at").alias(hour), "duration_s")
-    traffic = requests.groupBy(hour).agg(F.count("*").alias("requests"))
-    latency = exact_quantiles(requests, [hour], "duration_s", {"p95_seconds": 0.95})
+    counts = materialize(requests.groupBy(hour, "duration_s").count())
+    traffic = counts.groupBy(hour).agg(F.sum("count").alias("requests"))
+    latency = exact_quantiles(counts, [hour], "duration_s", {"p95_seconds": 0.95}, "count")
     posts = archive.groupBy(utc_hour("written_at").alias(hour)).agg(*label_counts())
     last_checks = last_per_key(verdicts.select(utc_hour("checked_at").alias(hour), *order, *drift), [hour], order)
     rate = F.col("requests") / HOUR.total_seconds()

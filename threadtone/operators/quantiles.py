@@ -10,24 +10,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.operators.running import magnitude_block
+from threadtone.sources.storage import materialize
 
 
 def order_statistics(
-    rows: DataFrame,
-    by: Sequence[str],
-    value: str,
-    ranks: Callable[[Column], list[Column]],
-    weight: str | None = None,
+    counts: DataFrame, by: Sequence[str], value: str, ranks: Callable[[Column], list[Column]], weight: str
 ) -> DataFrame:
     """Per group, ``size`` (its number of non-null values) and ``picked``, the values at ``ranks(size)``.
 
-    Ranks count from 0. A row stands for ``weight`` equal values. A group of nothing but nulls gives no row.
+    ``counts`` has one row per group and value, which stands for ``weight`` equal values, so a frequent value is no
+    hot key. It is read twice. Ranks count from 0. A group of nothing but nulls gives no row.
     """
-    values = rows.select(
+    values = counts.select(
         F.struct(*by).alias("grp"),
         magnitude_block(F.col(value)).alias("block"),
         F.col(value).alias("value"),
-        F.when(F.col(value).isNull(), 0).otherwise(F.col(weight) if weight else 1).alias("n"),
+        F.when(F.col(value).isNull(), 0).otherwise(F.col(weight)).alias("n"),
     )
     size, n, before = F.col("size"), F.col("n"), F.col("before")
     holds_rank = [(before <= rank) & (rank < before + n) for rank in ranks(size)]
@@ -42,11 +40,8 @@ def order_statistics(
         .select(cell, "before", "size")
     )
     return (
-        values.select(cell, "value", "n")
+        values.select(cell, "*")
         .join(wanted_blocks, "cell")
-        # Not grouping by the join key gives this step a map side, which shrinks a frequent value.
-        .groupBy("cell.grp", "cell.block", "before", "size", "value")
-        .agg(F.sum(n).alias("n"))
         .withColumn("before", before + F.sum(n).over(Window.partitionBy("grp", "block").orderBy("value")) - n)
         .groupBy("grp", "size")
         .agg(F.array(*(F.max(F.when(holds, F.col("value"))) for holds in holds_rank)).alias("picked"))
@@ -54,8 +49,14 @@ def order_statistics(
     )
 
 
-def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """Per group, one column per named quantile q: the value at position q * (n - 1), linearly interpolated."""
+def exact_quantiles(
+    rows: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float], weight: str | None = None
+) -> DataFrame:
+    """Per group, one column per named quantile q: the value at position q * (n - 1), linearly interpolated.
+
+    If ``rows`` are stored value counts already, name their ``weight`` column.
+    """
+    counts = rows if weight else materialize(rows.groupBy(*by, value).count())
 
     def neighbours(size: Column) -> list[Column]:
         return [bound((size - 1) * q) for q in quantiles.values() for bound in (F.floor, F.ceil)]
@@ -66,4 +67,4 @@ def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, quantiles: M
         return below + (above - below) * (position - F.floor(position))
 
     columns = [interpolated(index, q).alias(name) for index, (name, q) in enumerate(quantiles.items())]
-    return order_statistics(rows, by, value, neighbours).select(*by, *columns)
+    return order_statistics(counts, by, value, neighbours, weight or "count").select(*by, *columns)

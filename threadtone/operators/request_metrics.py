@@ -73,12 +73,15 @@ def hourly_latency(log: DataFrame) -> DataFrame:
         "duration_s",
         is_server_error().alias("is_error"),
     )
-    totals = requests.groupBy(*series).agg(
-        F.count("*").alias("requests"),
-        F.avg(F.col("is_error").cast("int")).alias("error_share"),
+    counts = materialize(
+        requests.groupBy(*series, "duration_s").agg(F.count("*").alias("n"), F.count_if("is_error").alias("errors"))
+    )
+    totals = counts.groupBy(*series).agg(
+        F.sum("n").alias("requests"),
+        (F.sum("errors") / F.sum("n")).alias("error_share"),
         F.max("duration_s").alias("max_seconds"),
     )
-    percentiles = exact_quantiles(requests, series, "duration_s", {"p50_seconds": 0.5, "p95_seconds": 0.95})
+    percentiles = exact_quantiles(counts, series, "duration_s", {"p50_seconds": 0.5, "p95_seconds": 0.95}, "n")
     return totals.join(percentiles, series, "left").select(
         *series, "requests", "error_share", "p50_seconds", "p95_seconds", "max_seconds"
     )
