@@ -3,12 +3,12 @@
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.functions.times import shift
-from threadtone.operators.skew import hot_key_rows
-from threadtone.sources.storage import materialize
+from threadtone.functions.times import shift, time_slot
+from threadtone.operators.skew import hot_key_rows, lookup
+from threadtone.sources.storage import children, materialize, scratch_folder, write_parquet
 
 HORIZON = timedelta(hours=72)
 
@@ -25,8 +25,9 @@ def suppress_repeats(fetches: DataFrame, horizon: timedelta = HORIZON) -> DataFr
     )
     if hot_items.isEmpty():
         return _walk_each_item(sightings, horizon)
-    ordinary = _walk_each_item(sightings.join(hot_items, "item_id", "left_anti"), horizon)
-    return ordinary.unionByName(_step_together(sightings.join(hot_items, "item_id", "left_semi"), horizon))
+    marked = lookup(sightings, hot_items.withColumn("is_hot", F.lit(True)), ["item_id"], spread_by="seen")
+    ordinary = _walk_each_item(marked.where(F.isnull("is_hot")), horizon)
+    return ordinary.unionByName(_step_together(marked.where("is_hot").drop("is_hot"), horizon))
 
 
 def _walk_each_item(sightings: DataFrame, horizon: timedelta) -> DataFrame:
@@ -55,22 +56,37 @@ def _walk_each_item(sightings: DataFrame, horizon: timedelta) -> DataFrame:
 
 
 def _step_together(sightings: DataFrame, horizon: timedelta) -> DataFrame:
-    """For hot items: each step is one aggregation that finds the next emitted sighting of all of them.
+    """For hot items: their sightings are filed by slots of ``horizon``, and each step reads one slot's folder.
 
-    There is at most one step per ``horizon`` of history, however many sightings there are.
+    An item gets through at most once per slot, so a step is one aggregation for all items together.
     """
-    sightings = remaining = materialize(sightings)
-    steps = []
-    while True:
-        step = materialize(remaining.groupBy("item_id").agg(F.min("seen").alias("seen"), F.count("*").alias("left")))
-        if step.isEmpty():
-            break
-        steps.append(step.withColumn("emit_no", F.lit(len(steps) + 1)))
-        memory = step.select("item_id", shift("seen.fetched_at", horizon).alias("forgotten_after"))
-        remaining = sightings.join(memory, "item_id").where(F.col("seen.fetched_at") > F.col("forgotten_after"))
-
-    left_at_next = F.lead("left", default=0).over(Window.partitionBy("item_id").orderBy("emit_no"))
-    suppressed = F.col("left") - left_at_next - 1
-    return reduce(DataFrame.union, steps).select(
-        "seen.fetch_id", "item_id", "seen.fetched_at", "emit_no", suppressed.alias("suppressed")
+    spark, folder = sightings.sparkSession, f"{scratch_folder(sightings.sparkSession, 'sightings')}/slots"
+    write_parquet(sightings.withColumn("slot", time_slot("seen.fetched_at", horizon)), folder, folders=["slot"])
+    slots = sorted(int(name.removeprefix("slot=")) for name in children(spark, folder) if name.startswith("slot="))
+
+    is_free = F.coalesce(F.col("seen.fetched_at") > shift("emitted.fetched_at", horizon), F.lit(True))
+    is_renewed, held = F.col("next").isNotNull(), F.col("suppressed") + F.zeroifnull("held")
+    latest = sightings.limit(0).toDF("item_id", "emitted").withColumns({"emit_no": F.lit(0), "suppressed": F.lit(0)})
+    finished = []
+    for slot in slots:
+        own = spark.read.schema(sightings.schema).parquet(f"{folder}/slot={slot}")
+        tallies = (
+            lookup(own, latest.select("item_id", "emitted"), ["item_id"], spread_by="seen")
+            .groupBy("item_id")
+            .agg(
+                F.min(F.when(is_free, F.col("seen"))).alias("next"),
+                F.count_if(is_free).alias("free"),
+                F.count_if(~is_free).alias("held"),
+            )
+        )
+        step = materialize(latest.join(tallies, "item_id", "full"))
+        finished.append(step.where(is_renewed & F.isnotnull("emitted")).select("item_id", "emitted", "emit_no", held))
+        latest = step.select(
+            "item_id",
+            F.coalesce("next", "emitted").alias("emitted"),
+            (F.zeroifnull("emit_no") + is_renewed.cast("int")).alias("emit_no"),
+            F.when(is_renewed, F.col("free") - 1).otherwise(held).alias("suppressed"),
+        )
+    return reduce(DataFrame.union, finished, latest).select(
+        "emitted.fetch_id", "item_id", "emitted.fetched_at", "emit_no", "suppressed"
     )
