@@ -72,3 +72,13 @@ def test_joint_drift_sees_a_change_that_leaves_each_feature_as_it_was(spark):
     steady, reversed_ = tuples_of(joint_drift(frame(spark, "post_archive", rows)), "day", "auc", "drifted")
     assert steady[1:] == (pytest.approx(0.5, abs=0.08), False)
     assert reversed_[1:] == (pytest.approx(1.0, abs=0.02), True)
+
+
+def test_joint_drift_sees_a_shift_of_only_the_top_fifth_of_scores(spark):
+    rows = []
+    for day, factor in enumerate([1, 1, 1000]):
+        for score in list(range(100)) * 12:
+            rows.append(snapshot(len(rows), score=score * factor if score >= 80 else score, written_at=at(days=day)))
+    steady, stretched = tuples_of(joint_drift(frame(spark, "post_archive", rows)), "day", "auc", "drifted")
+    assert steady[1:] == (pytest.approx(0.5, abs=0.08), False)
+    assert stretched[1:] == (pytest.approx(0.68, abs=0.05), True)

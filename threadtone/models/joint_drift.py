@@ -1,9 +1,12 @@
 """Detecting drift of several features together, by learning to tell a day's rows from the baseline's.
 
 Per-column tests miss a change in how features go together. The classifier here is a table of odds over a grid of
-all features, which sees such changes. It is fitted by counting, so all days are learned and tested in one scan.
+the quartiles of all features, which sees such changes. Points and comments are heavy-tailed, so each feature then
+corrects those odds by finer bins in its tails and beyond the baseline's range. It is all fitted by counting, so all
+days are learned and tested in one scan.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +20,12 @@ MIN_AUC = 0.55
 # The 99% point of the normal distribution.
 _CRITICAL_Z = 2.326
 
+# The baseline's quantiles at which bins end. Below the first there is a bin for values under its minimum.
+_LEVELS = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99, 1.0)
+_QUARTILE_OF_BIN = (0, 0, 0, 0, 1, 2, 3, 3, 3, 3)
 
-def joint_drift(archive: DataFrame, features: Sequence[str] = MONITORED, bins: int = 4) -> DataFrame:
+
+def joint_drift(archive: DataFrame, features: Sequence[str] = MONITORED) -> DataFrame:
     """Per day after the first, ``auc``: how well its held-out rows can be told from the first day's.
 
     Chance gives 0.5. A day has ``drifted`` if it is at least ``MIN_AUC`` and too high to be luck.
@@ -28,19 +35,19 @@ def joint_drift(archive: DataFrame, features: Sequence[str] = MONITORED, bins: i
     # Copies of a snapshot fall into the same half.
     is_test = F.xxhash64("id", "fetched_at") < 0
     counts = materialize(
-        rows.groupBy("day", _cell(rows.where(F.col("day") == first_day), features, bins).alias("cell")).agg(
+        rows.groupBy("day", _cell(rows.where(F.col("day") == first_day), features).alias("cell")).agg(
             F.count_if(~is_test).alias("train"), F.count_if(is_test).alias("test")
         )
     )
     baseline = counts.where(F.col("day") == first_day).drop("day").toDF("cell", "baseline_train", "baseline_test")
     later = counts.where(F.col("day") > first_day)
-    cells = F.sequence(F.lit(0), F.lit(bins ** len(features) - 1))
-    grid = later.select("day").distinct().withColumn("cell", F.explode(cells))
+    days = later.agg(F.collect_set("day")).first()[0]
+    daily_baseline = baseline.withColumn("day", F.explode(F.lit(days).cast("array<date>")))
     ranked = (
-        grid.join(later, ["day", "cell"], "left")
-        .join(baseline, "cell", "left")
+        later.join(daily_baseline, ["day", "cell"], "full")
         .fillna(0)
-        .groupBy("day", ((F.col("train") + 1) / (F.col("baseline_train") + 1)).alias("odds"))
+        .withColumn("odds", _odds(len(features)))
+        .groupBy("day", "odds")
         .agg(F.sum("test").alias("test"), F.sum("baseline_test").alias("baseline_test"))
     )
     outranked = F.sum("baseline_test").over(Window.partitionBy("day").orderBy("odds")) - F.col("baseline_test") / 2
@@ -60,11 +67,24 @@ def joint_drift(archive: DataFrame, features: Sequence[str] = MONITORED, bins: i
     )
 
 
-def _cell(baseline: DataFrame, features: Sequence[str], bins: int) -> Column:
-    """The number of a row's cell in the grid cut at the baseline's quantiles."""
-    levels = [step / bins for step in range(1, bins)]
-    cuts = baseline.agg(*(F.percentile_approx(name, levels) for name in features)).first()
-    cell = F.lit(0)
-    for name, edges in zip(features, cuts):
-        cell = cell * bins + sum(F.when(F.col(name) > edge, 1).otherwise(0) for edge in edges or ())
-    return cell
+def _cell(baseline: DataFrame, features: Sequence[str]) -> Column:
+    """The bin of each feature of a row."""
+    cuts = baseline.agg(*(F.percentile_approx(name, [0.0, *_LEVELS]) for name in features)).first()
+    bins = []
+    for name, quantiles in zip(features, cuts):
+        lowest, *edges = quantiles or [None]
+        passed = [F.col(name) >= lowest, *(F.col(name) > edge for edge in edges)]
+        bins.append(sum(F.when(is_passed, 1).otherwise(0) for is_passed in passed))
+    return F.array(*bins)
+
+
+def _odds(n_features: int) -> Column:
+    """The odds of a cell's quartiles, times for each feature those of its bin over those of its quartile."""
+
+    def among(*alike: Column) -> Column:
+        rows = Window.partitionBy("day", *alike)
+        return (F.sum("train").over(rows) + 1) / (F.sum("baseline_train").over(rows) + 1)
+
+    bins = [F.col("cell")[index] for index in range(n_features)]
+    quartiles = [F.lit(list(_QUARTILE_OF_BIN))[own] for own in bins]
+    return math.prod((among(own) / among(quartile) for own, quartile in zip(bins, quartiles)), start=among(*quartiles))
