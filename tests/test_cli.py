@@ -54,7 +54,8 @@ def test_starting_the_flow_again_archives_nothing_twice(shell):
 
 
 def test_calls_are_served_from_what_the_consumer_wrote(shell):
-    shell.run(f"serve --calls ~/api_calls.parquet --cache ~/flow/consumer/cache {ARCHIVE} --output ~/api {WORD_LIST}")
+    stores = "--cache ~/flow/consumer/cache --stats ~/flow/consumer/stats"
+    shell.run(f"serve --calls ~/api_calls.parquet {stores} --output ~/api {WORD_LIST}")
     assert shell.read("api/responses", "call_id", "status_code") == [(1, 200), (2, 404)]
 
 
@@ -95,7 +96,7 @@ def test_history_is_consumed_again_with_a_trained_model(shell):
         (f"score-archive {ARCHIVE} --pieces ~/model_pieces.parquet", "scores", 2),
         (f"monitor-drift {ARCHIVE} --columns score --alert-share 0.1", "baselines", 1),
         (f"track-batches {ARCHIVE} --model-name lexicon", "", 8),
-        (f"dashboard --log ~/request_log.parquet {ARCHIVE}", "", 2),
+        (f"dashboard --log ~/request_log.parquet {ARCHIVE}", "hours", 2),
         (f"watch-sentiment --topic ~/topic {WORD_LIST}", "hours", 2),
         ("watch-requests --log ~/request_log.parquet", "counts", 5),
         (f"watch-drift {ARCHIVE} --against ~/flow/consumer/archive/raw", "report", 1),

@@ -9,7 +9,7 @@ from tests.rows import at, frame, lexicon, snapshot
 from threadtone.jobs import monitoring
 from threadtone.jobs.features import OnlineTable, write_training_set
 from threadtone.jobs.serving import serve
-from threadtone.operators.cache import last_writes
+from threadtone.operators.cache import last_writes, stats_history
 from threadtone.sources.cache_store import CacheStore
 
 
@@ -84,6 +84,16 @@ def test_a_dashboard_rerun_replaces_only_its_hours(spark, tmp_path):
     assert refresh(at(hours=1), at(minutes=70)) == [(at(), 1), (at(hours=1), 2)]
 
 
+def test_a_rerun_of_one_hour_keeps_its_drift_values(spark, tmp_path):
+    def refresh(*rows):
+        hours = monitoring.refresh_dashboard(frame(spark, "request_log", []), archive_of(spark, *rows), str(tmp_path))
+        return tuples_of(hours, "hour_start", "drift_alert", "drifted_features")
+
+    shifted = [row for batch_id in (2, 3) for row in batch(batch_id, 500, num_comments=9, written_at=at(hours=1))]
+    expected = [(at(), None, None), (at(hours=1), True, ["num_comments", "score"])]
+    assert refresh(*batch(1, 0), *shifted) == refresh(*shifted) == expected
+
+
 def test_serving_writes_responses_and_counters(spark, tmp_path):
     requests = [
         ("POST", "/api/v1/predict", '{"text": "good"}'),
@@ -95,7 +105,7 @@ def test_serving_writes_responses_and_counters(spark, tmp_path):
     ]
     calls = frame(spark, "api_calls", [(n, at(hours=1), *request) for n, request in enumerate(requests)])
     posts = archive_of(spark, snapshot(1))
-    responses = serve(calls, last_writes(posts), posts, lexicon(spark), str(tmp_path))
+    responses = serve(calls, last_writes(posts), stats_history(posts), lexicon(spark), str(tmp_path))
     bodies = [body and json.loads(body) for _, body in tuples_of(responses, "call_id", "response")]
     single, many, post, stats, *others = bodies
 

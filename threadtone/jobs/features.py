@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from threadtone.operators.features import POST_FEATURES, SERVED_FEATURES, FeatureView, historical_features
 from threadtone.operators.latest import latest_time
 from threadtone.sources.batch_table import BatchTable, keyed_table, write_report
+from threadtone.sources.storage import scratch_scope
 
 
 class OnlineTable:
@@ -48,6 +49,7 @@ class OnlineTable:
         self._syncs.replace(mark, sync_no)
 
 
+@scratch_scope()
 def write_training_set(
     entities: DataFrame,
     source: DataFrame,

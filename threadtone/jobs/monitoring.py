@@ -11,6 +11,7 @@ from threadtone.operators.drift_monitor import MONITORED
 from threadtone.operators.drift_tests import ALERT_SHARE
 from threadtone.operators.tracking import RUN_SCHEMA, batch_runs
 from threadtone.sources.batch_table import BatchTable, keyed_table
+from threadtone.sources.storage import scratch_scope
 
 _BASELINE = "run_id bigint, batch_id bigint, feature_name string, value double, n bigint"
 
@@ -24,6 +25,7 @@ def log_batches(scored: DataFrame, path: str, model_name: str) -> DataFrame:
     return table.read()
 
 
+@scratch_scope()
 def monitor_drift(
     archive: DataFrame, output_dir: str, features: Sequence[str] = MONITORED, alert_share: float = ALERT_SHARE
 ) -> DataFrame:
@@ -31,23 +33,31 @@ def monitor_drift(
 
     The first batch seen of a run is stored as its baseline, so later calls may pass only new batches.
     """
-    spark = archive.sparkSession
-    baselines = BatchTable(spark, f"{output_dir}/baselines", _BASELINE)
-    counts = drift_monitor.batch_counts(archive, features)
-    candidates = drift_monitor.first_batches(counts)
-    if baselines.is_written():
-        candidates = candidates.join(baselines.read(), ["run_id", "feature_name"], "left_anti")
-    baselines.append(candidates)
-
-    checks = drift_monitor.check_batches(counts, baselines.read(), alert_share)
-    report = keyed_table(spark, f"{output_dir}/report", checks.schema, ["run_id", "batch_id", "feature_name"])
+    checks = _check_against_stored(archive, f"{output_dir}/baselines", features, alert_share)
+    key = ["run_id", "batch_id", "feature_name"]
+    report = keyed_table(archive.sparkSession, f"{output_dir}/report", checks.schema, key)
     report.append(checks)
     return report.read()
 
 
-def refresh_dashboard(log: DataFrame, archive: DataFrame, path: str) -> DataFrame:
-    """Replace the hours that the inputs cover in the dashboard table at ``path``, and return the table."""
-    hours = hourly_dashboard(log, archive, drift_monitor.batch_verdicts(archive))
-    table = keyed_table(log.sparkSession, path, hours.schema, ["hour_start"])
+@scratch_scope()
+def refresh_dashboard(log: DataFrame, archive: DataFrame, output_dir: str) -> DataFrame:
+    """Replace the hours that the inputs cover in the dashboard table, and return the table.
+
+    Each run's drift baseline is stored when it is first seen, so a rerun needs only the rows of its own hours.
+    """
+    checks = _check_against_stored(archive, f"{output_dir}/baselines", MONITORED, ALERT_SHARE)
+    hours = hourly_dashboard(log, archive, drift_monitor.batch_verdicts(archive, checks))
+    table = keyed_table(log.sparkSession, f"{output_dir}/hours", hours.schema, ["hour_start"])
     table.append(hours)
     return table.read()
+
+
+def _check_against_stored(archive: DataFrame, path: str, features: Sequence[str], alert_share: float) -> DataFrame:
+    baselines = BatchTable(archive.sparkSession, path, _BASELINE)
+    counts = drift_monitor.batch_counts(archive, features)
+    candidates = drift_monitor.first_batches(counts)
+    if baselines.is_written():
+        candidates = candidates.join(baselines.read(), ["run_id", "feature_name"], "left_anti")
+    baselines.append(candidates)
+    return drift_monitor.check_batches(counts, baselines.read(), alert_share)

@@ -88,13 +88,16 @@ def batch_records(report: DataFrame) -> DataFrame:
     return report.groupBy(*_BATCH, "drift_alert", "drift_share").agg(details.alias("details"))
 
 
-def batch_verdicts(archive: DataFrame) -> DataFrame:
-    """One row per checked batch: its time, share, alert, and which features were tested and which drifted."""
+def batch_verdicts(archive: DataFrame, checks: DataFrame | None = None) -> DataFrame:
+    """One row per checked batch: its time, share, alert, and which features were tested and which drifted.
+
+    Without ``checks``, each run's first batch in ``archive`` is its baseline.
+    """
+    checks = check_batches(batch_counts(archive)) if checks is None else checks
     times = archive.groupBy(*_BATCH).agg(F.max("written_at").alias("checked_at"))
     feature = F.col("feature_name")
     return (
-        check_batches(batch_counts(archive))
-        .groupBy(*_BATCH, "drift_share", "drift_alert")
+        checks.groupBy(*_BATCH, "drift_share", "drift_alert")
         .agg(
             F.collect_list(feature).alias("tested_features"),
             F.sort_array(F.collect_list(F.when(F.col("drifted"), feature))).alias("drifted_features"),

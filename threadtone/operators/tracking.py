@@ -86,7 +86,8 @@ def rollup(archive: DataFrame) -> DataFrame:
             (F.sum("points") / F.sum("row_count")).alias("avg_post_score"),
         )
     )
-    posts = rows.select("run_id", "day", "id").cube("run_id", "day").agg(level, F.count_distinct("id").alias("posts"))
+    sightings = rows.select("run_id", "day", "id").distinct()
+    posts = sightings.cube("run_id", "day").agg(level, F.count_distinct("id").alias("posts"))
     # The cube of an empty archive has no rows, but its overall totals are still due.
     overall = archive.sparkSession.range(0, 1, numPartitions=1).select(F.lit("all").alias("level"))
     return (
