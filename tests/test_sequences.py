@@ -78,6 +78,38 @@ def test_an_id_that_waits_through_many_blocks_costs_one_more_pass(spark, monkeyp
     assert len(passes) == 2
 
 
+def test_a_standing_backlog_costs_two_passes_however_many_blocks_it_lasts(spark, monkeypatch):
+    polls = [(n, 1, at(minutes=n), list(range(2 * n, 3 * n + 3))) for n in range(60)]
+    passes, replay = [], intake._replay
+    monkeypatch.setattr(intake, "_replay", lambda *inputs: passes.append(inputs) or replay(*inputs))
+    result = intake.take_new_ids(frame(spark, "story_polls", polls), cap=2, block_ids=64)
+    assert tuples_of(result) == take_in_a_loop(polls, 2)
+    assert len(passes) == 2
+
+
+def test_a_displacement_that_travels_through_all_blocks_costs_few_passes(spark, monkeypatch):
+    polls = [(0, 1, at(), [-1, 0]), *((n, 1, at(minutes=n), [n - 1, n]) for n in range(1, 60))]
+    passes, replay = [], intake._replay
+    monkeypatch.setattr(intake, "_replay", lambda *inputs: passes.append(inputs) or replay(*inputs))
+    result = intake.take_new_ids(frame(spark, "story_polls", polls), cap=1, block_ids=3)
+    assert tuples_of(result) == take_in_a_loop(polls, 1)
+    assert len(passes) <= 5
+
+
+@pytest.mark.parametrize("block_ids", [10_000, 60])
+def test_failed_tries_use_up_places_as_in_a_loop(spark, block_ids):
+    polls, chance = random_polls(7), random.Random(7)
+    ready = {item: at(minutes=item // 2 + chance.randrange(-15, 3)) for item in range(115) if item % 9}
+    published, expected = set(), []
+    for poll_id, feed_id, polled_at, ids in in_order(polls):
+        tried = [item for item in ids if (feed_id, item) not in published][:3]
+        published.update((feed_id, item) for item in tried if ready.get(item, polled_at) < polled_at)
+        expected.append((poll_id, tried))
+    table = frame(spark, "item_id bigint, ready_after timestamp", list(ready.items()))
+    result = intake.take_new_ids(frame(spark, "story_polls", polls), 3, None, block_ids, table)
+    assert tuples_of(result, "poll_id", "taken_ids") == sorted(expected)
+
+
 @pytest.mark.parametrize(("limit", "keep", "block_ids"), [(20, 10, 10_000), (20, 10, 9), (30, 4, 100), (5, 5, 60)])
 def test_bounded_memory_emits_what_a_loop_emits(spark, limit, keep, block_ids):
     polls = random_polls(keep)

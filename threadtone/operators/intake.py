@@ -3,23 +3,30 @@
 A poll takes the first ``cap`` ids of its list that its feed has not taken yet; the rest wait until they are listed
 again. Each poll thus depends on all earlier ones, yet a feed must not pass through one task.
 
-So feeds are cut into blocks of polls that are replayed in parallel. An id is *starved* in a block if the cap is
-used up before its place in every list there. It is taken by the first block that lists it without starving it,
-and is *closed* in all later ones. The first replay assumes that nothing starves. Where that proves wrong, ids are
-reopened and just their blocks are replayed. More open ids can only starve more, so no step is ever undone, and the
-end is exactly the sequential result.
+So feeds are cut into blocks of polls that are replayed in parallel. An id is *starved* in a block if no poll there
+gets to take it. It is taken by the first block that lists it without starving it, and is *closed* in all later ones.
+The first replay assumes that nothing starves. Where that proves wrong, ids are reopened and just their blocks are
+replayed. More open ids can only starve more, so no step is ever undone, and the end is exactly the sequential result.
+
+Under a standing backlog each block does depend on the one before it. Adjacent reopened blocks are therefore streamed
+through a task as one *chain*, and each further pass looks four times as far ahead, so the total work stays linear.
 """
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.functions.times import MINUTE, time_slot
 from threadtone.operators.latest import last_per_key
 from threadtone.operators.running import Running
-from threadtone.operators.skew import rows_with_keys
+from threadtone.operators.skew import lookup, rows_with_keys
 from threadtone.sources.storage import materialize
 
 POLL_CAP = 50
@@ -29,24 +36,32 @@ BLOCK_KEY = ["feed_id", "block"]
 
 _ITEM = ["feed_id", "item_id"]
 _REPLAYED = """poll_id bigint, feed_id bigint, block bigint, listed int, unseen int, taken_ids array<bigint>,
-    starved array<bigint>"""
+    starved array<bigint>, opened array<bigint>"""
+_LISTING = (*BLOCK_KEY, "item_id", "closed_by", "is_listed_later")
+_IDS = pa.list_(pa.int64())
 
 
 def take_new_ids(
-    polls: DataFrame, cap: int = POLL_CAP, taken: DataFrame | None = None, block_ids: int = BLOCK_IDS
+    polls: DataFrame,
+    cap: int = POLL_CAP,
+    taken: DataFrame | None = None,
+    block_ids: int = BLOCK_IDS,
+    ready: DataFrame | None = None,
 ) -> DataFrame:
     """Per poll: the counts ``listed``, ``unseen`` and ``left_over``, and ``taken_ids`` in list order.
 
-    ``taken`` holds the distinct ``feed_id`` and ``item_id`` that earlier runs took.
+    ``taken`` holds the distinct ``feed_id`` and ``item_id`` that earlier runs took. With ``ready``, taking an id is only
+    a try: it stays unseen unless the poll is later than its ``ready_after``, and for good if it has none.
     """
     if cap < 1:
         raise ValueError("cap must be at least 1")
     blocks = cut_into_blocks(polls, block_ids)
     listings = _close(_listings(blocks, taken).withColumn("is_starved", F.lit(False)))
+    content = blocks if ready is None else blocks.unionByName(_readiness(blocks, ready), allowMissingColumns=True)
     if blocks.where(F.col("block") > 0).isEmpty():
-        replayed = _replay(blocks, listings, cap)
+        replayed = _replay(content, listings, cap)
     else:
-        replayed = _replay_until_settled(blocks, materialize(listings), cap)
+        replayed = _replay_until_settled(content, materialize(listings), cap)
     left_over = F.col("unseen") - F.size("taken_ids")
     return replayed.select("poll_id", "feed_id", "listed", "unseen", "taken_ids", left_over.alias("left_over"))
 
@@ -81,60 +96,118 @@ def _listings(blocks: DataFrame, taken: DataFrame | None) -> DataFrame:
     return listings.union(rows_with_keys(taken, listings, _ITEM).select("feed_id", F.lit(-1), "item_id"))
 
 
-def _close(listings: DataFrame) -> DataFrame:
-    """The listings of ids that several blocks share, with ``is_closed``."""
-    same_id = Window.partitionBy(*_ITEM)
-    taken_in = F.min(F.when(~F.col("is_starved"), F.col("block"))).over(same_id)
-    is_closed = F.coalesce(F.col("block") > taken_in, F.lit(False))
-    marked = listings.withColumns({"is_closed": is_closed, "blocks": F.count("*").over(same_id)})
-    return marked.where(F.col("blocks") > 1).drop("blocks")
+def _readiness(blocks: DataFrame, ready: DataFrame) -> DataFrame:
+    """For the ids of each block, the instant after which a try succeeds."""
+    ids = materialize(blocks.select(*BLOCK_KEY, F.explode("ids").alias("item_id")).distinct())
+    instant = F.coalesce(F.unix_micros("ready_after"), F.lit(2**63 - 1))
+    return lookup(ids, ready, ["item_id"], spread_by="feed_id").withColumn("ready_after", instant)
 
 
-def _replay_until_settled(blocks: DataFrame, listings: DataFrame, cap: int) -> DataFrame:
+def _close(listings: DataFrame) -> DataFrame:
+    """The listings of ids that several blocks share. ``closed_by`` is the earlier block that takes the id, if any."""
+    same_id, block = Window.partitionBy(*_ITEM), F.col("block")
+    taken_in = F.min(F.when(~F.col("is_starved"), block)).over(same_id)
+    marks = {
+        "closed_by": F.when(taken_in < block, taken_in),
+        "is_listed_later": block < F.max(block).over(same_id),
+        "blocks": F.count("*").over(same_id),
+    }
+    return listings.withColumns(marks).where(F.col("blocks") > 1).drop("blocks")
+
+
+def _replay_until_settled(content: DataFrame, listings: DataFrame, cap: int) -> DataFrame:
     key = [*BLOCK_KEY, "item_id"]
-    passes = [materialize(_replay(blocks, listings, cap))]
+    passes = [materialize(_replay(content, listings, cap))]
     while True:
         starved = passes[-1].select(*BLOCK_KEY, F.explode("starved").alias("item_id"), F.lit(True).alias("starves"))
         revised = listings.join(starved, key, "left").select(
-            *key, F.coalesce("starves", "is_starved").alias("is_starved"), F.col("is_closed").alias("was_closed")
+            *key, F.coalesce("starves", "is_starved").alias("is_starved"), F.isnotnull("closed_by").alias("was_closed")
         )
         listings = materialize(_close(revised))
-        reopened = listings.where(F.col("was_closed") & ~F.col("is_closed")).select(*BLOCK_KEY)
-        if reopened.isEmpty():
+        opened = passes[-1].select(*BLOCK_KEY, F.explode("opened").alias("item_id"))
+        reopened = listings.where(F.col("was_closed") & F.isnull("closed_by")).join(opened, key, "left_anti")
+        chains = materialize(_chains(reopened, look_ahead=4 ** (len(passes) - 1)))
+        if chains.isEmpty():
             break
-        again = [rows.join(reopened.distinct(), BLOCK_KEY, "left_semi") for rows in (blocks, listings)]
-        passes.append(materialize(_replay(*again, cap)))
+        passes.append(materialize(_replay(content, listings, cap, chains)))
 
     if len(passes) == 1:
         return passes[0]
-    numbered = [rows.drop("starved").withColumn("pass_no", F.lit(no)) for no, rows in enumerate(passes)]
+    numbered = [rows.drop("starved", "opened").withColumn("pass_no", F.lit(no)) for no, rows in enumerate(passes)]
     return last_per_key(reduce(DataFrame.union, numbered), ["poll_id"], ["pass_no"])
 
 
-def _replay(blocks: DataFrame, listings: DataFrame, cap: int) -> DataFrame:
-    closed = listings.where("is_closed").select(*BLOCK_KEY, "item_id")
-    pairs = blocks.groupBy(*BLOCK_KEY).cogroup(closed.toDF(*closed.columns).groupBy(*BLOCK_KEY))
-    return pairs.applyInArrow(lambda polls, closed_ids: _replay_block(polls, closed_ids, cap), _REPLAYED)
-
-
-def _replay_block(polls: pa.Table, closed: pa.Table, cap: int) -> pa.Table:
-    polls = polls.sort_by("place")
-    lists = polls["ids"].to_numpy()
-    taken, reached, passed_over, unseen = set(closed["item_id"].to_pylist()), set(), set(), []
-    for listed in lists:
-        ids = listed.tolist()
-        new = [item for item in ids if item not in taken]
-        reach = ids.index(new[cap - 1]) + 1 if len(new) >= cap else len(ids)
-        taken.update(new[:cap])
-        reached.update(ids[:reach])
-        passed_over.update(ids[reach:])
-        unseen.append(new)
-    return pa.table(
-        {
-            **{name: polls[name] for name in ("poll_id", *BLOCK_KEY)},
-            "listed": pa.array(map(len, lists), pa.int32()),
-            "unseen": pa.array(map(len, unseen), pa.int32()),
-            "taken_ids": pa.array([new[:cap] for new in unseen], pa.list_(pa.int64())),
-            "starved": pa.array([list(passed_over - reached)] + [None] * (len(lists) - 1), pa.list_(pa.int64())),
-        }
-    )
+def _chains(reopened: DataFrame, look_ahead: int) -> DataFrame:
+    """The reopened blocks and the ``look_ahead`` after each. ``chain`` is the first of each unbroken run of them."""
+    in_order, block = Window.partitionBy("feed_id").orderBy("block"), F.col("block")
+    is_linked = block - F.lag(block).over(in_order) <= look_ahead + 1
+    ends = {
+        "start": F.when(is_linked, None).otherwise(block),
+        "end": F.least(block + look_ahead, F.lead(block).over(in_order) - 1),
+    }
+    runs = reopened.select(*BLOCK_KEY).distinct().withColumns(ends).withColumn("chain", F.max("start").over(in_order))
+    return runs.select("feed_id", F.explode(F.sequence(block, "end")).alias("block"), "chain")
+
+
+def _replay(content: DataFrame, listings: DataFrame, cap: int, chains: DataFrame | None = None) -> DataFrame:
+    """Replay the blocks of ``chains``, or else every block on its own. A task holds one block at a time."""
+    rows = content.unionByName(listings.where(F.col("block") >= 0).select(*_LISTING), allowMissingColumns=True)
+    rows = rows.withColumn("chain", F.col("block")) if chains is None else rows.join(chains, BLOCK_KEY)
+
+    def replay_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (_, chain, block), parts in groupby(_by_block(batches), itemgetter(0)):
+            if block == chain:
+                carried = np.empty(0, np.int64)
+            replayed, carried = _replay_block(pa.Table.from_batches(map(itemgetter(1), parts)), chain, carried, cap)
+            yield from replayed.to_batches()
+
+    ordered = rows.repartition("feed_id", "chain").sortWithinPartitions(*BLOCK_KEY)
+    return ordered.mapInArrow(replay_chains, _REPLAYED)
+
+
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, ...], pa.RecordBatch]]:
+    for batch in batches:
+        keys = np.column_stack([batch[name] for name in ("feed_id", "chain", "block")])
+        changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        for start, end in pairwise([0, *changes.tolist(), len(keys)]):
+            yield tuple(keys[start].tolist()), batch[start:end]
+
+
+def _replay_block(rows: pa.Table, chain: int, carried: np.ndarray, cap: int) -> tuple[pa.Table, np.ndarray]:
+    """One block's polls, and what its chain carries on: the ids that it has taken and that will be listed again."""
+    polls = rows.filter(rows["poll_id"].is_valid()).sort_by("place")
+    shared = rows.filter(rows["is_listed_later"].is_valid())
+    lists = polls["ids"].combine_chunks()
+    coded = lists.flatten().dictionary_encode()
+    ids, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+
+    def listed_where(condition: pa.ChunkedArray) -> np.ndarray:
+        return np.isin(ids, shared["item_id"].filter(condition).to_numpy())
+
+    ready_after = np.full(len(ids), -(2**63))
+    if "ready_after" in rows.column_names:
+        known = rows.filter(rows["ready_after"].is_valid())
+        ready_after[pc.index_in(known["item_id"], coded.dictionary).to_numpy()] = known["ready_after"].to_numpy()
+
+    was_open = ~(listed_where(pc.less(shared["closed_by"], chain)) | np.isin(ids, carried))
+    is_open, is_starved, unseen, chosen = was_open.copy(), np.ones(len(ids), bool), [], []
+    instants = polls["polled_at"].cast(pa.int64()).to_pylist()
+    for listed, instant in zip(np.split(codes, np.cumsum(lists.value_lengths())[:-1]), instants):
+        new = np.flatnonzero(is_open[listed])
+        reached = listed if len(new) < cap else listed[: new[cap - 1] + 1]
+        served = reached[ready_after[reached] < instant]
+        is_open[served] = is_starved[served] = False
+        unseen.append(len(new))
+        chosen.append(ids[listed[new[:cap]]])
+
+    is_listed_later = listed_where(shared["is_listed_later"])
+    findings = {"starved": is_starved, "opened": was_open & listed_where(shared["closed_by"].is_valid())}
+    replayed = {
+        **{name: polls[name] for name in ("poll_id", *BLOCK_KEY)},
+        "listed": lists.value_lengths(),
+        "unseen": pa.array(unseen, pa.int32()),
+        "taken_ids": pa.array(chosen, _IDS),
+        **{name: pa.array([ids[found]] + [None] * (len(lists) - 1), _IDS) for name, found in findings.items()},
+    }
+    still_needed = carried[~np.isin(carried, ids[~is_listed_later])]
+    return pa.table(replayed), np.append(still_needed, ids[was_open & ~is_open & is_listed_later])
