@@ -15,6 +15,7 @@ from threadtone.sources.archive import Archive
 from threadtone.sources.batch_table import BatchTable, keyed_table
 from threadtone.sources.feature_source import read_feature_source
 from threadtone.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
+from threadtone.sources.versions import VersionedRecord
 
 PAIR = "k int, v string"
 
@@ -48,14 +49,45 @@ def test_a_failed_write_leaves_no_trace_and_can_be_repeated(spark, tmp_path):
     assert table.read().count() == 8
 
 
-def test_upserts_give_the_same_result_across_a_full_rewrite(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), PAIR, keyed_table(spark, "", PAIR, ["k"]).merge, max_batches=2)
+def test_upserts_give_the_same_result_across_merges(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), PAIR, keyed_table(spark, "", PAIR, ["k"]).merge, fan_in=2)
     for n in range(5):
         table.append(frame(spark, PAIR, [(0, f"write {n}"), (n + 1, None)]))
     assert tuples_of(table.read()) == [(0, "write 4"), *((n + 1, None) for n in range(5))]
     assert table.batches().select("table_batch").distinct().count() == 2
 
 
+def test_a_long_lived_table_stays_in_few_folders_and_frees_only_what_its_writer_made(spark, tmp_path, monkeypatch):
+    BatchTable(spark, str(tmp_path), "id bigint").append(spark.range(1))
+    (inherited,) = tmp_path.glob("0*")
+    table = BatchTable(spark, str(tmp_path), "id bigint", sort_by=["id"], fan_in=3)
+    with monkeypatch.context() as patch:
+        patch.delattr(storage, "children")
+        for n in range(1, 14):
+            table.append(spark.range(n, n + 1))
+        assert tuples_of(table.batches()) == [(n, n) for n in range(14)]
+    table.release_superseded()
+    assert len(list(tmp_path.glob("0*"))) == 5 and table.superseded() == [str(inherited)]
+
+
+def test_the_newest_of_very_many_versions_is_found_in_few_steps(spark, tmp_path, monkeypatch):
+    for version in range(1, 20_001):
+        (tmp_path / f"_{version:012d}.json").write_text(str(version))
+    probes, exists = [], storage.exists
+    monkeypatch.setattr(storage, "exists", lambda *where: probes.append(where) or exists(*where))
+    record, rival = (VersionedRecord(spark, str(tmp_path)) for _ in range(2))
+    assert record.latest() == rival.latest() == 20_000 and len(probes) <= 60
+    record.advance("next")
+    with pytest.raises(OSError):
+        rival.advance("too late")
+    assert rival.latest() == "next"
+
+
+def test_local_scratch_space_leaves_the_checkpoint_folder_unset(spark):
+    storage.materialize(spark.range(1))
+    assert spark.sparkContext.getCheckpointDir() is None
+
+
 def test_scratch_space_is_in_the_shared_folder_and_only_its_own_is_released(spark, tmp_path):
     (tmp_path / "someone-elses").mkdir()
     with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):

@@ -1,11 +1,11 @@
-"""Output tables that grow by numbered batches and never rewrite a file."""
+"""Output tables that grow by numbered batches and never change a file."""
 
 import logging
-import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,37 +13,48 @@ from pyspark.sql.types import StructType
 
 from threadtone.operators.latest import last_per_key
 from threadtone.sources import storage
+from threadtone.sources.versions import VersionedRecord
 
 _log = logging.getLogger(__name__)
 
 BATCH_NO = "table_batch"
 
-_FOLDER = re.compile(r"(\d+)-(added|full)")
 
+class _Part(NamedTuple):
+    """A live folder, the last batch in it, and how many merges its rows have been through."""
 
-@dataclass(frozen=True)
+    folder: str
+    last_batch: int
+    level: int
+
+
+@dataclass(frozen=True, eq=False)
 class BatchTable:
-    """A folder of Parquet batches with one writer.
+    """Folders of Parquet with one writer, and a small manifest that names the live ones.
 
     Each batch appears atomically, and writing a batch number that is already there does nothing, so a job that
     repeats its last batch after a crash leaves no copies.
 
-    With ``merge``, the table holds one row per key: a write costs only its own rows, and reading merges the
-    batches. ``merge`` sees each row's batch number as ``BATCH_NO`` and must give the same result when applied
-    in stages. Rows must be merged within their batch already. After ``max_batches`` additions, the next write
-    stores the merged table in full, and reading starts from there.
+    Whenever ``fan_in`` folders of one size class have gathered, they are merged into one of the next, in the order of
+    ``sort_by`` so that filters on it skip files. Both the live folders and the rewrites of a row are thus logarithmic
+    in the number of batches.
+
+    With ``merge``, the table holds one row per key. ``merge`` sees each row's batch number as ``BATCH_NO`` and must
+    give the same result when applied in stages. Rows must be merged within their batch already.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    max_batches: int = 30
+    sort_by: Sequence[str] = ()
+    fan_in: int = 12
+    _written_here: set[str] = field(default_factory=set, init=False, repr=False)
 
     def last_batch(self) -> int:
         """The greatest batch number written, or -1."""
-        folders = self._live_folders()
-        return int(_FOLDER.fullmatch(folders[-1])[1]) if folders else -1
+        parts = self._parts()
+        return parts[-1].last_batch if parts else -1
 
     def is_written(self) -> bool:
         """Whether any batch has been written."""
@@ -51,53 +62,86 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Add ``rows`` as batch ``batch_no``, by default the next one."""
-        if self.merge and len(self._live_folders()) > self.max_batches:
-            newest = rows.to(self._struct).withColumn(BATCH_NO, F.lit(self.last_batch() + 1))
-            self._write(self.merge(self.batches().unionByName(newest)), batch_no, "full")
-        else:
-            self._write(rows, batch_no, "added")
+        if (batch_no := self._if_new(batch_no)) is not None:
+            self._merge_small_parts()
+            self._manifest.advance([*self._parts(), self._write(self._numbered(rows, batch_no), batch_no)])
 
     def replace(self, rows: DataFrame, batch_no: int | None = None) -> None:
         """Make ``rows`` the whole content. Earlier batches stay on disk for readers that are under way."""
-        self._write(rows, batch_no, "full")
+        if (batch_no := self._if_new(batch_no)) is not None:
+            self._manifest.advance([self._write(self._numbered(rows, batch_no), batch_no, level=1)])
 
     def batches(self) -> DataFrame:
-        """The unmerged rows, each with its ``BATCH_NO``."""
-        schema = StructType(list(self._struct)).add(BATCH_NO, "long")
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in self._live_folders()))
+        """The stored rows, each with its ``BATCH_NO``. In a keyed table that is the last of those merged into it."""
+        return self._read(self._parts())
 
     def read(self) -> DataFrame:
-        """The content as of now; later writes do not change the returned frame."""
-        rows = self.batches()
-        if self.merge and len(self._live_folders()) > 1:
-            rows = self.merge(rows)
-        return rows.select(self._struct.names)
+        """The content as of now. The frame stays valid and unchanged for at least ``fan_in`` more appends."""
+        parts = self._parts()
+        rows = self._read(parts)
+        return (self.merge(rows) if self.merge and len(parts) > 1 else rows).select(self._struct.names)
+
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer needs. While nothing writes to it, they are safe to delete."""
+        live = {part.folder for part in self._parts()}
+        names = storage.children(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if name[:1].isdigit() and name not in live]
+
+    def release_superseded(self) -> None:
+        """Delete those of the superseded folders that this very object wrote. An earlier run's are left alone."""
+        for folder in self._written_here - {part.folder for part in self._parts()}:
+            storage.discard(self.spark, f"{self.path}/{folder}")
+            self._written_here.remove(folder)
 
     @cached_property
     def _struct(self) -> StructType:
         return (StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema).toNullable()
 
-    def _live_folders(self) -> list[str]:
-        names = [name for name in storage.children(self.spark, self.path) if _FOLDER.fullmatch(name)]
-        last_full = max((at for at, name in enumerate(names) if name.endswith("full")), default=0)
-        return names[last_full:]
+    @cached_property
+    def _manifest(self) -> VersionedRecord:
+        return VersionedRecord(self.spark, f"{self.path}/_manifest")
 
-    def _write(self, rows: DataFrame, batch_no: int | None, kind: str) -> None:
+    def _parts(self) -> list[_Part]:
+        return [_Part(*part) for part in self._manifest.latest() or []]
+
+    def _if_new(self, batch_no: int | None) -> int | None:
         last = self.last_batch()
-        batch_no = last + 1 if batch_no is None else batch_no
-        if batch_no <= last:
+        if batch_no is not None and batch_no <= last:
             _log.info("%s already holds batch %d", self.path, batch_no)
-            return
-        staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
-        storage.write_parquet(rows.to(self._struct).withColumn(BATCH_NO, F.lit(batch_no).cast("long")), staged)
-        storage.publish(self.spark, staged, f"{self.path}/{batch_no:012d}-{kind}")
+            return None
+        return last + 1 if batch_no is None else batch_no
+
+    def _numbered(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        return rows.to(self._struct).withColumn(BATCH_NO, F.lit(batch_no).cast("long"))
+
+    def _read(self, parts: Sequence[_Part]) -> DataFrame:
+        schema = StructType(list(self._struct)).add(BATCH_NO, "long")
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{part.folder}" for part in parts))
+
+    def _write(self, rows: DataFrame, last_batch: int, level: int = 0) -> _Part:
+        folder = f"{last_batch:012d}-{uuid.uuid4().hex}"
+        storage.write_parquet(rows, f"{self.path}/{folder}")
+        self._written_here.add(folder)
+        return _Part(folder, last_batch, level)
+
+    def _merge_small_parts(self) -> None:
+        while len(tail := self._parts()[-self.fan_in :]) == self.fan_in and tail[0].level == tail[-1].level:
+            if tail[0].level == 0:
+                self.release_superseded()
+            rows, last = self._read(tail), tail[-1].last_batch
+            if self.merge:
+                rows = self._numbered(self.merge(rows), last)
+            if self.sort_by:
+                rows = rows.repartitionByRange(*self.sort_by).sortWithinPartitions(*self.sort_by)
+            merged = self._write(rows if self.sort_by else rows.hint("rebalance"), last, tail[0].level + 1)
+            self._manifest.advance([*self._parts()[: -self.fan_in], merged])
 
 
 def keyed_table(
     spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], order: Sequence[str] = ()
 ) -> BatchTable:
     """A table in which appending is an upsert: per key the last row by ``order``, then by batch, wins."""
-    return BatchTable(spark, path, schema, lambda rows: last_per_key(rows, key, [*order, BATCH_NO]))
+    return BatchTable(spark, path, schema, lambda rows: last_per_key(rows, key, [*order, BATCH_NO]), sort_by=key)
 
 
 def write_report(rows: DataFrame, path: str) -> DataFrame:

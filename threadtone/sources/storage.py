@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
@@ -57,6 +57,28 @@ def read_bytes(spark: SparkSession, location: str, max_bytes: int) -> bytes:
     return bytes(spark.read.format("binaryFile").load(location).select("content").first()[0])
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small text file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make a small text file, which appears whole or not at all and must not exist yet."""
+    staged = f"{location}.{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, staged)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+    publish(spark, staged, location)
+
+
+def discard(spark: SparkSession, location: str) -> None:
+    """Delete a folder that the caller itself has made in this run."""
+    file_system, path = _resolve(spark, location)
+    file_system.delete(path, True)
+
+
 def write_parquet(
     rows: DataFrame, location: str, mode: str = "error", folders: Sequence[str] = (), **options: str
 ) -> None:
@@ -67,7 +89,7 @@ def write_parquet(
 
 
 def publish(spark: SparkSession, staged: str, location: str) -> None:
-    """Give a fully written folder its final name, so that readers see all of it or nothing."""
+    """Give a fully written file or folder its final name, so that readers see all of it or nothing."""
     file_system, target = _resolve(spark, location)
     file_system.mkdirs(target.getParent())
     if file_system.exists(target) or not file_system.rename(_resolve(spark, staged)[1], target):
