@@ -10,7 +10,7 @@ from threadtone.jobs import monitoring
 from threadtone.jobs.features import OnlineTable, write_training_set
 from threadtone.jobs.serving import serve
 from threadtone.operators.cache import last_writes, stats_history
-from threadtone.sources.cache_store import CacheStore
+from threadtone.sources.cache_store import CacheOccupancy, CacheStore
 
 
 def archive_of(spark, *rows):
@@ -29,13 +29,20 @@ def test_the_cache_keeps_the_last_write_until_exactly_a_day_later(spark, tmp_pat
         cache.upsert(writes)
     outcomes = tuples_of(cache.read_with_outcome(), "cache_key", "entry.score", "outcome")
     assert outcomes == [("hn:post:1", "9", "kept"), ("hn:post:2", "1", "updated")]
-    assert (cache.count_posts(at(hours=24, microseconds=-1)), cache.count_posts(at(hours=24))) == (2, 1)
 
     for _ in range(2):
         cache.sweep(at(hours=24))
         assert tuples_of(cache.read(), "cache_key", "expires_at") == [("hn:post:1", at(hours=26))]
 
 
+def test_a_post_counts_as_cached_from_each_write_until_exactly_a_day_later(spark, tmp_path):
+    occupancy = CacheOccupancy(spark, str(tmp_path))
+    occupancy.record(archive_of(spark, snapshot(1, written_at=at(hours=2))))
+    occupancy.record(archive_of(spark, snapshot(1), snapshot(2)))
+    moments = [at(microseconds=-1), at(), at(hours=24, microseconds=-1), at(hours=24), at(hours=26)]
+    assert list(map(occupancy.count_posts, moments)) == [0, 2, 2, 1, 0]
+
+
 def test_syncs_continue_from_the_saved_end_and_keep_the_newest_snapshot(spark, tmp_path):
     source = archive_of(
         spark,

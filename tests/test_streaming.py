@@ -3,26 +3,34 @@
 import json
 from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import tuples_of
 from tests.rows import at, fetch, frame, land, lexicon, message, snapshot
+from threadtone.jobs.archive import republish
 from threadtone.jobs.features import OnlineTable
+from threadtone.models.lexicon import LexiconScorer
+from threadtone.operators.cache import inconsistencies, stats_history
 from threadtone.operators.messages import header
+from threadtone.plans.streams import SEND_ORDER, replay_into
 from threadtone.sources.batch_table import BatchTable
 from threadtone.sources.tables import stream_landed
 from threadtone.sources.topics import FolderTopic
 from threadtone.streaming.cache_stays import CacheStays
+from threadtone.streaming.caches import ExpiringCache
 from threadtone.streaming.consumer import Consumer
 from threadtone.streaming.delivery import DeliveryCheck
 from threadtone.streaming.drift import HourlyDrift
 from threadtone.streaming.end_to_end import Settings, SourceToSentiment
 from threadtone.streaming.features import FeatureInference, FeatureSync
-from threadtone.streaming.posts import FirstSightings, ProcessedTopic
+from threadtone.streaming.posts import ArchiveScoring, FirstSightings, ProcessedTopic
 from threadtone.streaming.producer import Producer
-from threadtone.streaming.recovery_drill import output_totals
+from threadtone.streaming.recovery_drill import InterruptedConsumer, output_totals
+from threadtone.streaming.redeliveries import DeliveryLedger
+from threadtone.streaming.retrying_producer import RetryingProducer
 from threadtone.streaming.windows import RequestRates, SentimentWindows
 
 BROKEN = {"msg_value": b"{"}
@@ -79,7 +87,106 @@ def test_the_producer_publishes_nothing_twice_across_restarts_and_a_crash(spark,
 
     published = topic.read().select(*map(header, ["feed_id", "item_id", "poll_id"]))
     assert tuples_of(published) == [(1, 1, 1), (1, 2, 1), (1, 3, 2), (2, 1, 3)]
-    assert tuples_of(producer.quarantine.read()) == [(1, 4, 2, "invalid:title"), (1, 5, 4, "not_fetched")]
+    assert tuples_of(producer.quarantined()) == [(1, 4, 2, "invalid:title"), (1, 5, 4, "not_fetched")]
+
+
+def test_a_post_whose_fetch_lands_late_is_published_once_under_the_poll_that_took_it(spark, tmp_path, crash_once):
+    topic, folders = FolderTopic(spark, str(tmp_path / "topic")), [tmp_path / "polls", tmp_path / "fetches"]
+
+    def produce(polls, fetches):
+        locations = map(land, folders, ["story_polls", "item_fetches"], [polls, fetches])
+        producer = Producer(spark, *locations, topic, str(tmp_path / "output"))
+        producer.catch_up()
+        return producer
+
+    with crash_once("quarantine"):
+        produce([(7, 1, at(), [1, 2, 3])], [fetch(1, 2, score="x")])
+    produce([], [fetch(2, 1), fetch(3, 2)])
+    producer = produce([(8, 1, at(minutes=1), [1, 2, 3])], [fetch(4, 1)])
+    assert tuples_of(topic.read().select(header("item_id"), header("poll_id"))) == [(1, 7), (2, 7)]
+    assert tuples_of(producer.quarantined()) == [(1, 3, 7, "not_fetched")]
+
+
+def test_a_poll_waits_for_fetches_of_its_interval_and_later_polls_try_again(spark, tmp_path, crash_once):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+
+    def produce(**files):
+        streams = [stream_landed(spark, land(tmp_path / table, table, rows), table) for table, rows in files.items()]
+        producer = RetryingProducer(*streams, topic, str(tmp_path / "output"), cap=2)
+        producer.catch_up()
+        return producer
+
+    produce(story_polls=[(1, 1, at(), [1, 2, 3])], item_fetches=[])
+    with crash_once("tries"):
+        produce(story_polls=[], item_fetches=[fetch(1, 1, at(seconds=29)), fetch(2, 2, at(seconds=30))])
+    producer = produce(story_polls=[(2, 1, at(minutes=1), [1, 2, 3])], item_fetches=[])
+    producer.finish()
+    assert tuples_of(topic.read().select(header("item_id"), header("poll_id"))) == [(1, 1), (2, 2)]
+    assert tuples_of(producer.unpublished(), "item_id", "tries") == [(3, 1)]
+
+
+def test_republished_history_leaves_a_cache_that_agrees_with_both_archives(spark, tmp_path):
+    rows = [snapshot(n, id=n % 7, score=n, written_at=at(hours=n * 5 % 4)) for n in range(90)]
+    source, topic = frame(spark, "post_archive", rows).repartition(5), FolderTopic(spark, str(tmp_path / "topic"))
+    republish(source, topic)
+    consumer = Consumer(topic.stream(), lexicon(spark), str(tmp_path / "output"))
+    consumer.catch_up()
+    assert all(inconsistencies(consumer.cache.read(), posts).isEmpty() for posts in (source, consumer.archive.read()))
+    assert topic.read().select("msg_key", "partition_id").distinct().count() == 7
+
+
+def test_a_late_batch_counts_only_the_posts_cached_at_its_own_time(spark, feed):
+    files = [message(0, 1), *(message(n, n, at(hours=30)) for n in range(1, 11))], [message(20, 20, at(hours=1))]
+    consumer = feed(lambda rows, out: Consumer(rows, lexicon(spark), out), "post_messages", *files)
+    assert tuples_of(consumer.stats.read()) == tuples_of(stats_history(consumer.archive.read()))
+    assert tuples_of(consumer.stats.read(), "batch_id", "total_posts_cached") == [(0, 10), (1, 2)]
+
+
+def test_the_consumer_can_drop_expired_entries_and_choose_its_drift_tests(spark, feed):
+    def make(messages, output_dir):
+        return Consumer(messages, lexicon(spark), output_dir, sweep_every=2, choose_tests=True)
+
+    files = ([message(50 * day + n, day, at(days=day), score=day) for n in range(20)] for day in range(2))
+    consumer = feed(make, "post_messages", *files)
+    assert tuples_of(consumer.cache.read(), "cache_key") == [("hn:post:1",)]
+    assert tuples_of(consumer.drift.read().where("drifted"), "feature_name", "statistic") == [("score", None)]
+
+
+def test_the_drill_stops_the_consumer_even_if_all_messages_share_one_instant(spark):
+    records = frame(spark, "post_messages", [message(n, n) for n in range(3)] + [message(0, 0)] * 300)
+    consumer = replay_into(records, SEND_ORDER, lambda rows, out: InterruptedConsumer(rows, lexicon(spark), out))
+    assert consumer.has_failed
+    assert tuples_of(consumer.archive.read(), "batch_id", "id") == [(n, n) for n in range(3)]
+
+
+def test_an_expiring_cache_keeps_its_clock_across_restarts_and_frees_old_files(tmp_path, feed):
+    feed(ExpiringCache, "post_messages", [message(0, 1), message(1, 2, at(hours=24), score=5)])
+    job = feed(ExpiringCache, "post_messages", [message(2, 1), message(3, 2, at(hours=23)), message(4, 3, at(hours=1))])
+    assert tuples_of(job.cache.read(), "cache_key", "entry.score") == [("hn:post:2", "5"), ("hn:post:3", "1")]
+    (replaced,) = {Path(urlsplit(file).path).parent for file in job.cache.read().inputFiles()}
+    land(tmp_path / "post_messages", "post_messages", [message(5, 1, at(hours=48))])
+    job.catch_up()
+    assert tuples_of(job.cache.read(), "cache_key") == [("hn:post:1",)] and not replaced.exists()
+
+
+def test_scoring_refuses_to_resume_with_another_model(spark, feed):
+    def scoring(polarity):
+        scorer = LexiconScorer(frame(spark, "sentiment_lexicon", [("good", polarity)]))
+        return lambda rows, out: ArchiveScoring(rows, scorer, out)
+
+    feed(scoring(1), "post_archive", [snapshot(1)])
+    assert feed(scoring(1), "post_archive", [snapshot(2)]).scores.read().count() == 2
+    with pytest.raises(RuntimeError, match="another model"):
+        feed(scoring(-1), "post_archive", [snapshot(3)])
+
+
+def test_a_repeat_is_dropped_however_many_batches_and_years_later_it_comes(spark, tmp_path):
+    def deliver(batch_id, *offsets):
+        records = frame(spark, "post_messages", [message(n, 1, at(days=400 * n)) for n in offsets])
+        return tuples_of(DeliveryLedger(spark, str(tmp_path)).first_deliveries(records, batch_id), "msg_offset")
+
+    assert all(deliver(n, n, n) == [(n,)] for n in range(12))
+    assert deliver(12, 0, 11, 12) == deliver(12, 0, 11, 12) == [(12,)]
 
 
 def test_producers_can_share_a_topic(spark, tmp_path):
@@ -161,9 +268,11 @@ def test_the_processed_topic_gets_each_position_once(spark, tmp_path, feed):
     assert labels == [(0, b"1", "POSITIVE"), (1, b"1", "NEGATIVE")]
 
 
-def test_a_late_message_counts_in_its_own_hour(spark, feed):
+@pytest.mark.parametrize("max_inline_words", [100, 1])
+def test_a_late_message_counts_in_its_own_hour(spark, feed, max_inline_words):
+    scorer = lexicon(spark, max_inline_words=max_inline_words)
     files = [message(0, 1), message(1, 2, fetched_at=at(days=90))], [message(0, 1), message(2, 3, title="bad")]
-    job = feed(lambda rows, out: SentimentWindows(rows, lexicon(spark), out), "post_messages", *files)
+    job = feed(lambda rows, out: SentimentWindows(rows, scorer, out), "post_messages", *files)
     assert tuples_of(job.read(), "hour_start", "sentiment_label", "messages", "share") == [
         (at(), "NEGATIVE", 1, 0.5),
         (at(), "POSITIVE", 1, 0.5),

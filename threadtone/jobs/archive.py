@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.models.scorer import Scorer
-from threadtone.operators.archive_health import without_copies
+from threadtone.operators.archive_health import WRITE_ORDER, without_copies
+from threadtone.operators.items import accepted_items
+from threadtone.operators.latest import last_per_key
 from threadtone.operators.messages import encode_posts
+from threadtone.operators.polls import unarchived_ids
+from threadtone.operators.skew import rows_with_keys
 from threadtone.sources.archive import FOLDER_FIELDS, Archive, folder_name
+from threadtone.sources.batch_table import write_report
+from threadtone.sources.storage import materialize, scratch_scope
 from threadtone.sources.topics import Topic
 
 
@@ -44,6 +50,36 @@ def rescore(archive: Archive, scorer: Scorer, first_day: date, last_day: date) -
     archive.replace_days(scorer.score_posts(archive.read(first_day, last_day)))
 
 
-def republish(rows: DataFrame, topic: Topic) -> None:
-    """Send archived posts to a topic, so that a consumer can process history again. ``row_id`` is a header."""
-    topic.publish(encode_posts(rows, headers=["row_id"]), "republish")
+@scratch_scope()
+def repair(archive: Archive, polls: DataFrame, fetches: DataFrame, scorer: Scorer, output_dir: str) -> DataFrame:
+    """Append the posts that were polled but never archived, each from its latest valid fetch.
+
+    Returns each such ``item_id`` with its ``outcome`` and the ``fetch_id`` used. That is also written to ``outcomes``,
+    and the ids that are still missing to ``work_list``. The new rows form a run of one batch, written now.
+    """
+    stored = archive.read()
+    missing = materialize(unarchived_ids(polls, fetches, stored))
+    valid = accepted_items(rows_with_keys(fetches, missing, ["item_id"], spread_by="fetch_id"))
+    posts = materialize(last_per_key(valid.where(F.col("id") == F.col("item_id")), ["id"], ["fetched_at", "fetch_id"]))
+
+    outcome = F.when(F.isnotnull("fetch_id"), "recovered").when(F.col("attempts") > 0, "failed").otherwise("not_fetched")
+    marked = missing.join(posts, "item_id", "left").select("item_id", outcome.alias("outcome"), "fetch_id")
+    outcomes = write_report(marked, f"{output_dir}/outcomes")
+    write_report(missing.join(posts, "item_id", "left_anti"), f"{output_dir}/work_list")
+
+    if not posts.isEmpty():
+        # Consumers count upwards from 0, so ids below all that exist can never collide with theirs.
+        lowest = stored.agg(*(F.least(F.min(name), F.lit(0)) - 1 for name in ("row_id", "run_id", "batch_id"))).first()
+        row_id, run_id, batch_id = (F.lit(value).cast("long") for value in lowest)
+        origin = {"row_id": row_id - F.monotonically_increasing_id(), "run_id": run_id, "batch_id": batch_id}
+        rows = scorer.score_posts(posts).withColumns(origin | {"written_at": F.current_timestamp()})
+        archive.append(rows.to(stored.drop(*FOLDER_FIELDS).schema))
+    return outcomes
+
+
+def republish(rows: DataFrame, topic: Topic, batch_no: int | None = None) -> None:
+    """Send archived posts to a topic in their write order, so that a consumer can process history again.
+
+    ``row_id`` is a header. With a ``batch_no``, doing so again sends nothing to a folder topic.
+    """
+    topic.publish(encode_posts(rows, headers=["row_id"], order=WRITE_ORDER), "republish", batch_no)

@@ -1,13 +1,14 @@
 """The word-list scorer. It needs no model weights and runs wholly in the JVM."""
 
 from collections import defaultdict
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.statistics import rounded_ratio
 from threadtone.functions.text import letter_tokens
-from threadtone.models.scorer import SCORE_DECIMALS, Scorer
+from threadtone.models.scorer import SCORE_DECIMALS, Scorer, digest
 from threadtone.operators.skew import lookup
 from threadtone.operators.validation import evaluate_once
 from threadtone.schemas import NEGATIVE, NEUTRAL, POSITIVE
@@ -20,8 +21,8 @@ _NO_WEIGHT = "named_struct('plus', 0L, 'minus', 0L)"
 class LexiconScorer(Scorer):
     """Weighs a text's positive words against its negative ones; the confidence is the winner's share.
 
-    A lexicon of up to ``max_inline_words`` becomes hash sets inside the query, so scoring needs no shuffle and
-    works on streams. A larger one is joined to the tokens instead.
+    A lexicon of up to ``max_inline_words`` becomes hash sets inside the query, so scoring needs no shuffle. A
+    larger one is joined to the tokens instead, with the same results.
     """
 
     name = "lexicon"
@@ -33,6 +34,11 @@ class LexiconScorer(Scorer):
         entries = self._lexicon.take(max_inline_words + 1)
         self._tally = _tally_sql(entries) if len(entries) <= max_inline_words else None
 
+    @cached_property
+    def fingerprint(self) -> str:
+        entries = self._lexicon.agg(F.count("*"), F.bit_xor(F.xxhash64("word", "polarity"))).first()
+        return digest(self.name, *entries)
+
     def score(self, rows: DataFrame, text: Column) -> DataFrame:
         if self._tally:
             tallied = evaluate_once(rows.withColumn("tokens", letter_tokens(text)), "tally", F.expr(self._tally))

@@ -1,7 +1,10 @@
 """What every sentiment scorer offers, and the scorer for models that run inside Python workers."""
 
+import hashlib
+import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -23,10 +26,11 @@ Model = Callable[[pa.Array], np.ndarray]
 class Scorer(ABC):
     """Gives texts a ``sentiment_label`` and the confidence in it, ``sentiment_score``.
 
-    A null or blank text is NEUTRAL with confidence 0.
+    A null or blank text is NEUTRAL with confidence 0. Scorers with equal ``fingerprint`` give equal results.
     """
 
     name: str
+    fingerprint: str
 
     @abstractmethod
     def score(self, rows: DataFrame, text: Column) -> DataFrame:
@@ -52,6 +56,12 @@ class Scorer(ABC):
         )
 
 
+def digest(*parts: object) -> str:
+    """A fingerprint of plain values."""
+    hashes = (hashlib.sha256(pickle.dumps(part, protocol=4)).digest() for part in parts)
+    return hashlib.sha256(b"".join(hashes)).hexdigest()
+
+
 def sum_per_list(numbers: pa.ListArray, values: np.ndarray) -> np.ndarray:
     """For each list of ``numbers``, the sum of the ``values`` at those places."""
     owners = np.repeat(np.arange(len(numbers)), numbers.value_lengths().fill_null(0).to_numpy())
@@ -77,6 +87,8 @@ class ModelScorer(Scorer):
 
     def __init__(self, spark: SparkSession, name: str, parameters: Any, load: Callable[[Any], Model]):
         self.name = name
+        parts = chain.from_iterable(sorted(parameters.items())) if isinstance(parameters, dict) else [parameters]
+        self.fingerprint = digest(name, *parts)
         shared = spark.sparkContext.broadcast({"parameters": parameters})
 
         def loaded_model() -> Model:

@@ -6,7 +6,7 @@ which lets cross-validation fit every fold and every smoothing from the same pas
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.functions.text import MAX_TOKENS, is_blank, letter_tokens
-from threadtone.models.scorer import Scorer, sum_per_list, with_sentiment
+from threadtone.models.scorer import Scorer, digest, sum_per_list, with_sentiment
 from threadtone.operators.validation import evaluate_once
 from threadtone.schemas import NEGATIVE, POSITIVE
 from threadtone.sources.storage import write_parquet
@@ -56,6 +56,7 @@ class TextClassifier(Scorer):
 
     def __init__(self, spark: SparkSession, settings: Settings, weights: np.ndarray):
         self.settings = settings
+        self.fingerprint = digest(self.name, *map(float, astuple(settings)), weights.tobytes())
         self._spark, self._weights = spark, weights
         self._log_odds = _weigher(spark, weights)
 

@@ -26,15 +26,21 @@ def cache_key(post_id: str) -> Column:
     return F.concat(F.lit(POST_KEY_PREFIX), F.col(post_id).cast("string"))
 
 
-def last_writes(posts: DataFrame, order: Sequence[str] = WRITE_ORDER) -> DataFrame:
-    """The cache entry that each post's last write leaves. ``order`` is ``written_at`` and its tie-breaks."""
-    needed = posts.withColumn("post_type", post_type()).select("id", *order, *CACHE_FIELDS)
+def cache_entry() -> Column:
+    """The six strings that the cache holds of a post with a ``post_type``."""
     strings = {name: F.col(name).cast("string") for name in CACHE_FIELDS}
     strings["created_at"] = utc_text("created_at", separator=" ")
+    return F.struct(*(value.alias(name) for name, value in strings.items()))
+
+
+def last_writes(posts: DataFrame, order: Sequence[str] = WRITE_ORDER, lifetime: timedelta = CACHE_TTL) -> DataFrame:
+    """The cache entry that each post's last write leaves. ``order`` is ``written_at`` and tie-breaks, which are kept."""
+    needed = posts.withColumn("post_type", post_type()).select("id", *order, *CACHE_FIELDS)
     return last_per_key(needed, ["id"], order).select(
         cache_key("id").alias("cache_key"),
-        F.struct(*(value.alias(name) for name, value in strings.items())).alias("entry"),
-        shift("written_at", CACHE_TTL).alias("expires_at"),
+        cache_entry().alias("entry"),
+        shift("written_at", lifetime).alias("expires_at"),
+        *order[1:],
     )
 
 

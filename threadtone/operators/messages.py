@@ -15,6 +15,7 @@ from threadtone.sources.storage import materialize
 
 _OPTIONAL_FIELDS = ("text", "url")
 _TIME_FIELDS = ("created_at", "fetched_at")
+_OFFSET_BITS = 48
 
 
 def _as_time(member: Column) -> Column:
@@ -34,10 +35,13 @@ _READERS = {
 }
 
 
-def encode_posts(posts: DataFrame, extra_members: Sequence[str] = (), headers: Sequence[str] = ()) -> DataFrame:
+def encode_posts(
+    posts: DataFrame, extra_members: Sequence[str] = (), headers: Sequence[str] = (), order: Sequence[str] = ()
+) -> DataFrame:
     """One message per row: the id as key, and the post fields followed by ``extra_members`` as a JSON value.
 
     The columns named in ``headers`` travel beside the value, so that a message can be traced to its origin.
+    Those in ``order`` become ``send_order``, which a topic keeps among the messages of each key.
     """
     members = [utc_text(name, zone="Z").alias(name) if name in _TIME_FIELDS else name for name in POST_FIELDS]
     value = F.to_json(F.struct(*members, *extra_members), {"ignoreNullFields": "false"})
@@ -46,9 +50,21 @@ def encode_posts(posts: DataFrame, extra_members: Sequence[str] = (), headers: S
         F.col("id").cast("string").cast("binary").alias("msg_key"),
         value.cast("binary").alias("msg_value"),
         F.create_map(*pairs).cast("map<string, string>").alias("headers"),
+        *([F.struct(*order).alias("send_order")] if order else []),
     )
 
 
+def position_number() -> Column:
+    """A message's position as one number, unique and in the same order.
+
+    That holds for up to 32,768 partitions with offsets below 2 ** 48. Any other position gets a negative hash.
+    """
+    partition, offset = map(F.col, POSITION_FIELDS)
+    fits = partition.between(0, 2 ** (63 - _OFFSET_BITS) - 1) & offset.between(0, 2**_OFFSET_BITS - 1)
+    hashed = -1 - F.shiftrightunsigned(F.xxhash64(partition, offset), 1)
+    return F.when(fits, F.shiftleft(partition, _OFFSET_BITS) + offset).otherwise(hashed)
+
+
 def header(name: str) -> Column:
     """An integer header written by ``encode_posts``, as a column of the same name."""
     return F.col("headers")[name].cast("long").alias(name)

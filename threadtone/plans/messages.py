@@ -7,7 +7,7 @@ from threadtone.jobs.archive import republish
 from threadtone.operators import messages
 from threadtone.operators.microbatches import assign_batches
 from threadtone.plans.scoring import lexicon_scorer
-from threadtone.plans.streams import replay_into
+from threadtone.plans.streams import SEND_ORDER, replay_into
 from threadtone.schemas import POSITION_FIELDS, POST_FIELDS, SENTIMENT_FIELDS
 from threadtone.sources.archive import FOLDER_FIELDS
 from threadtone.sources.batch_table import write_report
@@ -53,7 +53,7 @@ def partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _consume(spark: SparkSession, data_dir: str, kind: type[Consumer]) -> Consumer:
     records, scorer = read_table(spark, data_dir, "post_messages"), lexicon_scorer(spark, data_dir)
-    return replay_into(records, "sent_at", lambda rows, out: kind(rows, scorer, out))
+    return replay_into(records, SEND_ORDER, lambda rows, out: kind(rows, scorer, out))
 
 
 def consume_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The streaming jobs, run over stored tables until they have caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from threadtone import schemas
 from threadtone.functions.times import parse_iso_time, utc_day
 from threadtone.jobs.features import OnlineTable
+from threadtone.operators.archive_health import WRITE_ORDER
 from threadtone.operators.drift_monitor import MONITORED
 from threadtone.operators.messages import header
 from threadtone.plans.features import synced_online_table
@@ -25,16 +26,18 @@ from threadtone.streaming.posts import FirstSightings, ProcessedTopic
 from threadtone.streaming.runner import StreamingJob
 from threadtone.streaming.windows import RequestRates, SentimentWindows
 
+SEND_ORDER = ("sent_at", *schemas.POSITION_FIELDS)
+
 Job = TypeVar("Job", bound=StreamingJob)
 
 
-def replay_into(rows: DataFrame, time: str, make_job: Callable[[DataFrame, str], Job]) -> Job:
-    """Feed ``rows`` to ``make_job(stream, output_dir)`` in slices of ``time``, restarting the job for each slice."""
+def replay_into(rows: DataFrame, order: Sequence[str], make_job: Callable[[DataFrame, str], Job]) -> Job:
+    """Feed ``rows`` to ``make_job(stream, output_dir)`` in slices along ``order``, restarting it for each slice."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stream")
     inbox = f"{folder}/inbox"
     job = make_job(stream_files(spark, inbox, rows.schema.toDDL()), f"{folder}/output")
-    for _ in replay(rows, time, inbox):
+    for _ in replay(rows, order, inbox):
         job.catch_up()
     return job
 
@@ -42,7 +45,7 @@ def replay_into(rows: DataFrame, time: str, make_job: Callable[[DataFrame, str],
 def stream_post_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post once, by its first valid message."""
     messages = read_table(spark, data_dir, "post_messages", spread=True)
-    return replay_into(messages, "sent_at", FirstSightings).posts.read()
+    return replay_into(messages, SEND_ORDER, FirstSightings).posts.read()
 
 
 def stream_processed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,18 +72,18 @@ def stream_processed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live hourly sentiment distribution of the raw topic."""
     messages, scorer = read_table(spark, data_dir, "post_messages"), lexicon_scorer(spark, data_dir)
-    return replay_into(messages, "sent_at", lambda rows, out: SentimentWindows(rows, scorer, out)).read()
+    return replay_into(messages, SEND_ORDER, lambda rows, out: SentimentWindows(rows, scorer, out)).read()
 
 
 def stream_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding five-minute request and error rates per route."""
-    return replay_into(read_table(spark, data_dir, "request_log"), "logged_at", RequestRates).read()
+    return replay_into(read_table(spark, data_dir, "request_log"), ["logged_at", "request_id"], RequestRates).read()
 
 
 def stream_cache_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken stay of a post in the cache."""
     writes = read_table(spark, data_dir, "post_archive").select(*WRITE_FIELDS)
-    return replay_into(writes, "written_at", CacheStays).read()
+    return replay_into(writes, WRITE_ORDER, CacheStays).read()
 
 
 def stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,14 +94,14 @@ def stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     def make_job(posts: DataFrame, output_dir: str) -> HourlyDrift:
         return HourlyDrift(posts.where(day > first_day), archive.where(day == first_day), output_dir)
 
-    return replay_into(archive.select("written_at", *MONITORED), "written_at", make_job).read()
+    return replay_into(archive.select(*WRITE_ORDER, *MONITORED), WRITE_ORDER, make_job).read()
 
 
 def stream_feature_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online feature table, kept current by a sync after every batch of the archive."""
     online = OnlineTable(spark, scratch_folder(spark, "online"))
     archive = read_table(spark, data_dir, "post_archive")
-    replay_into(archive, "written_at", lambda rows, out: FeatureSync(rows, online, out))
+    replay_into(archive, WRITE_ORDER, lambda rows, out: FeatureSync(rows, online, out))
     return online.read().select("post_id", *online.view.features, "created_at", "fetched_at")
 
 

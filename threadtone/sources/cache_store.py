@@ -1,31 +1,36 @@
-"""The serving cache as a keyed table."""
+"""The serving cache as a keyed table, and the record of how many posts it held when."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone import schemas
-from threadtone.operators.cache import POST_KEY_PREFIX, is_live
-from threadtone.sources.batch_table import BATCH_NO, keyed_table
+from threadtone.functions.times import time_slot
+from threadtone.operators.cache import CACHE_TTL, is_live
+from threadtone.operators.latest import last_per_key
+from threadtone.sources.batch_table import BATCH_NO, BatchTable, keyed_table
 
 
 class CacheStore:
-    """Entries by ``cache_key``. A write replaces an entry unless that expires later, which makes it the newer one.
+    """Entries by ``cache_key``. Of two writes the newer one expires later, or else has the greater ``ties``.
 
     So writes may arrive in any order and any number of times.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = keyed_table(spark, path, schemas.TABLES["cache_entries"], ["cache_key"], ["expires_at"])
+    def __init__(self, spark: SparkSession, path: str, ties: Sequence[str] = ("row_id",)):
+        schema = ", ".join([schemas.TABLES["cache_entries"], *(f"{name} bigint" for name in ties)])
+        self._ties = ties
+        self._table = keyed_table(spark, path, schema, ["cache_key"], ["expires_at", *ties])
 
     def is_written(self) -> bool:
         """Whether anything has been stored."""
         return self._table.is_written()
 
-    def read(self) -> DataFrame:
+    def read(self, with_ties: bool = False) -> DataFrame:
         """All entries, expired ones included."""
-        return self._table.read()
+        return self._table.read() if with_ties else self._table.read().drop(*self._ties)
 
     def restore(self, dump: DataFrame) -> None:
         """Make a dump of entries the whole content."""
@@ -37,7 +42,12 @@ class CacheStore:
 
     def sweep(self, at: datetime, dump: DataFrame | None = None) -> None:
         """Keep only the entries that have not expired by ``at``, of the cache itself or of a ``dump``."""
-        self.restore((self.read() if dump is None else dump).where(is_live(F.lit(at))))
+        self.restore((self._table.read() if dump is None else dump).where(is_live(F.lit(at))))
+
+    def upsert_and_sweep(self, writes: DataFrame, at: datetime) -> None:
+        """``upsert`` and ``sweep`` in one rewrite, which frees the storage of what this object wrote before."""
+        self.sweep(at, last_per_key(self._table.read().unionByName(writes), ["cache_key"], ["expires_at", *self._ties]))
+        self._table.release_superseded()
 
     def read_with_outcome(self) -> DataFrame:
         """All entries with what the last upsert did to each: inserted, updated or kept."""
@@ -53,7 +63,28 @@ class CacheStore:
             .select("cache_key", "winner.entry", "winner.expires_at", outcome.alias("outcome"))
         )
 
+
+def _widen_spans(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("slot", "id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+class CacheOccupancy:
+    """The first and last write of each post in each lifetime-long slot of time.
+
+    A lifetime that ends at some moment covers the start of one slot and the end of another, so these two writes tell
+    exactly whether the post was cached then. The cache itself cannot, because it keeps only the last.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = "slot bigint, id bigint, first timestamp, last timestamp"
+        self._spans = BatchTable(spark, path, schema, _widen_spans, sort_by=["slot", "id"])
+
+    def record(self, posts: DataFrame, batch_no: int | None = None) -> None:
+        """Note that ``posts`` were written at their ``written_at``."""
+        writes = posts.select(time_slot("written_at", CACHE_TTL), "id", "written_at", "written_at")
+        self._spans.append(_widen_spans(writes.toDF("slot", "id", "first", "last")), batch_no)
+
     def count_posts(self, at: datetime) -> int:
-        """How many posts have a write that has not expired by ``at``. Older files are skipped by their statistics."""
-        live = self._table.batches().where(F.col("expires_at") > F.lit(at))
-        return live.where(F.col("cache_key").startswith(POST_KEY_PREFIX)).select("cache_key").distinct().count()
+        """How many posts had a write at or before ``at`` that had not expired. Only two slots' files are read."""
+        spans = self._spans.batches().where((F.col("first") <= F.lit(at)) & (F.col("last") > F.lit(at - CACHE_TTL)))
+        return spans.select("id").distinct().count()

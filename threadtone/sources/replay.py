@@ -1,35 +1,40 @@
 """Feeding stored history to a streaming job in time order, as if it were arriving."""
 
+import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.sources import storage
 
 _MAX_SLICES = 600
+_SAMPLE_ROWS = 10 * _MAX_SLICES
 
 
 def replay(
-    rows: DataFrame, time: str, inbox: str, min_slices: int = 3, slice_rows: int = 1_000_000_000
+    rows: DataFrame, order: Sequence[str], inbox: str, min_slices: int = 3, slice_rows: int = 1_000_000_000
 ) -> Iterator[None]:
-    """Land ``rows`` unchanged in the folder ``inbox``, one slice of time per step of the iteration.
+    """Land ``rows`` unchanged in the folder ``inbox``, one slice per step of the iteration.
 
-    Slices are of about equal size, and rows with equal times stay together.
+    ``order`` is a time column followed by integer tie-breaks, so even rows of one instant come in several slices.
     """
-    spark, instant = rows.sparkSession, F.unix_micros(time)
-    levels = ", ".join(f"{step / _MAX_SLICES}d" for step in range(_MAX_SLICES))
-    size, grid = rows.agg(F.count("*"), F.percentile_approx(instant, F.expr(f"array({levels})"))).first()
-    if not size:
-        return
-    slices = min(max(min_slices, math.ceil(size / slice_rows)), _MAX_SLICES)
-    cuts = F.lit([grid[step * _MAX_SLICES // slices] for step in range(1, slices)]).cast("array<bigint>")
-    slice_no = F.size(F.filter(cuts, lambda cut: cut < instant))
-
+    spark = rows.sparkSession
+    slice_no = slice_number(rows, order, min(max(min_slices, math.ceil(rows.count() / slice_rows)), _MAX_SLICES))
     staged = f"{inbox}/_waiting"
     rows.withColumn("slice", F.lpad(slice_no.cast("string"), 3, "0")).write.partitionBy("slice").parquet(staged)
     for name in storage.children(spark, staged):
         if name.startswith("slice="):
             storage.publish(spark, f"{staged}/{name}", f"{inbox}/{name.replace('=', '-')}")
             yield
+
+
+def slice_number(rows: DataFrame, order: Sequence[str], slices: int) -> Column:
+    """Which of ``slices`` stretches of about equal size a row lies in. The same rows always give the same cuts."""
+    parts = [F.unix_micros(order[0]), *(F.coalesce(F.col(name).cast("long"), F.lit(0)) for name in order[1:])]
+    places = rows.select(F.array(*parts).alias("place")).distinct()
+    sample = sorted(places.orderBy(F.xxhash64("place")).limit(_SAMPLE_ROWS).toArrow()["place"].to_pylist())
+    starts = [sample[step * len(sample) // slices] for step in range(1, slices)] if sample else []
+    cuts = F.from_json(F.lit(json.dumps(starts)), "array<array<bigint>>")
+    return F.size(F.filter(cuts, lambda cut: cut <= F.array(*parts)))

@@ -1,7 +1,9 @@
 """Message topics, kept in Kafka or in a folder. Jobs work with either."""
 
-import zlib
+import hashlib
+import uuid
 from dataclasses import dataclass, field
+from itertools import accumulate
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
@@ -10,35 +12,42 @@ from pyspark.sql import functions as F
 
 from threadtone import schemas
 from threadtone.sources import storage
-from threadtone.sources.batch_table import BatchTable
 from threadtone.sources.tables import batch_bytes, stream_files
+from threadtone.sources.versions import VersionedRecord
 
 RECORD = schemas.TABLES["post_messages"] + ", headers map<string, string>"
 
+PARTITIONS = 12
+
 # The row number within a task, as the low bits of monotonically_increasing_id.
 _ROW_BITS = 33
-_TASK_BITS = 24
 
 
 class Topic(Protocol):
-    """Takes rows of ``msg_key``, ``msg_value`` and ``headers``, and delivers them as ``RECORD``."""
+    """Takes rows of ``msg_key``, ``msg_value`` and ``headers``, and delivers them as ``RECORD``.
+
+    All messages of a key share a partition. Their offsets rise from batch to batch, and within a batch with the column
+    ``send_order`` if there is one.
+    """
 
     def stream(self) -> DataFrame:
         """All records from the start, and those published later."""
 
     def publish(self, messages: DataFrame, publisher: str, batch_no: int | None = None) -> None:
-        """Send a batch of messages, by default the next one of this ``publisher``."""
+        """Send a batch of messages, by default a new one of this ``publisher``."""
 
 
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic as Parquet files.
 
-    Each publisher has its own subfolder and partitions. If it repeats a batch number, nothing is sent.
+    Offsets are counted across all partitions, so they have gaps within one, and no task has to see a whole partition
+    or a whole key. If a publisher repeats a batch number, nothing is sent.
     """
 
     spark: SparkSession
     path: str
+    partitions: int = PARTITIONS
 
     def stream(self) -> DataFrame:
         return stream_files(self.spark, self.path, RECORD, batch_bytes(self.spark))
@@ -49,15 +58,39 @@ class FolderTopic:
         return self.spark.read.schema(RECORD).parquet(*paths, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame, publisher: str, batch_no: int | None = None) -> None:
-        publisher_no = zlib.crc32(publisher.encode())
-        table = BatchTable(self.spark, f"{self.path}/publisher-{publisher_no:08x}", RECORD)
-        batch_no = table.last_batch() + 1 if batch_no is None else batch_no
-        position = {
-            "partition_id": F.spark_partition_id().cast("long") + (publisher_no << _TASK_BITS),
-            "msg_offset": F.monotonically_increasing_id() % (1 << _ROW_BITS) + (batch_no << _ROW_BITS),
-            "sent_at": F.current_timestamp(),
-        }
-        table.append(messages.withColumns(position), batch_no)
+        folder = f"{self.path}/publisher-{hashlib.sha256(publisher.encode()).hexdigest()[:16]}"
+        staged = f"{folder}/_staged-{uuid.uuid4().hex}"
+        target = f"{folder}/{uuid.uuid4().hex if batch_no is None else format(batch_no, '012d')}"
+        if not storage.exists(self.spark, target):
+            partition = F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)).alias("partition_id")
+            records = self._with_offsets(messages).withColumn("sent_at", F.current_timestamp())
+            columns = (partition, "msg_offset", "sent_at", "msg_key", "msg_value", "headers")
+            storage.write_parquet(records.select(*columns), staged)
+            storage.publish(self.spark, staged, target)
+
+    def _with_offsets(self, messages: DataFrame) -> DataFrame:
+        if "send_order" in messages.columns:
+            messages = messages.repartitionByRange("send_order").sortWithinPartitions("send_order")
+        numbered = storage.materialize(messages.withColumn("serial", F.monotonically_increasing_id()))
+        task = F.shiftright("serial", _ROW_BITS).cast("int")
+        sizes = dict(numbered.groupBy(task).count().collect())
+        counts = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+        firsts = F.split(F.lit(",".join(map(str, accumulate(counts, initial=self._reserve(sum(sizes.values())))))), ",")
+        return numbered.withColumn("msg_offset", firsts.cast("array<bigint>")[task] + F.col("serial") % 2**_ROW_BITS)
+
+    def _reserve(self, count: int) -> int:
+        """The first of ``count`` offsets that no other batch gets, also if several publishers ask at once."""
+        record = VersionedRecord(self.spark, f"{self.path}/_offsets")
+        while True:
+            state = record.latest() or {"next": 0, "partitions": self.partitions}
+            if state["partitions"] != self.partitions:
+                raise ValueError(f"{self.path} has {state['partitions']} partitions, and keys must stay in theirs")
+            try:
+                record.advance(state | {"next": state["next"] + count + 1})
+                return state["next"]
+            except OSError:
+                if record.latest() in (None, state):
+                    raise
 
 
 @dataclass(frozen=True)
@@ -74,6 +107,9 @@ class KafkaTopic:
         return from_kafka(self.spark.readStream.format("kafka").options(**self._options(defaults)).load())
 
     def publish(self, messages: DataFrame, publisher: str, batch_no: int | None = None) -> None:
+        if "send_order" in messages.columns:
+            # A broker keeps only the order in which one client sends.
+            messages = messages.repartition("msg_key").sortWithinPartitions("send_order")
         defaults = {"topic": self.name, "kafka.acks": "all"}
         to_kafka(messages).write.format("kafka").options(**self._options(defaults)).save()
 

@@ -13,21 +13,21 @@ from threadtone.functions.times import utc_day
 from threadtone.models.scorer import Scorer
 from threadtone.operators.cache import batch_stats, last_writes
 from threadtone.operators.drift_monitor import MONITORED, batch_report
-from threadtone.operators.drift_tests import ks_statistics, value_counts
+from threadtone.operators.drift_tests import default_tests, ks_statistics, value_counts, with_alert
 from threadtone.operators.latest import latest_time
-from threadtone.operators.messages import parse_messages
+from threadtone.operators.messages import parse_messages, position_number
 from threadtone.operators.tracking import RUN_SCHEMA, batch_runs
 from threadtone.schemas import POSITION_FIELDS, POST_FIELDS, SENTIMENT_FIELDS
 from threadtone.sources.archive import Archive
 from threadtone.sources.batch_table import BatchTable
-from threadtone.sources.cache_store import CacheStore
+from threadtone.sources.cache_store import CacheOccupancy, CacheStore
 from threadtone.sources.storage import materialize
-from threadtone.streaming.runner import StreamingJob, drop_redeliveries
+from threadtone.streaming.posts import DELIVERY_FIELDS
+from threadtone.streaming.redeliveries import DeliveryLedger
+from threadtone.streaming.runner import StreamingJob
 
 _ARCHIVE = f"{schemas.POSITION}, {schemas.TABLES['post_archive']}"
 _QUARANTINE = f"{schemas.POSITION}, reason string, msg_value binary"
-_STATS = """batch_id bigint, last_batch_size bigint, last_batch_time timestamp, avg_score double,
-    total_posts_cached bigint"""
 _BASELINE = "feature_name string, value double, n bigint"
 _DRIFT = """run_id bigint, batch_id bigint, feature_name string, baseline_rows bigint, batch_rows bigint,
     statistic double, drift_score double, drifted boolean, drift_share double, drift_alert boolean"""
@@ -39,37 +39,51 @@ class Consumer(StreamingJob):
     Invalid messages go to ``quarantine``. A message's ``sent_at`` serves as its write time, so a repeated batch
     lands in the same folders. The first batch with posts is the drift baseline unless one was supplied before.
     The archive has all columns of ``post_archive``, so every job that reads that table can read it too.
+
+    With ``sweep_every``, the consumer drops the expired cache entries after that many batches. With ``choose_tests``,
+    each column's drift test is chosen by its data instead of being Kolmogorov-Smirnov.
     """
 
-    def __init__(self, messages: DataFrame, scorer: Scorer, output_dir: str, run_id: int = 1):
+    def __init__(
+        self,
+        messages: DataFrame,
+        scorer: Scorer,
+        output_dir: str,
+        run_id: int = 1,
+        sweep_every: int | None = None,
+        choose_tests: bool = False,
+    ):
         spark = messages.sparkSession
         super().__init__(spark, output_dir)
         self.messages, self.scorer, self.run_id = messages, scorer, run_id
+        self.sweep_every, self.choose_tests = sweep_every, choose_tests
         self.archive = Archive(spark, f"{output_dir}/archive", _ARCHIVE)
         self.quarantine = BatchTable(spark, f"{output_dir}/quarantine", _QUARANTINE)
         self.cache = CacheStore(spark, f"{output_dir}/cache")
-        self.stats = BatchTable(spark, f"{output_dir}/stats", _STATS)
+        self.stats = BatchTable(spark, f"{output_dir}/stats", schemas.STATS)
         self.metrics = BatchTable(spark, f"{output_dir}/metrics", RUN_SCHEMA)
         self.baseline = BatchTable(spark, f"{output_dir}/baseline", _BASELINE)
         self.drift = BatchTable(spark, f"{output_dir}/drift", _DRIFT)
+        self._deliveries = DeliveryLedger(spark, f"{output_dir}/deliveries")
+        self._occupancy = CacheOccupancy(spark, f"{output_dir}/occupancy")
 
     def supply_baseline(self, rows: DataFrame) -> None:
         """Check drift against the monitored columns that ``rows`` has. A baseline once stored stays frozen."""
         self.baseline.append(value_counts(rows, [], [name for name in MONITORED if name in rows.columns]), 0)
 
     def stream(self) -> DataFrame:
-        records = self.messages.select(*POSITION_FIELDS, F.col("sent_at").alias("written_at"), "msg_value")
-        parsed = parse_messages(drop_redeliveries(records, POSITION_FIELDS))
-        # Only the quarantine needs the original bytes.
-        return parsed.withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value")))
+        return self.messages.select(*DELIVERY_FIELDS)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         ids = {
-            "row_id": F.xxhash64(*POSITION_FIELDS),
+            "row_id": position_number(),
             "run_id": F.lit(self.run_id).cast("long"),
             "batch_id": F.lit(batch_id).cast("long"),
         }
-        records = materialize(self.scorer.score_posts(batch).withColumns(ids))
+        parsed = parse_messages(self._deliveries.first_deliveries(batch, batch_id))
+        # Only the quarantine needs the original bytes.
+        kept = {"written_at": F.col("sent_at"), "msg_value": F.when(F.isnotnull("reason"), F.col("msg_value"))}
+        records = materialize(self.scorer.score_posts(parsed).withColumns(ids | kept))
         posts = records.where(F.col("reason").isNull()).select(
             *POSITION_FIELDS, *POST_FIELDS, *SENTIMENT_FIELDS, *ids, "written_at"
         )
@@ -81,8 +95,8 @@ class Consumer(StreamingJob):
             self.write_side_outputs(posts, batch_id)
 
     def write_side_outputs(self, posts: DataFrame, batch_id: int) -> None:
-        """Update cache, tracking and drift. They are independent, so their Spark jobs run side by side."""
-        writers: list[Callable] = [self._update_cache, self._log_metrics, self._check_drift]
+        """Update cache, stats, tracking and drift. They are independent, so their Spark jobs run side by side."""
+        writers: list[Callable] = [self._update_cache, self._record_stats, self._log_metrics, self._check_drift]
         with ThreadPoolExecutor(len(writers)) as pool:
             in_job_group = inheritable_thread_target(posts.sparkSession)
             writes = [pool.submit(copy_context().run, in_job_group(write), posts, batch_id) for write in writers]
@@ -95,8 +109,14 @@ class Consumer(StreamingJob):
         return posts.join(archived, list(POSITION_FIELDS), "left_anti")
 
     def _update_cache(self, posts: DataFrame, batch_id: int) -> None:
-        self.cache.upsert(last_writes(posts, ["written_at", *POSITION_FIELDS]))
-        cached = self.cache.count_posts(latest_time(posts, "written_at"))
+        if self.sweep_every and (batch_id + 1) % self.sweep_every == 0:
+            self.cache.upsert_and_sweep(last_writes(posts), latest_time(posts, "written_at"))
+        else:
+            self.cache.upsert(last_writes(posts))
+
+    def _record_stats(self, posts: DataFrame, batch_id: int) -> None:
+        self._occupancy.record(posts, batch_id)
+        cached = self._occupancy.count_posts(latest_time(posts, "written_at"))
         record = posts.groupBy("batch_id").agg(*batch_stats(), F.lit(cached).alias("total_posts_cached"))
         self.stats.append(record, batch_id)
 
@@ -108,6 +128,9 @@ class Consumer(StreamingJob):
         # The baseline is stored under its batch's id plus one, which leaves 0 for a supplied one.
         if self.baseline.last_batch() in (-1, batch_id + 1):
             self.baseline.append(counts, batch_id + 1)
+        elif self.choose_tests:
+            tests = default_tests(self.baseline.read(), materialize(counts), ["run_id", "batch_id"])
+            self.drift.append(with_alert(tests, ["batch_id"]).withColumnRenamed("current_rows", "batch_rows"), batch_id)
         else:
             statistics = ks_statistics(self.baseline.read(), materialize(counts), ["run_id", "batch_id"])
             self.drift.append(batch_report(statistics), batch_id)

@@ -9,6 +9,7 @@ from threadtone import schemas
 from threadtone.functions.times import time_slot
 from threadtone.operators.delivery import DEADLINE, confirm_deliveries
 from threadtone.operators.items import fetch_succeeded
+from threadtone.operators.skew import in_ranges_of, lookup
 from threadtone.sources.batch_table import BATCH_NO, BatchTable, keyed_table
 from threadtone.sources.storage import materialize
 from threadtone.streaming.runner import StreamingJob
@@ -28,7 +29,7 @@ class DeliveryCheck(StreamingJob):
     def __init__(self, fetches: DataFrame, messages: DataFrame, output_dir: str, deadline: timedelta = DEADLINE):
         super().__init__(fetches.sparkSession, output_dir)
         self.fetches, self.messages, self.deadline = fetches, messages, deadline
-        self._events = BatchTable(self.spark, f"{output_dir}/events", _EVENT)
+        self._events = BatchTable(self.spark, f"{output_dir}/events", _EVENT, sort_by=["slot", "at", "item_id"])
         self._results = keyed_table(self.spark, f"{output_dir}/results", _RESULT, ["fetch_id"])
 
     def stream(self) -> DataFrame:
@@ -51,8 +52,7 @@ class DeliveryCheck(StreamingJob):
             .groupBy("item_id", (slot + F.col("step")).alias("slot"))
             .agg(F.bool_or(F.col("step") <= 0).alias("is_revised"))
         )
-        first, last = cells.agg(F.min(slot), F.max(slot)).first()
-        nearby = events.where(slot.between(first, last)).join(cells, _CELL)
+        nearby = lookup(events.where(in_ranges_of(cells, "slot")), cells, _CELL, spread_by="at", how="inner")
         fetches = nearby.where(is_fetch & F.col("is_revised")).withColumnRenamed("at", "fetched_at")
         messages = nearby.where(~is_fetch).select(*_CELL, F.col("at").alias("sent_at"), *schemas.POSITION_FIELDS)
         self._results.append(confirm_deliveries(fetches, messages.distinct(), self.deadline), batch_id)

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.functions.times import utc_hour
+from threadtone.functions.times import HOUR, micros, time_slot
 from threadtone.operators.drift_monitor import MONITORED
 from threadtone.operators.drift_tests import ALERT_SHARE, ks_test, value_counts
+from threadtone.operators.skew import rows_with_keys
 from threadtone.sources.batch_table import BatchTable, keyed_table
 from threadtone.sources.storage import materialize
 from threadtone.streaming.runner import StreamingJob
@@ -16,7 +17,7 @@ _COUNT = "feature_name string, value double, n bigint"
 
 
 def _add_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("hour_start", "feature_name", "value").agg(F.sum("n").alias("n"))
+    return counts.groupBy("hour", "feature_name", "value").agg(F.sum("n").alias("n"))
 
 
 class HourlyDrift(StreamingJob):
@@ -40,23 +41,23 @@ class HourlyDrift(StreamingJob):
         p_values = ", ".join(f"{name}_p double" for name in features)
         report = f"hour_start timestamp, row_count bigint, {p_values}, drift_share double, drift_alert boolean"
         self._report = keyed_table(spark, f"{output_dir}/report", report, ["hour_start"])
-        self._counts = BatchTable(spark, f"{output_dir}/counts", f"hour_start timestamp, {_COUNT}", _add_counts)
+        self._counts = BatchTable(spark, f"{output_dir}/counts", f"hour bigint, {_COUNT}", _add_counts, ["hour"])
         self._baseline = BatchTable(spark, f"{output_dir}/baseline", _COUNT)
         self._baseline.append(value_counts(baseline, [], features), batch_no=0)
 
     def stream(self) -> DataFrame:
-        return self.posts.select(utc_hour("written_at").alias("hour_start"), *self.features)
+        return self.posts.select(time_slot("written_at", HOUR).alias("hour"), *self.features)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.append(value_counts(batch, ["hour_start"], self.features), batch_id)
-        touched = self._counts.read().join(batch.select("hour_start").distinct(), "hour_start", "left_semi")
+        self._counts.append(value_counts(batch, ["hour"], self.features), batch_id)
+        touched = rows_with_keys(self._counts.read(), batch, ["hour"])
         share = F.avg(F.col("drifted").cast("int"))
         p_values = [
             F.max(F.when(F.col("feature_name") == name, F.col("p_value"))).alias(f"{name}_p") for name in self.features
         ]
         hours = (
-            ks_test(self._baseline.read(), materialize(touched), ["hour_start"])
-            .groupBy("hour_start")
+            ks_test(self._baseline.read(), materialize(touched), ["hour"])
+            .groupBy(F.timestamp_micros(F.col("hour") * micros(HOUR)).alias("hour_start"))
             .agg(
                 F.max("current_rows").alias("row_count"),
                 *p_values,

@@ -11,9 +11,7 @@ from threadtone.operators.intake import POLL_CAP
 from threadtone.operators.microbatches import BATCH_TIMEOUT
 from threadtone.sources.topics import open_topic
 from threadtone.streaming.consumer import Consumer
-from threadtone.streaming.producer import Producer
-
-POLL_INTERVAL = timedelta(seconds=30)
+from threadtone.streaming.producer import POLL_INTERVAL, Producer
 
 
 @dataclass(frozen=True)

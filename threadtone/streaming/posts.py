@@ -12,7 +12,10 @@ from threadtone.schemas import POSITION_FIELDS, POST_FIELDS, SENTIMENT_FIELDS
 from threadtone.sources.batch_table import BatchTable
 from threadtone.sources.storage import materialize
 from threadtone.sources.topics import Topic
-from threadtone.streaming.runner import StreamingJob, drop_redeliveries
+from threadtone.streaming.redeliveries import DeliveryLedger
+from threadtone.streaming.runner import StreamingJob
+
+DELIVERY_FIELDS = (*POSITION_FIELDS, "sent_at", "msg_value")
 
 
 def valid_posts(messages: DataFrame) -> DataFrame:
@@ -20,12 +23,6 @@ def valid_posts(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).where(F.col("reason").isNull()).select(*POST_FIELDS, *POSITION_FIELDS, "sent_at")
 
 
-def delivered_posts(messages: DataFrame) -> DataFrame:
-    """``valid_posts`` of a stream, each position once."""
-    records = messages.select(*POSITION_FIELDS, "sent_at", "msg_value")
-    return valid_posts(drop_redeliveries(records, POSITION_FIELDS))
-
-
 class FirstSightings(StreamingJob):
     """Appends each post to ``posts`` once, by its first valid message. That table is also the memory of seen ids."""
 
@@ -33,7 +30,7 @@ class FirstSightings(StreamingJob):
         super().__init__(messages.sparkSession, output_dir)
         self.messages = messages
         schema = f"{schemas.POST}, {schemas.POSITION}, sent_at timestamp"
-        self.posts = BatchTable(self.spark, f"{output_dir}/posts", schema)
+        self.posts = BatchTable(self.spark, f"{output_dir}/posts", schema, sort_by=["id"])
 
     def stream(self) -> DataFrame:
         return valid_posts(self.messages)
@@ -52,20 +49,22 @@ class ProcessedTopic(StreamingJob):
     def __init__(self, messages: DataFrame, scorer: Scorer, topic: Topic, output_dir: str):
         super().__init__(messages.sparkSession, output_dir)
         self.messages, self.scorer, self.topic = messages, scorer, topic
+        self._deliveries = DeliveryLedger(self.spark, f"{output_dir}/deliveries")
 
     def stream(self) -> DataFrame:
-        return delivered_posts(self.messages)
+        return self.messages.select(*DELIVERY_FIELDS)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        scored = self.scorer.score_posts(batch)
-        self.topic.publish(encode_posts(scored, SENTIMENT_FIELDS, headers=POSITION_FIELDS), self.stream_id, batch_id)
+        scored = materialize(self.scorer.score_posts(valid_posts(self._deliveries.first_deliveries(batch, batch_id))))
+        messages = encode_posts(scored, SENTIMENT_FIELDS, headers=POSITION_FIELDS, order=POSITION_FIELDS)
+        self.topic.publish(messages, self.stream_id, batch_id)
 
 
 class ArchiveScoring(StreamingJob):
-    """Scores a stream of archive rows afresh and appends the results to ``scores``."""
+    """Scores a stream of archive rows afresh and appends the results to ``scores``, always with one model."""
 
     def __init__(self, archive: DataFrame, scorer: Scorer, output_dir: str):
-        super().__init__(archive.sparkSession, output_dir)
+        super().__init__(archive.sparkSession, output_dir, frozen={"model": scorer.fingerprint})
         self.archive, self.scorer = archive, scorer
         self.scores = BatchTable(self.spark, f"{output_dir}/scores", f"row_id bigint, id bigint, {schemas.SENTIMENT}")
 

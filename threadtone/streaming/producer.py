@@ -1,5 +1,7 @@
 """The producer: from polled id lists and fetched items to post messages."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,22 +11,25 @@ from threadtone.operators.items import parse_items
 from threadtone.operators.latest import first_per_key
 from threadtone.operators.messages import encode_posts
 from threadtone.operators.skew import lookup, rows_with_keys
-from threadtone.sources.batch_table import BatchTable
+from threadtone.sources.batch_table import BatchTable, keyed_table
 from threadtone.sources.storage import materialize
 from threadtone.sources.tables import read_landed, stream_files
 from threadtone.sources.topics import Topic
 from threadtone.streaming.runner import StreamingJob
 
+POLL_INTERVAL = timedelta(seconds=30)
 ORIGIN_HEADERS = ("feed_id", "item_id", "poll_id")
 
 _TAKEN = "feed_id bigint, item_id bigint, poll_id bigint"
+_VERDICT = f"{_TAKEN}, reason string"
 
 
 class Producer(StreamingJob):
     """Publishes each new id of a feed once, at most ``cap`` per poll, as the post of its earliest valid fetch.
 
-    An id without a valid fetch goes to ``quarantine`` and is not tried again, so it cannot block its feed. The
-    ``ledger`` of taken ids is written last and outlives restarts. Polls must land in time order across runs.
+    An id without a valid fetch is quarantined, so it cannot block its feed. If such a fetch lands later, the post is
+    published then, under the poll that took it. A batch's decisions are stored before anything is sent, so a repeated
+    batch acts on the same ones, whatever has landed since. Polls must land in time order across runs.
     """
 
     def __init__(
@@ -38,23 +43,39 @@ class Producer(StreamingJob):
     ):
         super().__init__(spark, output_dir)
         self.polls_path, self.fetches_path, self.topic, self.cap = polls_path, fetches_path, topic, cap
-        self.ledger = BatchTable(spark, f"{output_dir}/ledger", _TAKEN)
-        self.quarantine = BatchTable(spark, f"{output_dir}/quarantine", f"{_TAKEN}, reason string")
+        self.ledger = BatchTable(spark, f"{output_dir}/ledger", _TAKEN, sort_by=["item_id", "feed_id"])
+        self._quarantine = keyed_table(spark, f"{output_dir}/quarantine", _VERDICT, ["item_id", "feed_id"])
+        self._outbox = BatchTable(spark, f"{output_dir}/outbox", f"{_VERDICT}, is_retry boolean, {schemas.POST}")
+
+    def quarantined(self) -> DataFrame:
+        """The taken ids that still lack a valid fetch, each with the reason."""
+        return self._quarantine.read().where(F.isnotnull("reason"))
 
     def stream(self) -> DataFrame:
-        return stream_files(self.spark, self.polls_path, schemas.TABLES["story_polls"])
+        polls = stream_files(self.spark, self.polls_path, schemas.TABLES["story_polls"])
+        return polls.unionByName(stream_files(self.spark, self.fetches_path, "item_id bigint"), allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self.ledger.last_batch() >= batch_id:
-            return
-        polls = take_new_ids(batch, self.cap, self.ledger.read() if self.ledger.is_written() else None)
-        taken = materialize(polls.withColumn("item_id", F.explode("taken_ids")).select(*ORIGIN_HEADERS))
-        answered = materialize(lookup(taken, self._answers(taken), ["item_id"], spread_by="feed_id"))
+        if self._outbox.last_batch() < batch_id:
+            self._outbox.replace(self._decide(batch), batch_id)
+            self._outbox.release_superseded()
+        decided, has_post = self._outbox.read(), F.isnull("reason")
+        self.topic.publish(encode_posts(decided.where(has_post), headers=ORIGIN_HEADERS), self.stream_id, batch_id)
+        self._quarantine.append(decided.where(~has_post | F.col("is_retry")), batch_id)
+        self.ledger.append(decided.where(~F.col("is_retry")), batch_id)
 
-        has_post = F.col("fetch_id").isNotNull() & F.col("reason").isNull()
-        self.topic.publish(encode_posts(answered.where(has_post), headers=ORIGIN_HEADERS), self.stream_id, batch_id)
-        self.quarantine.append(answered.where(~has_post).fillna({"reason": "not_fetched"}), batch_id)
-        self.ledger.append(taken, batch_id)
+    def _decide(self, batch: DataFrame) -> DataFrame:
+        """The ids that new polls take and the quarantined ones with a new fetch, each with its post or a reason."""
+        has_history = self.ledger.is_written()
+        polls = batch.where(F.isnotnull("poll_id")).drop("item_id")
+        choices = take_new_ids(polls, self.cap, self.ledger.read() if has_history else None)
+        due = choices.select("feed_id", F.explode("taken_ids").alias("item_id"), "poll_id", F.lit(False).alias("is_retry"))
+        if has_history:
+            retries = rows_with_keys(self.quarantined(), batch, ["item_id"])
+            due = due.union(retries.select(*ORIGIN_HEADERS, F.lit(True)))
+        due = materialize(due)
+        answered = lookup(due, self._answers(due), ["item_id"], spread_by="feed_id")
+        return answered.withColumn("reason", F.when(F.isnull("fetch_id"), "not_fetched").otherwise(F.col("reason")))
 
     def _answers(self, taken: DataFrame) -> DataFrame:
         """The earliest valid fetch of each taken id, or else its earliest fetch with the reason against it."""

@@ -1,15 +1,13 @@
-"""What the streaming jobs share: how they are started, and how redeliveries are dropped."""
+"""What the streaming jobs share: how they are started and resumed."""
 
 import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import timedelta
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadtone.session import PARQUET_DEFAULTS, configured, left_open
@@ -17,19 +15,10 @@ from threadtone.sources import storage
 
 _log = logging.getLogger(__name__)
 
-# How long a topic keeps its messages, and so how long after its first delivery one can come again.
-TOPIC_RETENTION = timedelta(hours=168)
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
 
-# Used unless the session says otherwise. State is kept off the heap and checkpointed incrementally.
-_STREAM_DEFAULTS = PARQUET_DEFAULTS | {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+# Used unless the session says otherwise.
+_STREAM_DEFAULTS = PARQUET_DEFAULTS | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 # Hadoop checksums mounted files itself, and its default way to rename them starts several processes per file.
 _MOUNTED_CHECKPOINT_DEFAULTS = {
@@ -40,36 +29,18 @@ _MOUNTED_CHECKPOINT_DEFAULTS = {
 }
 
 
-def _is_first_of_its_key(keys: pa.Array) -> pa.Array:
-    return pa.array(~pa.Table.from_struct_array(keys).to_pandas().duplicated())
-
-
-def drop_redeliveries(stream: DataFrame, key: Sequence[str], memory: timedelta = TOPIC_RETENTION) -> DataFrame:
-    """Pass on each non-null ``key`` once, remembering it for ``memory`` after it arrived.
-
-    The watermark runs on arrival time. It bounds the state, yet no row is ever dropped for being late.
-
-    Streaming deduplication has no map-side step, so a storm of one message would all go to one task. Copies within
-    an Arrow batch are therefore dropped before the shuffle; only the key columns leave the JVM for that.
-    """
-    is_first = F.arrow_udf(_is_first_of_its_key, "boolean").asNondeterministic()
-    stamped = stream.where(is_first(F.struct(*key))).withColumn("arrived_at", F.current_timestamp())
-    watermarked = stamped.withWatermark("arrived_at", f"{int(memory.total_seconds())} seconds")
-    return watermarked.dropDuplicatesWithinWatermark(list(key)).drop("arrived_at")
-
-
 class StreamingJob(ABC):
     """A stream whose batches are written to tables under ``output_dir``.
 
     Spark records a batch as done only after ``write_batch`` returns, and repeats it with the same rows and
-    number if the job stopped before. ``write_batch`` must therefore be safe to repeat.
+    number if the job stopped before. ``write_batch`` must therefore be safe to repeat. All state lives in those
+    tables. ``frozen`` names the settings that they depend on; the job refuses to resume with other values.
     """
 
-    output_mode = "append"
-
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(self, spark: SparkSession, output_dir: str, frozen: Mapping[str, str] | None = None):
         self.spark = spark
         self.output_dir = output_dir
+        self._frozen = frozen or {}
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -81,15 +52,15 @@ class StreamingJob(ABC):
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Look for input ``every`` so often, or else stop when caught up."""
+        for name, value in self._frozen.items():
+            self._claim(name, value)
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
         writer = (
-            self._stream.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output_dir}/checkpoint")
+            self._stream.writeStream.option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._handle)
         )
-        cores = self.spark.sparkContext.defaultParallelism
-        defaults = _STREAM_DEFAULTS | {"spark.sql.shuffle.partitions": str(cores)}
+        defaults = dict(_STREAM_DEFAULTS)
         if storage.is_mounted(self.spark, self.output_dir):
             defaults |= _MOUNTED_CHECKPOINT_DEFAULTS
         with configured(self.spark, left_open(self.spark, defaults)):
@@ -109,16 +80,17 @@ class StreamingJob(ABC):
         return self.stream()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        self._claim_outputs()
+        # A new checkpoint numbers its batches from 0 again, and old outputs would skip them as already written.
+        self._claim("checkpoint", self.stream_id)
         started = time.monotonic()
-        # Spark turns adaptive execution off for a stateful stream, but the writes need it to split hot keys.
-        with storage.scratch_scope(), configured(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        # A checkpoint restores the setting of its first start, which only streams with state need.
+        current = {_SHUFFLE_TASKS: self.spark.conf.get(_SHUFFLE_TASKS)}
+        with storage.scratch_scope(), configured(batch.sparkSession, current | {"spark.sql.adaptive.enabled": "true"}):
             self.write_batch(batch, batch_id)
         _log.info("wrote batch %d to %s in %.1f s", batch_id, self.output_dir, time.monotonic() - started)
 
-    def _claim_outputs(self) -> None:
-        """A new checkpoint numbers its batches from 0 again, and old outputs would skip them as already written."""
-        owners = f"{self.output_dir}/_owner"
-        if set(storage.children(self.spark, owners)) - {self.stream_id}:
-            raise RuntimeError(f"{self.output_dir} was written under another checkpoint; choose a new output folder")
-        storage.make_folder(self.spark, f"{owners}/{self.stream_id}")
+    def _claim(self, name: str, value: str) -> None:
+        folder = f"{self.output_dir}/_written_with/{name}"
+        if set(storage.children(self.spark, folder)) - {value}:
+            raise RuntimeError(f"{self.output_dir} was written with another {name}; choose a new output folder")
+        storage.make_folder(self.spark, f"{folder}/{value}")

@@ -13,45 +13,51 @@ from threadtone.functions.times import MINUTE, slot_start, utc_hour
 from threadtone.models.scorer import Scorer
 from threadtone.operators.request_metrics import is_server_error
 from threadtone.operators.scrapes import RATE_WINDOW
-from threadtone.sources.batch_table import BatchTable, keyed_table
-from threadtone.streaming.posts import delivered_posts
-from threadtone.streaming.runner import StreamingJob, drop_redeliveries
+from threadtone.sources.batch_table import BatchTable
+from threadtone.streaming.posts import DELIVERY_FIELDS, valid_posts
+from threadtone.streaming.redeliveries import DeliveryLedger
+from threadtone.streaming.runner import StreamingJob
+
+
+def _add_messages(hours: DataFrame) -> DataFrame:
+    return hours.groupBy("hour_start", "sentiment_label").agg(
+        *(F.sum(name).alias(name) for name in ("messages", "confidence")),
+        F.min("min_confidence").alias("min_confidence"),
+    )
 
 
 class SentimentWindows(StreamingJob):
     """The sentiment distribution of messages by the hour in which their post was fetched.
 
-    The aggregation's state is three rows per hour, whatever the number of messages.
+    Each batch appends three sums per hour, whatever the number of messages, and the table adds them up.
     """
 
-    output_mode = "update"
-
     def __init__(self, messages: DataFrame, scorer: Scorer, output_dir: str):
-        super().__init__(messages.sparkSession, output_dir)
+        super().__init__(messages.sparkSession, output_dir, frozen={"model": scorer.fingerprint})
         self.messages, self.scorer = messages, scorer
-        schema = """hour_start timestamp, sentiment_label string, messages bigint, avg_confidence double,
+        schema = """hour_start timestamp, sentiment_label string, messages bigint, confidence double,
             min_confidence double"""
-        self._hours = keyed_table(self.spark, f"{output_dir}/hours", schema, ["hour_start", "sentiment_label"])
+        self._hours = BatchTable(self.spark, f"{output_dir}/hours", schema, _add_messages)
+        self._deliveries = DeliveryLedger(self.spark, f"{output_dir}/deliveries")
 
     def stream(self) -> DataFrame:
-        return (
-            self.scorer.score_posts(delivered_posts(self.messages))
-            .groupBy(utc_hour("fetched_at").alias("hour_start"), "sentiment_label")
-            .agg(
-                F.count("*").alias("messages"),
-                F.avg("sentiment_score").alias("avg_confidence"),
-                F.min("sentiment_score").alias("min_confidence"),
-            )
-        )
+        return self.messages.select(*DELIVERY_FIELDS)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._hours.append(batch, batch_id)
+        each = self.scorer.score_posts(valid_posts(self._deliveries.first_deliveries(batch, batch_id))).select(
+            utc_hour("fetched_at").alias("hour_start"),
+            "sentiment_label",
+            F.lit(1).alias("messages"),
+            *(F.col("sentiment_score").alias(name) for name in ("confidence", "min_confidence")),
+        )
+        self._hours.append(_add_messages(each), batch_id)
 
     def read(self) -> DataFrame:
         """The current distribution, with each label's ``share`` of its hour."""
         share = F.col("messages") / F.sum("messages").over(Window.partitionBy("hour_start"))
+        mean = (F.col("confidence") / F.col("messages")).alias("avg_confidence")
         return self._hours.read().select(
-            "hour_start", "sentiment_label", "messages", share.alias("share"), "avg_confidence", "min_confidence"
+            "hour_start", "sentiment_label", "messages", share.alias("share"), mean, "min_confidence"
         )
 
 
@@ -72,17 +78,18 @@ class RequestRates(StreamingJob):
         super().__init__(log.sparkSession, output_dir)
         self.log, self.window, self.slide = log, window, slide
         schema = "window_start timestamp, route string, requests bigint, errors bigint"
-        self._counts = BatchTable(self.spark, f"{output_dir}/counts", schema, merge=_add_requests)
+        self._counts = BatchTable(self.spark, f"{output_dir}/counts", schema, _add_requests, ["window_start", "route"])
+        self._deliveries = DeliveryLedger(self.spark, f"{output_dir}/deliveries", ["request_id"], "logged_at")
 
     def stream(self) -> DataFrame:
-        requests = self.log.where(~routes.METRICS.has_path()).select(
+        return self.log.where(~routes.METRICS.has_path()).select(
             "request_id", "logged_at", routes.route_template().alias("route"), "status_code"
         )
-        return drop_redeliveries(requests, ["request_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        requests = self._deliveries.first_deliveries(batch, batch_id)
         # Counting per slide first means that counts, not requests, are copied into the overlapping windows.
-        slides = batch.groupBy(slot_start("logged_at", self.slide).alias("slide_start"), "route").agg(
+        slides = requests.groupBy(slot_start("logged_at", self.slide).alias("slide_start"), "route").agg(
             F.count("*").alias("requests"), F.count_if(is_server_error()).alias("errors")
         )
         window = F.window("slide_start", *(f"{span.total_seconds()} seconds" for span in (self.window, self.slide)))
