@@ -76,6 +76,13 @@ def test_a_compacted_archive_is_rescored_without_losing_columns(shell):
     assert shell.read("compact", "id", "sentiment_label", "copies") == [(1, "POSITIVE", 1), (2, "POSITIVE", 1)]
 
 
+def test_a_repaired_archive_gains_each_missing_post_once(shell):
+    shell.run(f"compact {ARCHIVE} --output ~/incomplete")
+    for _ in range(2):
+        shell.run(f"repair --archive ~/incomplete {LANDED} --output ~/repair {WORD_LIST}")
+        assert shell.read("incomplete", "id", "run_id") == [(1, 1), (2, 1), (3, -1)]
+
+
 def test_history_is_consumed_again_with_a_trained_model(shell):
     shell.run("train --texts ~/labeled_texts.parquet --output ~/model")
     shell.run(f"republish {ARCHIVE} --topic ~/history")
@@ -90,6 +97,11 @@ def test_history_is_consumed_again_with_a_trained_model(shell):
     ("line", "table", "rows"),
     [
         (f"produce {LANDED} --topic ~/other-topic", "ledger", 3),
+        (f"produce-live {LANDED} --topic ~/live-topic --finish", "tries", 3),
+        ("consume-and-serve --messages ~/topic --calls ~/api_calls.parquet", "answers", 2),
+        ("keep-cache --topic ~/topic --lifetime 60", "cache", 2),
+        (f"rebuild-cache {ARCHIVE} --partitions 2", "cache", 2),
+        (f"evaluate --texts ~/labeled_texts.parquet {WORD_LIST}", "runs", 8),
         ("first-sightings --topic ~/topic", "posts", 2),
         (f"publish-scores --topic ~/topic --processed-topic ~/publish-scores/topic {WORD_LIST}", "topic", 2),
         (f"follow-features {ARCHIVE} --online ~/follow-features/online", "online/rows", 2),

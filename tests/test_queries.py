@@ -33,6 +33,7 @@ from threadtone.schemas import TABLES
 STATEMENTS = {
     ingestion.ingest_job: ingestion_sql.PUBLISHED_POSTS,
     ingestion.source_to_sentiment_job: ingestion_sql.DAILY_SENTIMENT,
+    ingestion.fetch_retry_job: ingestion_sql.RETRIED_IDS,
     ingestion.item_to_post: ingestion_sql.ITEM_POSTS,
     ingestion.item_quarantine: ingestion_sql.REJECTED_ITEMS,
     ingestion.poll_sightings: ingestion_sql.POLL_SIGHTINGS,
@@ -50,14 +51,17 @@ STATEMENTS = {
     archive.archive_date_layout: archive_sql.FOLDER_SUMMARY,
     archive.archive_compaction: archive_sql.COMPACTED_ROWS,
     archive.archive_rescore_backfill: archive_sql.RESCORED_ARCHIVE,
+    archive.archive_repair_job: archive_sql.REPAIRED_IDS,
     archive.archive_replay_audit: archive_sql.REPLAYED_BATCHES,
     archive.archive_freshness: archive_sql.FRESHNESS,
     scoring.model_input_text: scoring_sql.MODEL_INPUTS,
     scoring.lexicon_sentiment: scoring_sql.LEXICON_SCORES,
     scoring.subword_truncation: scoring_sql.SUBWORD_PIECES,
     scoring.model_batch_scoring: scoring_sql.SUBWORD_SCORES,
+    scoring.model_evaluation_job: scoring_sql.SCORER_EVALUATION,
     scoring.scorer_agreement: scoring_sql.SCORER_AGREEMENT,
     serving.serve_job: serving_sql.ROUTED_CALLS,
+    serving.consume_serve_job: serving_sql.ANSWERS_FROM_TOPIC,
     serving.predict_single: serving_sql.SINGLE_PREDICTIONS,
     serving.predict_batch: serving_sql.BATCH_PREDICTIONS,
     serving.prediction_counts: serving_sql.PREDICTION_COUNTS,
@@ -66,6 +70,8 @@ STATEMENTS = {
     cache.cache_upsert: cache_sql.MERGED_CACHE,
     cache.cache_expiry_sweep: cache_sql.SWEPT_CACHE,
     cache.cache_stats_history: cache_sql.STATS_HISTORY,
+    cache.cache_retention_job: cache_sql.RETAINED_ENTRIES,
+    cache.topic_replay_job: cache_sql.REPLAYED_MESSAGES,
     cache.cache_hit_ratio: cache_sql.HIT_RATIO,
     cache.cache_archive_consistency: cache_sql.INCONSISTENCIES,
     features.feature_materialize_job: features_sql.ONLINE_TABLE,
@@ -96,6 +102,7 @@ STATEMENTS = {
     reports.sentiment_over_time: reports_sql.SENTIMENT_OVER_TIME,
     reports.author_sentiment: reports_sql.AUTHOR_SENTIMENT,
     reports.site_sentiment: reports_sql.SITE_SENTIMENT,
+    reports.trending_term_sentiment: reports_sql.TRENDING_TERMS,
     reports.top_posts_by_sentiment: reports_sql.TOP_POSTS,
     streams.stream_post_dedup: streams_sql.FIRST_SIGHTINGS,
     streams.stream_processed_topic: streams_sql.PROCESSED_MESSAGES,
@@ -110,6 +117,7 @@ STATEMENTS = {
 
 # Columns whose content depends on arrival or on the layout of JSON; other tests look at them.
 FREE_COLUMNS = {
+    cache.topic_replay_job: ["partition_id", "msg_offset"],
     messages.consume_job: ["batch_id"],
     messages.post_message_encode: ["msg_value"],
     serving.serve_job: ["response"],

@@ -8,13 +8,14 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtone import schemas
-from threadtone.jobs import archive, monitoring, serving, training
+from threadtone.jobs import archive, monitoring, replay, serving, training
 from threadtone.jobs.features import OnlineTable, write_training_set
 from threadtone.models.lexicon import LexiconScorer
 from threadtone.models.scorer import Scorer
 from threadtone.models.subword import SubwordScorer
 from threadtone.models.text_classifier import TextClassifier
 from threadtone.models.transformer import TransformerScorer
+from threadtone.operators.cache import CACHE_TTL
 from threadtone.operators.drift_monitor import MONITORED
 from threadtone.operators.drift_tests import ALERT_SHARE
 from threadtone.operators.features import POST_FEATURES, POST_FEATURES_AS_FETCHED, SERVED_FEATURES, online_features
@@ -22,19 +23,21 @@ from threadtone.operators.intake import POLL_CAP
 from threadtone.plans.catalog import all_queries
 from threadtone.session import build_session
 from threadtone.sources.archive import Archive
-from threadtone.sources.batch_table import BatchTable
+from threadtone.sources.batch_table import BatchTable, write_report
 from threadtone.sources.cache_store import CacheStore
 from threadtone.sources.storage import scratch_scope, write_parquet
-from threadtone.sources.tables import read_landed, stream_landed
-from threadtone.sources.topics import open_topic
+from threadtone.sources.tables import read_landed, stream_files, stream_landed
+from threadtone.sources.topics import PARTITIONS, FolderTopic, open_topic
 from threadtone.streaming.cache_stays import CacheStays
+from threadtone.streaming.caches import ExpiringCache
 from threadtone.streaming.consumer import Consumer
 from threadtone.streaming.delivery import DeliveryCheck
 from threadtone.streaming.drift import HourlyDrift
 from threadtone.streaming.end_to_end import Settings, SourceToSentiment
 from threadtone.streaming.features import FeatureInference, FeatureSync
 from threadtone.streaming.posts import ArchiveScoring, FirstSightings, ProcessedTopic
-from threadtone.streaming.producer import Producer
+from threadtone.streaming.producer import POLL_INTERVAL, Producer
+from threadtone.streaming.retrying_producer import RetryingProducer
 from threadtone.streaming.runner import StreamingJob
 from threadtone.streaming.windows import RequestRates, SentimentWindows
 
@@ -61,6 +64,7 @@ _OPTIONS = {
     "polls": {"help": "polled id lists (story_polls)"},
     "fetches": {"help": "responses of the item source (item_fetches)"},
     "topic": {"help": "the raw post topic: a folder, or kafka://<servers>/<name>"},
+    "messages": {"help": "landed records of the raw post topic (post_messages)"},
     "processed-topic": {"help": "the topic for scored posts: a folder, or kafka://<servers>/<name>"},
     "archive": {"help": "scored posts (post_archive), such as <consumer output>/archive"},
     "cache": {"help": "the serving cache, such as <consumer output>/cache"},
@@ -86,6 +90,12 @@ _OPTIONS = {
     "as-fetched": {"help": "use only what had been fetched by then", "action": "store_true", "default": False},
     "columns": {"help": "the monitored columns (default: %(default)s)", "nargs": "+", "default": MONITORED},
     "alert-share": {"help": "alert above this share of drifted columns", "type": float, "default": ALERT_SHARE},
+    "interval": {"help": "seconds between polls (default: 30)", "type": _seconds, "default": POLL_INTERVAL},
+    "finish": {"help": "no more input will come: settle the last polls", "action": "store_true", "default": False},
+    "lifetime": {"help": "seconds that an entry lives (default: a day)", "type": _seconds, "default": CACHE_TTL},
+    "partitions": {"help": "of the topic (default: %(default)s)", "type": int, "default": PARTITIONS},
+    "sweep-every": {"help": "drop expired cache entries after so many batches", "type": int, "default": None},
+    "choose-tests": {"help": "choose each drift test by the data", "action": "store_true", "default": False},
     "tune": {"help": "choose the settings by cross-validation", "action": "store_true", "default": False},
 }
 
@@ -153,10 +163,23 @@ def produce(spark: SparkSession, args: Arguments) -> None:
     _run(Producer(spark, args.polls, args.fetches, open_topic(spark, args.topic), args.output, args.cap), args)
 
 
-@command("topic", "output", "scorer", "baseline", "run-id", "every")
+@command("polls", "fetches", "topic", "output", "cap", "interval", "finish", "every")
+def produce_live(spark: SparkSession, args: Arguments) -> None:
+    """Publish new ids, letting later polls try again those whose fetch failed or was late."""
+    # Batches are not limited in size, because that would let one stream run ahead of the other.
+    inputs = {"story_polls": args.polls, "item_fetches": args.fetches}
+    streams = (stream_files(spark, path, schemas.TABLES[name]) for name, path in inputs.items())
+    producer = RetryingProducer(*streams, open_topic(spark, args.topic), args.output, args.cap, args.interval)
+    _run(producer, args)
+    if args.finish:
+        producer.finish()
+
+
+@command("topic", "output", "scorer", "baseline", "run-id", "sweep-every", "choose-tests", "every")
 def consume(spark: SparkSession, args: Arguments) -> None:
     """Validate and score messages, and feed the archive, the cache, tracking and the drift check."""
-    consumer = Consumer(_messages(spark, args), _scorer(spark, args), args.output, args.run_id)
+    options = args.run_id, args.sweep_every, args.choose_tests
+    consumer = Consumer(_messages(spark, args), _scorer(spark, args), args.output, *options)
     if args.baseline:
         consumer.supply_baseline(spark.read.parquet(args.baseline))
     _run(consumer, args)
@@ -184,6 +207,26 @@ def serve(spark: SparkSession, args: Arguments) -> None:
     serving.serve(calls, cache, BatchTable(spark, args.stats, schemas.STATS).read(), _scorer(spark, args), args.output)
 
 
+@command("messages", "calls", "output")
+def consume_and_serve(spark: SparkSession, args: Arguments) -> None:
+    """Store the cache writes and stats of a landed topic, and answer each call as of its own time."""
+    stores = serving.ServingStores(spark, args.output)
+    stores.consume(read_landed(spark, args.messages, "post_messages"))
+    write_report(stores.answer(read_landed(spark, args.calls, "api_calls")), f"{args.output}/answers")
+
+
+@command("topic", "output", "lifetime", "every")
+def keep_cache(spark: SparkSession, args: Arguments) -> None:
+    """Keep a cache of the topic from which entries leave by themselves."""
+    _run(ExpiringCache(_messages(spark, args), args.output, args.lifetime), args)
+
+
+@command("archive", "output", "partitions")
+def rebuild_cache(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild a lost cache by replaying the archive through a keyed topic."""
+    replay.rebuild_cache(_posts(spark, args), FolderTopic(spark, f"{args.output}/topic", args.partitions), args.output)
+
+
 @command("cache", "until")
 def sweep_cache(spark: SparkSession, args: Arguments) -> None:
     """Drop the cache entries that have expired by now, or by --until."""
@@ -232,6 +275,12 @@ def train(spark: SparkSession, args: Arguments) -> None:
     job(read_landed(spark, args.texts, "labeled_texts"), args.output)
 
 
+@command("texts", "output", "scorer")
+def evaluate(spark: SparkSession, args: Arguments) -> None:
+    """Test a scorer against labelled sentences, and log its figures."""
+    training.evaluate_scorers(read_landed(spark, args.texts, "labeled_texts"), [_scorer(spark, args)], args.output)
+
+
 @command("archive", "output")
 def distill(spark: SparkSession, args: Arguments) -> None:
     """Train a cheap sentiment model on the labels that the archive has stored."""
@@ -311,6 +360,13 @@ def rescore(spark: SparkSession, args: Arguments) -> None:
     archive.rescore(Archive.open(spark, args.archive), _scorer(spark, args), args.first_day, args.last_day)
 
 
+@command("archive", "polls", "fetches", "output", "scorer")
+def repair(spark: SparkSession, args: Arguments) -> None:
+    """Append to an archive in date folders the polled posts that it lacks, and list those still missing."""
+    landed = read_landed(spark, args.polls, "story_polls"), read_landed(spark, args.fetches, "item_fetches")
+    archive.repair(Archive.open(spark, args.archive), *landed, _scorer(spark, args), args.output)
+
+
 @command("archive", "topic")
 def republish(spark: SparkSession, args: Arguments) -> None:
     """Send archived posts to a topic, so that a consumer can process history again."""

@@ -1,11 +1,18 @@
 """The API in bulk."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from threadtone import schemas
+from threadtone.functions.posts import post_type
+from threadtone.functions.times import shift
 from threadtone.models.scorer import Scorer
 from threadtone.operators import serving
-from threadtone.sources.batch_table import write_report
-from threadtone.sources.storage import scratch_scope
+from threadtone.operators.cache import CACHE_TTL, cache_entry, stats_history
+from threadtone.operators.messages import accepted_messages
+from threadtone.operators.microbatches import with_batch_numbers
+from threadtone.sources.batch_table import BatchTable, write_report
+from threadtone.sources.storage import materialize, scratch_scope
 
 
 @scratch_scope()
@@ -18,3 +25,37 @@ def serve(calls: DataFrame, cache: DataFrame, stats: DataFrame, scorer: Scorer,
     write_report(serving.call_counts(responses), f"{output_dir}/call_counts")
     write_report(serving.prediction_counts(responses, scorer.name), f"{output_dir}/prediction_counts")
     return responses
+
+
+class ServingStores:
+    """Every cache write and stats record of a consumer, so that calls of any past moment can be answered."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        write = f"post_id bigint, entry {schemas.CACHE_ENTRY}, written_at timestamp, expires_at timestamp"
+        self.writes = BatchTable(spark, f"{path}/cache_writes", f"{write}, {schemas.POSITION}")
+        self.stats = BatchTable(spark, f"{path}/stats", f"{schemas.STATS}, partition_id bigint")
+
+    @scratch_scope()
+    def consume(self, messages: DataFrame) -> None:
+        """Fill both stores from a whole topic, read in batches that close on size or timeout.
+
+        Invalid and redelivered messages are skipped. A batch is written at the latest ``sent_at`` in it.
+        """
+        posts = materialize(accepted_messages(messages).withColumn("post_type", post_type()).drop("text", "url"))
+        batch = ["partition_id", "batch_no"]
+        written_at = F.max("sent_at").over(Window.partitionBy(*batch))
+        written = materialize(with_batch_numbers(posts).withColumn("written_at", written_at))
+        stored = {"post_id": F.col("id"), "entry": cache_entry(), "expires_at": shift("written_at", CACHE_TTL)}
+        self.writes.replace(written.withColumns(stored))
+        records = stats_history(written.withColumns({"batch_id": F.struct(*batch), "row_id": F.col("msg_offset")}))
+        keys = (F.col("batch_id.batch_no").alias("batch_id"), "batch_id.partition_id")
+        self.stats.replace(records.select(*keys, *schemas.STATS_FIELDS))
+
+    def answer(self, calls: DataFrame) -> DataFrame:
+        """The post lookups and stats calls, each answered from what had been stored when it came in."""
+        posts = serving.answer_past_lookups(calls, self.writes.read()).withColumn("route", F.lit("post"))
+        records = self.stats.read().withColumn("batch_id", F.struct("partition_id", "batch_id"))
+        stats = serving.answer_stats(calls, records).withColumn("route", F.lit("stats"))
+        return posts.unionByName(stats, allowMissingColumns=True).select(
+            "call_id", "route", "status_code", "post_id", *schemas.CACHE_FIELDS, *schemas.STATS_FIELDS
+        )

@@ -1,5 +1,6 @@
 """Training jobs. Each saves its model as ``<output_dir>/model`` and logs to the table ``<output_dir>/runs``."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import timedelta
 from functools import reduce
@@ -12,13 +13,15 @@ from threadtone.functions.posts import scoring_text
 from threadtone.functions.text import WHOLE_TEXT
 from threadtone.functions.times import shift
 from threadtone.models import front_page, text_classifier
+from threadtone.models.scorer import Scorer
 from threadtone.models.text_classifier import Settings, TextClassifier
+from threadtone.operators.evaluation import evaluate
 from threadtone.operators.features import POST_FEATURES_AS_FETCHED, historical_features
 from threadtone.operators.latest import latest_snapshots, latest_time
 from threadtone.operators.tracking import RUN_SCHEMA, named_run
 from threadtone.schemas import NEUTRAL
-from threadtone.sources.batch_table import BatchTable
-from threadtone.sources.storage import materialize
+from threadtone.sources.batch_table import BatchTable, write_report
+from threadtone.sources.storage import materialize, scratch_scope
 
 TEST_PERIOD = timedelta(hours=96)
 
@@ -91,6 +94,19 @@ def distill_sentiment(archive: DataFrame, output_dir: str, test_period: timedelt
     return model.classify(posts.where(is_test), F.col("text"))
 
 
+@scratch_scope()
+def evaluate_scorers(labeled: DataFrame, scorers: Sequence[Scorer], output_dir: str) -> DataFrame:
+    """Test ready-made scorers against hand-given labels; write and return the ``report``, and log a run for each."""
+    report = write_report(evaluate(labeled, scorers), f"{output_dir}/report")
+    figures = {scorer.name: {} for scorer in scorers}
+    for row in report.take(2 * len(scorers)):
+        figures[row.scorer] |= {name: row[name] for name in ("accuracy", "auc", "calibration_error")}
+        figures[row.scorer] |= {f"{name}_{row.label.lower()}": row[f"label_{name}"] for name in ("recall", "precision")}
+    runs = (named_run(labeled.sparkSession, f"evaluation_{name}", {"model_name": name}, figures[name]) for name in figures)
+    _log(output_dir, *runs)
+    return report
+
+
 def train_front_page(
     entities: DataFrame, archive: DataFrame, output_dir: str, test_period: timedelta = TEST_PERIOD
 ) -> DataFrame:

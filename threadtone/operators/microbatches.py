@@ -68,6 +68,13 @@ def assign_batches(
     )
 
 
+def with_batch_numbers(messages: DataFrame) -> DataFrame:
+    """The stored frame ``messages`` with the ``batch_no`` that ``assign_batches`` gives each within its partition."""
+    openers = assign_batches(messages).select("partition_id", F.col("first_offset").alias("msg_offset"), "batch_no")
+    opened = Running("batch_no", F.max, F.col("batch_no"), ["partition_id"], ["msg_offset"], offset_block())
+    return opened.add_to(materialize(messages.join(openers, ["partition_id", "msg_offset"], "left")))
+
+
 def _solve_block(block: pd.DataFrame, size: int, limit: int, block_rows: int) -> pd.DataFrame:
     """For each possible entry, the number of batches opened in the block and the entry into the next."""
     block = block.sort_values("no")

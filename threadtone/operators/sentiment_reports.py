@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.functions.posts import label_counts, site
+from threadtone.functions.text import WHOLE_TEXT, letter_tokens
 from threadtone.functions.times import HOUR, time_slot, utc_day, utc_hour
 from threadtone.operators.latest import latest_snapshots
 from threadtone.schemas import LABELS, NEGATIVE, NEUTRAL, POSITIVE, SENTIMENT_FIELDS
@@ -86,6 +87,31 @@ def top_posts(archive: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
+def trending_terms(archive: DataFrame, places: int = 20, min_posts: int = 5, prior_days: int = 7) -> DataFrame:
+    """Each day's words that rose most against the days before, with the sentiment of the posts that use them.
+
+    A term is a run of three or more ASCII letters in the whole title or text, and counts once per post. ``growth`` is
+    the day's posts over the earlier daily mean plus one, so a new word does not rise without bound.
+    """
+    tokens = letter_tokens(F.concat_ws(" ", "title", "text"), WHOLE_TEXT)
+    terms = F.explode(F.filter(F.array_distinct(tokens), lambda token: F.length(token) >= 3))
+    before = Window.partitionBy("term").orderBy(F.unix_date("day")).rangeBetween(-prior_days, -1)
+    ranking = Window.partitionBy("day").orderBy(F.desc("growth"), F.desc("posts"), "term")
+    net_sentiment = ((F.col("positive") - F.col("negative")) / F.col("posts")).alias("net_sentiment")
+    return (
+        latest_snapshots(archive, utc_day("created_at").alias("day"), "title", "text", "sentiment_label")
+        .withColumn("term", terms)
+        .groupBy("day", "term")
+        .agg(F.count("*").alias("posts"), *label_counts())
+        .withColumn("prior_posts", F.zeroifnull(F.sum("posts").over(before)))
+        .where(F.col("posts") >= min_posts)
+        .withColumn("growth", prior_days * F.col("posts") / (F.col("prior_posts") + prior_days))
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= places)
+        .select("day", "place", "term", "posts", "prior_posts", "growth", "positive", "negative", net_sentiment)
+    )
+
+
 def daily_volume(archive: DataFrame) -> DataFrame:
     """Per day of fetch and label: messages, distinct posts and means. Here every row counts."""
     return archive.groupBy(utc_day("fetched_at").alias("day"), "sentiment_label").agg(

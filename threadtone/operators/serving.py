@@ -14,7 +14,7 @@ from threadtone.operators.asof import asof_join
 from threadtone.operators.cache import POST_KEY_PREFIX, cache_key, is_live
 from threadtone.operators.skew import lookup
 from threadtone.operators.validation import read_members
-from threadtone.schemas import CACHE_FIELDS, SENTIMENT_FIELDS, STATS_FIELDS
+from threadtone.schemas import CACHE_FIELDS, POSITION_FIELDS, SENTIMENT_FIELDS, STATS_FIELDS
 
 MAX_TEXTS = 100
 
@@ -47,14 +47,25 @@ def answer_batch_predict(calls: DataFrame, scorer: Scorer, max_texts: int = MAX_
     return scorer.score_lists(checked, "texts")
 
 
+def _post_lookups(calls: DataFrame) -> DataFrame:
+    return calls.where(routes.POST.is_called()).drop("body").withColumn("post_id", routes.requested_post_id())
+
+
 def answer_post_lookups(calls: DataFrame, cache: DataFrame) -> DataFrame:
     """The calls that ask for a cached post, with its stored strings turned back into typed fields."""
-    lookups = (
-        calls.where(routes.POST.is_called())
-        .drop("body")
-        .withColumn("post_id", routes.requested_post_id())
-        .withColumn("cache_key", cache_key("post_id"))
-    )
+    lookups = _post_lookups(calls).withColumn("cache_key", cache_key("post_id"))
+    posts = cache.where(F.col("cache_key").startswith(POST_KEY_PREFIX))
+    return _typed_answers(lookup(lookups, posts, ["cache_key"], spread_by="call_id")).drop(*cache.columns)
+
+
+def answer_past_lookups(calls: DataFrame, writes: DataFrame) -> DataFrame:
+    """``answer_post_lookups`` from a log of cache writes: each call sees the last one at or before its own time."""
+    order = ["written_at", *POSITION_FIELDS]
+    matched = asof_join(_post_lookups(calls), writes, "write", key=["post_id"], at="received_at", order=order)
+    return _typed_answers(matched.select("*", "write.entry", "write.expires_at")).drop("write", "entry", "expires_at")
+
+
+def _typed_answers(lookups: DataFrame) -> DataFrame:
     fields = {name: F.col("entry")[name] for name in CACHE_FIELDS}
     fields |= {name: parse_integer(fields[name]) for name in ("score", "num_comments")}
     status = (
@@ -63,13 +74,7 @@ def answer_post_lookups(calls: DataFrame, cache: DataFrame) -> DataFrame:
         .when(reduce(lambda a, b: a | b, (value.isNull() for value in fields.values())), SERVER_ERROR)
         .otherwise(OK)
     )
-    posts = cache.where(F.col("cache_key").startswith(POST_KEY_PREFIX))
-    return (
-        lookup(lookups, posts, ["cache_key"], spread_by="call_id")
-        .withColumn("status_code", status)
-        .withColumns({name: _if_ok(value) for name, value in fields.items()})
-        .drop(*cache.columns)
-    )
+    return lookups.withColumn("status_code", status).withColumns({name: _if_ok(value) for name, value in fields.items()})
 
 
 def answer_stats(calls: DataFrame, stats_history: DataFrame) -> DataFrame:

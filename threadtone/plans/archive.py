@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.functions.times import DAY, EPOCH
-from threadtone.jobs.archive import compact, folder_summary, rescore
+from threadtone.jobs.archive import compact, folder_summary, repair, rescore
 from threadtone.operators import archive_health
 from threadtone.operators.latest import latest_time
 from threadtone.plans.scoring import subword_scorer
-from threadtone.schemas import SENTIMENT_FIELDS
+from threadtone.schemas import POST_FIELDS, SENTIMENT_FIELDS
 from threadtone.sources.archive import Archive, folder_date
 from threadtone.sources.storage import scratch_folder
 from threadtone.sources.tables import read_table
@@ -43,6 +43,15 @@ def archive_rescore_backfill(spark: SparkSession, data_dir: str, days: int = 7)
     return stored.withColumn("rescored", F.col("day") >= first_day)
 
 
+def archive_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the polled posts that never reached the archive, and show each id's outcome with its archived row."""
+    archive = _stored_archive(spark, data_dir)
+    landed = (read_table(spark, data_dir, name) for name in ("story_polls", "item_fetches"))
+    outcomes = repair(archive, *landed, subword_scorer(spark, data_dir), scratch_folder(spark, "repair"))
+    repaired = archive.read().where(F.col("run_id") < 0)
+    return outcomes.join(repaired.select(F.col("id").alias("item_id"), *POST_FIELDS, *SENTIMENT_FIELDS), "item_id", "left")
+
+
 def archive_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each batch repeats snapshots that an earlier batch wrote."""
     return archive_health.replayed_batches(read_table(spark, data_dir, "post_archive"))

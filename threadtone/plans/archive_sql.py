@@ -1,7 +1,8 @@
 """DuckDB statements of the results of ``archive``."""
 
+from threadtone.plans.ingestion_sql import ACCEPTED_ITEMS, UNARCHIVED_IDS
 from threadtone.plans.scoring_sql import SUBWORD_SCORES
-from threadtone.plans.shared_sql import POST_COLUMNS, day
+from threadtone.plans.shared_sql import POST_COLUMNS, SCORING_TEXT, day, subword_scored
 
 _DATED = f"select *, {day('written_at')} as written_on from post_archive"
 
@@ -44,3 +45,13 @@ from (select *, (epoch_us(fetched_at) - epoch_us(created_at)) / 1e6 as fetch_lag
              (epoch_us(written_at) - epoch_us(fetched_at)) / 1e6 as write_lag
       from ({_DATED}) qualify row_number() over (partition by id order by written_at, row_id) = 1)
 group by written_on"""
+
+_RECOVERABLE = f"""
+select *, {SCORING_TEXT} as input from ({ACCEPTED_ITEMS}) where id = item_id
+qualify row_number() over (partition by item_id order by fetched_at desc, fetch_id desc) = 1"""
+
+REPAIRED_IDS = f"""
+select item_id, case when fetch_id is not null then 'recovered' when attempts = 0 then 'not_fetched' else 'failed' end
+           as outcome,
+       fetch_id, {POST_COLUMNS}, sentiment_label, sentiment_score
+from ({UNARCHIVED_IDS}) left join ({subword_scored(_RECOVERABLE)}) using (item_id)"""

@@ -4,12 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.functions.times import EPOCH
+from threadtone.jobs.replay import rebuild_cache
 from threadtone.operators import cache
 from threadtone.operators.latest import latest_time
+from threadtone.operators.messages import header, offset_block
+from threadtone.operators.running import Running
+from threadtone.operators.skew import lookup
+from threadtone.plans.streams import SEND_ORDER, replay_into
+from threadtone.schemas import POSITION_FIELDS
 from threadtone.sources.batch_table import write_report
 from threadtone.sources.cache_store import CacheStore
-from threadtone.sources.storage import scratch_folder
+from threadtone.sources.storage import materialize, scratch_folder
 from threadtone.sources.tables import read_table
+from threadtone.sources.topics import FolderTopic
+from threadtone.streaming.caches import ExpiringCache
 
 
 def cache_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +54,21 @@ def cache_hit_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def cache_archive_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts on which the cache and the archive disagree."""
     return cache.inconsistencies(*(read_table(spark, data_dir, name) for name in ("cache_entries", "post_archive")))
+
+
+def cache_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the topic into a cache whose entries leave a day after their last write, and return all that is stored."""
+    job = replay_into(read_table(spark, data_dir, "post_messages", spread=True), SEND_ORDER, ExpiringCache)
+    return job.cache.read(with_ties=True).select("cache_key", "entry.*", "expires_at", *POSITION_FIELDS)
+
+
+def topic_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the cache through a keyed topic; list each message's place, and on a key's last the rebuilt entry."""
+    folder = scratch_folder(spark, "replay")
+    topic = FolderTopic(spark, f"{folder}/topic")
+    rebuilt = rebuild_cache(read_table(spark, data_dir, "post_archive"), topic, f"{folder}/consumer").read()
+    sent = topic.read().select(header("row_id"), F.col("msg_key").cast("string"), *POSITION_FIELDS)
+    position = Running("key_position", F.sum, F.lit(1), ["msg_key"], ["msg_offset"], offset_block(), total="messages")
+    placed = materialize(position.add_to(sent)).withColumn("cache_key", cache.cache_key("msg_key"))
+    cached = F.when(F.col("key_position") == F.col("messages"), F.col("entry")).alias("cached")
+    return lookup(placed, rebuilt, ["cache_key"], spread_by="row_id").select(*sent.columns, "key_position", cached)

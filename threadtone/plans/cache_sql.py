@@ -1,13 +1,15 @@
 """DuckDB statements of the results of ``cache``."""
 
 from threadtone.plans import shared_sql as sql
+from threadtone.plans.messages_sql import ACCEPTED_MESSAGES
 from threadtone.plans.shared_sql import POST_CALLS, POST_TYPE
 from threadtone.schemas import CACHE_FIELDS
 
+_ENTRY = f"""'hn:post:' || id as cache_key, title, author, score::varchar as score,
+    num_comments::varchar as num_comments, {POST_TYPE} as post_type, {sql.time_text("created_at", " ")} as created_at"""
+
 _LAST_WRITES = f"""
-select 'hn:post:' || id as cache_key, title, author, score::varchar as score, num_comments::varchar as num_comments,
-       {POST_TYPE} as post_type, {sql.time_text("created_at", " ")} as created_at,
-       written_at + interval 24 hour as expires_at
+select {_ENTRY}, written_at + interval 24 hour as expires_at
 from post_archive qualify row_number() over (partition by id order by written_at desc, row_id desc) = 1"""
 
 _ENTRIES = "select cache_key, entry.*, expires_at from cache_entries"
@@ -57,3 +59,13 @@ from (select cache_key, list_filter([{_DIFFERING}], lambda name: name is not nul
       from (select * from ({_ENTRIES}) where starts_with(cache_key, 'hn:post:')) cached
       full join ({_LAST_WRITES}) written using (cache_key))
 where problem is not null"""
+
+RETAINED_ENTRIES = f"""
+select {_ENTRY}, sent_at + interval 24 hour as expires_at, partition_id, msg_offset from ({ACCEPTED_MESSAGES})
+qualify row_number() over (partition by id order by sent_at desc, partition_id desc, msg_offset desc) = 1
+    and expires_at > max(sent_at) over ()"""
+
+REPLAYED_MESSAGES = f"""
+select row_id, id::varchar as msg_key, row_number() over (partition by id order by written_at, row_id) as key_position,
+       case when key_position = count(*) over (partition by id) then struct_pack({", ".join(CACHE_FIELDS)}) end as cached
+from (select row_id, id, written_at, {_ENTRY} from post_archive)"""

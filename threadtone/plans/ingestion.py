@@ -10,6 +10,7 @@ from threadtone.operators.messages import accepted_messages, header, parse_messa
 from threadtone.operators.repeats import suppress_repeats
 from threadtone.operators.sentiment_reports import daily_volume
 from threadtone.plans.scoring import lexicon_scorer
+from threadtone.plans.streams import replay_into
 from threadtone.schemas import POST_FIELDS
 from threadtone.sources.batch_table import write_report
 from threadtone.sources.storage import scratch_folder
@@ -17,6 +18,7 @@ from threadtone.sources.tables import read_table, table_path
 from threadtone.sources.topics import FolderTopic
 from threadtone.streaming.end_to_end import Settings, SourceToSentiment
 from threadtone.streaming.producer import ORIGIN_HEADERS, Producer
+from threadtone.streaming.retrying_producer import RetryingProducer
 
 
 def _landed(data_dir: str) -> tuple[str, str]:
@@ -33,6 +35,26 @@ def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fetch_retry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live producer, whose polls try an id until it is published, and list each id's tries and message."""
+    polled, fetched = (read_table(spark, data_dir, name) for name in ("story_polls", "item_fetches"))
+    events = polled.unionByName(fetched, allowMissingColumns=True).withColumn("at", F.coalesce("polled_at", "fetched_at"))
+    topic = FolderTopic(spark, scratch_folder(spark, "topic"))
+
+    def make_job(stream: DataFrame, output_dir: str) -> RetryingProducer:
+        parts = (stream.select(table.columns).dropna(how="all") for table in (polled, fetched))
+        return RetryingProducer(*parts, topic, output_dir)
+
+    producer = replay_into(events, ["at", "poll_id", "fetch_id"], make_job)
+    producer.finish()
+    key = ["feed_id", "item_id"]
+    sent = parse_messages(topic.read()).select(
+        *map(header, [*key, "fetch_id"]), F.col("msg_key").cast("string"), *POST_FIELDS
+    )
+    trying = (F.col(f"{which}_poll.poll_id").alias(f"{which}_poll_id") for which in ("first", "last"))
+    return producer.tries.read().select(*key, "tries", *trying, "published").join(sent, key, "left")
+
+
 def source_to_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run producer and consumer together, and sum up the resulting archive by day and label."""
     settings = Settings(*_landed(data_dir), scratch_folder(spark, "end-to-end"))

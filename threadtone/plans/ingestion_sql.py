@@ -26,14 +26,14 @@ select fetch_id, item_id, fetched_at, body, {json_integer("id")} as id, {json_in
        end as reason
 from (select *, {sql.json_object("body")} as doc from item_fetches)"""
 
-_ACCEPTED_ITEMS = f"select *, to_timestamp(seconds) as created_at from ({_PARSED_ITEMS}) where reason is null"
+ACCEPTED_ITEMS = f"select *, to_timestamp(seconds) as created_at from ({_PARSED_ITEMS}) where reason is null"
 
 _LISTINGS = """
 select * from (select poll_id, feed_id, polled_at, unnest(ids) as item_id, generate_subscripts(ids, 1) - 1 as place
                from story_polls)
 where item_id is not null"""
 
-ITEM_POSTS = f"select fetch_id, {POST_COLUMNS} from ({_ACCEPTED_ITEMS})"
+ITEM_POSTS = f"select fetch_id, {POST_COLUMNS} from ({ACCEPTED_ITEMS})"
 
 REJECTED_ITEMS = f"select fetch_id, item_id, reason, body from ({_PARSED_ITEMS}) where reason is not null"
 
@@ -61,7 +61,7 @@ from walk join polls using (feed_id, n)"""
 PUBLISHED_POSTS = f"""
 with taken as materialized (select feed_id, poll_id, unnest(taken_ids) as item_id from ({POLL_BACKLOG})),
 earliest as materialized (
-    select * from ({_ACCEPTED_ITEMS})
+    select * from ({ACCEPTED_ITEMS})
     qualify row_number() over (partition by item_id order by fetched_at, fetch_id) = 1)
 select feed_id, item_id, poll_id, id::varchar as msg_key, {POST_COLUMNS} from taken join earliest using (item_id)"""
 
@@ -101,3 +101,30 @@ from (select post_id, coalesce(listed, 0) as listed, coalesce(fetched, 0) as fet
           using (post_id)
       full join (select id as post_id, count(*) as published from ({ACCEPTED_MESSAGES}) group by all) using (post_id)
       full join (select id as post_id, count(*) as archived from post_archive group by all) using (post_id))"""
+
+RETRIED_IDS = f"""
+with recursive posts as materialized ({ACCEPTED_ITEMS}),
+fetched as materialized (
+    select poll_id, list(distinct item_id) as available
+    from ({_LISTINGS}) join (select item_id, min(fetched_at) as since from posts group by item_id) using (item_id)
+    where since < polled_at + interval 30 second group by poll_id),
+polls as materialized (
+    select poll_id, feed_id, polled_at, row_number() over (partition by feed_id order by polled_at, poll_id) as n,
+           coalesce(list_filter(ids, lambda item, i: item is not null and list_position(ids, item) = i), []) as items,
+           coalesce(available, []) as available
+    from story_polls left join fetched using (poll_id)),
+walk (feed_id, n, tried, available, sent_before) as (
+    select distinct feed_id, 0::bigint, []::bigint[], []::bigint[], []::bigint[] from polls
+    union all
+    select polls.feed_id, polls.n, list_filter(items, lambda item: not list_contains(sent, item))[1:50], available, sent
+    from (select feed_id, n, sent_before || list_intersect(tried, available) as sent from walk) earlier
+    join polls on polls.feed_id = earlier.feed_id and polls.n = earlier.n + 1),
+tries as materialized (
+    select feed_id, item_id, count(*) as tries, arg_min(poll_id, n) as first_poll_id,
+           arg_max(poll_id, n) as last_poll_id, max(polled_at) + interval 30 second as deadline
+    from (select feed_id, n, poll_id, polled_at, unnest(tried) as item_id from walk join polls using (feed_id, n))
+    group by feed_id, item_id)
+select feed_id, tries.item_id, tries, first_poll_id, last_poll_id, fetch_id is not null as published, fetch_id,
+       id::varchar as msg_key, {POST_COLUMNS}
+from tries left join posts on posts.item_id = tries.item_id and fetched_at < deadline
+qualify row_number() over (partition by feed_id, tries.item_id order by fetched_at desc, fetch_id desc) = 1"""

@@ -24,3 +24,8 @@ def site_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_posts_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten highest-scoring positive and negative posts."""
     return sentiment_reports.top_posts(read_table(spark, data_dir, "post_archive"))
+
+
+def trending_term_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's twenty words that rose most against the week before, with the sentiment of their posts."""
+    return sentiment_reports.trending_terms(read_table(spark, data_dir, "post_archive"))

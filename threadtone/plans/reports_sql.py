@@ -37,3 +37,18 @@ select {day("created_at")} as day, sentiment_label,
            as place,
        id, title, score, sentiment_score
 from ({LATEST_SNAPSHOTS}) where sentiment_label <> 'NEUTRAL' qualify place <= 10"""
+
+TRENDING_TERMS = f"""
+with counts as materialized (
+    select day, term, count(*) as posts, {LABEL_COUNTS}
+    from (select distinct id, {day("created_at")} as day, sentiment_label,
+                 lower(unnest(regexp_extract_all(concat_ws(' ', title, text), '[A-Za-z]{{3,}}'))) as term
+          from ({LATEST_SNAPSHOTS}))
+    group by day, term),
+compared as (
+    select today.*, coalesce(sum(earlier.posts), 0)::bigint as prior_posts
+    from counts today left join counts earlier on earlier.term = today.term and today.day - earlier.day between 1 and 7
+    where today.posts >= 5 group by all)
+select day, row_number() over (partition by day order by growth desc, posts desc, term)::int as place, term, posts,
+       prior_posts, growth, positive, negative, (positive - negative) / posts as net_sentiment
+from (select *, 7 * posts / (prior_posts + 7) as growth from compared) qualify place <= 20"""

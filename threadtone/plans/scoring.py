@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.functions.posts import scoring_text
+from threadtone.jobs.training import evaluate_scorers
 from threadtone.models.lexicon import LexiconScorer
 from threadtone.models.scorer import Scorer
 from threadtone.models.subword import SubwordScorer
 from threadtone.operators import scoring
 from threadtone.schemas import SENTIMENT_FIELDS
+from threadtone.sources.storage import scratch_folder
 from threadtone.sources.tables import read_table
 
 
@@ -55,3 +57,10 @@ def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the word list and the sub-word model agree with the stored labels."""
     scorers = [lexicon_scorer(spark, data_dir), subword_scorer(spark, data_dir)]
     return scoring.scorer_agreement(read_table(spark, data_dir, "post_archive"), scorers)
+
+
+def model_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, ranking quality and calibration of both ready-made scorers on hand-given labels."""
+    scorers = [lexicon_scorer(spark, data_dir), subword_scorer(spark, data_dir)]
+    texts = read_table(spark, data_dir, "labeled_texts", spread=True)
+    return evaluate_scorers(texts, scorers, scratch_folder(spark, "evaluation"))

@@ -31,3 +31,27 @@ select scorer, stored_label, sentiment_label as new_label, count(*) as posts,
 from (select 'lexicon' as scorer, * from ({sql.lexicon_scored(_LATEST_INPUTS)})
       union all select 'subword', * from ({sql.subword_scored(_LATEST_INPUTS)}))
 group by scorer, stored_label, sentiment_label"""
+
+_HAND_LABELLED = "select label, coalesce(text, '') as input from labeled_texts where label in ('POSITIVE', 'NEGATIVE')"
+
+SCORER_EVALUATION = f"""
+with judged as materialized (
+    select *, (sentiment_label = label)::int as hit,
+           if(sentiment_label = 'NEGATIVE', -sentiment_score, sentiment_score) as leaning
+    from (select 'lexicon' as scorer, * from ({sql.lexicon_scored(_HAND_LABELLED)})
+          union all select 'subword', * from ({sql.subword_scored(_HAND_LABELLED)})))
+select scorer, label, texts, neutral, label_recall, label_precision, accuracy, auc, calibration_error
+from (select scorer, label, count(*) as texts, count(*) filter (sentiment_label = 'NEUTRAL') as neutral,
+             avg(hit) as label_recall
+      from judged group by all)
+left join (select scorer, sentiment_label as label, avg(hit) as label_precision from judged group by all)
+    using (scorer, label)
+join (select scorer, avg(hit) as accuracy from judged group by all) using (scorer)
+left join (select scorer, avg((sign(good.leaning - bad.leaning) + 1) / 2) as auc
+           from judged good join judged bad using (scorer)
+           where good.label = 'POSITIVE' and bad.label = 'NEGATIVE' group by all) using (scorer)
+left join (select scorer, sum(size * gap) / sum(size) as calibration_error
+           from (select scorer, least(round(sentiment_score * 10000)::int // 1000, 9), count(*) as size,
+                        abs(avg(hit) - avg(sentiment_score)) as gap
+                 from judged where sentiment_label <> 'NEUTRAL' group by all)
+           group by all) using (scorer)"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtone.jobs.serving import serve
+from threadtone.jobs.serving import ServingStores, serve
 from threadtone.operators import serving
 from threadtone.operators.cache import stats_history
 from threadtone.plans.scoring import lexicon_scorer
@@ -54,3 +54,10 @@ def stats_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stats record that was current at every call for it."""
     history = stats_history(read_table(spark, data_dir, "post_archive"))
     return serving.answer_stats(read_table(spark, data_dir, "api_calls"), history).drop(*_REQUEST)
+
+
+def consume_serve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the topic into cache writes and stats records, and answer post and stats calls from those alone."""
+    stores = ServingStores(spark, scratch_folder(spark, "stores"))
+    stores.consume(read_table(spark, data_dir, "post_messages", spread=True))
+    return stores.answer(read_table(spark, data_dir, "api_calls"))

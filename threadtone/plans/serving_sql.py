@@ -2,7 +2,8 @@
 
 from threadtone.plans import shared_sql as sql
 from threadtone.plans.cache_sql import STATS_HISTORY
-from threadtone.plans.shared_sql import IS_POST_PATH, POST_CALLS
+from threadtone.plans.messages_sql import ACCEPTED_MESSAGES, MICROBATCHES
+from threadtone.plans.shared_sql import IS_POST_PATH, POST_CALLS, POST_TYPE
 
 _POSTED = f"select *, {sql.json_object('body')} as doc from api_calls where method = 'POST'"
 
@@ -77,3 +78,28 @@ left join (select call_id, status_code as answer, 1 as texts from ({SINGLE_PREDI
            union all select call_id, status_code, text_count from ({BATCH_PREDICTIONS})
            union all select call_id, status_code, 0 from ({POST_ANSWERS})
            union all select call_id, status_code, 0 from ({STATS_ANSWERS})) using (call_id)"""
+
+ANSWERS_FROM_TOPIC = f"""
+with batches as materialized ({MICROBATCHES}),
+writes as materialized (
+    select *, max(sent_at) over (partition by partition_id, batch_no) as written_at
+    from ({ACCEPTED_MESSAGES}) join batches using (partition_id) where msg_offset between first_offset and last_offset),
+records as materialized (
+    select *, (select count(distinct id) from writes
+               where written_at <= last_batch_time and written_at + interval 24 hour > last_batch_time)
+                  as total_posts_cached
+    from (select partition_id, batch_no, count(*) as last_batch_size, max(written_at) as last_batch_time,
+                 {sql.rounded_ratio("sum(score)", "count(*)", 2)} as avg_score
+          from writes group by partition_id, batch_no))
+(select call_id, 'post' as route, case when post_id is null then 422 when id is null then 404 else 200 end as status_code,
+        post_id, title, author, score, num_comments, case when id is not null then {POST_TYPE} end as post_type,
+        {sql.time_text("created_at", " ")} as created_at
+ from ({POST_CALLS})
+ left join writes on id = post_id and written_at <= received_at and written_at + interval 24 hour > received_at
+ qualify row_number() over (partition by call_id order by written_at desc, partition_id desc, msg_offset desc) = 1)
+union all by name
+(select call_id, 'stats' as route, if(batch_no is null, 404, 200) as status_code, last_batch_size, last_batch_time,
+        avg_score, total_posts_cached
+ from api_calls left join records on last_batch_time <= received_at
+ where method = 'GET' and path = '/api/v1/stats'
+ qualify row_number() over (partition by call_id order by last_batch_time desc, partition_id desc, batch_no desc) = 1)"""
