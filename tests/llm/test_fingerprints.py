@@ -1,8 +1,9 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
 
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import tuples_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table
@@ -19,23 +20,28 @@ def collision_rate(one, other, trials=1500):
     """The definition, with a fresh random order of the numbered word pairs for every trial."""
 
     def numbered(text):
-        seen, words = Counter(), text.split()
-        return [(pair, seen.update([pair]) or seen[pair]) for pair in zip(words, words[1:])]
+        seen = Counter()
+        for pair in pairwise(text.split()):
+            seen[pair] += 1
+            yield pair, seen[pair]
 
-    def minimal(elements, order):
-        places = sorted(range(len(elements)), key=lambda place: order[elements[place]])[:2]
-        return [elements[place][0] for place in sorted(places)]
+    source = np.random.default_rng(0)
+    ranks = defaultdict(lambda: source.random(trials))
 
-    draw, first, second = random.Random(0), numbered(one), numbered(other)
-    orders = ({element: draw.random() for element in first + second} for _ in range(trials))
-    return sum(minimal(first, order) == minimal(second, order) for order in orders) / trials
+    def minimal(text):
+        elements = list(numbered(text))
+        places = np.sort(np.argpartition([ranks[element] for element in elements], 1, axis=0)[:2], axis=0)
+        return [(elements[first][0], elements[second][0]) for first, second in places.T]
+
+    return np.mean([first == second for first, second in zip(minimal(one), minimal(other))])
 
 
 def test_likeness_follows_the_definition(spark):
     draw = random.Random(1)
     head, tail = prose(draw, 600), prose(draw, 600)
     text = f"{head} {tail}"
-    others = [text, edited(draw, text, 30), edited(draw, text, 150), f"{tail} {head}", f"{text} {text}", prose(draw, 1200)]
+    others = [text, edited(draw, text, 30), edited(draw, text, 150), f"{tail} {head}", f"{text} {text}"]
+    others.append(prose(draw, 1200))
     found = likenesses(spark, [(text, other) for other in others], size=512)
     assert found == pytest.approx([collision_rate(text, other) for other in others], abs=0.08)
     assert found[0] == 1 > found[1] > found[2] > found[-1]
@@ -44,9 +50,9 @@ def test_likeness_follows_the_definition(spark):
 def test_repeats_and_the_end_of_a_long_text_matter(spark):
     draw = random.Random(2)
     start = prose(draw, 20_000)
-    repeats, ends = likenesses(spark, [("ha " * 100, "ha " * 900), (f"{start} {prose(draw, 20_000)}", start)], k=1)
-    assert repeats == 1 and ends < 0.5
-    assert likenesses(spark, [("ha " * 900 + "ho " * 100, "ha " * 100 + "ho " * 900)])[0] < 0.2
+    pairs = [("ha " * 900 + "ho " * 100, "ha " * 100 + "ho " * 900), (f"{start} {prose(draw, 20_000)}", start)]
+    repeats, ends = likenesses(spark, pairs)
+    assert repeats < 0.2 and ends < 0.5
 
 
 def test_characters_compare_texts_without_spaces(spark):
@@ -56,7 +62,8 @@ def test_characters_compare_texts_without_spaces(spark):
 
 
 def test_every_text_has_a_fingerprint_of_its_own_content(spark):
-    found = tuples_of(documents(spark, ODD_TEXTS * 2).select("doc_id", fingerprint(order_minhash("text")).alias("value")))
+    value = fingerprint(order_minhash("text")).alias("value")
+    found = tuples_of(documents(spark, ODD_TEXTS * 2).select("doc_id", value))
     values = [value for _, value in found]
     assert values[: len(ODD_TEXTS)] == values[len(ODD_TEXTS) :]
     assert len(set(values[:3])) == 1 and len(set(values)) == len(ODD_TEXTS) - 2

@@ -37,7 +37,8 @@ def test_unseen_texts_get_their_language_whatever_their_case_and_signs(spark, mo
 
 def test_the_whole_text_decides_and_a_draw_is_rejected(spark, model):
     draw = random.Random(3)
-    texts = [f"{prose(draw, north, 'north')} {prose(draw, south, 'south')}" for north, south in [(3000, 9000), (2300, 2000)]]
+    sizes = [(3000, 9000), (2300, 2000)]
+    texts = [f"{prose(draw, north, 'north')} {prose(draw, south, 'south')}" for north, south in sizes]
     late, even = verdicts(spark, model, texts, min_margin=0.05)
     assert (late["lang"], late["rejected"], even["rejected"]) == ("south", False, True)
 

@@ -24,9 +24,10 @@ def smallest_reachable(nodes, edges):
 
 def compare_all_pairs(texts, width):
     words = list(map(words_of, texts))
-    sets = [{tuple(one[start : start + width]) for start in range(max(len(one) - width + 1, bool(one)))} for one in words]
+    sets = [{tuple(one[at : at + width]) for at in range(max(len(one) - width + 1, bool(one)))} for one in words]
     pairs = combinations(enumerate(sets), 2)
-    first = smallest_reachable(range(len(sets)), ((i, j) for (i, a), (j, b) in pairs if a and 5 * len(a & b) >= 4 * len(a | b)))
+    links = [(i, j) for (i, a), (j, b) in pairs if a and 5 * len(a & b) >= 4 * len(a | b)]
+    first = smallest_reachable(range(len(sets)), links)
     return [(doc_id, len(one), first[doc_id], first[doc_id] == doc_id) for doc_id, one in enumerate(sets)]
 
 
@@ -38,7 +39,8 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
         texts += [base, base.upper(), *(edited(draw, base, draw.randrange(size // 20 + 2)) for _ in range(12))]
     chain = prose(draw, 400).split()
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 9)]
-    texts += [" ".join(f"{name}{number}" for number in range(size + 3)) for name, size in zip("aabb", [80, 100, 79, 100])]
+    for name, shingles in zip("aabb", [80, 100, 79, 100]):
+        texts.append(" ".join(f"{name}{number}" for number in range(shingles + 3)))
     draw.shuffle(texts)
     found = find_near_duplicates(documents(spark, texts), Similarity(shingle_words=4))
     assert tuples_of(found.classes()) == compare_all_pairs(texts, 4)
@@ -56,7 +58,7 @@ def test_crowded_buckets_lose_no_link(spark):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
-    rows = [(5, "a b"), (5, "a b"), (7, "A  B"), (None, "a b"), (7, "c"), (None, "d"), (None, "d"), (8, None), (9, None)]
+    rows = [(5, "a b"), (5, "a b"), (7, "A  B"), (None, "a b"), (7, "c"), *[(None, "d")] * 2, (8, None), (9, None)]
     docs = documents(spark, rows).withColumns({name: F.lit("mine") for name in ("digest", "group", "_group", "node")})
     kept = find_near_duplicates(docs).keep_first(docs)
     assert kept.columns == docs.columns
@@ -78,7 +80,8 @@ def test_components_of_a_long_path_and_a_large_star(spark, hot_keys):
 @pytest.mark.parametrize("size", [3, 30, 3000])
 def test_sketches_fill_and_concentrate_at_least_as_independent_minima_do(size):
     elements = np.random.default_rng(size).integers(2**63, size=(300, size * 4 // 3), dtype=np.uint64)
-    one, other = (similarity_sketches(Sets(part.ravel(), np.full(300, size)), 64) for part in (elements[:, :size], elements[:, -size:]))
+    halves = elements[:, :size], elements[:, -size:]
+    one, other = (similarity_sketches(Sets(part.ravel(), np.full(300, size)), 64) for part in halves)
     agreement = (one == other).mean(axis=1)
     assert one.max() < 2**64 - 1
     assert agreement.mean() == pytest.approx(0.5, abs=0.015) and agreement.std() < 1.1 * (0.25 / 64) ** 0.5

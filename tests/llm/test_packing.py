@@ -16,7 +16,8 @@ DEFINITION = "byte_bpe_50k.json"
 
 def count_sequences(packed, capacity):
     """The number of sequences, each of which must be gapless and fit."""
-    sequences = [list(rows) for _, rows in groupby(tuples_of(packed, "sequence_id", "offset", "length"), lambda row: row[0])]
+    placed = tuples_of(packed, "sequence_id", "offset", "length")
+    sequences = [list(rows) for _, rows in groupby(placed, lambda row: row[0])]
     for pieces in sequences:
         *offsets, end = accumulate((length for _, _, length in pieces), initial=0)
         assert [offset for _, offset, _ in pieces] == offsets and end <= capacity
@@ -42,7 +43,8 @@ def test_sequences_hold_every_id_of_every_row_once(spark):
         ends = range((len(ids) - 1) % 64 + 1, len(ids) + 1, 64)
         expected.update((doc_id, n, max(end - 64, 0), tuple(ids[max(end - 64, 0) : end])) for n, end in enumerate(ends))
     pieces = rows_of(packed)
-    assert Counter((p["doc_id"], p["piece"], p["start"], tuple(np.frombuffer(p["ids"], "<u4"))) for p in pieces) == expected
+    found = Counter((p["doc_id"], p["piece"], p["start"], tuple(np.frombuffer(p["ids"], "<u4"))) for p in pieces)
+    assert found == expected
     assert count_sequences(packed, 64) == lower_bound(np.array([piece["length"] for piece in pieces]), 64)
     sequences = {row["sequence_id"]: row["ids"] for row in rows_of(assemble_sequences(packed))}
     assert all(sequences[p["sequence_id"]][4 * p["offset"] :][: 4 * p["length"]] == p["ids"] for p in pieces)
@@ -58,7 +60,8 @@ def test_islands_with_migration_beat_their_founders(spark):
 def test_other_columns_survive_and_misfits_get_no_place(spark):
     rows = [(5, "a", 9, 9), (5, "a", 9, 9), (None, "b", 9, 9), (0, "c", 9, 9), (11, "d", 9, 9)]
     packed = pack(table(spark, rows, "length int, _row string, row int, offset int"), 10)
-    assert tuples_of(packed, "_row", "row", "offset") == [("a", 9, 0), ("a", 9, 5), *((name, 9, None) for name in "bcd")]
+    misfits = [(name, 9, None) for name in "bcd"]
+    assert tuples_of(packed, "_row", "row", "offset") == [("a", 9, 0), ("a", 9, 5), *misfits]
 
 
 def test_an_empty_table_has_no_sequences(spark):
@@ -77,5 +80,6 @@ def test_an_island_finds_the_optimum_of_a_small_problem(seed):
 
 def test_crossover_injects_a_whole_full_bin():
     lengths = np.array([5, 4, 4, 3, 2, 2])
-    child = Island(lengths, 10, np.random.default_rng(0)).cross(np.array([0, 0, 1, 1, 1, 2]), np.array([0, 1, 1, 0, 0, 1]))
+    receiver, donor = np.array([0, 0, 1, 1, 1, 2]), np.array([0, 1, 1, 0, 0, 1])
+    child = Island(lengths, 10, np.random.default_rng(0)).cross(receiver, donor)
     assert np.bincount(child, lengths).tolist() == [10, 10]

@@ -35,7 +35,8 @@ def test_shards_are_even_although_one_text_is_a_third_of_the_corpus(spark):
 def test_shards_and_slots_ascend_with_a_clustered_key(spark):
     keys = [None, -(2**63), 2**63 - 1, *range(1000, 1597), *(2**power for power in range(11, 51))]
     rows = table(spark, [(key,) for key in keys], "key long")
-    placed = tuples_of(assign_shards(rows, 8, F.col("key"), F.lit(1), tolerance=0, ties=["key"]), "key", "shard", "slot")
+    sharded = assign_shards(rows, 8, F.col("key"), F.lit(1), tolerance=0, ties=["key"])
+    placed = tuples_of(sharded, "key", "shard", "slot")
     assert [place for _, *place in placed] == [[shard, slot] for shard in range(8) for slot in range(80)]
 
 

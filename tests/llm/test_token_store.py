@@ -31,7 +31,10 @@ def test_ids_come_back_whole_and_in_stretches(spark, tmp_path, encoding, stored_
 
     ids = library_ids(DEFINITION, texts, 1)
     starts = accumulate(map(len, ids), initial=0)
-    expected = [(3 * n - 50, start, len(one), one, zlib.crc32(np.array(one, "<u4"))) for n, (start, one) in enumerate(zip(starts, ids))]
+    expected = [
+        (3 * number - 50, start, len(one), one, zlib.crc32(np.array(one, "<u4")))
+        for number, (start, one) in enumerate(zip(starts, ids))
+    ]
     assert tuples_of(store.documents().withColumn("crc", ids_crc32("ids"))) == expected
     stream = list(chain.from_iterable(ids))
     for start, end in [(0, 1), (5000, 5003), (777, len(stream) - 9), (len(stream) - 2, len(stream) + 5), (9, 9)]:

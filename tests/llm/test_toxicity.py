@@ -23,7 +23,8 @@ def made_up_example(draw):
 
 
 def scores(spark, model, texts):
-    return [score for _, score in tuples_of(documents(spark, texts).select("doc_id", model.score("text").alias("score")))]
+    scored = documents(spark, texts).select("doc_id", model.score("text").alias("score"))
+    return [score for _, score in tuples_of(scored)]
 
 
 @pytest.fixture(scope="module")

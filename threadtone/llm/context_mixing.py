@@ -88,7 +88,8 @@ def _predictors(counts: DataFrame, segments: int) -> np.ndarray:
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             dense = (_add(row, np.zeros(_SEGMENT_SLOTS * 16, np.int64)).reshape(-1, 16) for row in batch.to_pylist())
-            yield pa.record_batch({"segment": batch["segment"], "table": [predictors_of(one).tobytes() for one in dense]})
+            tables = [predictors_of(one).tobytes() for one in dense]
+            yield pa.record_batch({"segment": batch["segment"], "table": tables})
 
     table = np.zeros((segments, _SEGMENT_SLOTS * 16), np.int8)
     for segment, content in counts.mapInArrow(convert, "segment long, table binary").collect():
@@ -106,9 +107,10 @@ def _train_mixer(texts: DataFrame, predictors: np.ndarray) -> Mixer:
         yield pa.record_batch({"parameters": [mixer.parameters().tobytes()]})
 
     dealt = texts.withColumn("learner", F.pmod(F.hash("text"), F.lit(_LEARNERS)))
-    learned = sorted(map_groups(dealt, "learner", learn, "parameters binary", [F.xxhash64("text")], _LEARNERS).collect())
+    rows = map_groups(dealt, "learner", learn, "parameters binary", [F.xxhash64("text")], _LEARNERS).collect()
+    learned = [np.frombuffer(row.parameters, np.float32) for row in sorted(rows)]
     shared.unpersist()
-    return Mixer.of(np.mean([np.frombuffer(row.parameters, np.float32) for row in learned], axis=0) if learned else None)
+    return Mixer.of(np.mean(learned, axis=0) if learned else None)
 
 
 def _sparse(segment: int, counts: np.ndarray) -> pa.RecordBatch:

@@ -36,7 +36,8 @@ def order_minhash(text: Column | str, k: int = 2, tuple_size: int = 2, size: int
     def signature(kmers: Column) -> Column:
         def coordinates(ring: Column) -> Column:
             starts = F.transform(origins, lambda origin: count_below(ring, origin))
-            return F.transform(starts, lambda start, index: F.hash(index, _in_text_order(kmers, ring, start, tuple_size)))
+            tuples = F.transform(starts, lambda start: _in_text_order(kmers, ring, start, tuple_size))
+            return F.transform(tuples, lambda chosen, index: F.hash(index, chosen))
 
         return let(_ring(kmers), coordinates)
 

@@ -27,7 +27,7 @@ class SideTable:
         return cls(stored, stored.count())
 
     def join_to(self, large: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-        """Join by broadcast while this table is small. Beyond that, hot keys of ``large`` are salted by ``spread_by``."""
+        """Join by broadcast while this table is small, and else with hot keys salted by ``spread_by``."""
         if self.size <= MAX_BROADCAST_ROWS:
             return large.join(F.broadcast(self.rows), key, how)
         return lookup(large, self.rows, [key], spread_by, how)

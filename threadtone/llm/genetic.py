@@ -19,7 +19,7 @@ class Island:
         self.fewest_bins = lower_bound(lengths, capacity)
 
     def founders(self, size: int) -> list[np.ndarray]:
-        """Best-fit decreasing, which no later packing is worse than, and packings around bins that are filled exactly."""
+        """Best-fit decreasing, which the result is thus never worse than, and packings around exactly full bins."""
         population = [self.best_fit(np.full(len(self._lengths), -1))]
         while len(population) < size and not self.is_optimal(population[-1]):
             population.append(self.best_fit(self._exact_bins()))
@@ -117,7 +117,7 @@ class Island:
 
 
 def lower_bound(lengths: np.ndarray, capacity: int) -> int:
-    """The bound L2 of Martello and Toth: an item that leaves less room than ``k`` wastes it for items of ``k`` or more."""
+    """The bound L2 of Martello and Toth: room of less than ``k`` is of no use to items of ``k`` or more."""
     counts = np.bincount(lengths, minlength=capacity + 1)
     items, tokens = np.cumsum(counts), np.cumsum(counts * np.arange(capacity + 1))
     k = np.arange(1, capacity // 2 + 1)

@@ -27,7 +27,7 @@ class Margin:
     """One way of dividing documents into levels, with the share of tokens that each level should get.
 
     ``weights`` are relative, and a level that they do not name gets nothing. Without them a level weighs its own
-    tokens to the power ``exponent``: 1 keeps the shares as they are and 0 makes them equal. Null is the level ``unknown``.
+    tokens to the power ``exponent``: 1 keeps the shares and 0 makes them equal. Null is the level ``unknown``.
     """
 
     level: Column | str
@@ -56,7 +56,7 @@ class Mixture:
     error: float
 
     def draw(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """Add each document's ``rate`` and the ``copies`` of it that the sample holds, replacing columns of these names.
+        """Add or replace two columns: each document's ``rate``, and the ``copies`` of it that the sample holds.
 
         The draw depends only on ``doc_id`` and ``seed``, so repeated rows share their fate, and a higher rate keeps all
         that a lower one kept. A row without an id is drawn by its text. A combination not seen in raking has rate 0.
@@ -83,9 +83,8 @@ def word_count(text: Column | str = "text") -> Column:
 
 def keyword_topic(text: Column | str, keywords: Mapping[str, Sequence[str]], default: str) -> Column:
     """The first topic one of whose ``keywords`` stands in the text, for corpora that come without topics."""
-    found = (
-        F.when(reduce(or_, (F.contains(text, F.lit(word)) for word in words)), topic) for topic, words in keywords.items()
-    )
+    hits = {topic: [F.contains(text, F.lit(word)) for word in words] for topic, words in keywords.items()}
+    found = (F.when(reduce(or_, conditions), topic) for topic, conditions in hits.items())
     return F.coalesce(*found, F.lit(default))
 
 
@@ -132,7 +131,9 @@ def _per_level(cells: DataFrame, value: Column, name: str) -> DataFrame:
     return spread.groupBy("margin", "level").agg(F.sum(name).alias(name))
 
 
-def _targets(cells: DataFrame, margins: Sequence[Margin], token_share: float, max_rate: float) -> tuple[DataFrame, float]:
+def _targets(
+    cells: DataFrame, margins: Sequence[Margin], token_share: float, max_rate: float
+) -> tuple[DataFrame, float]:
     """The ``target`` tokens of each ``margin`` and ``level``, and their sum, which is the same for every margin.
 
     Levels are filled like vessels, each in proportion to its weight until it runs out of tokens.
@@ -148,7 +149,7 @@ def _targets(cells: DataFrame, margins: Sequence[Margin], token_share: float, ma
         wanted = weight * F.get(F.lit(heights), margin)
         target = F.least(wanted, supply)
         filled = levels.groupBy("margin").agg(F.sum(target), F.sum(F.when(wanted < supply, weight))).collect()
-        rises = {index: (budget - given) / room for index, given, room in filled if room and given < budget * (1 - 1e-9)}
+        rises = {at: (budget - given) / room for at, given, room in filled if room and given < budget * (1 - 1e-9)}
         if not rises:
             return levels.select("margin", "level", "weight", target.alias("target")), budget
         heights = [height + rises.get(index, 0.0) for index, height in enumerate(heights)]

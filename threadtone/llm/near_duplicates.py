@@ -46,7 +46,7 @@ class Similarity:
 
 @dataclass(frozen=True)
 class NearDuplicates:
-    """The groups of a table. ``grouped`` names the ``group`` and ``component_id`` of each ``digest`` that has company."""
+    """The groups of a table. ``grouped`` has the ``group`` and ``component_id`` of each ``digest`` with company."""
 
     rows: DataFrame
     grouped: SideTable
@@ -54,16 +54,16 @@ class NearDuplicates:
     def classes(self) -> DataFrame:
         """Per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable) and ``kept``."""
         component_id = F.coalesce("component_id", "doc_id")
-        return self.grouped.join_to(self.rows, "digest", "doc_id", "left").select(
-            "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
-        )
+        kept = component_id.eqNullSafe(F.col("doc_id"))
+        joined = self.grouped.join_to(self.rows, "digest", "doc_id", "left")
+        return joined.select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
 
     def keep_first(self, docs: DataFrame) -> DataFrame:
         """The table that was searched, with exactly one row of each group, even if that row is repeated."""
         digest, group, first = unused_names(docs, "digest", "group", "first")
         named = SideTable(self.grouped.rows.toDF(digest, group, first), self.grouped.size)
         marked = named.join_to(docs.withColumn(digest, _digest()), digest, "doc_id", "left")
-        firsts = marked.where(F.col(group).isNotNull() & F.col(first).eqNullSafe(F.col("doc_id"))).dropDuplicates([group])
+        firsts = marked.where(F.isnotnull(group) & F.col(first).eqNullSafe(F.col("doc_id"))).dropDuplicates([group])
         return marked.where(F.col(group).isNull()).unionByName(firsts).drop(digest, group, first)
 
 
@@ -109,7 +109,7 @@ def _sketch(similarity: Similarity) -> Column:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """``bucket``, its ``first`` node, ``node`` and ``weight``, for one of the buckets with each set of several members."""
+    """``bucket``, its ``first`` node, ``node`` and ``weight``. Of buckets with the same members, one is enough."""
     entries = nodes.select("node", "weight", F.explode("buckets").alias("bucket"))
     shared = (
         entries.groupBy("bucket")
@@ -182,10 +182,11 @@ class _Verifier:
             "high": main_blocks + other_blocks - 1,
         }
         is_one_tile = F.col("total") <= 2 * self.similarity.block_bytes
-        return members.select("node", "bucket", *(F.when(is_one_tile, 0).otherwise(seat[name]).alias(name) for name in seat))
+        seats = (F.when(is_one_tile, 0).otherwise(value).alias(name) for name, value in seat.items())
+        return members.select("node", "bucket", *seats)
 
     def _links(self, seats: SideTable) -> DataFrame:
-        """Verified links. A seat sends its ``node`` to the tiles of its ``block`` with each from ``low`` to ``high``."""
+        """Verified links. A seat sends its ``node`` where its ``block`` meets each from ``low`` to ``high``."""
         similarity = self.similarity
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,8 +197,10 @@ class _Verifier:
                 yield pa.record_batch({"one": one, "other": other})
 
         tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
-        seated = seats.join_to(self.candidates, "node", "node").withColumn("partner", F.explode(F.sequence("low", "high")))
-        return map_groups(seated.select(tile.alias("tile"), "node", "text"), "tile", verify, "one long, other long", ["node"])
+        partners = F.explode(F.sequence("low", "high"))
+        seated = seats.join_to(self.candidates, "node", "node").withColumn("partner", partners)
+        tiles = seated.select(tile.alias("tile"), "node", "text")
+        return map_groups(tiles, "tile", verify, "one long, other long", ["node"])
 
     def _thin_out(self, crowd: DataFrame) -> DataFrame:
         """Drop the members that cannot link with another side, and unite those that cannot link with each other.
@@ -212,7 +215,8 @@ class _Verifier:
             return lists(sets.elements.view(np.int64), sets.sizes)
 
         texts = SideTable.store(crowd.select("node", "side").distinct()).join_to(self.candidates, "node", "node")
-        shingles = texts.select("node", "side", F.explode_outer(map_text("text", hashes, "array<long>")).alias("shingle"))
+        each = F.explode_outer(map_text("text", hashes, "array<long>"))
+        shingles = texts.select("node", "side", each.alias("shingle"))
         contested = shingles.groupBy("shingle").agg((F.min("side") != F.max("side")).alias("shared")).where("shared")
         allowance, used = (100 - percent) * F.count("shared"), percent * F.count_if(F.isnull("shared"))
         able = (

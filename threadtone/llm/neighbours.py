@@ -31,7 +31,7 @@ _FOUND = "query_id long, vec_id long, score double, cell long"
 
 @dataclass(frozen=True, eq=False)
 class MultiIndex:
-    """Every usable vector as an entry (``vec_id``, ``vector``, ``cell``), with the quantizer and the size of each cell."""
+    """Every usable vector as an entry (``vec_id``, ``vector``, ``cell``), the quantizer and each cell's size."""
 
     entries: DataFrame
     dimensions: int
@@ -108,7 +108,8 @@ class MultiIndex:
             for batch in batches:
                 for row, unit in enumerate(_units(_matrix(batch["vector"], dimensions))):
                     slabs, cells = _visits(unit, layout, slab_rows, k, depth)
-                    yield batch.take(np.full(len(slabs), row)).append_column("slab", slabs).append_column("cells", cells)
+                    copies = batch.take(np.full(len(slabs), row))
+                    yield copies.append_column("slab", slabs).append_column("cells", cells)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held, slab = [], None
@@ -118,7 +119,8 @@ class MultiIndex:
                 if held and len(probes := batch[count:]):
                     slab = slab or _Slab(pa.Table.from_batches(held), dimensions)
                     among = (slab.entries_of(cells.values.to_numpy()) for cells in probes["cells"])
-                    yield from slab.answer(zip(probes["vec_id"].to_pylist(), _matrix(probes["vector"], dimensions), among), k)
+                    vectors = _matrix(probes["vector"], dimensions)
+                    yield from slab.answer(zip(probes["vec_id"].to_pylist(), vectors, among), k)
 
         probes = (
             self._usable_queries(queries)

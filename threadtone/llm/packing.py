@@ -52,7 +52,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
             piece = positions(counts)
             end = np.repeat(sizes - (counts - 1) * capacity, counts) + piece * capacity
             length = np.minimum(end, capacity)
-            buffers = [None, pa.py_buffer(np.append(0, np.cumsum(4 * length)).astype(np.int32)), ids.values.buffers()[1]]
+            byte_offsets = np.append(0, np.cumsum(4 * length)).astype(np.int32)
+            buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(ids.values.to_numpy().astype("<u4"))]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(np.repeat(np.arange(len(counts)), counts)),

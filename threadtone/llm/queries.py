@@ -51,7 +51,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's calibrated ``probability`` of entering the balanced half of the corpus, and whether it is drawn."""
+    """Each document's calibrated ``probability`` of being in the balanced half of the corpus, and the draw."""
     docs = read_corpus_table(spark, data_dir, spread=True)
     return balanced_mixture(docs).draw(docs).select(
         "doc_id",

@@ -146,7 +146,8 @@ def ids_crc32(ids: Column | str) -> Column:
     @F.arrow_udf("long")
     def checksum(rows: pa.Array) -> pa.Array:
         values = rows.values.to_numpy().astype("<u4")
-        return pa.array([zlib.crc32(values[start:end]) for start, end in pairwise(rows.offsets.to_pylist())], pa.int64())
+        bounds = pairwise(rows.offsets.to_pylist())
+        return pa.array([zlib.crc32(values[start:end]) for start, end in bounds], pa.int64())
 
     limit_batches(SparkSession.active())
     return checksum(ids)

@@ -128,7 +128,9 @@ def train_toxicity(
     return ToxicityModel(features, summed["coordinate"].to_numpy()[1:], weights[1:], float(weights[0]))
 
 
-def _learn(batches: Iterator[pa.RecordBatch], features: Features, optimizer: Ftrl) -> tuple[np.ndarray, np.ndarray, int]:
+def _learn(
+    batches: Iterator[pa.RecordBatch], features: Features, optimizer: Ftrl
+) -> tuple[np.ndarray, np.ndarray, int]:
     """One learner's coordinates and weights, the bias among them, and the number of its examples."""
     table = pa.Table.from_batches(batches)
     labels = table["label"].to_numpy()

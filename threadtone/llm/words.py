@@ -38,7 +38,8 @@ def letters_only(texts: pa.Array) -> pa.Array:
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """The XXH3 of each string."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.cast(pa.binary()).to_numpy(False)), np.uint64, len(strings))
+    encoded = strings.cast(pa.binary()).to_numpy(False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
 
 
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
