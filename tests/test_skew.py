@@ -59,7 +59,8 @@ def test_asof_join_on_time_alone_reaches_across_empty_days(spark, either_path):
     history = frame(spark, "since timestamp", [(at(days=day, hours=hour),) for day in (1, 9) for hour in range(5, 15)])
     asked = [at(), at(days=1, hours=6), at(days=4), at(days=9), at(days=9, hours=5), at(days=4000)]
     requests = frame(spark, "asked timestamp", [(time,) for time in asked])
-    joined = tuples_of(asof_join(requests, history, "match", key=[], at="asked", order=["since"]), "asked", "match.since")
+    matched = asof_join(requests, history, "match", key=[], at="asked", order=["since"])
+    joined = tuples_of(matched, "asked", "match.since")
     first_end = at(days=1, hours=14)
     assert [since for _, since in joined] == [None, asked[1], first_end, first_end, asked[4], at(days=9, hours=14)]
 

@@ -62,7 +62,8 @@ def repair(archive: Archive, polls: DataFrame, fetches: DataFrame, scorer: Score
     valid = accepted_items(rows_with_keys(fetches, missing, ["item_id"], spread_by="fetch_id"))
     posts = materialize(last_per_key(valid.where(F.col("id") == F.col("item_id")), ["id"], ["fetched_at", "fetch_id"]))
 
-    outcome = F.when(F.isnotnull("fetch_id"), "recovered").when(F.col("attempts") > 0, "failed").otherwise("not_fetched")
+    failure = F.when(F.col("attempts") > 0, "failed").otherwise("not_fetched")
+    outcome = F.when(F.isnotnull("fetch_id"), "recovered").otherwise(failure)
     marked = missing.join(posts, "item_id", "left").select("item_id", outcome.alias("outcome"), "fetch_id")
     outcomes = write_report(marked, f"{output_dir}/outcomes")
     write_report(missing.join(posts, "item_id", "left_anti"), f"{output_dir}/work_list")

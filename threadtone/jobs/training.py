@@ -102,7 +102,8 @@ def evaluate_scorers(labeled: DataFrame, scorers: Sequence[Scorer], output_dir:
     for row in report.take(2 * len(scorers)):
         figures[row.scorer] |= {name: row[name] for name in ("accuracy", "auc", "calibration_error")}
         figures[row.scorer] |= {f"{name}_{row.label.lower()}": row[f"label_{name}"] for name in ("recall", "precision")}
-    runs = (named_run(labeled.sparkSession, f"evaluation_{name}", {"model_name": name}, figures[name]) for name in figures)
+    spark = labeled.sparkSession
+    runs = (named_run(spark, f"evaluation_{name}", {"model_name": name}, figures[name]) for name in figures)
     _log(output_dir, *runs)
     return report
 

@@ -34,7 +34,7 @@ def cache_entry() -> Column:
 
 
 def last_writes(posts: DataFrame, order: Sequence[str] = WRITE_ORDER, lifetime: timedelta = CACHE_TTL) -> DataFrame:
-    """The cache entry that each post's last write leaves. ``order`` is ``written_at`` and tie-breaks, which are kept."""
+    """The entry that each post's last write leaves. ``order`` is ``written_at`` and tie-breaks, which are kept."""
     needed = posts.withColumn("post_type", post_type()).select("id", *order, *CACHE_FIELDS)
     return last_per_key(needed, ["id"], order).select(
         cache_key("id").alias("cache_key"),

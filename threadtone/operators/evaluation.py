@@ -14,7 +14,7 @@ from threadtone.sources.storage import materialize
 def evaluate(texts: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
     """Per scorer and ``label``: recall and precision, and the scorer's accuracy, ``auc`` and ``calibration_error``.
 
-    Each text is scored once per scorer. Confidences have four decimals, so all figures come from a small table of counts.
+    Each text is scored once per scorer. Confidences have four decimals, so the figures come from few counts.
     """
     labelled = texts.where(F.col("label").isin(POSITIVE, NEGATIVE)).select("text", "label")
     scored = (scorer.score(labelled, F.col("text")).withColumn("scorer", F.lit(scorer.name)) for scorer in scorers)

@@ -50,8 +50,8 @@ def take_new_ids(
 ) -> DataFrame:
     """Per poll: the counts ``listed``, ``unseen`` and ``left_over``, and ``taken_ids`` in list order.
 
-    ``taken`` holds the distinct ``feed_id`` and ``item_id`` that earlier runs took. With ``ready``, taking an id is only
-    a try: it stays unseen unless the poll is later than its ``ready_after``, and for good if it has none.
+    ``taken`` holds the distinct ``feed_id`` and ``item_id`` that earlier runs took. With ``ready``, taking an id is
+    only a try: it stays unseen unless the poll is later than its ``ready_after``, and for good if it has none.
     """
     if cap < 1:
         raise ValueError("cap must be at least 1")

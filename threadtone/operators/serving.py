@@ -74,7 +74,8 @@ def _typed_answers(lookups: DataFrame) -> DataFrame:
         .when(reduce(lambda a, b: a | b, (value.isNull() for value in fields.values())), SERVER_ERROR)
         .otherwise(OK)
     )
-    return lookups.withColumn("status_code", status).withColumns({name: _if_ok(value) for name, value in fields.items()})
+    answers = {name: _if_ok(value) for name, value in fields.items()}
+    return lookups.withColumn("status_code", status).withColumns(answers)
 
 
 def answer_stats(calls: DataFrame, stats_history: DataFrame) -> DataFrame:

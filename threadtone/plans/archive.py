@@ -48,8 +48,8 @@ def archive_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = _stored_archive(spark, data_dir)
     landed = (read_table(spark, data_dir, name) for name in ("story_polls", "item_fetches"))
     outcomes = repair(archive, *landed, subword_scorer(spark, data_dir), scratch_folder(spark, "repair"))
-    repaired = archive.read().where(F.col("run_id") < 0)
-    return outcomes.join(repaired.select(F.col("id").alias("item_id"), *POST_FIELDS, *SENTIMENT_FIELDS), "item_id", "left")
+    repaired = archive.read().where(F.col("run_id") < 0).withColumn("item_id", F.col("id"))
+    return outcomes.join(repaired.select("item_id", *POST_FIELDS, *SENTIMENT_FIELDS), "item_id", "left")
 
 
 def archive_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def cache_archive_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cache_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the topic into a cache whose entries leave a day after their last write, and return all that is stored."""
+    """Consume the topic into a cache whose entries leave a day after their last write, and return all of it."""
     job = replay_into(read_table(spark, data_dir, "post_messages", spread=True), SEND_ORDER, ExpiringCache)
     return job.cache.read(with_ties=True).select("cache_key", "entry.*", "expires_at", *POSITION_FIELDS)
 

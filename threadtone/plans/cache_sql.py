@@ -67,5 +67,6 @@ qualify row_number() over (partition by id order by sent_at desc, partition_id d
 
 REPLAYED_MESSAGES = f"""
 select row_id, id::varchar as msg_key, row_number() over (partition by id order by written_at, row_id) as key_position,
-       case when key_position = count(*) over (partition by id) then struct_pack({", ".join(CACHE_FIELDS)}) end as cached
+       case when key_position = count(*) over (partition by id) then struct_pack({", ".join(CACHE_FIELDS)})
+       end as cached
 from (select row_id, id, written_at, {_ENTRY} from post_archive)"""

@@ -38,7 +38,8 @@ def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_retry_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live producer, whose polls try an id until it is published, and list each id's tries and message."""
     polled, fetched = (read_table(spark, data_dir, name) for name in ("story_polls", "item_fetches"))
-    events = polled.unionByName(fetched, allowMissingColumns=True).withColumn("at", F.coalesce("polled_at", "fetched_at"))
+    at = F.coalesce("polled_at", "fetched_at")
+    events = polled.unionByName(fetched, allowMissingColumns=True).withColumn("at", at)
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))
 
     def make_job(stream: DataFrame, output_dir: str) -> RetryingProducer:

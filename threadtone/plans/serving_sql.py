@@ -91,7 +91,8 @@ records as materialized (
     from (select partition_id, batch_no, count(*) as last_batch_size, max(written_at) as last_batch_time,
                  {sql.rounded_ratio("sum(score)", "count(*)", 2)} as avg_score
           from writes group by partition_id, batch_no))
-(select call_id, 'post' as route, case when post_id is null then 422 when id is null then 404 else 200 end as status_code,
+(select call_id, 'post' as route,
+        case when post_id is null then 422 when id is null then 404 else 200 end as status_code,
         post_id, title, author, score, num_comments, case when id is not null then {POST_TYPE} end as post_type,
         {sql.time_text("created_at", " ")} as created_at
  from ({POST_CALLS})
@@ -102,4 +103,5 @@ union all by name
         avg_score, total_posts_cached
  from api_calls left join records on last_batch_time <= received_at
  where method = 'GET' and path = '/api/v1/stats'
- qualify row_number() over (partition by call_id order by last_batch_time desc, partition_id desc, batch_no desc) = 1)"""
+ qualify row_number() over (
+     partition by call_id order by last_batch_time desc, partition_id desc, batch_no desc) = 1)"""

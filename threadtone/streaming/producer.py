@@ -53,7 +53,8 @@ class Producer(StreamingJob):
 
     def stream(self) -> DataFrame:
         polls = stream_files(self.spark, self.polls_path, schemas.TABLES["story_polls"])
-        return polls.unionByName(stream_files(self.spark, self.fetches_path, "item_id bigint"), allowMissingColumns=True)
+        fetched_ids = stream_files(self.spark, self.fetches_path, "item_id bigint")
+        return polls.unionByName(fetched_ids, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._outbox.last_batch() < batch_id:
@@ -69,7 +70,8 @@ class Producer(StreamingJob):
         has_history = self.ledger.is_written()
         polls = batch.where(F.isnotnull("poll_id")).drop("item_id")
         choices = take_new_ids(polls, self.cap, self.ledger.read() if has_history else None)
-        due = choices.select("feed_id", F.explode("taken_ids").alias("item_id"), "poll_id", F.lit(False).alias("is_retry"))
+        taken = choices.withColumn("item_id", F.explode("taken_ids"))
+        due = taken.select(*ORIGIN_HEADERS, F.lit(False).alias("is_retry"))
         if has_history:
             retries = rows_with_keys(self.quarantined(), batch, ["item_id"])
             due = due.union(retries.select(*ORIGIN_HEADERS, F.lit(True)))
