@@ -63,6 +63,8 @@ class _Maker(random.Random):
         lists += [[*self.choices([None, *range(n * 8, n * 8 + 150)], k=110), PINNED] for n in range(24)]
         return [(n, self.choice((1, 1, 2, 3)), self.time(), ids) for n, ids in enumerate(lists)]
 
+    busy_polls = story_polls
+
     def item_fetches(self) -> list:
         flaws = [{}] * 8 + [{"http_status": None}, {"http_status": 500}, {"body": " null "}, {"body": None}]
         members = [{}] * 4 + [{"by": "ann", "score": 4}, {"title": None}, {"score": "4"}, {"text": "bad"}]

@@ -11,7 +11,7 @@ from tests.rows import at, frame, message
 from threadtone.operators import intake
 from threadtone.operators.bounded_memory import emit_new_ids
 from threadtone.operators.microbatches import assign_batches
-from threadtone.plans.ingestion import seen_count_bound_dedup
+from threadtone.plans.ingestion import busy_feed_dedup, seen_count_bound_dedup
 from threadtone.sources.tables import read_table
 
 
@@ -123,6 +123,13 @@ def test_bounded_memory_on_sample_tables(spark, data_dir):
     assert tuples_of(seen_count_bound_dedup(spark, data_dir)) == emit_in_a_loop(polls, 10_000, 5_000)
 
 
+def test_busy_feeds_emit_forgotten_ids_again(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    expected = emit_in_a_loop(tuples_of(read_table(spark, folder, "busy_polls")), 10_000, 5_000)
+    assert any(is_repeat for *_, is_repeat, _ in expected)
+    assert tuples_of(busy_feed_dedup(spark, folder)) == expected
+
+
 @pytest.mark.parametrize(("size", "block_rows"), [(4, 1000), (4, 4), (7, 23), (1, 10)])
 def test_batches_close_where_a_loop_closes_them(spark, size, block_rows):
     chance = random.Random(size)

@@ -101,6 +101,11 @@ def seen_count_bound_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return emit_new_ids(read_table(spark, data_dir, "story_polls", spread=True))
 
 
+def busy_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``seen_count_bound_dedup`` for the busy feeds, which overflow that memory and so emit forgotten ids again."""
+    return emit_new_ids(read_table(spark, data_dir, "busy_polls", spread=True))
+
+
 def post_stage_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's trail through listing, fetching, publishing and archiving."""
     return polls.reconcile_stages(

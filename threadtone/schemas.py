@@ -20,8 +20,11 @@ STATS_FIELDS = ("last_batch_size", "last_batch_time", "avg_score", "total_posts_
 STATS = """batch_id bigint, last_batch_size bigint, last_batch_time timestamp, avg_score double,
     total_posts_cached bigint"""
 
+POLL = "poll_id bigint, feed_id bigint, polled_at timestamp, ids array<bigint>"
+
 TABLES = {
-    "story_polls": "poll_id bigint, feed_id bigint, polled_at timestamp, ids array<bigint>",
+    "story_polls": POLL,
+    "busy_polls": POLL,
     "item_fetches": "fetch_id bigint, item_id bigint, fetched_at timestamp, http_status int, body string",
     "post_messages": f"{POSITION}, sent_at timestamp, msg_key binary, msg_value binary",
     "post_archive": f"row_id bigint, {POST}, {SENTIMENT}, run_id bigint, batch_id bigint, written_at timestamp",

@@ -75,6 +75,11 @@ class BatchTable:
         """The stored rows, each with its ``BATCH_NO``. In a keyed table that is the last of those merged into it."""
         return self._read(self._parts())
 
+    def batch(self, batch_no: int) -> DataFrame:
+        """The rows of one batch of a table without ``merge``. Only the folder that holds it is read."""
+        holding = [part for part in self._parts() if part.last_batch >= batch_no][:1]
+        return self._read(holding).where(F.col(BATCH_NO) == batch_no)
+
     def read(self) -> DataFrame:
         """The content as of now. The frame stays valid and unchanged for at least ``fan_in`` more appends."""
         parts = self._parts()

@@ -10,7 +10,7 @@ from threadtone.functions.times import time_slot
 from threadtone.operators.delivery import DEADLINE, confirm_deliveries
 from threadtone.operators.items import fetch_succeeded
 from threadtone.operators.skew import in_ranges_of, lookup
-from threadtone.sources.batch_table import BATCH_NO, BatchTable, keyed_table
+from threadtone.sources.batch_table import BatchTable, keyed_table
 from threadtone.sources.storage import materialize
 from threadtone.streaming.runner import StreamingJob
 
@@ -44,7 +44,7 @@ class DeliveryCheck(StreamingJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._events.append(batch, batch_id)
         events, slot, is_fetch = self._events.batches(), F.col("slot"), F.col("fetch_id").isNotNull()
-        fresh = events.where(F.col(BATCH_NO) == batch_id)
+        fresh = self._events.batch(batch_id)
 
         # An event can affect the fetches of its own slot and the one before; those need messages up to the next.
         cells = materialize(

@@ -26,10 +26,10 @@ class DeliveryLedger:
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One row for each key that no earlier batch had. Asking again for the same batch gives the same rows."""
         self._seen.append(batch.select(*self._key, time_slot(self._time, MINUTE).alias("minute")).distinct(), batch_id)
-        seen, unique = self._seen.batches(), batch.dropDuplicates(self._key)
+        unique = batch.dropDuplicates(self._key)
         if batch_id == 0:
             return unique
-        earlier, own = seen.where(F.col(BATCH_NO) < batch_id), seen.where(F.col(BATCH_NO) == batch_id)
+        earlier, own = self._seen.batches().where(F.col(BATCH_NO) < batch_id), self._seen.batch(batch_id)
         repeats = rows_with_keys(earlier, own, [*self._key, "minute"]).select(*self._key, BATCH_NO)
         # An anti-join would be pushed below the aggregation, and a storm of one message would then meet in one task.
         return unique.join(repeats, self._key, "left").where(F.isnull(BATCH_NO)).drop(BATCH_NO)
