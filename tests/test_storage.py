@@ -1,5 +1,6 @@
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -83,9 +84,13 @@ def test_the_newest_of_very_many_versions_is_found_in_few_steps(spark, tmp_path,
     assert rival.latest() == "next"
 
 
-def test_local_scratch_space_leaves_the_checkpoint_folder_unset(spark):
-    storage.materialize(spark.range(1))
-    assert spark.sparkContext.getCheckpointDir() is None
+def test_without_a_shared_folder_only_a_local_session_gets_scratch_space():
+    def session(master):
+        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+    assert storage._shared_root(session("local[2]")).startswith("file:")
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        storage._shared_root(session("yarn"))
 
 
 def test_scratch_space_is_in_the_shared_folder_and_only_its_own_is_released(spark, tmp_path):

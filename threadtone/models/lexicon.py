@@ -53,7 +53,7 @@ class LexiconScorer(Scorer):
         def result(text: Column, tally: Column) -> Column:
             return F.struct(text.alias("text"), *(value.alias(name) for name, value in _verdict(tally).items()))
 
-        tokenized = rows.withColumn("token_lists", F.transform(texts, letter_tokens))
+        tokenized = rows.withColumn("token_lists", F.transform(texts, lambda text: letter_tokens(text)))
         results = F.zip_with(texts, F.expr(f"transform(token_lists, tokens -> {self._tally})"), result)
         return evaluate_once(tokenized, "results", results).drop(texts, "token_lists")
 
