@@ -1,7 +1,6 @@
 """Output tables that grow by numbered batches and never change a file."""
 
 import logging
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -49,7 +48,7 @@ class BatchTable:
     merge: Callable[[DataFrame], DataFrame] | None = None
     sort_by: Sequence[str] = ()
     fan_in: int = 12
-    _written_here: set[str] = field(default_factory=set, init=False, repr=False)
+    _written_here: dict[str, storage.OwnFolder] = field(default_factory=dict, init=False, repr=False)
 
     def last_batch(self) -> int:
         """The greatest batch number written, or -1."""
@@ -94,9 +93,8 @@ class BatchTable:
 
     def release_superseded(self) -> None:
         """Delete those of the superseded folders that this very object wrote. An earlier run's are left alone."""
-        for folder in self._written_here - {part.folder for part in self._parts()}:
-            storage.discard(self.spark, f"{self.path}/{folder}")
-            self._written_here.remove(folder)
+        for name in self._written_here.keys() - {part.folder for part in self._parts()}:
+            self._written_here.pop(name).discard()
 
     @cached_property
     def _struct(self) -> StructType:
@@ -124,10 +122,10 @@ class BatchTable:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{part.folder}" for part in parts))
 
     def _write(self, rows: DataFrame, last_batch: int, level: int = 0) -> _Part:
-        folder = f"{last_batch:012d}-{uuid.uuid4().hex}"
-        storage.write_parquet(rows, f"{self.path}/{folder}")
-        self._written_here.add(folder)
-        return _Part(folder, last_batch, level)
+        folder = storage.OwnFolder(self.spark, self.path, f"{last_batch:012d}")
+        self._written_here[folder.name] = folder
+        folder.fill(rows)
+        return _Part(folder.name, last_batch, level)
 
     def _merge_small_parts(self) -> None:
         while len(tail := self._parts()[-self.fan_in :]) == self.fan_in and tail[0].level == tail[-1].level:

@@ -73,12 +73,6 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
     publish(spark, staged, location)
 
 
-def discard(spark: SparkSession, location: str) -> None:
-    """Delete a folder that the caller itself has made in this run."""
-    file_system, path = _resolve(spark, location)
-    file_system.delete(path, True)
-
-
 def write_parquet(
     rows: DataFrame, location: str, mode: str = "error", folders: Sequence[str] = (), **options: str
 ) -> None:
@@ -106,17 +100,37 @@ def _shared_root(spark: SparkSession) -> str:
     return Path(tempfile.gettempdir()).as_uri()
 
 
+class OwnFolder:
+    """A folder made here and now, under a name that nothing else can have. No other kind is ever deleted."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.location = f"{parent.rstrip('/')}/{self.name}"
+        self._file_system, self._path = _resolve(spark, self.location)
+
+    def fill(self, rows: DataFrame) -> None:
+        """Write ``rows`` as its content. Nobody learns its name before that has succeeded, so it needs no marker."""
+        write_parquet(rows, self.location, **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+
+    def discard(self) -> None:
+        """Delete it now."""
+        self._file_system.delete(self._path, True)
+
+    def discard_at_end_of_scope(self) -> None:
+        """Delete it when the current ``scratch_scope`` ends, or else with the session."""
+        scope = _made_in_scope.get()
+        if scope is None:
+            self._file_system.deleteOnExit(self._path)
+        else:
+            scope.append(self)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir``, to last until its ``scratch_scope`` or the session ends."""
-    location = f"{_shared_root(spark).rstrip('/')}/threadtone-{purpose}-{uuid.uuid4().hex}"
-    file_system, path = _resolve(spark, location)
-    file_system.mkdirs(path)
-    scope = _made_in_scope.get()
-    if scope is None:
-        file_system.deleteOnExit(path)
-    else:
-        scope.append((file_system, path))
-    return location
+    folder = OwnFolder(spark, _shared_root(spark), f"threadtone-{purpose}")
+    make_folder(spark, folder.location)
+    folder.discard_at_end_of_scope()
+    return folder.location
 
 
 @contextmanager
@@ -128,8 +142,8 @@ def scratch_scope() -> Iterator[None]:
         yield
     finally:
         _made_in_scope.reset(token)
-        for file_system, path in made:
-            file_system.delete(path, True)
+        for folder in made:
+            folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -138,6 +152,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the copy survives the loss of executors, cuts the lineage and tells the planner its size.
     """
     spark = rows.sparkSession
-    location = f"{scratch_folder(spark, 'step')}/rows"
-    write_parquet(rows, location)
-    return spark.read.schema(rows.schema).parquet(location)
+    folder = OwnFolder(spark, _shared_root(spark), "threadtone-step")
+    try:
+        folder.fill(rows)
+    finally:
+        folder.discard_at_end_of_scope()
+    return spark.read.schema(rows.schema).parquet(folder.location)
