@@ -26,6 +26,11 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and would otherwise hold on to the task's peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_or_empty(text: Column | str) -> Column:
     """``text`` with null read as empty, and with bytes that are not UTF-8 replaced."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
@@ -42,8 +47,10 @@ def map_text(text: Column | str, compute: Callable[[pa.Array], pa.Array], return
     """``compute`` of every text, as a column of type ``returns``. It is given slices without nulls."""
 
     @F.arrow_udf(returns)
-    def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
+        _release_memory()
 
     limit_batches(SparkSession.active())
     return in_slices(text_or_empty(text))
@@ -59,6 +66,7 @@ def map_slices(
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from compute(batch[part] for batch in batches for part in slices(batch["text"], max_bytes))
+        _release_memory()
 
     limit_batches(rows.sparkSession)
     return rows.withColumn("text", text_or_empty("text")).mapInArrow(in_slices, schema)
@@ -87,6 +95,7 @@ def map_groups(
     def per_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, group in groupby(parts(batches), itemgetter(0)):
             yield from compute(map(itemgetter(1), group))
+        _release_memory()
 
     limit_batches(rows.sparkSession)
     dealt = rows.repartition(tasks, key) if tasks else rows.repartition(key)

@@ -60,7 +60,7 @@ def train_context_mixing(docs: DataFrame, slots: int = 1 << 17, mixer_bytes: int
         reserved = materialize(texts.where(is_for_mixer))
         counts = materialize(_sum_counts(_count(texts.where(~is_for_mixer), segments)))
         mixer = _train_mixer(reserved.distinct(), _predictors(counts, segments))
-        return ContextMixingModel(_predictors(_sum_counts(counts.union(_count(reserved, segments))), segments), mixer)
+        return ContextMixingModel(_predictors(counts.union(_count(reserved, segments)), segments), mixer)
 
 
 def _count(texts: DataFrame, segments: int) -> DataFrame:
@@ -74,25 +74,16 @@ def _count(texts: DataFrame, segments: int) -> DataFrame:
 
 
 def _sum_counts(partial: DataFrame) -> DataFrame:
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_SEGMENT_SLOTS * 16, np.int64)
-        for batch in batches:
-            for row in batch.to_pylist():
-                _add(row, total)
-        yield _sparse(row["segment"], total)
-
-    return map_groups(partial, "segment", add_up, _COUNTS)
+    return map_groups(partial, "segment", lambda batches: [_sparse(*_add_up(batches))], _COUNTS)
 
 
-def _predictors(counts: DataFrame, segments: int) -> np.ndarray:
+def _predictors(partial: DataFrame, segments: int) -> np.ndarray:
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            dense = (_add(row, np.zeros(_SEGMENT_SLOTS * 16, np.int64)).reshape(-1, 16) for row in batch.to_pylist())
-            tables = [predictors_of(one).tobytes() for one in dense]
-            yield pa.record_batch({"segment": batch["segment"], "table": tables})
+        segment, counts = _add_up(batches)
+        yield pa.record_batch({"segment": [segment], "table": [predictors_of(counts.reshape(-1, 16)).tobytes()]})
 
     table = np.zeros((segments, _SEGMENT_SLOTS * 16), np.int8)
-    for segment, content in counts.mapInArrow(convert, "segment long, table binary").collect():
+    for segment, content in map_groups(partial, "segment", convert, "segment long, table binary").collect():
         table[segment] = np.frombuffer(content, np.int8)
     return table.reshape(-1, 16)
 
@@ -119,6 +110,9 @@ def _sparse(segment: int, counts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([columns])
 
 
-def _add(row: dict, total: np.ndarray) -> np.ndarray:
-    total[np.frombuffer(row["cells"], "<u2")] += np.frombuffer(row["counts"], np.int64)
-    return total
+def _add_up(batches: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray]:
+    total = np.zeros(_SEGMENT_SLOTS * 16, np.int64)
+    for batch in batches:
+        for row in batch.to_pylist():
+            total[np.frombuffer(row["cells"], "<u2")] += np.frombuffer(row["counts"], np.int64)
+    return row["segment"], total
