@@ -30,6 +30,7 @@ _CONFIDENCE_STEPS = (1, 4, 32)
 _GATES = 8 * 4**3
 _KNOTS = 25
 _GRAMS_AT_ONCE = 4096
+_CACHE_BITS = 21
 _LEARNING_STEP_GRAMS = 256
 _LEARNING_RATE = 0.05
 
@@ -148,6 +149,23 @@ class Mixer:
         return _Prediction(_BITS.take(byte, axis=0), inputs, gates, mixed, knots, blend, refined)
 
 
+class CostCache:
+    """``Mixer.costs``, with the latest gram and its cost remembered in each of a fixed number of hashed places."""
+
+    def __init__(self, predictors: np.ndarray, parameters: np.ndarray):
+        self._predictors, self._mixer = predictors, Mixer.of(parameters)
+        self._grams, self._costs = np.full(1 << _CACHE_BITS, _last_bytes(8), np.uint64), np.zeros(1 << _CACHE_BITS)
+
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        """The bits that it takes to encode the last byte of each gram."""
+        places = (scramble(grams) >> (64 - _CACHE_BITS)).view(np.int64)
+        costs, missed = self._costs.take(places), np.flatnonzero(self._grams.take(places) != grams)
+        new, which = np.unique(grams[missed], return_inverse=True)
+        costs[missed] = self._mixer.costs(new, self._predictors)[which]
+        self._grams[places[missed]], self._costs[places[missed]] = grams[missed], costs[missed]
+        return costs
+
+
 def _slots(grams: np.ndarray, table_rows: int) -> np.ndarray:
     """The slot by context, gram and half of the byte. Each context has its own part of the table."""
     history = grams >> 8

@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtone.llm.batches import map_groups, map_slices, map_text, structs, text_or_empty
-from threadtone.llm.bit_mixer import CONTEXTS, Mixer, count_grams, grams_of, predictors_of
+from threadtone.llm.batches import map_groups, map_slices, map_text, per_worker, structs, text_or_empty
+from threadtone.llm.bit_mixer import CONTEXTS, CostCache, Mixer, count_grams, grams_of, predictors_of
 from threadtone.llm.frames import uniform
 from threadtone.sources.storage import materialize, scratch_scope
 
@@ -32,14 +32,11 @@ class ContextMixingModel:
 
         Scoring teaches the model nothing, so a text costs the same in whatever company. Null is the empty text.
         """
-        shared = SparkSession.active().sparkContext.broadcast((self.predictors, self.mixer.parameters()))
+        known = per_worker(SparkSession.active(), CostCache, self.predictors, self.mixer.parameters())
 
         def costs(texts: pa.Array) -> pa.Array:
-            predictors, parameters = shared.value
             grams, sizes = grams_of(texts)
-            coded = pa.array(grams).dictionary_encode()
-            each = Mixer.of(parameters).costs(coded.dictionary.to_numpy(), predictors)
-            bits = np.add.reduceat(each.take(coded.indices.to_numpy()), np.cumsum(sizes) - sizes)
+            bits = np.add.reduceat(known().costs(grams), np.cumsum(sizes) - sizes)
             return structs(bits=bits, bits_per_byte=bits / sizes)
 
         return map_text(text, costs, "bits double, bits_per_byte double")
