@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import tuples_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table, words_of
-from threadtone.llm import frames
+from threadtone.llm import frames, near_duplicates
 from threadtone.llm.components import connected_components
 from threadtone.llm.near_duplicates import Similarity, find_near_duplicates
 from threadtone.llm.shingles import Sets, similarity_sketches
@@ -46,14 +46,16 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert tuples_of(found.classes()) == compare_all_pairs(texts, 4)
 
 
-def test_crowded_buckets_lose_no_link(spark):
+def test_crowded_buckets_lose_no_link(spark, monkeypatch):
+    crowds, thin_out = [], near_duplicates._Verifier._thin_out
+    monkeypatch.setattr(near_duplicates._Verifier, "_thin_out", lambda *given: crowds.append(given) or thin_out(*given))
     draw = random.Random(2)
     base, passage = prose(draw, 100), prose(draw, 100)
     texts = [edited(draw, base, draw.randrange(5)) for _ in range(120)] + [prose(draw, 30)] * 60
     texts += [f"{passage} {prose(draw, draw.randrange(8, 45), 'south')}" for _ in range(120)]
     draw.shuffle(texts)
     found = find_near_duplicates(documents(spark, texts), Similarity(block_bytes=20_000))
-    assert tuples_of(found.classes()) == compare_all_pairs(texts, 5)
+    assert tuples_of(found.classes()) == compare_all_pairs(texts, 5) and crowds
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, monkeypatch):

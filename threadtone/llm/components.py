@@ -21,6 +21,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links
 
 
+def merge_components(components: DataFrame, edges: DataFrame) -> DataFrame:
+    """``components`` after adding ``edges`` between components. The passes run over the new edges alone."""
+    merged = connected_components(edges)
+    moved = lookup(components, merged.toDF("component", "into"), ["component"], "node")
+    return materialize(merged.union(moved.select("node", F.coalesce("into", "component"))))
+
+
 def _lowest(links: DataFrame, name: str) -> DataFrame:
     return links.groupBy("node").agg(F.min("component")).toDF(name, "lowest")
 

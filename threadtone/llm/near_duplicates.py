@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.llm.batches import lists, map_groups, map_text, structs, text_or_empty
-from threadtone.llm.components import connected_components
+from threadtone.llm.components import connected_components, merge_components
 from threadtone.llm.frames import SideTable, unused_names
 from threadtone.llm.shingles import band_keys, shingle_sets, similarity_sketches, spanning_links
 from threadtone.sources.storage import materialize
@@ -27,6 +27,7 @@ from threadtone.sources.storage import materialize
 _TEXT_OVERHEAD_BYTES = 2048
 # The side of texts that share enough to link with some text, but never with each other.
 _WEAK = -1
+_MEMBER = ("node", "weight", "home", "component", "side")
 
 
 @dataclass(frozen=True)
@@ -132,44 +133,53 @@ class _Verifier:
     def components(self) -> DataFrame:
         anchored = materialize(self.members.groupBy("node", "weight").agg(F.min("first").alias("bucket")))
         totals = SideTable.store(anchored.groupBy("bucket").agg(F.sum("weight").alias("total")))
-        homes = SideTable.store(self._scatter(totals.join_to(anchored, "bucket", "node")))
+        alone = anchored.withColumn("component", F.col("node"))
+        homes = SideTable.store(self._scatter(totals.join_to(alone, "bucket", "node")))
         components = connected_components(self._links(homes))
 
-        is_crowded = F.col("total") - F.col("largest") > self.similarity.block_bytes
         at_home = self.members.join(homes.rows.select("node", F.xxhash64("bucket", "block").alias("home")), "node")
-        unsettled = self._unsettled(_with_sides(at_home, components))
-        if not (crowd := unsettled.where(is_crowded)).isEmpty():
-            components = connected_components(components.union(self._links(SideTable.store(self._scatter(crowd)))))
-            unsettled = self._unsettled(_with_sides(unsettled, components))
-            if not (crowd := unsettled.where(is_crowded)).isEmpty():
-                unsettled = self._unsettled(unsettled.where(~is_crowded).unionByName(self._thin_out(crowd)))
-        meetings = SideTable.store(self._block_pairs(unsettled))
-        return connected_components(components.union(self._links(meetings))) if meetings.size else components
-
-    def _unsettled(self, members: DataFrame) -> DataFrame:
-        """The members of buckets that hold several sides and were not at home in one tile.
-
-        Each gets its bucket's ``total`` weight, and the ``main`` side with that side's weight, ``largest``.
+        members = _with_sides(at_home, components)
+        buckets = _open_buckets(members)
+        if crowded := self._crowded(buckets):
+            seats = SideTable.store(self._scatter(crowded.join_to(members, "bucket", "node")))
+            components = merge_components(components, self._links(seats))
+            members = _with_sides(members, components)
+            buckets = _open_buckets(members)
+            if crowded := self._crowded(buckets):
+                crowd, others = (crowded.join_to(members, "bucket", "node", how) for how in ("left_semi", "left_anti"))
+                members = materialize(others.unionByName(self._thin_out(materialize(crowd))))
+                buckets = _open_buckets(members)
+        if not buckets.size:
+            return components
+        meetings = SideTable.store(self._block_pairs(self._pooled(members, buckets)))
+        return merge_components(components, self._links(meetings))
+
+    def _crowded(self, buckets: SideTable) -> SideTable | None:
+        """The buckets with more than a block of texts outside their main side, if there are any."""
+        crowded = buckets.rows.where(F.col("total") - F.col("largest") > self.similarity.block_bytes)
+        return SideTable(crowded, size) if (size := crowded.count()) else None
+
+    def _pooled(self, members: DataFrame, buckets: SideTable) -> DataFrame:
+        """The members of the open ``buckets``, each with its bucket's figures.
+
+        A group and its near misses meet in most bands. So all buckets with the same main side become one *pool*, which
+        holds that whole side and their other members, wherever that sends less text to tiles.
         """
-        members = materialize(members.select("bucket", "node", "weight", "home", "side"))
-        low, high = F.min("low"), F.max("high")
-        buckets = (
-            members.groupBy("bucket", "side")
-            .agg(F.sum("weight").alias("largest"), F.min("home").alias("low"), F.max("home").alias("high"))
-            .groupBy("bucket")
-            .agg(
-                F.sum("largest").alias("total"),
-                F.max(F.struct("largest", F.col("side").alias("main"))).alias("top"),
-                ((F.count("*") > 1) & (low != high)).alias("is_open"),
-            )
-        )
-        open_buckets = SideTable.store(buckets.where("is_open").select("bucket", "total", "top.*"))
-        return open_buckets.join_to(members, "bucket", "node")
+        outsiders = buckets.join_to(members, "bucket", "node").where(F.col("side") != F.col("main"))
+        in_pools = outsiders.select("main", *_MEMBER).union(members.select("side", *_MEMBER))
+        pooled = materialize(in_pools.toDF("bucket", *_MEMBER).distinct())
+        apart = buckets.rows.withColumns({"pool": F.col("main"), "is_pool": F.lit(False)})
+        together = _open_buckets(pooled).rows.withColumns({"pool": F.col("bucket"), "is_pool": F.lit(True)})
+        sent = F.col("total") * F.ceil((F.col("total") - F.col("largest")) / self.similarity.block_bytes).cast("double")
+        saving = F.sum(F.when(F.col("is_pool"), -sent).otherwise(sent))
+        options = apart.union(together)
+        cheaper = options.join(options.groupBy("pool").agg((saving > 0).alias("is_pool")), ["pool", "is_pool"])
+        return SideTable.store(cheaper).join_to(members.unionByName(pooled), "bucket", "node")
 
     def _scatter(self, members: DataFrame) -> DataFrame:
         """Seats that put each member of a bucket into one of the tiles that its ``total`` needs."""
         block = _any_of(F.ceil(F.col("total") / (2 * self.similarity.block_bytes)))
-        return members.select("node", "bucket", block.alias("block"), block.alias("low"), block.alias("high"))
+        return members.select("node", "component", "bucket", *map(block.alias, ("block", "low", "high")))
 
     def _block_pairs(self, members: DataFrame) -> DataFrame:
         """Seats at which any two members of a bucket meet, unless both are on its main side."""
@@ -183,24 +193,27 @@ class _Verifier:
         }
         is_one_tile = F.col("total") <= 2 * self.similarity.block_bytes
         seats = (F.when(is_one_tile, 0).otherwise(value).alias(name) for name, value in seat.items())
-        return members.select("node", "bucket", *seats)
+        return members.select("node", "component", "bucket", *seats)
 
     def _links(self, seats: SideTable) -> DataFrame:
-        """Verified links. A seat sends its ``node`` where its ``block`` meets each from ``low`` to ``high``."""
+        """Verified links between components.
+
+        A seat sends its ``node`` to the tiles where its ``block`` meets each of those from ``low`` to ``high``.
+        """
         similarity = self.similarity
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tile = pa.Table.from_batches(batches)
             sets = shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
             if links := spanning_links(sets, similarity.percent):
-                one, other = tile["node"].to_numpy()[np.array(links).T]
+                one, other = np.unique(tile["component"].to_numpy()[np.array(links)], axis=0).T
                 yield pa.record_batch({"one": one, "other": other})
 
         tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
         partners = F.explode(F.sequence("low", "high"))
         seated = seats.join_to(self.candidates, "node", "node").withColumn("partner", partners)
-        tiles = seated.select(tile.alias("tile"), "node", "text")
-        return map_groups(tiles, "tile", verify, "one long, other long", ["node"])
+        tiles = seated.select(tile.alias("tile"), "component", "text")
+        return map_groups(tiles, "tile", verify, "one long, other long", ["component"])
 
     def _thin_out(self, crowd: DataFrame) -> DataFrame:
         """Drop the members that cannot link with another side, and unite those that cannot link with each other.
@@ -232,7 +245,27 @@ class _Verifier:
 
 def _with_sides(members: DataFrame, components: DataFrame) -> DataFrame:
     """Texts on the same ``side`` need not be compared."""
-    return members.join(components, "node", "left").withColumn("side", F.coalesce("component", "node"))
+    own = F.coalesce("component", "node")
+    sided = members.drop("component").join(components, "node", "left").withColumns({"component": own, "side": own})
+    return materialize(sided.select("bucket", *_MEMBER))
+
+
+def _open_buckets(members: DataFrame) -> SideTable:
+    """The buckets that hold several sides and whose members were not all at home in one tile.
+
+    Each has its ``total`` weight, and its ``main`` side with that side's weight, ``largest``.
+    """
+    buckets = (
+        members.groupBy("bucket", "side")
+        .agg(F.sum("weight").alias("largest"), F.min("home").alias("low"), F.max("home").alias("high"))
+        .groupBy("bucket")
+        .agg(
+            F.sum("largest").alias("total"),
+            F.max(F.struct("largest", F.col("side").alias("main"))).alias("top"),
+            ((F.count("*") > 1) & (F.min("low") != F.max("high"))).alias("is_open"),
+        )
+    )
+    return SideTable.store(buckets.where("is_open").select("bucket", "total", "top.*"))
 
 
 def _any_of(blocks: Column) -> Column:
