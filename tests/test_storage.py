@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import tuples_of
 from tests.rows import START, at, frame, lexicon, snapshot
-from threadtone.jobs.archive import compact, rescore
-from threadtone.operators.messages import encode_posts
+from threadtone.jobs.archive import compact, republish, rescore
+from threadtone.operators.messages import encode_posts, header
 from threadtone.session import configured
 from threadtone.sources import storage
 from threadtone.sources.archive import Archive
@@ -166,6 +167,19 @@ def test_a_folder_topic_gives_each_message_its_own_position(spark, tmp_path):
     assert len(positions) == len(set(positions)) == 27
 
 
+def test_a_key_keeps_its_partition_and_its_order_across_publishes(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path))
+    for first in (0, 2000):
+        rows = frame(spark, "post_archive", [snapshot(n, id=n % 1000) for n in reversed(range(first, first + 2000))])
+        republish(rows, topic)
+    sent = tuples_of(topic.read().select("msg_offset", header("row_id"), "msg_key", "partition_id"))
+    assert [row_id for _, row_id, _, _ in sent] == list(range(4000))
+    homes = {(key, partition) for _, _, key, partition in sent}
+    assert len(homes) == 1000 and max(Counter(partition for _, partition in homes).values()) < 1000 / 6
+    with pytest.raises(ValueError, match="12 partitions"):
+        republish(rows, FolderTopic(spark, str(tmp_path), partitions=5))
+
+
 def test_messages_map_to_kafka_records_and_back(spark):
     messages = encode_posts(frame(spark, "post_archive", [snapshot(4)]), headers=["row_id"])
     delivered = to_kafka(messages).withColumns({"partition": F.lit(2), "offset": F.lit(7), "timestamp": F.lit(START)})
