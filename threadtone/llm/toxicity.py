@@ -15,6 +15,8 @@ from threadtone.llm.ftrl import Example, Ftrl, logistic
 from threadtone.llm.words import chain_hashes, hash_strings, letters_only, scramble, split_words
 
 _BIAS = -1
+# A coordinate shares 63 bits with the number of its text in a slice.
+_MAX_HASH_BITS = 40
 _ROW_BYTES = 64
 _SLICE_BYTES = 512 << 10
 _PRIOR_TEXTS = 2
@@ -33,7 +35,11 @@ class Features:
     ngrams: int = 2
     skips: int = 1
     stems: tuple[int, ...] = (3, 5, 7)
-    hash_bits: int = 40
+    hash_bits: int = _MAX_HASH_BITS
+
+    def __post_init__(self):
+        if not 0 < self.hash_bits <= _MAX_HASH_BITS:
+            raise ValueError(f"hash_bits must be from 1 to {_MAX_HASH_BITS}")
 
     def of(self, texts: pa.Array, among: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, coordinate and damped count of each distinct feature of each text, or of those ``among`` some."""
