@@ -21,7 +21,7 @@ def model(spark):
 
 
 def test_dictionaries_are_bounded_and_the_commonest_language_is_first(model):
-    assert list(model.dictionaries) == ["south", "north", "east"]
+    assert list(model.dictionaries) == ["south", "east", "north"]
     assert all(4000 < len(content) <= 4096 for content in model.dictionaries.values())
 
 

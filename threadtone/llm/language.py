@@ -1,5 +1,6 @@
 """Language identification by compression: a text belongs to the language whose dictionary makes it smallest."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadtone.llm.batches import map_text, per_worker, structs
+from threadtone.llm.frames import uniform
 from threadtone.llm.words import letters_only
 
 UNDETERMINED = "und"
@@ -19,6 +21,7 @@ _MAX_LANGUAGES = 512
 _LEVEL = 5
 # A long text would soon match itself better than any dictionary, so it is compressed in independent windows.
 _WINDOW_BYTES = 512
+_SHARES = "map<string, double>"
 _VERDICT = "lang string, score double, margin double, rejected boolean"
 
 
@@ -61,19 +64,16 @@ class LanguageModel:
 def train_languages(docs: DataFrame, texts_per_language: int = 2000, dictionary_bytes: int = 48 << 10) -> LanguageModel:
     """Fill a dictionary for each value of ``lang`` with the words that most of its texts use.
 
-    They are taken from a sample of at most ``texts_per_language`` distinct whole texts, chosen by their hashes. Rows
+    They are taken from a sample of about ``texts_per_language`` distinct whole texts, chosen by their hashes. Rows
     with a null language or text teach nothing. The commonest words stand last, where a match costs the fewest bits.
     """
-    labelled = docs.select("lang", "text").dropna().withColumn("hash", F.xxhash64("text"))
-    if labelled.select("lang").distinct().limit(_MAX_LANGUAGES + 1).count() > _MAX_LANGUAGES:
+    labelled = docs.select("lang", "text").dropna()
+    census = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts"))
+    languages = census.orderBy(F.desc("rows"), "lang").take(_MAX_LANGUAGES + 1)
+    if len(languages) > _MAX_LANGUAGES:
         raise ValueError(f"more than {_MAX_LANGUAGES} languages")
-    by_hash = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    # The first ranking is salted, so that the second sees a bounded number of rows however large a language is.
-    salted = F.row_number().over(Window.partitionBy("lang", F.pmod("hash", F.lit(1024))).orderBy("hash"))
-    chosen = labelled.select("lang", "hash").distinct()
-    for rank in (salted, by_hash):
-        chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= texts_per_language)
-    sample = labelled.join(F.broadcast(chosen), ["lang", "hash"], "left_semi").distinct()
+    shares = F.from_json(F.lit(json.dumps({row.lang: texts_per_language / row.texts for row in languages})), _SHARES)
+    sample = labelled.where(uniform("text") < shares[F.col("lang")]).distinct()
 
     by_use = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     ranked = (
@@ -86,10 +86,9 @@ def train_languages(docs: DataFrame, texts_per_language: int = 2000, dictionary_
         .where(F.col("end") < dictionary_bytes)
         .groupBy("lang")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("end", "word")), False)["word"], " ").alias("words"))
-        .join(docs.groupBy("lang").count(), "lang")
     )
-    rows = sorted(ranked.collect(), key=lambda row: (-row["count"], row.lang))
-    return LanguageModel({row.lang: f" {row.words} ".encode() for row in rows})
+    words = dict(ranked.collect())
+    return LanguageModel({row.lang: f" {words[row.lang]} ".encode() for row in languages if row.lang in words})
 
 
 def _compressors(dictionaries: list[bytes]) -> list[zstandard.ZstdCompressor]:
