@@ -50,6 +50,20 @@ def test_large_baselines_get_distances(spark):
     }
 
 
+def test_each_scope_is_measured_from_its_own_baseline(spark, hot_keys):
+    def counts(by, *starts):
+        rows = [(run, 1, start + n, start) for run, start in enumerate(starts) for n in range(1200)]
+        return value_counts(frame(spark, "run int, day int, many int, few int", rows), by, ["many", "few"])
+
+    report = default_tests(counts(["run"], 0, 100), counts(["run", "day"], 100, 100), ["day"], scope=["run"])
+    assert tuples_of(report, "run", "test", "drift_score") == [
+        (0, "jensen_shannon", pytest.approx(math.sqrt(math.log(2)))),
+        (0, "wasserstein", pytest.approx(100 / np.arange(1200).std())),
+        (1, "jensen_shannon", pytest.approx(0)),
+        (1, "wasserstein", pytest.approx(0)),
+    ]
+
+
 def test_no_shared_column_means_no_drift(spark):
     current = frame(spark, "day int, score bigint", [(1, 5), (1, 6), (2, 7)])
     report = against_supplied(frame(spark, "other int", [(1,)]), current, ["day"])

@@ -82,6 +82,21 @@ def test_a_run_keeps_its_baseline_when_later_calls_bring_only_new_batches(spark,
         assert monitor(*batch(2, 500), *batch(3, 0)) == [(2, 1.0, 0.5, True), (3, 0.0, 0.0, False)]
 
 
+def test_chosen_tests_judge_each_run_by_its_own_stored_baseline(spark, tmp_path):
+    def runs(batch_id, *scores):
+        return [row for run_id, score in enumerate(scores) for row in batch(batch_id, score, run_id=run_id)]
+
+    features = ["score", "num_comments"]
+    monitoring.monitor_drift(archive_of(spark, *runs(1, 0, 500)), str(tmp_path), features)
+    report = monitoring.monitor_drift(archive_of(spark, *runs(2, 500, 500)), str(tmp_path), features, 0.4, True)
+    assert tuples_of(report, "run_id", "feature_name", "test", "drifted", "drift_alert") == [
+        (0, "num_comments", "z_test", False, True),
+        (0, "score", "ks", True, True),
+        (1, "num_comments", "z_test", False, False),
+        (1, "score", "ks", False, False),
+    ]
+
+
 def test_a_dashboard_rerun_replaces_only_its_hours(spark, tmp_path):
     def refresh(*requests):
         log = frame(spark, "request_log", [(n, time, "GET", "/docs", 200, 0.1) for n, time in enumerate(requests)])

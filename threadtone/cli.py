@@ -299,10 +299,10 @@ def train_front_page(spark: SparkSession, args: Arguments) -> None:
     training.train_front_page(_entities(spark, args), _posts(spark, args), args.output)
 
 
-@command("archive", "output", "columns", "alert-share")
+@command("archive", "output", "columns", "alert-share", "choose-tests")
 def monitor_drift(spark: SparkSession, args: Arguments) -> None:
     """Check every archived batch against the first of its consumer run."""
-    monitoring.monitor_drift(_posts(spark, args), args.output, args.columns, args.alert_share)
+    monitoring.monitor_drift(_posts(spark, args), args.output, args.columns, args.alert_share, args.choose_tests)
 
 
 @command("archive", "output", "model-name")

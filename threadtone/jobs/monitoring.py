@@ -27,15 +27,21 @@ def log_batches(scored: DataFrame, path: str, model_name: str) -> DataFrame:
 
 @scratch_scope()
 def monitor_drift(
-    archive: DataFrame, output_dir: str, features: Sequence[str] = MONITORED, alert_share: float = ALERT_SHARE
+    archive: DataFrame,
+    output_dir: str,
+    features: Sequence[str] = MONITORED,
+    alert_share: float = ALERT_SHARE,
+    choose_tests: bool = False,
 ) -> DataFrame:
     """Check the batches of ``archive``, upsert them into the drift report and return the report.
 
-    The first batch seen of a run is stored as its baseline, so later calls may pass only new batches.
+    The first batch seen of a run is stored as its baseline, so later calls may pass only new batches. With
+    ``choose_tests`` each feature gets the test that suits its data. That report has other columns and its own table.
     """
-    checks = _check_against_stored(archive, f"{output_dir}/baselines", features, alert_share)
-    key = ["run_id", "batch_id", "feature_name"]
-    report = keyed_table(archive.sparkSession, f"{output_dir}/report", checks.schema, key)
+    counts, baselines = _counts_and_baselines(archive, f"{output_dir}/baselines", features)
+    checks = drift_monitor.check_batches(counts, baselines, alert_share, choose_tests)
+    path = f"{output_dir}/chosen_tests" if choose_tests else f"{output_dir}/report"
+    report = keyed_table(archive.sparkSession, path, checks.schema, ["run_id", "batch_id", "feature_name"])
     report.append(checks)
     return report.read()
 
@@ -46,18 +52,18 @@ def refresh_dashboard(log: DataFrame, archive: DataFrame, output_dir: str) -> Da
 
     Each run's drift baseline is stored when it is first seen, so a rerun needs only the rows of its own hours.
     """
-    checks = _check_against_stored(archive, f"{output_dir}/baselines", MONITORED, ALERT_SHARE)
+    checks = drift_monitor.check_batches(*_counts_and_baselines(archive, f"{output_dir}/baselines", MONITORED))
     hours = hourly_dashboard(log, archive, drift_monitor.batch_verdicts(archive, checks))
     table = keyed_table(log.sparkSession, f"{output_dir}/hours", hours.schema, ["hour_start"])
     table.append(hours)
     return table.read()
 
 
-def _check_against_stored(archive: DataFrame, path: str, features: Sequence[str], alert_share: float) -> DataFrame:
+def _counts_and_baselines(archive: DataFrame, path: str, features: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     baselines = BatchTable(archive.sparkSession, path, _BASELINE)
     counts = drift_monitor.batch_counts(archive, features)
     candidates = drift_monitor.first_batches(counts)
     if baselines.is_written():
         candidates = candidates.join(baselines.read(), ["run_id", "feature_name"], "left_anti")
     baselines.append(candidates)
-    return drift_monitor.check_batches(counts, baselines.read(), alert_share)
+    return counts, baselines.read()

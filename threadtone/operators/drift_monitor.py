@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from threadtone.functions.times import HOUR, micros, time_slot, utc_day
 from threadtone.operators.drift_tests import (
     ALERT_SHARE,
+    default_tests,
     ks_statistics,
     ks_test,
     value_counts,
@@ -71,15 +72,18 @@ def first_batches(counts: DataFrame) -> DataFrame:
     return counts.join(firsts, _BATCH, "left_semi")
 
 
-def check_batches(counts: DataFrame, baselines: DataFrame | None = None, alert_share: float = ALERT_SHARE) -> DataFrame:
-    """Test the ``batch_counts`` of every batch against the baseline of its run: one row per batch and feature."""
+def check_batches(
+    counts: DataFrame, baselines: DataFrame | None = None, alert_share: float = ALERT_SHARE, choose_tests: bool = False
+) -> DataFrame:
+    """Test the ``batch_counts`` of every batch against the baseline of its run: one row per batch and feature.
+
+    The test is Kolmogorov-Smirnov. With ``choose_tests`` it is that of ``default_tests``, and so are the columns.
+    """
     if baselines is None:
         baselines = materialize(first_batches(counts))
-    series = ["run_id", "feature_name"]
-    baseline_batches = baselines.select(*series, F.col("batch_id").alias("baseline_batch_id")).distinct()
-    statistics = ks_statistics(baselines, counts, ["batch_id"], scope=["run_id"])
-    others = statistics.join(baseline_batches, series).where(F.col("batch_id") != F.col("baseline_batch_id"))
-    return batch_report(others.select(statistics.columns), alert_share)
+    tests = (default_tests if choose_tests else ks_statistics)(baselines, counts, ["batch_id"], scope=["run_id"])
+    others = tests.join(baselines, [*_BATCH, "feature_name"], "left_anti").select(tests.columns)
+    return with_alert(others, _BATCH, alert_share) if choose_tests else batch_report(others, alert_share)
 
 
 def batch_records(report: DataFrame) -> DataFrame:

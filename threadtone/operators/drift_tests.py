@@ -2,7 +2,7 @@
 
 The tests work on value counts, so their cost after the first aggregation follows the number of distinct values,
 not of rows. ``by`` names the columns that tell the current samples apart. Each test returns one row per sample
-and ``feature_name`` that the baseline has too.
+and ``feature_name`` that the baseline has too. With ``scope``, each value of those columns has its own baseline.
 """
 
 import math
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from threadtone.functions.statistics import chi_square_p_value, kolmogorov_p_value
 from threadtone.operators.quantiles import order_statistics
 from threadtone.operators.running import Running, magnitude_block
+from threadtone.operators.skew import lookup
 from threadtone.sources.storage import materialize
 
 SIGNIFICANCE = 0.05
@@ -40,8 +41,12 @@ def value_counts(rows: DataFrame, by: Sequence[str], features: Sequence[str], dt
     )
 
 
-def _with_feature_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Join ``facts`` that were grouped by ``feature_name`` alone, and so have one row per monitored column."""
+def _with_feature_facts(
+    rows: DataFrame, facts: DataFrame, by: Sequence[str] = (), scope: Sequence[str] = ()
+) -> DataFrame:
+    """Join ``facts`` that have one row per monitored column and ``scope``. Only without a scope is that a bound."""
+    if scope:
+        return lookup(rows, facts, [*scope, "feature_name"], F.struct(*by), "inner")
     return rows.join(F.broadcast(facts), "feature_name")
 
 
@@ -84,7 +89,7 @@ def _share_below(side: str) -> Column:
 
 
 def ks_statistics(baseline: DataFrame, current: DataFrame, by: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
-    """The two sizes and the Kolmogorov-Smirnov ``statistic``. Each value of ``scope`` has its own baseline.
+    """The two sizes and the Kolmogorov-Smirnov ``statistic``.
 
     The widest gap always lies at or just below a step of the current sample. Only those places are examined,
     so the baseline is not copied for each sample.
@@ -103,15 +108,17 @@ def with_ks_p_value(statistics: DataFrame, significance: float = SIGNIFICANCE) -
     return statistics.withColumn("p_value", p_value).withColumn("drifted", F.col("p_value") < significance)
 
 
-def ks_test(baseline: DataFrame, current: DataFrame, by: Sequence[str]) -> DataFrame:
+def ks_test(baseline: DataFrame, current: DataFrame, by: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
     """The two-sample Kolmogorov-Smirnov test."""
-    return with_ks_p_value(ks_statistics(baseline, current, by))
+    return with_ks_p_value(ks_statistics(baseline, current, by, scope))
 
 
-def _with_baseline_values(baseline: DataFrame, current: DataFrame, by: Sequence[str]) -> DataFrame:
+def _with_baseline_values(
+    baseline: DataFrame, current: DataFrame, by: Sequence[str], scope: Sequence[str]
+) -> DataFrame:
     """Each current sample over all values that it or the baseline has, with ``n`` and ``expected_n``."""
-    sample = [*by, "feature_name"]
-    expected = current.select(*sample).distinct().join(baseline.select("feature_name", "value", "n"), "feature_name")
+    shared, sample = [*scope, "feature_name"], [*scope, *by, "feature_name"]
+    expected = current.select(*sample).distinct().join(baseline.select(*shared, "value", "n"), shared)
     return (
         current.select(*sample, "value", "n", F.lit(0).alias("expected_n"))
         .union(expected.select(*sample, "value", F.lit(0), "n"))
@@ -120,29 +127,28 @@ def _with_baseline_values(baseline: DataFrame, current: DataFrame, by: Sequence[
     )
 
 
-def wasserstein(baseline: DataFrame, current: DataFrame, by: Sequence[str]) -> DataFrame:
+def wasserstein(baseline: DataFrame, current: DataFrame, by: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
     """The area between the distribution curves as ``distance``, and in baseline deviations as ``drift_score``.
 
     Every sample is laid over all of the baseline's values, so this suits few large samples, such as days.
     """
     value, n = F.col("value"), F.col("n")
-    means = baseline.groupBy("feature_name").agg((F.sum(value * n) / F.sum(n)).alias("mean"))
+    shared, sample = [*scope, "feature_name"], [*scope, *by, "feature_name"]
+    means = baseline.groupBy(*shared).agg((F.sum(value * n) / F.sum(n)).alias("mean"))
     spreads = (
-        _with_feature_facts(baseline, means)
-        .groupBy("feature_name", "mean")
+        _with_feature_facts(baseline, means, ["value"], scope)
+        .groupBy(*shared, "mean")
         .agg(F.sqrt(F.sum(F.pow(value - F.col("mean"), 2) * n) / F.sum(n)).alias("deviation"))
     )
-    padded = materialize(_with_baseline_values(baseline, current, by).drop("expected_n"))
+    padded = materialize(_with_baseline_values(baseline, current, by, scope).drop("expected_n"))
     # Summation by parts: each value times the gap's change there, which needs no look at the next value.
     gap_before, gap_after = (F.abs(share("current") - share("baseline")) for share in (_share_below, _share_upto))
     score = F.col("distance") / F.greatest("deviation", F.lit(_MIN_DEVIATION))
     return (
-        _with_feature_facts(_curves(baseline, padded, by, scope=()), spreads)
-        .groupBy(*by, "feature_name", "deviation")
+        _with_feature_facts(_curves(baseline, padded, by, scope), spreads, by, scope)
+        .groupBy(*sample, "deviation")
         .agg(F.abs(F.sum((value - F.col("mean")) * (gap_before - gap_after))).alias("distance"))
-        .select(
-            *by, "feature_name", "distance", score.alias("drift_score"), (score >= DISTANCE_THRESHOLD).alias("drifted")
-        )
+        .select(*sample, "distance", score.alias("drift_score"), (score >= DISTANCE_THRESHOLD).alias("drifted"))
     )
 
 
@@ -184,23 +190,23 @@ def population_stability(baseline: DataFrame, current: DataFrame, by: Sequence[s
     )
 
 
-def jensen_shannon(baseline: DataFrame, current: DataFrame, by: Sequence[str]) -> DataFrame:
+def jensen_shannon(baseline: DataFrame, current: DataFrame, by: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
     """The Jensen-Shannon distance as ``drift_score``, and ``new_values``, how many the baseline lacks.
 
     A value that only the baseline has adds its share times ln 2, so those are summed without being listed.
     """
-    sample = [*by, "feature_name"]
-    expected = baseline.select("feature_name", "value", F.col("n").alias("expected_n"))
-    baseline_sizes = baseline.groupBy("feature_name").agg(F.sum("n").alias("baseline_rows"))
+    shared, sample = [*scope, "feature_name"], [*scope, *by, "feature_name"]
+    expected = baseline.select(*shared, "value", F.col("n").alias("expected_n"))
+    baseline_sizes = baseline.groupBy(*shared).agg(F.sum("n").alias("baseline_rows"))
     current_sizes = current.groupBy(*sample).agg(F.sum("n").alias("current_rows"))
-    sizes = materialize(_with_feature_facts(current_sizes, baseline_sizes))
+    sizes = materialize(_with_feature_facts(current_sizes, baseline_sizes, by, scope))
     expected_n, baseline_rows = F.zeroifnull("expected_n"), F.col("baseline_rows")
     b, c = expected_n / baseline_rows, F.col("n") / F.col("current_rows")
     middle = (b + c) / 2
     listed = F.sum(c * F.log(c / middle) + F.when(b > 0, b * F.log(b / middle)).otherwise(0.0))
     unlisted = (baseline_rows - F.sum(expected_n)) / baseline_rows * math.log(2)
     return (
-        current.join(expected, ["feature_name", "value"], "left")
+        current.join(expected, [*shared, "value"], "left")
         .join(sizes, sample)
         .groupBy(*sample, "baseline_rows")
         .agg(
@@ -211,13 +217,13 @@ def jensen_shannon(baseline: DataFrame, current: DataFrame, by: Sequence[str]) -
     )
 
 
-def frequency_test(baseline: DataFrame, current: DataFrame, by: Sequence[str]) -> DataFrame:
+def frequency_test(baseline: DataFrame, current: DataFrame, by: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
     """``p_value`` for columns of at most ``FEW_VALUES`` values.
 
     Up to two values this is the two-proportion z-test, else the chi-square test of fit to the baseline's shares,
     under which a value that the baseline lacks is impossible.
     """
-    sample = [*by, "feature_name"]
+    sample = [*scope, *by, "feature_name"]
     whole = Window.partitionBy(*sample)
     n, m, count, expected_n = F.col("current_rows"), F.col("baseline_rows"), F.col("n"), F.col("expected_n")
     fit = F.sum(F.try_divide(F.pow(count - expected_n / m * n, 2), expected_n / m * n))
@@ -230,7 +236,7 @@ def frequency_test(baseline: DataFrame, current: DataFrame, by: Sequence[str]) -
         .otherwise(chi_square_p_value(F.col("fit"), degrees))
     )
     return (
-        _with_baseline_values(baseline, current, by)
+        _with_baseline_values(baseline, current, by, scope)
         .withColumns({"current_rows": F.sum(count).over(whole), "baseline_rows": F.sum(expected_n).over(whole)})
         .where(m > 0)
         .groupBy(*sample)
@@ -245,25 +251,27 @@ def frequency_test(baseline: DataFrame, current: DataFrame, by: Sequence[str]) -
     )
 
 
-def default_tests(baseline: DataFrame, current: DataFrame, by: Sequence[str]) -> DataFrame:
+def default_tests(baseline: DataFrame, current: DataFrame, by: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
     """Test each numeric column in the way that suits its size and its number of distinct values.
 
     ``test`` names the choice. ``drift_score`` is a p-value for ks, chi_square and z_test, and a distance for
     wasserstein and jensen_shannon.
     """
-    sample = [*by, "feature_name"]
-    known = baseline.groupBy("feature_name").agg(F.sum("n").alias("baseline_rows"), F.count("*").alias("known"))
+    shared, sample = [*scope, "feature_name"], [*scope, *by, "feature_name"]
+    known = baseline.groupBy(*shared).agg(F.sum("n").alias("baseline_rows"), F.count("*").alias("known"))
     is_large, values = F.col("baseline_rows") > LARGE_BASELINE_ROWS, F.col("distinct_values")
     test = (
         F.when(values > FEW_VALUES, F.when(is_large, "wasserstein").otherwise("ks"))
         .when(is_large, "jensen_shannon")
         .otherwise(F.when(values > 2, "chi_square").otherwise("z_test"))
     )
-    choices = materialize(
-        current.join(baseline.select("feature_name", "value", F.lit(0).alias("new")), ["feature_name", "value"], "left")
+    sizes = (
+        current.join(baseline.select(*shared, "value", F.lit(0).alias("new")), [*shared, "value"], "left")
         .groupBy(*sample)
         .agg(F.sum("n").alias("current_rows"), F.count_if(F.col("new").isNull()).alias("new"))
-        .join(known, "feature_name")
+    )
+    choices = materialize(
+        _with_feature_facts(sizes, known, by, scope)
         .select(*sample, "baseline_rows", "current_rows", (F.col("known") + F.col("new")).alias("distinct_values"))
         .withColumn("test", test)
     )
@@ -278,7 +286,7 @@ def default_tests(baseline: DataFrame, current: DataFrame, by: Sequence[str]) ->
     for name in choices.agg(F.collect_set("test")).first()[0]:
         method, score = methods[name]
         chosen = choices.where(F.col("test") == name)
-        results = method(baseline, current.join(chosen, sample, "left_semi"), by)
+        results = method(baseline, current.join(chosen, sample, "left_semi"), by, scope)
         report = report.union(chosen.join(results.select(*sample, score, "drifted"), sample))
     return report
 

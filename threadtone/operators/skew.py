@@ -44,7 +44,9 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> Column | None:
     return F.expr(f"{digest} in ({', '.join(str(row.digest) for row in hot)})")
 
 
-def lookup(requests: DataFrame, table: DataFrame, key: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
+def lookup(
+    requests: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Column | str, how: str = "left"
+) -> DataFrame:
     """Join ``requests`` to a ``table`` that has at most one row per key.
 
     Requests for a hot key are salted by the column ``spread_by``, and only those keys' table rows are copied.
