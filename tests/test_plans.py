@@ -44,6 +44,10 @@ def test_payloads_are_parsed_once_in_the_jvm(spark, data_dir, plan_of, query):
     assert "Python" not in plan
 
 
+def test_both_prediction_routes_share_one_scan(spark, data_dir, plan_of):
+    assert plan_of(serving.prediction_counts(spark, data_dir), "simple").count("FileScan") == 1
+
+
 def test_word_list_scoring_is_one_pass_over_four_columns(spark, data_root, plan_of):
     plan = plan_of(scoring.lexicon_sentiment(spark, f"{data_root}/sf0.001"))
     assert not re.search("Exchange|Join|Python", plan)

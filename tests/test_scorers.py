@@ -98,3 +98,14 @@ def test_any_model_is_loaded_lazily_and_never_sees_a_blank(spark):
     scored = verdicts(spark, scorer, ["1", "", "-2", "0"] * 50)
     assert scored == {"1": ("POSITIVE", 0.75), "": NO_VERDICT, "-2": ("NEGATIVE", 0.9), "0": ("POSITIVE", 0.5)}
     assert 1 <= loads.value <= spark.sparkContext.defaultParallelism
+
+
+def test_a_model_scores_lists_in_order_and_without_a_shuffle(spark, capsys):
+    scorer = ModelScorer(spark, "number", math.log(3), lambda slope: lambda texts: slope * texts.cast("f8").to_numpy())
+    rows = [(0, None), (1, []), (2, ["1", " ", "-2", None]), (3, ["0"]), (3, ["0"])]
+    scored = scorer.score_lists(frame(spark, "n int, texts array<string>", rows), "texts")
+    assert tuples_of(scored, "n", "results.text") == rows
+    scores = [found for _, found in tuples_of(scored, "n", "results.sentiment_score")]
+    assert scores == [None, [], [0.75, 0, 0.9, 0], [0.5], [0.5]]
+    scored.explain()
+    assert "Exchange" not in capsys.readouterr().out

@@ -68,14 +68,20 @@ def sum_per_list(numbers: pa.ListArray, values: np.ndarray) -> np.ndarray:
     return np.bincount(owners, weights=values[numbers.flatten().to_numpy()], minlength=len(numbers)).astype(float)
 
 
-def with_sentiment(rows: DataFrame, log_odds: Column) -> DataFrame:
-    """Add the sentiment columns of a two-class model from its log-odds of POSITIVE, which are null for blanks."""
-    z = F.col("log_odds")
-    sentiment = {
+def _sentiment(z: Column) -> dict[str, Column]:
+    return {
         "sentiment_label": F.when(z >= 0, POSITIVE).when(z < 0, NEGATIVE).otherwise(NEUTRAL),
         "sentiment_score": F.coalesce(rounded_ratio(F.lit(1), 1 + F.exp(-F.abs(z)), SCORE_DECIMALS), F.lit(0.0)),
     }
-    return rows.withColumn("log_odds", log_odds).withColumns(sentiment).drop("log_odds")
+
+
+def with_sentiment(rows: DataFrame, log_odds: Column) -> DataFrame:
+    """Add the sentiment columns of a two-class model from its log-odds of POSITIVE, which are null for blanks."""
+    return rows.withColumn("log_odds", log_odds).withColumns(_sentiment(F.col("log_odds"))).drop("log_odds")
+
+
+def _unless_blank(text: Column) -> Column:
+    return F.when(~is_blank(text), text)
 
 
 class ModelScorer(Scorer):
@@ -96,18 +102,34 @@ class ModelScorer(Scorer):
                 shared.value["model"] = load(shared.value["parameters"])
             return shared.value["model"]
 
-        self._loaded_model = loaded_model
+        def evaluate(inputs: pa.Array) -> pa.Array:
+            blank = inputs.is_null().to_numpy(zero_copy_only=False)
+            values = np.zeros(len(inputs))
+            if not blank.all():
+                values[~blank] = loaded_model()(inputs.drop_null())
+            return pa.array(values, mask=blank)
+
+        self._evaluate = evaluate
 
     def score(self, rows: DataFrame, text: Column) -> DataFrame:
-        loaded_model = self._loaded_model
+        evaluate = self._evaluate
 
         @F.arrow_udf("double")
         def log_odds(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for inputs in batches:
-                blank = inputs.is_null().to_numpy(zero_copy_only=False)
-                values = np.zeros(len(inputs))
-                if not blank.all():
-                    values[~blank] = loaded_model()(inputs.drop_null())
-                yield pa.array(values, mask=blank)
-
-        return with_sentiment(rows, log_odds(F.when(~is_blank(text), text)))
+            return map(evaluate, batches)
+
+        return with_sentiment(rows, log_odds(_unless_blank(text)))
+
+    def score_lists(self, rows: DataFrame, texts: str) -> DataFrame:
+        evaluate = self._evaluate
+
+        @F.arrow_udf("array<double>")
+        def log_odds(lists: pa.Array) -> pa.Array:
+            offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy())).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, evaluate(lists.flatten()))
+
+        def result(text: Column, z: Column) -> Column:
+            return F.struct(text.alias("text"), *(value.alias(name) for name, value in _sentiment(z).items()))
+
+        scored = rows.withColumn("results", log_odds(F.transform(texts, _unless_blank)))
+        return scored.withColumn("results", F.zip_with(texts, "results", result)).drop(texts)

@@ -37,11 +37,15 @@ def answer_predict(calls: DataFrame, scorer: Scorer) -> DataFrame:
 def answer_batch_predict(calls: DataFrame, scorer: Scorer, max_texts: int = MAX_TEXTS) -> DataFrame:
     """The calls that send a list of texts, with ``results`` in the same order. Longer lists are refused whole."""
     bodies = read_members(calls.where(routes.BATCH_PREDICT.is_called()), F.col("body"), {"texts": as_strings})
-    count = F.array_size("typed.texts")
+    return _answer_lists(bodies, F.col("typed.texts"), scorer, max_texts)
+
+
+def _answer_lists(bodies: DataFrame, texts: Column, scorer: Scorer, max_texts: int) -> DataFrame:
+    count = F.array_size(texts)
     status = F.when(count.isNull(), UNPROCESSABLE).when(count > max_texts, TOO_MANY_TEXTS).otherwise(OK)
     checked = (
         bodies.withColumns({"status_code": status, "text_count": count})
-        .withColumns({"texts": _if_ok(F.col("typed.texts")), "answered_at": _if_ok(F.col("received_at"))})
+        .withColumns({"texts": _if_ok(texts), "answered_at": _if_ok(F.col("received_at"))})
         .drop("body", "raw", "typed")
     )
     return scorer.score_lists(checked, "texts")
@@ -97,18 +101,19 @@ def _responses(answers: DataFrame, body: Column | None, labels: Column | None =
         route.alias("route"),
         "status_code",
         (no_labels if labels is None else F.coalesce(_if_ok(labels), no_labels)).alias("labels"),
-        (F.lit(None).cast("string") if body is None else _if_ok(F.to_json(body))).alias("response"),
+        (F.lit(None).cast("string") if body is None else _if_ok(body)).alias("response"),
     )
 
 
 def prediction_responses(calls: DataFrame, scorer: Scorer) -> DataFrame:
-    """The rows of ``respond`` for the two prediction routes."""
-    timestamp = utc_text("answered_at")
-    single = F.struct("text", *SENTIMENT_FIELDS, timestamp.alias("timestamp"))
-    many = F.struct(F.transform("results", lambda result: result.withField("timestamp", timestamp)).alias("results"))
-    return _responses(answer_predict(calls, scorer), single, F.array("sentiment_label")).union(
-        _responses(answer_batch_predict(calls, scorer), many, F.col("results.sentiment_label"))
-    )
+    """The rows of ``respond`` for the two prediction routes, from one scan: a single text is a list of one."""
+    is_single, text = routes.PREDICT.is_called(), F.col("typed.text")
+    asked = calls.where(is_single | routes.BATCH_PREDICT.is_called())
+    bodies = read_members(asked, F.col("body"), {"text": as_string, "texts": as_strings})
+    texts = F.when(~is_single, F.col("typed.texts")).when(text.isNotNull(), F.array(text))
+    stamped = F.transform("results", lambda result: result.withField("timestamp", utc_text("answered_at")))
+    body = F.when(is_single, F.to_json(F.get(stamped, 0))).otherwise(F.to_json(F.struct(stamped.alias("results"))))
+    return _responses(_answer_lists(bodies, texts, scorer, MAX_TEXTS), body, F.col("results.sentiment_label"))
 
 
 def respond(calls: DataFrame, cache: DataFrame, stats_history: DataFrame, scorer: Scorer) -> DataFrame:
@@ -128,8 +133,8 @@ def respond(calls: DataFrame, cache: DataFrame, stats_history: DataFrame, scorer
     others = calls.where(~any_of([route.is_called() for route in data_routes]))
     return (
         prediction_responses(calls, scorer)
-        .union(_responses(answer_post_lookups(calls, cache), post))
-        .union(_responses(answer_stats(calls, stats_history), stats))
+        .union(_responses(answer_post_lookups(calls, cache), F.to_json(post)))
+        .union(_responses(answer_stats(calls, stats_history), F.to_json(stats)))
         .union(_responses(others.withColumn("status_code", routing_status), None))
     )
 
