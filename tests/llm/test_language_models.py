@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import tuples_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
+from threadtone.llm import context_mixing
 from threadtone.llm.bit_mixer import Mixer, count_grams, grams_of, predictors_of
 from threadtone.llm.context_mixing import ContextMixingModel, train_context_mixing
 from threadtone.llm.unigrams import UnigramModel
@@ -33,6 +34,21 @@ def test_distributed_counts_equal_those_of_one_pass_over_all_texts(model):
     assert np.array_equal(model.predictors, predictors_of(counts))
 
 
+def test_counts_handed_on_early_add_up_to_the_same(spark, model, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_FLUSH_BYTES", 100_000)
+    monkeypatch.setattr(context_mixing, "_SLICE_BYTES", 30_000)
+    assert np.array_equal(train_context_mixing(documents(spark, TRAINING), slots=1 << 13).predictors, model.predictors)
+
+
+def test_the_start_of_a_long_word_predicts_its_end(spark):
+    # Made-up words whose ends depend on a letter nine bytes earlier.
+    known, crossed = ["amiddlemost", "bmiddlemoon"], ["amiddlemoon", "bmiddlemost"]
+    texts = [" ".join(random.Random(seed).choices(known, k=200)) for seed in range(200)]
+    trained = train_context_mixing(documents(spark, texts), slots=1 << 13)
+    seen, unseen = (cost["bits"] for cost in costs(spark, trained, [" ".join(known * 50), " ".join(crossed * 50)]))
+    assert seen < 1.5 * 100 and unseen > 4 * seen
+
+
 @pytest.mark.parametrize("history", [b"r thi", b"\n\n\n\n\n", b"?#~\x00q"])
 def test_the_next_bytes_probabilities_sum_to_one(model, history):
     grams = np.array([int.from_bytes(history + bytes([byte])) for byte in range(256)], np.uint64)

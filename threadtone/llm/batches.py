@@ -43,13 +43,15 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
-def map_text(text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """``compute`` of every text, as a column of type ``returns``. It is given slices without nulls."""
+def map_text(
+    text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str, max_bytes: int = SLICE_BYTES
+) -> Column:
+    """``compute`` of every text, as a column of type ``returns``. It gets about ``max_bytes`` at a time, no nulls."""
 
     @F.arrow_udf(returns)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
+            yield pa.concat_arrays([compute(texts[part]) for part in slices(texts, max_bytes)])
         _release_memory()
 
     limit_batches(SparkSession.active())

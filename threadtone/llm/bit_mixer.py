@@ -1,7 +1,7 @@
 """Logistic mixing of bit predictions (Mahoney, 2005), vectorized over the bytes of a batch.
 
-A *gram* is a byte of text with the five before it, packed into an integer. Everything that predicts the byte is in its
-gram, so a batch is reduced to its distinct grams before any bit is looked at.
+A *gram* is a byte of text with the five before it and a hash of its whole word so far, packed into an integer. All that
+predicts the byte is in its gram, so a batch is reduced to its distinct grams before any bit is looked at.
 
 Each context of a gram is hashed to a *slot* for either half of the byte. A slot counts the 16 values that followed,
 and from these counts it predicts each of the 15 binary decisions that tell the values apart.
@@ -21,6 +21,10 @@ _HISTORY = 5
 # The contexts are the last bytes, as many as each of these, and the letters of the current word so far.
 _ORDERS = (1, 2, 3, _HISTORY)
 CONTEXTS = len(_ORDERS) + 1
+# Each context's relative part of the table. Short contexts have few values.
+_SHARES = np.array([1, 3, 10, 25, 25])[:, None, None]
+# A word's hash sums its bytes, each times the odd factor for its place in the word.
+_PLACE_FACTORS = scramble(np.arange(256, dtype=np.uint64)).astype(np.uint16) | 1
 
 _END = "\n"
 # Log odds are stored in a byte, in units of one over this.
@@ -51,14 +55,16 @@ def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     windows = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))
     is_text = np.ones(len(data), bool)
     is_text[bounds[:-1, None] + np.arange(7)] = False
-    return (windows & _last_bytes(_HISTORY + 1))[is_text[7:]], np.diff(bounds) - 7
+    grams = _word_hashes(data)[6:-1].astype(np.uint64) << 8 * (_HISTORY + 1)
+    grams |= windows & _last_bytes(_HISTORY + 1)
+    return grams[is_text[7:]], np.diff(bounds) - 7
 
 
 def count_grams(grams: np.ndarray, counts: np.ndarray) -> None:
     """Add ``grams`` to ``counts``, which has a row of 16 for each slot."""
     distinct, repeats = (part.to_numpy() for part in pc.value_counts(grams).flatten())
     for start in range(0, len(distinct), _GRAMS_AT_ONCE):
-        some, times = distinct[start:][:_GRAMS_AT_ONCE], repeats[start:][:_GRAMS_AT_ONCE]
+        some, times = distinct[start:][:_GRAMS_AT_ONCE], repeats[start:][:_GRAMS_AT_ONCE].astype(counts.dtype)
         halves = np.stack([some >> 4 & 15, some & 15], axis=1).view(np.int64)
         for cells in _slots(some, len(counts)) * 16 + halves:
             np.add.at(counts.ravel(), cells.ravel(), np.repeat(times, 2))
@@ -166,16 +172,24 @@ class CostCache:
         return costs
 
 
+def _word_hashes(data: np.ndarray) -> np.ndarray:
+    """For each byte, 16 bits that depend on all bytes since the last space, itself included."""
+    index = np.arange(len(data), dtype=np.uint32)
+    last_space = np.maximum.accumulate(index * (data <= ord(" ")))
+    sums = np.cumsum(_PLACE_FACTORS[(index - last_space).astype(np.uint8)] * data, dtype=np.uint16)
+    return sums - sums[last_space]
+
+
 def _slots(grams: np.ndarray, table_rows: int) -> np.ndarray:
     """The slot by context, gram and half of the byte. Each context has its own part of the table."""
     history = grams >> 8
-    word_mask = np.full(len(grams), _last_bytes(_HISTORY - 1), np.uint64)
-    for back in reversed(range(_HISTORY - 2)):
+    word_mask = np.full(len(grams), _last_bytes(8), np.uint64)
+    for back in reversed(range(_HISTORY)):
         word_mask[history >> 8 * back & 255 <= ord(" ")] = _last_bytes(back + 1)
     contexts = np.stack([*(history & _last_bytes(order) for order in _ORDERS), history & word_mask]) << 8
     hashes = scramble(np.stack([contexts, contexts | 16 | grams >> 4 & 15], axis=2))
-    size = table_rows // CONTEXTS
-    return ((hashes >> 32) * size >> 32).view(np.int64) + size * np.arange(CONTEXTS)[:, None, None]
+    sizes = table_rows * _SHARES // _SHARES.sum()
+    return ((hashes >> 32).view(np.int64) * sizes >> 32) + (np.cumsum(sizes, axis=0) - sizes)
 
 
 def _last_bytes(count: int) -> int:

@@ -15,6 +15,10 @@ from threadtone.sources.storage import materialize, scratch_scope
 
 # Tasks exchange their counts in segments of this many slots.
 _SEGMENT_SLOTS = 1024
+# A task counts in 32 bits, and hands its counts on after this many bytes, long before they could overflow.
+_FLUSH_BYTES = 1 << 29
+# Every byte of text becomes several 64-bit numbers.
+_SLICE_BYTES = 1 << 20
 _COUNTS = "segment long, cells binary, counts binary"
 _LEARNERS = 4
 _MAX_MIXER_SHARE = 0.15
@@ -39,11 +43,11 @@ class ContextMixingModel:
             bits = np.add.reduceat(known().costs(grams), np.cumsum(sizes) - sizes)
             return structs(bits=bits, bits_per_byte=bits / sizes)
 
-        return map_text(text, costs, "bits double, bits_per_byte double")
+        return map_text(text, costs, "bits double, bits_per_byte double", _SLICE_BYTES)
 
 
-def train_context_mixing(docs: DataFrame, slots: int = 1 << 17, mixer_bytes: int = 2 << 20) -> ContextMixingModel:
-    """Count every bit of every text of ``docs`` in ``slots`` hashed slots per context, and learn how to mix them.
+def train_context_mixing(docs: DataFrame, slots: int = 1 << 18, mixer_bytes: int = 2 << 20) -> ContextMixingModel:
+    """Count every bit of every text of ``docs`` in hashed slots, on average ``slots`` per context, and learn to mix.
 
     The mixer must see the predictors fail as they will on new text. So distinct texts of about ``mixer_bytes``, drawn
     by their hashes, are counted only after it has learned from them online. The model takes 80 bytes per slot.
@@ -61,13 +65,27 @@ def train_context_mixing(docs: DataFrame, slots: int = 1 << 17, mixer_bytes: int
 
 
 def _count(texts: DataFrame, segments: int) -> DataFrame:
+    flush_bytes = _FLUSH_BYTES
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((segments * _SEGMENT_SLOTS, 16), np.int64)
+        counts, pending = np.zeros((segments, _SEGMENT_SLOTS * 16), np.uint32), 0
         for batch in batches:
-            count_grams(grams_of(batch["text"])[0], counts)
-        yield from (_sparse(*part) for part in enumerate(counts.reshape(segments, -1)) if part[1].any())
-
-    return map_slices(texts, count, _COUNTS)
+            grams, _ = grams_of(batch["text"])
+            count_grams(grams, counts.reshape(-1, 16))
+            pending += len(grams)
+            if pending >= flush_bytes:
+                yield from _drain(counts)
+                pending = 0
+        yield from _drain(counts)
+
+    return map_slices(texts, count, _COUNTS, _SLICE_BYTES)
+
+
+def _drain(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for segment, cells in enumerate(counts):
+        if cells.any():
+            yield _sparse(segment, cells.astype(np.int64))
+            cells.fill(0)
 
 
 def _sum_counts(partial: DataFrame) -> DataFrame:
