@@ -62,7 +62,7 @@ def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def count_grams(grams: np.ndarray, counts: np.ndarray) -> None:
     """Add ``grams`` to ``counts``, which has a row of 16 for each slot."""
-    distinct, repeats = (part.to_numpy() for part in pc.value_counts(grams).flatten())
+    distinct, repeats = np.unique(grams, return_counts=True)
     for start in range(0, len(distinct), _GRAMS_AT_ONCE):
         some, times = distinct[start:][:_GRAMS_AT_ONCE], repeats[start:][:_GRAMS_AT_ONCE].astype(counts.dtype)
         halves = np.stack([some >> 4 & 15, some & 15], axis=1).view(np.int64)
@@ -176,8 +176,8 @@ def _word_hashes(data: np.ndarray) -> np.ndarray:
     """For each byte, 16 bits that depend on all bytes since the last space, itself included."""
     index = np.arange(len(data), dtype=np.uint32)
     last_space = np.maximum.accumulate(index * (data <= ord(" ")))
-    sums = np.cumsum(_PLACE_FACTORS[(index - last_space).astype(np.uint8)] * data, dtype=np.uint16)
-    return sums - sums[last_space]
+    sums = np.cumsum(_PLACE_FACTORS.take((index - last_space).astype(np.uint8)) * data, dtype=np.uint16)
+    return sums - sums.take(last_space)
 
 
 def _slots(grams: np.ndarray, table_rows: int) -> np.ndarray:
