@@ -109,7 +109,7 @@ class ModelScorer(Scorer):
                 values[~blank] = loaded_model()(inputs.drop_null())
             return pa.array(values, mask=blank)
 
-        self._evaluate = evaluate
+        self._loaded_model, self._evaluate = loaded_model, evaluate
 
     def score(self, rows: DataFrame, text: Column) -> DataFrame:
         evaluate = self._evaluate
