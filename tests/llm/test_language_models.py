@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,49 +11,80 @@ from pyspark.sql import functions as F
 from tests.compare import tuples_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 from threadtone.llm import context_mixing
-from threadtone.llm.bit_mixer import Mixer, count_grams, grams_of, predictors_of
-from threadtone.llm.context_mixing import ContextMixingModel, train_context_mixing
+from threadtone.llm.bit_mixer import GRAM, Mixer, Predictors, evidence_of, grams_of
+from threadtone.llm.context_mixing import train_context_mixing
 from threadtone.llm.unigrams import UnigramModel
 
 TRAINING = [*(prose(random.Random(seed), 300) for seed in range(300)), *ODD_TEXTS, *ODD_TEXTS]
 
 
-def costs(spark, model, texts):
-    found = tuples_of(documents(spark, texts).select("doc_id", model.cost("text").alias("cost")))
-    return [cost for _, cost in found]
+def costs(spark, model, texts, **settings):
+    return sorted(model.costs(documents(spark, texts), **settings).collect())
+
+
+def stored_counts(model):
+    counted = np.concatenate([records for _, records in context_mixing._unpack(model.counts.toArrow().to_batches())])
+    return counted, counted["counts"].sum(axis=1)
+
+
+def counts_by_gram(model):
+    counted, totals = stored_counts(model)
+    return sorted(zip(counted[["window", "word"]].tolist(), totals.tolist()))
+
+
+def grams_in(texts):
+    return grams_of(pa.array([text or "" for text in texts]))[0]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_context_mixing(documents(spark, TRAINING), slots=1 << 13)
+    return train_context_mixing(documents(spark, TRAINING))
 
 
 def test_distributed_counts_equal_those_of_one_pass_over_all_texts(model):
-    counts = np.zeros(model.predictors.shape, np.int64)
-    count_grams(grams_of(pa.array([text or "" for text in TRAINING]))[0], counts)
-    assert counts.sum() == 2 * 5 * sum(len(" ".join(words_of(text)).encode()) + 1 for text in TRAINING)
-    assert np.array_equal(model.predictors, predictors_of(counts))
+    counts = Counter(grams_in(TRAINING).tolist())
+    assert counts.total() == sum(len(" ".join(words_of(text)).encode()) + 1 for text in TRAINING)
+    assert counts_by_gram(model) == sorted(counts.items())
 
 
 def test_counts_handed_on_early_add_up_to_the_same(spark, model, monkeypatch):
-    monkeypatch.setattr(context_mixing, "_FLUSH_BYTES", 100_000)
+    monkeypatch.setattr(context_mixing, "_FLUSH_GRAMS", 1000)
     monkeypatch.setattr(context_mixing, "_SLICE_BYTES", 30_000)
-    assert np.array_equal(train_context_mixing(documents(spark, TRAINING), slots=1 << 13).predictors, model.predictors)
+    assert counts_by_gram(train_context_mixing(documents(spark, TRAINING))) == counts_by_gram(model)
+
+
+@pytest.mark.parametrize("max_frequent", [0, 500, 10**6])
+def test_costs_equal_those_of_one_table_however_few_are_broadcast(spark, model, max_frequent):
+    grams, texts = grams_in(TRAINING), [*ODD_TEXTS, prose(random.Random(1000), 500), "never seen"]
+    short, long = (build(grams, np.ones(len(grams))) for build in (Predictors.of_short, Predictors.of_long))
+    expected = [model.mixer.costs(grams_in([text]), short, long).sum() for text in texts]
+    found = [cost["bits"] for cost in costs(spark, model, texts, max_frequent=max_frequent)]
+    assert found == pytest.approx(expected, abs=1e-3)
+
+
+def test_unseen_words_do_not_look_seen_in_a_large_vocabulary(spark):
+    # Made-up words that differ only before their last five bytes.
+    words = [random.Random(seed).randbytes(6).hex() + "ation" for seed in range(31_000)]
+    trained = train_context_mixing(documents(spark, [" ".join(words[at : at + 100]) for at in range(0, 30_000, 100)]))
+    grams, sizes = grams_of(pa.array(words))
+    evidence = evidence_of(grams[np.cumsum(sizes) - 1], trained.short, Predictors.of_long(*stored_counts(trained)))
+    assert (evidence[:30_000, -1, 8] == 1).all() and not evidence[30_000:, -1].any()
 
 
 def test_the_start_of_a_long_word_predicts_its_end(spark):
     # Made-up words whose ends depend on a letter nine bytes earlier.
     known, crossed = ["amiddlemost", "bmiddlemoon"], ["amiddlemoon", "bmiddlemost"]
     texts = [" ".join(random.Random(seed).choices(known, k=200)) for seed in range(200)]
-    trained = train_context_mixing(documents(spark, texts), slots=1 << 13)
+    trained = train_context_mixing(documents(spark, texts))
     seen, unseen = (cost["bits"] for cost in costs(spark, trained, [" ".join(known * 50), " ".join(crossed * 50)]))
     assert seen < 1.5 * 100 and unseen > 4 * seen
 
 
 @pytest.mark.parametrize("history", [b"r thi", b"\n\n\n\n\n", b"?#~\x00q"])
 def test_the_next_bytes_probabilities_sum_to_one(model, history):
-    grams = np.array([int.from_bytes(history + bytes([byte])) for byte in range(256)], np.uint64)
-    assert (0.5 ** model.mixer.costs(grams, model.predictors)).sum() == pytest.approx(1, abs=1e-4)
+    grams = np.array([(int.from_bytes(history + bytes([byte])), 0) for byte in range(256)], GRAM)
+    bits = model.mixer.costs(grams, model.short, Predictors.of_long(*stored_counts(model)))
+    assert (0.5**bits).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_familiar_prose_is_cheap_and_learning_to_mix_helps(spark, model):
@@ -61,16 +93,17 @@ def test_familiar_prose_is_cheap_and_learning_to_mix_helps(spark, model):
     texts = [text, "".join(draw.sample(text, len(text))), prose(draw, 2000, "south")]
     familiar, scrambled, foreign = (cost["bits_per_byte"] for cost in costs(spark, model, texts))
     assert familiar < 1.7 and scrambled > 4 and foreign > 4
-    assert familiar < costs(spark, ContextMixingModel(model.predictors, Mixer.of()), [text])[0]["bits_per_byte"]
+    assert familiar < costs(spark, replace(model, mixer=Mixer.of()), [text])[0]["bits_per_byte"]
 
 
 def test_a_text_costs_the_same_in_any_company_and_spelling_of_its_words(spark, model):
     alone = costs(spark, model, [" ".join(words_of(text)) for text in reversed(ODD_TEXTS)])
-    assert costs(spark, model, ODD_TEXTS) == alone[::-1] and all(cost["bits"] > 0 for cost in alone)
+    assert [cost[1:] for cost in costs(spark, model, ODD_TEXTS)] == [cost[1:] for cost in reversed(alone)]
+    assert all(cost["bits"] > 0 for cost in alone)
 
 
 def test_without_training_a_byte_costs_eight_bits(spark):
-    untrained = train_context_mixing(documents(spark, []), slots=1)
+    untrained = train_context_mixing(documents(spark, []))
     assert [cost["bits"] for cost in costs(spark, untrained, ["abc", None])] == pytest.approx([32, 8])
     assert costs(spark, untrained, []) == []
 

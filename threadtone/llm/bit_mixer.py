@@ -1,9 +1,9 @@
 """Logistic mixing of bit predictions (Mahoney, 2005), vectorized over the bytes of a batch.
 
-A *gram* is a byte of text with the five before it and a hash of its whole word so far, packed into an integer. All that
-predicts the byte is in its gram, so a batch is reduced to its distinct grams before any bit is looked at.
+A *gram* is a byte of text with the five before it and a hash of its whole word so far. All that predicts the byte is
+in its gram, so a batch is reduced to its distinct grams before any bit is looked at.
 
-Each context of a gram is hashed to a *slot* for either half of the byte. A slot counts the 16 values that followed,
+Each context has a *slot* of its own for either half of the byte. A slot counts the 16 values that followed,
 and from these counts it predicts each of the 15 binary decisions that tell the values apart.
 """
 
@@ -11,20 +11,22 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from threadtone.llm.batches import utf8
 from threadtone.llm.words import scramble
 
+# The six bytes lie at the low end of ``window``. The word's hash has 48 bits: the rest of ``window``, and ``word``.
+GRAM = np.dtype([("window", "<u8"), ("word", "<u4")])
+
 _HISTORY = 5
 # The contexts are the last bytes, as many as each of these, and the letters of the current word so far.
-_ORDERS = (1, 2, 3, _HISTORY)
-CONTEXTS = len(_ORDERS) + 1
-# Each context's relative part of the table. Short contexts have few values.
-_SHARES = np.array([1, 3, 10, 25, 25])[:, None, None]
+_SHORT_ORDERS, _LONG_ORDERS = (1, 2), (3, _HISTORY)
+CONTEXTS = len(_SHORT_ORDERS) + len(_LONG_ORDERS) + 1
 # A word's hash sums its bytes, each times the odd factor for its place in the word.
-_PLACE_FACTORS = scramble(np.arange(256, dtype=np.uint64)).astype(np.uint16) | 1
+_PLACE_FACTORS = scramble(np.arange(256, dtype=np.uint64)) | 1
 
 _END = "\n"
 # Log odds are stored in a byte, in units of one over this.
@@ -34,7 +36,6 @@ _CONFIDENCE_STEPS = (1, 4, 32)
 _GATES = 8 * 4**3
 _KNOTS = 25
 _GRAMS_AT_ONCE = 4096
-_CACHE_BITS = 21
 _LEARNING_STEP_GRAMS = 256
 _LEARNING_RATE = 0.05
 
@@ -43,6 +44,9 @@ _BYTES = np.arange(256)[:, None]
 _BITS = (_BYTES >> np.arange(7, -1, -1) & 1).astype(np.float32)
 _PREFIXES = (256 | _BYTES) >> np.arange(8, 0, -1)
 _DECISIONS = np.stack([(16 | half) >> np.arange(4, 0, -1) for half in (_BYTES >> 4, _BYTES & 15)], axis=1)
+# For a bit of 0 and of 1: whether each value of half a byte takes that side in each of the 15 decisions.
+_SIDES = np.zeros((2, 16, 15))
+_SIDES[_BITS[:16, 4:].astype(int), _BYTES[:16], _DECISIONS[:16, 1] - 1] = 1
 
 
 def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,32 +59,82 @@ def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     windows = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))
     is_text = np.ones(len(data), bool)
     is_text[bounds[:-1, None] + np.arange(7)] = False
-    grams = _word_hashes(data)[6:-1].astype(np.uint64) << 8 * (_HISTORY + 1)
-    grams |= windows & _last_bytes(_HISTORY + 1)
-    return grams[is_text[7:]], np.diff(bounds) - 7
+    hashes = _word_hashes(data)[6:-1][is_text[7:]]
+    grams = np.empty(len(hashes), GRAM)
+    grams["window"] = hashes >> 48 << 48 | windows[is_text[7:]] & _last_bytes(_HISTORY + 1)
+    grams["word"] = hashes >> 16
+    return grams, np.diff(bounds) - 7
+
+
+def gram_keys(grams: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each gram."""
+    return (scramble(grams["window"]) + grams["word"]).view(np.int64)
 
 
-def count_grams(grams: np.ndarray, counts: np.ndarray) -> None:
-    """Add ``grams`` to ``counts``, which has a row of 16 for each slot."""
-    distinct, repeats = np.unique(grams, return_counts=True)
-    for start in range(0, len(distinct), _GRAMS_AT_ONCE):
-        some, times = distinct[start:][:_GRAMS_AT_ONCE], repeats[start:][:_GRAMS_AT_ONCE].astype(counts.dtype)
-        halves = np.stack([some >> 4 & 15, some & 15], axis=1).view(np.int64)
-        for cells in _slots(some, len(counts)) * 16 + halves:
-            np.add.at(counts.ravel(), cells.ravel(), np.repeat(times, 2))
+def distinct_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One record for each distinct gram, and the place of each of ``grams`` among those."""
+    which, keys = pd.factorize(gram_keys(grams))
+    places = np.empty(len(keys), np.int64)
+    places[which] = np.arange(len(grams))
+    return grams.take(places), which
 
 
 def predictors_of(counts: np.ndarray) -> np.ndarray:
     """For each slot, its confidence and then the log odds of a 1 in each of its decisions."""
     table = np.empty(counts.shape, np.int8)
-    table[:, 0] = np.searchsorted(_CONFIDENCE_STEPS, counts.sum(axis=1), "right")
-    for decisions in (1, 2, 4, 8):
-        sides = counts.reshape(len(counts), decisions, 2, -1).sum(axis=3) + 0.3
-        stretch = np.rint(_STRETCH_SCALE * np.log(sides[..., 1] / sides[..., 0]))
-        table[:, decisions : 2 * decisions] = stretch.clip(-127, 127)
+    for start in range(0, len(counts), _GRAMS_AT_ONCE):
+        part = slice(start, start + _GRAMS_AT_ONCE)
+        zeros, ones = (counts[part] @ _SIDES).astype(np.float32)
+        table[part, 0] = np.searchsorted(_CONFIDENCE_STEPS, zeros[:, 0] + ones[:, 0], "right")
+        table[part, 1:] = np.rint(_STRETCH_SCALE * np.log((ones + 0.3) / (zeros + 0.3))).clip(-127, 127)
     return table
 
 
+@dataclass(frozen=True, eq=False)
+class Predictors:
+    """By context and half of the byte: the 64-bit keys of the slots that were seen, and their predictors.
+
+    Each table ends with a row of zeros, which stands for all slots that were never seen.
+    """
+
+    tables: list[tuple[pd.Index, np.ndarray]]
+
+    @classmethod
+    def of_short(cls, grams: np.ndarray, counts: np.ndarray) -> "Predictors":
+        """Those of the last byte and the last two."""
+        return cls._of(_last_contexts(grams, _SHORT_ORDERS), grams, counts)
+
+    @classmethod
+    def of_long(cls, grams: np.ndarray, counts: np.ndarray) -> "Predictors":
+        """Those of the last three bytes, the last five and the word."""
+        return cls._of(_long_contexts(grams), grams, counts)
+
+    @classmethod
+    def _of(cls, contexts: list[np.ndarray], grams: np.ndarray, counts: np.ndarray) -> "Predictors":
+        byte, weights, tables = grams["window"].astype(np.uint8), counts.astype(float), []
+        for number, slots in enumerate(_slots(contexts, byte)):
+            which, keys = pd.factorize(slots)
+            cells = np.bincount(which * 16 + (byte & 15 if number % 2 else byte >> 4), weights, 16 * len(keys) + 16)
+            tables.append((pd.Index(keys), predictors_of(cells.reshape(-1, 16))))
+        return cls(tables)
+
+
+def evidence_of(grams: np.ndarray, short: Predictors, long: Predictors) -> np.ndarray:
+    """By gram and context: the log odds of each of the eight bits, and then the confidence in either half."""
+    byte, evidence = grams["window"].astype(np.uint8), np.empty((len(grams), CONTEXTS, 10), np.int8)
+    slots = _slots(_last_contexts(grams, _SHORT_ORDERS) + _long_contexts(grams), byte)
+    decisions = [_DECISIONS[:, half].take(byte, axis=0) for half in range(2)]
+    for number, (keys, (index, table)) in enumerate(zip(slots, short.tables + long.tables)):
+        (context, half), rows = divmod(number, 2), index.get_indexer(keys) * 16
+        evidence[:, context, 4 * half : 4 * half + 4] = table.ravel().take(rows[:, None] + decisions[half])
+        evidence[:, context, 8 + half] = table.ravel().take(rows)
+    # A word of no or one letter is, with the space before it, one of the short contexts.
+    for context, order in reversed(list(enumerate(_SHORT_ORDERS))):
+        begins = np.flatnonzero(grams["window"] >> 8 * order & 255 <= ord(" "))
+        evidence[begins, -1] = evidence[begins, context]
+    return evidence
+
+
 class _Prediction(NamedTuple):
     """Every step of predicting the eight bits of some grams."""
 
@@ -115,21 +169,24 @@ class Mixer:
         """All that is learned, as one vector."""
         return np.append(self.weights, self.refinements)
 
-    def costs(self, grams: np.ndarray, predictors: np.ndarray) -> np.ndarray:
+    def costs(self, grams: np.ndarray, short: Predictors, long: Predictors) -> np.ndarray:
         """The bits that it takes to encode the last byte of each gram."""
         costs = np.empty(len(grams))
         for start in range(0, len(grams), _GRAMS_AT_ONCE):
-            step = self._predict(grams[start:][:_GRAMS_AT_ONCE], predictors)
+            some = grams[start:][:_GRAMS_AT_ONCE]
+            step = self._predict(some["window"].astype(np.uint8), evidence_of(some, short, long))
             against = ((1 - 2 * step.bits) * step.refined).clip(-30, 30)
             costs[start:][:_GRAMS_AT_ONCE] = np.log1p(np.exp(against)).sum(axis=1, dtype=float)
         return costs / np.log(2)
 
-    def learn(self, grams: np.ndarray, predictors: np.ndarray) -> None:
-        """Read ``grams`` in order, and after every few move each parameter against its gradient, at its own rate."""
+    def learn(self, symbols: np.ndarray, evidence: np.ndarray, weights: np.ndarray) -> None:
+        """Read weighted bytes in order; after every few move each parameter against its gradient, at its own rate."""
         weight_history, curve_history = np.ones_like(self.weights), np.ones_like(self.refinements)
-        for start in range(0, len(grams), _LEARNING_STEP_GRAMS):
-            step = self._predict(grams[start:][:_LEARNING_STEP_GRAMS], predictors)
-            mixed, refined = (0.5 + 0.5 * np.tanh(odds / 2) - step.bits for odds in (step.mixed, step.refined))
+        for start in range(0, len(symbols), _LEARNING_STEP_GRAMS):
+            part = slice(start, start + _LEARNING_STEP_GRAMS)
+            step = self._predict(symbols[part], evidence[part])
+            errors = (0.5 + 0.5 * np.tanh(odds / 2) - step.bits for odds in (step.mixed, step.refined))
+            mixed, refined = (error * weights[part, None] for error in errors)
             by_gate = np.stack([np.bincount(step.gates.ravel(), (mixed * one).ravel(), _GATES) for one in step.inputs])
             knots, shares = np.append(step.knots, step.knots + 1), np.stack([1 - step.blend, step.blend])
             by_knot = np.bincount(knots, (refined * shares).ravel(), len(self.refinements))
@@ -140,12 +197,10 @@ class Mixer:
                 history += gradient**2
                 values -= _LEARNING_RATE * gradient / np.sqrt(history)
 
-    def _predict(self, grams: np.ndarray, predictors: np.ndarray) -> _Prediction:
-        byte, table = (grams & 255).view(np.int64), predictors.ravel()
-        slots = _slots(grams, len(predictors)) * 16
-        stretches = table.take(np.repeat(slots, 4, axis=2) + _DECISIONS.reshape(256, 8).take(byte, axis=0))
-        inputs = stretches * np.float32(1 / _STRETCH_SCALE)
-        low, high, word = table.take(slots[-3:]).astype(np.int64)
+    def _predict(self, byte: np.ndarray, evidence: np.ndarray) -> _Prediction:
+        by_context = evidence.transpose(1, 0, 2)
+        inputs = np.ascontiguousarray(by_context[..., :8]) * np.float32(1 / _STRETCH_SCALE)
+        low, high, word = by_context[-3:, :, 8:].astype(np.int64)
         gates = np.repeat((low * 16 + high * 4 + word) * 8, 4, axis=1) + np.arange(8)
         mixed = (self.weights.take(gates, axis=1) * inputs).sum(axis=0)
         place = (mixed + _KNOTS // 2).clip(0, _KNOTS - 1.001)
@@ -155,41 +210,31 @@ class Mixer:
         return _Prediction(_BITS.take(byte, axis=0), inputs, gates, mixed, knots, blend, refined)
 
 
-class CostCache:
-    """``Mixer.costs``, with the latest gram and its cost remembered in each of a fixed number of hashed places."""
-
-    def __init__(self, predictors: np.ndarray, parameters: np.ndarray):
-        self._predictors, self._mixer = predictors, Mixer.of(parameters)
-        self._grams, self._costs = np.full(1 << _CACHE_BITS, _last_bytes(8), np.uint64), np.zeros(1 << _CACHE_BITS)
-
-    def costs(self, grams: np.ndarray) -> np.ndarray:
-        """The bits that it takes to encode the last byte of each gram."""
-        places = (scramble(grams) >> (64 - _CACHE_BITS)).view(np.int64)
-        costs, missed = self._costs.take(places), np.flatnonzero(self._grams.take(places) != grams)
-        new, which = np.unique(grams[missed], return_inverse=True)
-        costs[missed] = self._mixer.costs(new, self._predictors)[which]
-        self._grams[places[missed]], self._costs[places[missed]] = grams[missed], costs[missed]
-        return costs
-
-
 def _word_hashes(data: np.ndarray) -> np.ndarray:
-    """For each byte, 16 bits that depend on all bytes since the last space, itself included."""
+    """For each byte, a hash of all bytes since the last space, itself included; 0 while a history shows that space."""
     index = np.arange(len(data), dtype=np.uint32)
     last_space = np.maximum.accumulate(index * (data <= ord(" ")))
-    sums = np.cumsum(_PLACE_FACTORS.take((index - last_space).astype(np.uint8)) * data, dtype=np.uint16)
-    return sums - sums.take(last_space)
+    places = index - last_space
+    sums = np.cumsum(_PLACE_FACTORS.take(places.astype(np.uint8)) * data)
+    return (sums - sums.take(last_space)) * (places >= _HISTORY)
+
 
+def _last_contexts(grams: np.ndarray, orders: tuple[int, ...]) -> list[np.ndarray]:
+    history = grams["window"] >> 8
+    return [scramble(history & _last_bytes(order)) for order in orders]
 
-def _slots(grams: np.ndarray, table_rows: int) -> np.ndarray:
-    """The slot by context, gram and half of the byte. Each context has its own part of the table."""
-    history = grams >> 8
+
+def _long_contexts(grams: np.ndarray) -> list[np.ndarray]:
+    history = grams["window"] >> 8
     word_mask = np.full(len(grams), _last_bytes(8), np.uint64)
     for back in reversed(range(_HISTORY)):
         word_mask[history >> 8 * back & 255 <= ord(" ")] = _last_bytes(back + 1)
-    contexts = np.stack([*(history & _last_bytes(order) for order in _ORDERS), history & word_mask]) << 8
-    hashes = scramble(np.stack([contexts, contexts | 16 | grams >> 4 & 15], axis=2))
-    sizes = table_rows * _SHARES // _SHARES.sum()
-    return ((hashes >> 32).view(np.int64) * sizes >> 32) + (np.cumsum(sizes, axis=0) - sizes)
+    return [*_last_contexts(grams, _LONG_ORDERS), scramble(scramble(history & word_mask) + grams["word"])]
+
+
+def _slots(contexts: list[np.ndarray], byte: np.ndarray) -> list[np.ndarray]:
+    """The keys of the slots by context and half of the byte. The second half also depends on the first."""
+    return [keys.view(np.int64) for context in contexts for keys in (context, context + (16 | byte >> 4))]
 
 
 def _last_bytes(count: int) -> int:

@@ -1,133 +1,308 @@
-"""A byte-level language model by logistic context mixing, trained on a whole corpus and scoring texts in bits."""
+"""A byte-level language model by logistic context mixing, trained on a whole corpus and scoring texts in bits.
 
-from collections.abc import Iterator
+Every distinct gram is counted in a table that grows with the corpus. The table is cut into *buckets* by the last three
+bytes of a gram's history, so a bucket holds all counts of its contexts of three bytes or more. The shorter contexts
+have a bounded number of values and are broadcast. Records travel compressed, many to a row.
+"""
+
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.llm.batches import map_groups, map_slices, map_text, per_worker, structs, text_or_empty
-from threadtone.llm.bit_mixer import CONTEXTS, CostCache, Mixer, count_grams, grams_of, predictors_of
-from threadtone.llm.frames import uniform
-from threadtone.sources.storage import materialize, scratch_scope
-
-# Tasks exchange their counts in segments of this many slots.
-_SEGMENT_SLOTS = 1024
-# A task counts in 32 bits, and hands its counts on after this many bytes, long before they could overflow.
-_FLUSH_BYTES = 1 << 29
+from threadtone.llm.batches import map_groups, map_slices, per_worker, positions, run_starts, text_or_empty
+from threadtone.llm.bit_mixer import GRAM, Mixer, Predictors, distinct_grams, evidence_of, gram_keys, grams_of
+from threadtone.llm.frames import shuffle_tasks
+from threadtone.llm.words import scramble
+from threadtone.sources.storage import materialize
+
+_FOLDS = 4
+# There is a bucket for each so many bytes of training text.
+_BUCKET_BYTES = 2 << 20
+# A task hands its counts on once it holds this many distinct grams.
+_FLUSH_GRAMS = 1 << 19
 # Every byte of text becomes several 64-bit numbers.
-_SLICE_BYTES = 1 << 20
-_COUNTS = "segment long, cells binary, counts binary"
-_LEARNERS = 4
-_MAX_MIXER_SHARE = 0.15
+_SLICE_BYTES = 1 << 19
+_ROW_RECORDS = 2048
+_RECORDS_AT_ONCE = 1 << 18
+# Costs and parameters are summed as whole multiples of one over these, so the order of the terms does not matter.
+_COST_SCALE = 1 << 24
+_PARAMETER_SCALE = 1 << 10
+# In learning, no step on a gram weighs more than this many average grams. A commoner gram takes several steps.
+_MAX_STEP_WEIGHT = 4
+
+_PACKED = "bucket long, kind long, size long, records binary"
+_COUNTED, _ASKED, _PRICED = range(3)
+_RECORDS = (
+    np.dtype([*GRAM.descr, ("counts", "<i8", _FOLDS)]),
+    np.dtype([*GRAM.descr, ("key", "<i8")]),
+    np.dtype([("key", "<i8"), ("cost", "<i8"), ("size", "<i8")]),
+)
 
 
 @dataclass(frozen=True, eq=False)
 class ContextMixingModel:
-    """The bit ``predictors`` of all hashed contexts, and the ``mixer`` that combines them."""
+    """The stored ``counts`` of all grams in ``buckets``, the predictors of ``short`` contexts, and the ``mixer``."""
 
-    predictors: np.ndarray
+    counts: DataFrame
+    buckets: int
+    short: Predictors
     mixer: Mixer
 
-    def cost(self, text: Column | str) -> Column:
-        """A struct of the ``bits`` that encode the whole text, its end included, and its ``bits_per_byte``.
+    def costs(self, docs: DataFrame, key: str = "doc_id", max_frequent: int = 1_500_000) -> DataFrame:
+        """Each ``key`` with the ``bits`` that encode its whole text, the end included, and its ``bits_per_byte``.
 
-        Scoring teaches the model nothing, so a text costs the same in whatever company. Null is the empty text.
+        ``key`` is an integer column that is never null; rows that share a key are summed. The costs of up to
+        ``max_frequent`` of the commonest grams are broadcast. All other grams are sent to their buckets, so this
+        bound never changes a result. Scoring teaches the model nothing. Null is the empty text.
         """
-        known = per_worker(SparkSession.active(), CostCache, self.predictors, self.mixer.parameters())
+        frequent = self._price(self._frequent_grams(max_frequent)).select("key", "cost").toArrow()
+        columns = (column.to_numpy() for column in frequent.columns)
+        known = per_worker(docs.sparkSession, lambda keys, costs: (pd.Index(keys), np.append(costs, 0)), *columns)
+        buckets = self.buckets
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (index, costs), priced = known(), []
+
+            def rare_grams(batch: pa.RecordBatch) -> np.ndarray:
+                if batch["key"].null_count:
+                    raise ValueError(f"{key} must not be null")
+                (grams, sizes), keys = grams_of(batch["text"]), batch["key"].to_numpy()
+                places = index.get_indexer(gram_keys(grams))
+                sums, rare = np.add.reduceat(costs[places], np.cumsum(sizes) - sizes), np.flatnonzero(places < 0)
+                priced.append(_records(_PRICED, keys, sums, sizes))
+                return _questions(grams.take(rare), np.repeat(keys, sizes)[rare])
+
+            for records in _gather(map(rare_grams, batches)):
+                yield _pack(_ASKED, records, buckets)
+                yield _pack(_PRICED, _drain(priced), buckets)
+
+        asked = map_slices(docs.select(F.col(key).cast("long").alias("key"), "text"), ask, _PACKED, _SLICE_BYTES)
+        bits = F.sum("cost") / _COST_SCALE
+        by_key = self._price(asked).groupBy(F.col("key").alias(key))
+        return by_key.agg(bits.alias("bits"), (bits / F.sum("size")).alias("bits_per_byte"))
+
+    def _frequent_grams(self, limit: int) -> DataFrame:
+        """Asks for the grams above the lowest count that at most ``limit`` grams exceed."""
+
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, counted in _unpack(batches):
+                totals, grams = np.unique(counted["counts"].sum(axis=1), return_counts=True)
+                yield pa.record_batch({"total": totals, "grams": grams})
+
+        tallies = self.counts.mapInArrow(tally, "total long, grams long").groupBy("total").sum("grams").toArrow()
+        totals, grams = (column.to_numpy() for column in tallies.sort_by([("total", "descending")]).columns)
+        too_rare, buckets = totals[np.cumsum(grams) > limit].max(initial=0), self.buckets
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, counted in _unpack(batches):
+                chosen = counted[counted["counts"].sum(axis=1) > too_rare]
+                yield _pack(_ASKED, _questions(chosen, gram_keys(chosen)), buckets)
+
+        return self.counts.mapInArrow(ask, _PACKED)
+
+    def _price(self, asked: DataFrame) -> DataFrame:
+        """Partial sums of ``cost`` and ``size`` by ``key``. A task holds one bucket's counts and streams the rest."""
+        shared, mixer = asked.sparkSession.sparkContext.broadcast(self.short), self.mixer
+
+        def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            long = Predictors.of_long(np.empty(0, GRAM), np.empty(0))
+            for kind, group in groupby(_unpack(batches), itemgetter(0)):
+                parts = map(itemgetter(1), group)
+                if kind == _COUNTED:
+                    counted = np.concatenate(list(parts))
+                    long = Predictors.of_long(counted, counted["counts"].sum(axis=1))
+                elif kind == _ASKED:
+                    yield from (_sum_costs(records, shared.value, long, mixer) for records in parts)
+                else:
+                    yield from (pa.record_batch({name: part[name] for name in part.dtype.names}) for part in parts)
+
+        rows, tasks = self.counts.union(asked), _tasks(asked, self.buckets)
+        return map_groups(rows, "bucket", price, "key long, cost long, size long", ["kind"], tasks)
+
+
+def train_context_mixing(docs: DataFrame) -> ContextMixingModel:
+    """Count every gram of every text of ``docs``, and learn from all of them to mix the contexts' predictions.
+
+    The mixer must see the predictors fail as they will on new text. So texts are dealt to folds by their hashes, and
+    each fold is predicted from the counts of the others. A null text is empty, repeated rows count each time, and
+    without rows every byte costs eight bits.
+    """
+    texts = docs.select(text_or_empty("text").alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    buckets = max(size // _BUCKET_BYTES + 1, _FOLDS)
 
-        def costs(texts: pa.Array) -> pa.Array:
-            grams, sizes = grams_of(texts)
-            bits = np.add.reduceat(known().costs(grams), np.cumsum(sizes) - sizes)
-            return structs(bits=bits, bits_per_byte=bits / sizes)
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counted in _accumulate(map(itemgetter(1), _unpack(batches))):
+            yield _pack(_COUNTED, counted, buckets)
 
-        return map_text(text, costs, "bits double, bits_per_byte double", _SLICE_BYTES)
+    partial = _count(texts.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))), buckets)
+    counts = materialize(map_groups(partial, "bucket", add_up, _PACKED, tasks=_tasks(docs, buckets)))
+    grams, by_fold = _short_counts(counts)
+    mixer = _train_mixer(counts, buckets, grams, by_fold)
+    return ContextMixingModel(counts, buckets, Predictors.of_short(grams, by_fold.sum(axis=1)), mixer)
 
 
-def train_context_mixing(docs: DataFrame, slots: int = 1 << 18, mixer_bytes: int = 2 << 20) -> ContextMixingModel:
-    """Count every bit of every text of ``docs`` in hashed slots, on average ``slots`` per context, and learn to mix.
+def _count(texts: DataFrame, buckets: int) -> DataFrame:
+    flush_grams = _FLUSH_GRAMS
 
-    The mixer must see the predictors fail as they will on new text. So distinct texts of about ``mixer_bytes``, drawn
-    by their hashes, are counted only after it has learned from them online. The model takes 80 bytes per slot.
-    A null text is empty, repeated rows count each time, and without rows every byte costs eight bits.
-    """
-    segments = -(-slots // _SEGMENT_SLOTS) * CONTEXTS
-    texts = docs.select(text_or_empty("text").alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    is_for_mixer = uniform("text") < min(mixer_bytes / size, _MAX_MIXER_SHARE)
-    with scratch_scope():
-        reserved = materialize(texts.where(is_for_mixer))
-        counts = materialize(_sum_counts(_count(texts.where(~is_for_mixer), segments)))
-        mixer = _train_mixer(reserved.distinct(), _predictors(counts, segments))
-        return ContextMixingModel(_predictors(counts.union(_count(reserved, segments)), segments), mixer)
+    def counted(batch: pa.RecordBatch) -> np.ndarray:
+        grams, sizes = grams_of(batch["text"])
+        distinct, which = distinct_grams(grams)
+        cells = which * _FOLDS + np.repeat(batch["fold"].to_numpy(), sizes)
+        counts = np.bincount(cells, minlength=len(distinct) * _FOLDS).reshape(-1, _FOLDS)
+        return _records(_COUNTED, distinct["window"], distinct["word"], counts)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in _accumulate(map(counted, batches), flush_grams):
+            yield _pack(_COUNTED, records, buckets)
 
-def _count(texts: DataFrame, segments: int) -> DataFrame:
-    flush_bytes = _FLUSH_BYTES
+    return map_slices(texts, count, _PACKED, _SLICE_BYTES)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, pending = np.zeros((segments, _SEGMENT_SLOTS * 16), np.uint32), 0
-        for batch in batches:
-            grams, _ = grams_of(batch["text"])
-            count_grams(grams, counts.reshape(-1, 16))
-            pending += len(grams)
-            if pending >= flush_bytes:
-                yield from _drain(counts)
-                pending = 0
-        yield from _drain(counts)
 
-    return map_slices(texts, count, _COUNTS, _SLICE_BYTES)
+def _accumulate(parts: Iterable[np.ndarray], flush_grams: float = np.inf) -> Iterator[np.ndarray]:
+    """The counts of ``parts`` summed by gram, starting anew whenever there are ``flush_grams``."""
+    held = []
+    for part in parts:
+        held.append(part)
+        if sum(map(len, held)) >= 2 * len(held[0]):
+            held = [_merge(held)]
+            if len(held[0]) >= flush_grams:
+                yield held.pop()
+    if held:
+        yield _merge(held)
 
 
-def _drain(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for segment, cells in enumerate(counts):
-        if cells.any():
-            yield _sparse(segment, cells.astype(np.int64))
-            cells.fill(0)
+def _merge(parts: list[np.ndarray]) -> np.ndarray:
+    records = _drain(parts)
+    merged, which = distinct_grams(records)
+    for fold in range(_FOLDS):
+        merged["counts"][:, fold] = np.bincount(which, records["counts"][:, fold])
+    return merged
 
 
-def _sum_counts(partial: DataFrame) -> DataFrame:
-    return map_groups(partial, "segment", lambda batches: [_sparse(*_add_up(batches))], _COUNTS)
+def _short_counts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of three bytes as grams, and their counts by fold. UTF-8 allows only a few million."""
 
+    def shorten(counted: np.ndarray) -> np.ndarray:
+        return _merge([_records(_COUNTED, counted["window"] & 0xFFFFFF, 0, counted["counts"])])
 
-def _predictors(partial: DataFrame, segments: int) -> np.ndarray:
-    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segment, counts = _add_up(batches)
-        yield pa.record_batch({"segment": [segment], "table": [predictors_of(counts.reshape(-1, 16)).tobytes()]})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for short in _accumulate(shorten(counted) for _, counted in _unpack(batches)):
+            yield pa.record_batch({"run": short["window"].astype(np.int64), **dict(zip(folds, short["counts"].T))})
 
-    table = np.zeros((segments, _SEGMENT_SLOTS * 16), np.int8)
-    for segment, content in map_groups(partial, "segment", convert, "segment long, table binary").collect():
-        table[segment] = np.frombuffer(content, np.int8)
-    return table.reshape(-1, 16)
+    folds = [f"fold_{fold}" for fold in range(_FOLDS)]
+    partial = counts.mapInArrow(count, ", ".join(f"{name} long" for name in ["run", *folds]))
+    runs, *by_fold = (column.to_numpy() for column in partial.groupBy("run").sum(*folds).toArrow().columns)
+    grams = np.zeros(len(runs), GRAM)
+    grams["window"] = runs
+    return grams, np.column_stack(by_fold)
 
 
-def _train_mixer(texts: DataFrame, predictors: np.ndarray) -> Mixer:
-    """The mean of a few mixers, each of which has read a share of ``texts`` from start to end."""
-    shared = texts.sparkSession.sparkContext.broadcast(predictors)
+def _train_mixer(counts: DataFrame, buckets: int, short_grams: np.ndarray, short_counts: np.ndarray) -> Mixer:
+    """The mean of one mixer per bucket, each weighted by the bytes of text that it has learned from."""
+    others = short_counts.sum(axis=1) - short_counts.T
+    shared = counts.sparkSession.sparkContext.broadcast([Predictors.of_short(short_grams, rest) for rest in others])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer = Mixer.of()
-        mixer.learn(np.concatenate([grams_of(batch["text"])[0] for batch in batches]), shared.value)
-        yield pa.record_batch({"parameters": [mixer.parameters().tobytes()]})
+        counted = np.concatenate([records for _, records in _unpack(batches)])
+        counted = counted.take(np.argsort(gram_keys(counted)))
+        terms = np.append(_learn(counted, shared.value).parameters(), 1.0) * counted["counts"].sum() * _PARAMETER_SCALE
+        yield pa.record_batch({"place": np.arange(len(terms)), "term": np.rint(terms).astype(np.int64)})
 
-    dealt = texts.withColumn("learner", F.pmod(F.hash("text"), F.lit(_LEARNERS)))
-    rows = map_groups(dealt, "learner", learn, "parameters binary", [F.xxhash64("text")], _LEARNERS).collect()
-    learned = [np.frombuffer(row.parameters, np.float32) for row in sorted(rows)]
+    learned = map_groups(counts, "bucket", learn, "place long, term long", tasks=_tasks(counts, buckets))
+    sums = learned.groupBy("place").sum("term").toArrow().sort_by("place").column(1).to_numpy()
     shared.unpersist()
-    return Mixer.of(np.mean(learned, axis=0) if learned else None)
-
-
-def _sparse(segment: int, counts: np.ndarray) -> pa.RecordBatch:
-    cells = np.flatnonzero(counts)
-    columns = {"segment": segment, "cells": cells.astype("<u2").tobytes(), "counts": counts[cells].tobytes()}
-    return pa.RecordBatch.from_pylist([columns])
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> tuple[int, np.ndarray]:
-    total = np.zeros(_SEGMENT_SLOTS * 16, np.int64)
-    for batch in batches:
-        for row in batch.to_pylist():
-            total[np.frombuffer(row["cells"], "<u2")] += np.frombuffer(row["counts"], np.int64)
-    return row["segment"], total
+    return Mixer.of(sums[:-1] / sums[-1] if len(short_grams) else None)
+
+
+def _learn(counted: np.ndarray, short_without_fold: list[Predictors]) -> Mixer:
+    """A mixer that has read all grams of a bucket in random order, each against the counts of the other folds."""
+    totals, folds = counted["counts"].sum(axis=1), []
+    for own, short in zip(counted["counts"].T, short_without_fold):
+        inside, outside = np.flatnonzero(own), np.flatnonzero(totals - own)
+        grams, long = counted.take(inside), Predictors.of_long(counted.take(outside), (totals - own)[outside])
+        folds.append((grams["window"].astype(np.uint8), evidence_of(grams, short, long), own[inside]))
+    symbols, evidence, weights = map(np.concatenate, zip(*folds))
+    weights = weights / weights.mean()
+    steps = np.ceil(weights / _MAX_STEP_WEIGHT).astype(np.int64)
+    order = np.random.default_rng(0).permutation(np.repeat(np.arange(len(steps)), steps))
+    mixer = Mixer.of()
+    mixer.learn(symbols[order], evidence.take(order, axis=0), (weights / steps).astype(np.float32)[order])
+    return mixer
+
+
+def _sum_costs(asked: np.ndarray, short: Predictors, long: Predictors, mixer: Mixer) -> pa.RecordBatch:
+    grams, which = distinct_grams(asked)
+    costs = np.rint(mixer.costs(grams, short, long) * _COST_SCALE)
+    owners, keys = pd.factorize(asked["key"])
+    sums = np.bincount(owners, costs[which]).astype(np.int64)
+    return pa.record_batch({"key": keys, "cost": sums, "size": np.zeros_like(sums)})
+
+
+def _tasks(rows: DataFrame, buckets: int) -> int:
+    return min(2 * buckets, shuffle_tasks(rows.sparkSession))
+
+
+def _records(kind: int, *columns: np.ndarray | int) -> np.ndarray:
+    records = np.empty(len(columns[0]), _RECORDS[kind])
+    for name, column in zip(records.dtype.names, columns):
+        records[name] = column
+    return records
+
+
+def _questions(grams: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return _records(_ASKED, grams["window"], grams["word"], keys)
+
+
+def _pack(kind: int, records: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Rows of ``records`` that share a bucket. Similar grams are put side by side, where they compress well."""
+    values = records["key"].astype(np.uint64) << 8 if kind == _PRICED else records["window"]
+    homes = scramble(values >> 8 & 0xFFFFFF) % np.uint64(buckets)
+    order = np.argsort(homes << 40 | (values >> 8 & 0xFFFFFF) << 16 | values >> 32 & 0xFFFF)
+    homes = homes[order].view(np.int64)
+    starts = np.flatnonzero(positions(np.diff(run_starts(homes), append=len(homes))) % _ROW_RECORDS == 0)
+    content, codec = records.take(order).view(np.uint8).reshape(-1, records.itemsize), pa.Codec("zstd", 1)
+    rows = [content[start:end].T.tobytes() for start, end in pairwise([*starts.tolist(), len(homes)])]
+    return pa.record_batch(
+        {
+            "bucket": homes[starts],
+            "kind": np.full(len(starts), kind),
+            "size": pa.array(map(len, rows), pa.int64()),
+            "records": pa.array([codec.compress(row, asbytes=True) for row in rows], pa.binary()),
+        }
+    )
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """The records of packed rows, a bounded number of one kind at a time, each with that kind."""
+    codec = pa.Codec("zstd")
+    for kind, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("kind")):
+        layout = _RECORDS[kind]
+        contents = (np.frombuffer(codec.decompress(row["records"], row["size"]), np.uint8) for row in rows)
+        for records in _gather(content.reshape(layout.itemsize, -1).T.ravel().view(layout) for content in contents):
+            yield kind, records
+
+
+def _gather(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        if (size := size + len(part)) >= _RECORDS_AT_ONCE:
+            yield _drain(held)
+            size = 0
+    if held:
+        yield _drain(held)
+
+
+def _drain(parts: list[np.ndarray]) -> np.ndarray:
+    """The records of ``parts`` end to end. The list is emptied, which frees its memory early."""
+    records = np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
+    parts.clear()
+    return records

@@ -15,7 +15,7 @@ from threadtone.llm.token_store import TokenStore, ids_crc32
 from threadtone.llm.tokenizer import tokenizer_file
 from threadtone.llm.toxicity import labelled_texts, train_toxicity
 from threadtone.llm.unigrams import UnigramModel
-from threadtone.sources.storage import scratch_folder
+from threadtone.sources.storage import materialize, scratch_folder
 
 SEQUENCE_LENGTH = 2048
 SHARDS = 24
@@ -92,15 +92,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = in_fold(2, folds=7)
     docs = read_corpus_table(spark, data_dir, spread=True)
     unigrams, model = UnigramModel.train(docs.where(~held_out)), train_context_mixing(docs.where(~held_out))
-    return unigrams.score(docs.select("doc_id", "text", model.cost("text").alias("cost"))).select(
+    numbered = materialize(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")))
+    return unigrams.score(numbered).join(model.costs(numbered, "row"), "row").select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
         F.lit(unigrams.total).cast("long").alias("train_tokens"),
         "base_score",
-        (F.col("cost.bits") * -math.log10(2)).alias("score"),
-        "cost.bits_per_byte",
+        (F.col("bits") * -math.log10(2)).alias("score"),
+        "bits_per_byte",
     )
 
 
