@@ -96,6 +96,12 @@ def test_familiar_prose_is_cheap_and_learning_to_mix_helps(spark, model):
     assert familiar < costs(spark, replace(model, mixer=Mixer.of()), [text])[0]["bits_per_byte"]
 
 
+def test_the_mixer_learns_from_a_few_much_copied_texts(spark):
+    texts = [prose(random.Random(seed), 3000) for seed in range(3)]
+    trained = train_context_mixing(documents(spark, texts * 20))
+    assert not np.allclose(trained.mixer.weights, Mixer.of().weights, atol=0.01)
+
+
 def test_a_text_costs_the_same_in_any_company_and_spelling_of_its_words(spark, model):
     alone = costs(spark, model, [" ".join(words_of(text)) for text in reversed(ODD_TEXTS)])
     assert [cost[1:] for cost in costs(spark, model, ODD_TEXTS)] == [cost[1:] for cost in reversed(alone)]
