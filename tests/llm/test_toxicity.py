@@ -58,6 +58,20 @@ def test_the_model_is_bounded_and_independent_of_partitioning(examples, model):
     assert sorted(small.weights) == pytest.approx(sorted(model.weights[largest]))
 
 
+def test_an_insult_that_is_rare_in_every_learner_keeps_its_weight(spark):
+    # The insult is made up for this test. It is in 20 texts, spread over about 100 learners.
+    draw = random.Random(4)
+    rows = [made_up_example(draw) for _ in range(4000)] + [(f"{prose(draw, 30)} zibquax", 1) for _ in range(20)]
+    trained = train_toxicity(table(spark, rows, EXAMPLES), learner_bytes=18_000)
+    insulting, plain = (math.log(score / (1 - score)) for score in scores(spark, trained, ["zibquax", ""]))
+    assert insulting - plain > 2 and insulting > 0
+
+
+def test_copies_do_not_change_the_model(examples, model):
+    without = train_toxicity(examples.distinct(), learner_bytes=300_000)
+    assert np.array_equal(without.coordinates, model.coordinates) and without.weights == pytest.approx(model.weights)
+
+
 def test_without_examples_nothing_is_known(spark):
     model = train_toxicity(table(spark, [], EXAMPLES))
     assert scores(spark, model, ["anything", None]) == [0.5, 0.5] and scores(spark, model, []) == []

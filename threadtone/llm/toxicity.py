@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from threadtone.llm.batches import map_groups, map_text, run_starts, slices, tex
 from threadtone.llm.frames import SideTable, shuffle_tasks
 from threadtone.llm.ftrl import Example, Ftrl, logistic
 from threadtone.llm.words import chain_hashes, hash_strings, letters_only, scramble, split_words
+from threadtone.sources.storage import materialize
 
 _BIAS = -1
 # A coordinate shares 63 bits with the number of its text in a slice.
@@ -21,6 +23,9 @@ _ROW_BYTES = 64
 _SLICE_BYTES = 512 << 10
 _PRIOR_TEXTS = 2
 _STANDARD_ERRORS = 1
+# ``counts`` packs ascending coordinates with the numbers of toxic and of clean texts that have them.
+_LOCAL_COUNTS = "bucket long, learner long, counts binary"
+_GLOBAL_COUNTS = "learner long, counts binary, toxic long, clean long"
 
 
 @dataclass(frozen=True)
@@ -101,80 +106,127 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to all ``examples`` (``text``, ``label``).
 
-    They are dealt at random to learners of about ``learner_bytes`` of text each, whose weights are averaged. So a task
-    needs the same memory however many examples there are. If L1 leaves more than ``max_weights`` in all, the largest
-    are kept, which bounds the broadcast. Copies of an example count once, null labels are ignored and a null text is
-    empty. Without examples every score is 0.5.
+    They are dealt at random to learners of about ``learner_bytes`` of text each, so a task needs the same memory
+    however many examples there are. Features are counted over all examples, and a feature's weight is averaged over
+    the learners that met it. If L1 leaves more than ``max_weights`` in all, the largest are kept, which bounds the
+    broadcast. Copies of an example count once, null labels are ignored and a null text is empty. Without examples
+    every score is 0.5.
     """
     examples = examples.where(F.col("label").isNotNull()).select(
         text_or_empty("text").alias("text"), F.col("label").cast("boolean")
     )
-    size = examples.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-    learners = size // learner_bytes + 1
+    sizes = examples.select(F.xxhash64("text"), "label", F.octet_length("text").alias("size")).distinct()
+    learners = (sizes.agg(F.sum(F.col("size") + _ROW_BYTES)).first()[0] or 0) // learner_bytes + 1
+    dealt = examples.withColumn("learner", F.pmod(F.xxhash64("text"), F.lit(learners))).distinct()
+    dealt, tasks = materialize(dealt), min(2 * learners, shuffle_tasks(examples.sparkSession))
+    counts = materialize(_count_features(dealt, features, learners, tasks))
+    toxic, clean = (total or 0 for total in counts.agg(F.sum("toxic"), F.sum("clean")).first())
+    toxic_share = (toxic + 1) / (toxic + clean + 2)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coordinates, weights, count = _learn(batches, features, optimizer)
-        yield pa.record_batch({"coordinate": coordinates, "weight": weights, "examples": np.full(len(weights), count)})
-
-    dealt = examples.distinct().withColumn("learner", F.pmod(F.xxhash64("text"), F.lit(learners)))
-    tasks = min(2 * learners, shuffle_tasks(examples.sparkSession))
-    schema, order = "coordinate long, weight double, examples long", [F.xxhash64("text"), "label"]
-    summed = (
-        map_groups(dealt, "learner", learn, schema, order, tasks)
+        coordinates, weights, texts = _learn(batches, features, optimizer, toxic_share)
+        yield pa.record_batch({"coordinate": coordinates, "weight": weights, "texts": texts})
+
+    rows = dealt.unionByName(counts.select("learner", "counts").dropna(), allowMissingColumns=True)
+    schema, order = "coordinate long, weight double, texts long", [F.xxhash64("text"), "label"]
+    averaged = (
+        map_groups(rows, "learner", learn, schema, order, tasks)
         .groupBy("coordinate")
-        .agg(F.sum(F.col("weight") * F.col("examples")).alias("weight"), F.sum("examples").alias("examples"))
+        .agg((F.sum(F.col("weight") * F.col("texts")) / F.sum("texts")).alias("weight"))
+        .where((F.col("weight") != 0) | (F.col("coordinate") == _BIAS))
         .orderBy(F.col("coordinate") != _BIAS, F.abs("weight").desc(), "coordinate")
         .limit(max_weights + 1)
         .toArrow()
         .sort_by("coordinate")
     )
-    if not summed.num_rows:
+    if not averaged.num_rows:
         return ToxicityModel(features, np.empty(0, np.int64), np.empty(0), 0.0)
-    weights = summed["weight"].to_numpy() / summed["examples"][0].as_py()
-    return ToxicityModel(features, summed["coordinate"].to_numpy()[1:], weights[1:], float(weights[0]))
+    weights = averaged["weight"].to_numpy()
+    return ToxicityModel(features, averaged["coordinate"].to_numpy()[1:], weights[1:], float(weights[0]))
+
+
+def _count_features(dealt: DataFrame, features: Features, buckets: int, tasks: int) -> DataFrame:
+    """For each learner, the counts over all examples of those of its features that more than one example has.
+
+    Counts are summed in ``buckets`` ranges of coordinates. Each range also gives its totals, in a row without learner.
+    """
+    width = (1 << features.hash_bits) // buckets + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, marked = pa.Table.from_batches(batches), []
+        texts, labels = table["text"].combine_chunks(), table["label"].to_numpy()
+        for part in slices(texts, _SLICE_BYTES):
+            rows, coordinates, _ = features.of(texts[part])
+            marked.append(coordinates << 1 | labels[part][rows])
+        marked = np.sort(np.concatenate(marked))
+        firsts = run_starts(marked >> 1)
+        toxic = np.add.reduceat(marked & 1, firsts)
+        counts = np.stack([marked[firsts] >> 1, toxic, np.diff(firsts, append=len(marked)) - toxic])
+        homes, learner = counts[0] // width, table["learner"][0].as_py()
+        for start, end in pairwise([*run_starts(homes), len(homes)]):
+            row = {"bucket": homes[start], "learner": learner, "counts": _pack(counts[:, start:end])}
+            yield pa.RecordBatch.from_pylist([row])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        local = {row["learner"]: _unpack(row["counts"]) for batch in batches for row in batch.to_pylist()}
+        coordinates, *sides = np.concatenate(list(local.values()), axis=1)
+        distinct, which = np.unique(coordinates, return_inverse=True)
+        summed = np.stack([distinct, *(np.bincount(which, side).astype(np.int64) for side in sides)])
+        is_shared = summed[1] + summed[2] > 1
+        places = np.split(which, np.cumsum([part.shape[1] for part in local.values()])[:-1])
+        toxic, clean = ([total] + [0] * len(local) for total in summed[1:, is_shared].sum(axis=1).tolist())
+        answers = [None, *(_pack(summed[:, own[is_shared[own]]]) for own in places)]
+        yield pa.record_batch({"learner": [None, *local], "counts": answers, "toxic": toxic, "clean": clean})
+
+    partial = map_groups(dealt, "learner", count, _LOCAL_COUNTS, tasks=tasks)
+    return map_groups(partial, "bucket", add_up, _GLOBAL_COUNTS, tasks=tasks)
+
+
+def _pack(counts: np.ndarray) -> bytes:
+    """Coordinates become their gaps, and bytes of equal significance are put together, so that most are runs of 0."""
+    numbers = np.concatenate([np.diff(counts[0], prepend=0), *counts[1:]])
+    content = numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(content).to_bytes(8) + pa.compress(content, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    content = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd", asbytes=True), np.uint8)
+    gaps, toxic, clean = content.reshape(8, -1).T.ravel().view(np.int64).reshape(3, -1)
+    return np.stack([np.cumsum(gaps), toxic, clean])
 
 
 def _learn(
-    batches: Iterator[pa.RecordBatch], features: Features, optimizer: Ftrl
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """One learner's coordinates and weights, the bias among them, and the number of its examples."""
-    table = pa.Table.from_batches(batches)
+    batches: Iterator[pa.RecordBatch], features: Features, optimizer: Ftrl, toxic_share: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One learner's coordinates and weights, the bias among them, and the number of its texts that have each."""
+    rows = pa.Table.from_batches(batches)
+    table, packed = rows.filter(rows["label"].is_valid()), rows["counts"].drop_null().to_pylist()
     labels = table["label"].to_numpy()
-    known, examples = _examples(table["text"].combine_chunks(), features)
-    scale = _evidence(examples, labels, len(known))
-    scaled = ((active, strengths * scale[active]) for active, strengths in examples)
-    weights, bias = optimizer.fit([(active[x > 0], x[x > 0]) for active, x in scaled], labels, len(known))
-    used = np.flatnonzero(weights)
-    return np.append(known[used], _BIAS), np.append((weights * scale)[used], bias), len(labels)
+    known, toxic, clean = np.concatenate([np.empty((3, 0), np.int64), *map(_unpack, packed)], axis=1)
+    scale = _evidence(toxic, clean, toxic_share)
+    known, scale = known[scale > 0], scale[scale > 0]
+    examples = _examples(table["text"].combine_chunks(), features, pa.array(known))
+    weights, bias = optimizer.fit([(active, x * scale[active]) for active, x in examples], labels, len(known))
+    texts = np.bincount(np.concatenate([active for active, _ in examples]), minlength=len(known))
+    return np.append(known, _BIAS), np.append(weights * scale, bias), np.append(texts, len(labels))
 
 
-def _examples(texts: pa.Array, features: Features) -> tuple[np.ndarray, list[Example]]:
-    """The coordinates that several texts share, and each text in terms of those. Most features belong to one text."""
-    found = []
-    for part in slices(texts, _SLICE_BYTES):
-        rows, coordinates, strengths = features.of(texts[part])
-        found.append((np.searchsorted(rows, np.arange(1, part.stop - part.start)), coordinates, strengths))
-    everything = np.concatenate([coordinates for _, coordinates, _ in found])
-    everything.sort()
-    known = pa.array(everything[1:][everything[1:] == everything[:-1]]).unique()
+def _examples(texts: pa.Array, features: Features, known: pa.Array) -> list[Example]:
+    """Each text in terms of the ``known`` coordinates."""
     examples = []
-    for cuts, coordinates, strengths in found:
-        places = pc.index_in(coordinates, known).fill_null(-1).to_numpy()
-        for active, values in zip(np.split(places, cuts), np.split(strengths, cuts)):
-            examples.append((active[active >= 0], values[active >= 0]))
-    return known.to_numpy(), examples
+    for part in slices(texts, _SLICE_BYTES):
+        rows, coordinates, strengths = features.of(texts[part], among=known)
+        cuts = np.searchsorted(rows, np.arange(1, part.stop - part.start))
+        examples += zip(np.split(pc.index_in(coordinates, known).to_numpy(), cuts), np.split(strengths, cuts))
+    return examples
 
 
-def _evidence(examples: list[Example], labels: np.ndarray, size: int) -> np.ndarray:
+def _evidence(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
     """A scale for each feature: its log-count ratio between the classes (Wang and Manning, 2012), less its noise.
 
     A toxic text differs from a clean one in a few of its thousands of features. Unscaled, the noise in the others'
     weights would add up with the length of the text and drown those few.
     """
-    is_toxic = np.repeat(labels, [len(active) for active, _ in examples])
-    everything = np.concatenate([active for active, _ in examples])
-    toxic, clean = (np.bincount(everything[side], minlength=size) for side in (is_toxic, ~is_toxic))
-    share = (toxic.sum() + 1) / (len(everything) + 2)
     toxic, clean = toxic + _PRIOR_TEXTS * share, clean + _PRIOR_TEXTS * (1 - share)
     ratio = np.log(toxic / share) - np.log(clean / (1 - share))
     return np.maximum(np.abs(ratio) - _STANDARD_ERRORS * np.sqrt(1 / toxic + 1 / clean), 0).astype(np.float32)
