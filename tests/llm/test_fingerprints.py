@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import tuples_of
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table
-from threadtone.llm.fingerprints import CHARACTERS, fingerprint, likeness, order_minhash
+from threadtone.llm.fingerprints import CHARACTERS, WORDS, fingerprint, likeness, order_minhash
 
 
 def likenesses(spark, pairs, **settings):
@@ -58,7 +58,18 @@ def test_repeats_and_the_end_of_a_long_text_matter(spark):
 def test_characters_compare_texts_without_spaces(spark):
     text = "".join(chr(0x4E00 + code) for code in range(300))
     pair = (text, text[:150] + "🙂" + text[151:])
-    assert likenesses(spark, [pair]) == [0] and likenesses(spark, [pair], k=3, unit=CHARACTERS)[0] > 0.85
+    assert likenesses(spark, [pair], unit=WORDS) == [0]
+    assert likenesses(spark, [pair], k=3, unit=CHARACTERS)[0] > 0.85
+
+
+def test_one_changed_character_leaves_unspaced_and_short_texts_alike(spark):
+    # Made-up texts: Han characters, alone and in short runs, random hexadecimal digits, and one to three words.
+    han = "".join(chr(0x4E00 + code) for code in range(300))
+    texts = [han, " ".join(han[at : at + 20] for at in range(0, 80, 20)), random.Random(3).randbytes(300).hex()]
+    texts += ["incomprehensibilities", "wonderful neighbourhoods", "three remarkable paragraphs"]
+    pairs = [(text, text[:12] + "#" + text[13:]) for text in texts]
+    found = likenesses(spark, [*pairs, *zip(texts, texts[3:] + texts[:3])], size=256)
+    assert min(found[:3]) > 0.8 and min(found[3:6]) > 0.3 and max(found[6:]) < 0.1
 
 
 def test_every_text_has_a_fingerprint_of_its_own_content(spark):

@@ -15,18 +15,28 @@ from threadtone.llm.frames import count_below, long_array
 WORDS = r"\S+"
 CHARACTERS = r"(?s)."
 
+# Thai, Lao, Tibetan, Myanmar, Khmer, Kana and Han, as ranges, which match faster than the names of scripts.
+_UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
+_LONGEST_WORD = 32
+_WORDS_OR_CHARACTERS = rf"(?<!\S)[^\s{_UNSPACED}]{{1,{_LONGEST_WORD}}}+(?!\S)|\S"
+
 # A hash and a position share one long, so that plain numbers are sorted instead of structs.
 _POSITION_BITS = 31
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
 
 
-def order_minhash(text: Column | str, k: int = 2, tuple_size: int = 2, size: int = 64, unit: str = WORDS) -> Column:
+def order_minhash(
+    text: Column | str, k: int = 2, tuple_size: int = 2, size: int = 64, unit: str | None = None
+) -> Column:
     """The signature of a whole text: an array of ``size`` integers.
 
     Each coordinate has its own random order of all (k-mer, occurrence number) pairs and takes the first ``tuple_size``.
     The orders are ``size`` rotations of one ring of hashes, so a single sort serves them all. Each is uniformly random;
     they are nearly independent once a text has more k-mers than ``size`` times ``tuple_size``.
 
+    Without a ``unit`` pattern, units are words. But they are characters within a long run without white space, within
+    a script without spaces, and in a text of so few words that every coordinate would hash all of them.
+
     A text of fewer than ``k`` units is one k-mer. Null, empty and blank texts share one signature.
     """
     if min(k, tuple_size, size) < 1:
@@ -41,7 +51,13 @@ def order_minhash(text: Column | str, k: int = 2, tuple_size: int = 2, size: int
 
         return let(_ring(kmers), coordinates)
 
-    units = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(unit), 0)
+    def spelled_out_if_few(found: Column) -> Column:
+        characters = F.regexp_extract_all(F.array_join(found, " "), F.lit(CHARACTERS), 0)
+        return F.when(F.size(found) < k + tuple_size, characters).otherwise(found)
+
+    units = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(unit or _WORDS_OR_CHARACTERS), 0)
+    if unit is None:
+        units = let(units, spelled_out_if_few)
     return let(let(units, lambda found: _kmer_hashes(found, k)), signature)
 
 
