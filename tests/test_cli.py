@@ -134,3 +134,10 @@ def test_a_scorer_must_be_chosen(capsys):
     with pytest.raises(SystemExit):
         main(["consume", "--topic", "a", "--output", "b"])
     assert "--lexicon" in capsys.readouterr().err
+
+
+def test_only_the_built_in_scorers_are_offered(capsys):
+    with pytest.raises(SystemExit):
+        main(["consume", "--help"])
+    offered = capsys.readouterr().out
+    assert all(f"--{kind}" in offered for kind in ("lexicon", "pieces", "trained")) and "--transformer" not in offered

@@ -19,6 +19,9 @@ from threadtone.schemas import NEGATIVE, NEUTRAL, POSITIVE, SENTIMENT_FIELDS
 
 SCORE_DECIMALS = 4
 
+# The model name that archived batches are tracked under.
+PRETRAINED_MODEL = "distilbert-base-uncased-finetuned-sst-2-english"
+
 # Takes a batch of inputs and returns the log-odds of POSITIVE for each.
 Model = Callable[[pa.Array], np.ndarray]
 

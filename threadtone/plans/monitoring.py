@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.jobs.monitoring import log_batches, refresh_dashboard
-from threadtone.models.transformer import PRETRAINED_MODEL
+from threadtone.models.scorer import PRETRAINED_MODEL
 from threadtone.operators import drift_monitor, exposition, request_metrics, scrapes, tracking
 from threadtone.plans.serving import prediction_counts
 from threadtone.sources.storage import scratch_folder

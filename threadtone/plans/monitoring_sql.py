@@ -1,6 +1,6 @@
 """DuckDB statements of the results of ``monitoring``."""
 
-from threadtone.models.transformer import PRETRAINED_MODEL
+from threadtone.models.scorer import PRETRAINED_MODEL
 from threadtone.plans.drift_sql import BATCH_VERDICTS
 from threadtone.plans.serving_sql import PREDICTION_COUNTS
 from threadtone.plans.shared_sql import LABEL_COUNTS, MEASURED_REQUESTS, day, slot, time_text

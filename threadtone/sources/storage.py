@@ -50,13 +50,6 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-def read_bytes(spark: SparkSession, location: str, max_bytes: int) -> bytes:
-    """The content of a file that is meant to be broadcast, and so may not exceed ``max_bytes``."""
-    if size_in_bytes(spark, location) > max_bytes:
-        raise ValueError(f"{location} is larger than {max_bytes:,} bytes")
-    return bytes(spark.read.format("binaryFile").load(location).select("content").first()[0])
-
-
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small text file."""
     file_system, path = _resolve(spark, location)
