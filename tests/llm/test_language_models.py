@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import tuples_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 from threadtone.llm import context_mixing
-from threadtone.llm.bit_mixer import GRAM, Mixer, Predictors, evidence_of, grams_of
+from threadtone.llm.bit_mixer import GRAM, Mixer, Predictors, evidence_by_fold, evidence_of, grams_of
 from threadtone.llm.context_mixing import train_context_mixing
 from threadtone.llm.unigrams import UnigramModel
 
@@ -53,6 +53,37 @@ def test_counts_handed_on_early_add_up_to_the_same(spark, model, monkeypatch):
     assert counts_by_gram(train_context_mixing(documents(spark, TRAINING))) == counts_by_gram(model)
 
 
+def test_a_task_hands_on_its_counts_in_few_and_narrow_records(spark):
+    # Made-up words of four letters, which give over half a million distinct grams.
+    texts = [random.Random(seed).randbytes(4000).hex(" ", 2) for seed in range(100)]
+    docs = documents(spark, texts * 3).select("text", F.lit(0).alias("fold")).coalesce(1)
+    rows = context_mixing._count(docs, buckets=4).toArrow()
+    counted = np.concatenate([records for _, records in context_mixing._unpack(rows.to_batches())])
+    assert counted["counts"].sum() == 3 * len(grams_in(texts))
+    assert len(counted) == len(set(grams_in(texts).tolist()))
+    assert sum(rows["size"].to_pylist()) <= 28 * len(counted)
+
+
+def test_grams_hold_the_last_bytes_and_tell_long_words_apart():
+    # Made-up texts with control bytes, runs of white space and a very long word.
+    texts = [*ODD_TEXTS, "Middle\x00middle \t\r\n\x0b\x0cmiddle\x1f fiddle ", " ", "ab" * 200]
+    spelled = [b"\n" * 5 + " ".join(words_of(text)).encode() + b"\n" for text in texts]
+    grams = grams_in(texts)
+    windows = [int.from_bytes(text[at : at + 6]) for text in spelled for at in range(len(text) - 5)]
+    assert (grams["window"] & 2**48 - 1).tolist() == windows
+    assert (grams["word"] != 0).tolist() == [min(window.to_bytes(6)[:5]) > ord(" ") for window in windows]
+    first, again, other = (grams_in([text])[-1].item() for text in ("middle", "a\x00Middle", "fiddle"))
+    assert first == again != other
+
+
+def test_each_fold_gets_the_evidence_of_a_model_trained_without_it(model):
+    counted, totals = stored_counts(model)
+    by_fold = counted["counts"].T
+    shorts = [Predictors.of_short(counted, totals - own) for own in by_fold]
+    for own, short, found in zip(by_fold, shorts, evidence_by_fold(counted, counted["counts"], shorts), strict=True):
+        assert np.array_equal(found, evidence_of(counted[own > 0], short, Predictors.of_long(counted, totals - own)))
+
+
 @pytest.mark.parametrize("max_frequent", [0, 500, 10**6])
 def test_costs_equal_those_of_one_table_however_few_are_broadcast(spark, model, max_frequent):
     grams, texts = grams_in(TRAINING), [*ODD_TEXTS, prose(random.Random(1000), 500), "never seen"]

@@ -7,7 +7,10 @@ Each context has a *slot* of its own for either half of the byte. A slot counts
 and from these counts it predicts each of the 15 binary decisions that tell the values apart.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import cycle
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +18,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from threadtone.llm.batches import utf8
+from threadtone.llm.batches import positions, run_starts, utf8
+from threadtone.llm.hashes import group_hashes
 from threadtone.llm.words import scramble
 
 # The six bytes lie at the low end of ``window``. The word's hash has 48 bits: the rest of ``window``, and ``word``.
@@ -39,14 +43,14 @@ _GRAMS_AT_ONCE = 4096
 _LEARNING_STEP_GRAMS = 256
 _LEARNING_RATE = 0.05
 
-# For each byte and bit: the bit, the bits before it behind a leading 1, and the same within its half of the byte.
-_BYTES = np.arange(256)[:, None]
-_BITS = (_BYTES >> np.arange(7, -1, -1) & 1).astype(np.float32)
-_PREFIXES = (256 | _BYTES) >> np.arange(8, 0, -1)
-_DECISIONS = np.stack([(16 | half) >> np.arange(4, 0, -1) for half in (_BYTES >> 4, _BYTES & 15)], axis=1)
+# For each bit and byte: the bit, the bits before it behind a leading 1, and the same within either half of the byte.
+_BYTES, _SHIFTS = np.arange(256), np.arange(8, 0, -1)[:, None]
+_BITS = (_BYTES >> _SHIFTS - 1 & 1).astype(np.float32)
+_PREFIXES = (256 | _BYTES) >> _SHIFTS
+_DECISIONS = np.stack([(16 | half) >> _SHIFTS[4:] for half in (_BYTES >> 4, _BYTES & 15)])
 # For a bit of 0 and of 1: whether each value of half a byte takes that side in each of the 15 decisions.
 _SIDES = np.zeros((2, 16, 15))
-_SIDES[_BITS[:16, 4:].astype(int), _BYTES[:16], _DECISIONS[:16, 1] - 1] = 1
+_SIDES[_BITS[4:, :16].astype(int), _BYTES[:16], _DECISIONS[1, :, :16] - 1] = 1
 
 
 def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,16 +58,27 @@ def grams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     A text is read as its words, with A to Z in lower case, one space between them and an end mark after them.
     """
-    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string()))))
-    data, bounds = utf8(pc.binary_join_element_wise(_END * 7, pc.binary_join(words, " "), _END, ""))
-    windows = np.ndarray(len(data) - 7, ">u8", data, strides=(1,))
+    windows, deep, hashed, sizes = gram_parts(texts)
+    windows[deep] = hashed["window"]
+    grams = np.zeros(len(windows), GRAM)
+    grams["window"], grams["word"][deep] = windows, hashed["word"]
+    return grams, sizes
+
+
+def gram_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The six bytes of all grams, the places of those with a word's hash, those grams, and the number in each text."""
+    data, bounds = utf8(pc.binary_join_element_wise(_END * 7, _single_spaced(texts), _END, ""))
     is_text = np.ones(len(data), bool)
     is_text[bounds[:-1, None] + np.arange(7)] = False
-    hashes = _word_hashes(data)[6:-1][is_text[7:]]
-    grams = np.empty(len(hashes), GRAM)
-    grams["window"] = hashes >> 48 << 48 | windows[is_text[7:]] & _last_bytes(_HISTORY + 1)
-    grams["word"] = hashes >> 16
-    return grams, np.diff(bounds) - 7
+    windows = np.ndarray(len(data) - 7, ">u8", data, strides=(1,)).astype(np.uint64)[is_text[7:]]
+    windows &= _last_bytes(_HISTORY + 1)
+    # While the history shows the space before the word, it holds the whole word, and the hash is left at 0.
+    no_space = reduce(np.minimum, (data[7 - back : -back] for back in range(1, _HISTORY + 1))) > ord(" ")
+    deep = np.flatnonzero(no_space[is_text[7:]])
+    inner, hashed = windows.take(deep), np.empty(len(deep), GRAM)
+    hashes = _word_hashes(inner >> 8, run_starts(deep - np.arange(len(deep))))
+    hashed["window"], hashed["word"] = hashes >> 48 << 48 | inner, hashes >> 16
+    return windows, deep, hashed, np.diff(bounds) - 7
 
 
 def gram_keys(grams: np.ndarray) -> np.ndarray:
@@ -73,10 +88,10 @@ def gram_keys(grams: np.ndarray) -> np.ndarray:
 
 def distinct_grams(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One record for each distinct gram, and the place of each of ``grams`` among those."""
-    which, keys = pd.factorize(gram_keys(grams))
-    places = np.empty(len(keys), np.int64)
-    places[which] = np.arange(len(grams))
-    return grams.take(places), which
+    order, groups, firsts = group_hashes(gram_keys(grams))
+    which = np.empty_like(groups)
+    which[order] = groups
+    return grams.take(firsts), which
 
 
 def predictors_of(counts: np.ndarray) -> np.ndarray:
@@ -121,22 +136,35 @@ class Predictors:
 
 def evidence_of(grams: np.ndarray, short: Predictors, long: Predictors) -> np.ndarray:
     """By gram and context: the log odds of each of the eight bits, and then the confidence in either half."""
-    byte, evidence = grams["window"].astype(np.uint8), np.empty((len(grams), CONTEXTS, 10), np.int8)
-    slots = _slots(_last_contexts(grams, _SHORT_ORDERS) + _long_contexts(grams), byte)
-    decisions = [_DECISIONS[:, half].take(byte, axis=0) for half in range(2)]
-    for number, (keys, (index, table)) in enumerate(zip(slots, short.tables + long.tables)):
-        (context, half), rows = divmod(number, 2), index.get_indexer(keys) * 16
-        evidence[:, context, 4 * half : 4 * half + 4] = table.ravel().take(rows[:, None] + decisions[half])
-        evidence[:, context, 8 + half] = table.ravel().take(rows)
-    # A word of no or one letter is, with the space before it, one of the short contexts.
-    for context, order in reversed(list(enumerate(_SHORT_ORDERS))):
-        begins = np.flatnonzero(grams["window"] >> 8 * order & 255 <= ord(" "))
-        evidence[begins, -1] = evidence[begins, context]
-    return evidence
+    contexts = _last_contexts(grams, _SHORT_ORDERS) + _long_contexts(grams)
+    return _read_evidence(grams, _find_slots(grams, contexts, short.tables + long.tables))
+
+
+def evidence_by_fold(grams: np.ndarray, counts: np.ndarray, shorts: list[Predictors]) -> Iterator[np.ndarray]:
+    """For each column of ``counts``, the evidence for its grams from the other columns and from its one of ``shorts``.
+
+    Long slots are numbered once for all folds, and only those seen both inside and outside a fold get predictors.
+    """
+    byte, totals = grams["window"].astype(np.uint8), counts.sum(axis=1)
+    numbered = [pd.factorize(keys) for keys in _slots(_long_contexts(grams), byte)]
+    for own, short in zip(counts.T, shorts):
+        inside, outside = np.flatnonzero(own > 0), np.flatnonzero(totals > own)
+        some, weights = grams.take(inside), (totals - own)[outside].astype(float)
+        found = _find_slots(some, _last_contexts(some, _SHORT_ORDERS), short.tables)
+        for (which, keys), values in zip(numbered, cycle((byte[outside] >> 4, byte[outside] & 15))):
+            asked, seen = which[inside], which[outside]
+            is_asked, is_seen = np.zeros((2, len(keys)), bool)
+            is_asked[asked] = is_seen[seen] = True
+            needed, rows = np.flatnonzero(is_asked & is_seen), np.zeros(len(keys), np.int64)
+            rows[needed] = np.arange(1, len(needed) + 1)
+            cells = np.bincount(rows[seen] * 16 + values, weights, 16 * len(needed) + 16).reshape(-1, 16)
+            cells[0] = 0
+            found.append((rows[asked], predictors_of(cells)))
+        yield _read_evidence(some, found)
 
 
 class _Prediction(NamedTuple):
-    """Every step of predicting the eight bits of some grams."""
+    """Every step of predicting the eight bits of some grams. Grams run along the last axis, where NumPy is fast."""
 
     bits: np.ndarray
     inputs: np.ndarray
@@ -176,7 +204,7 @@ class Mixer:
             some = grams[start:][:_GRAMS_AT_ONCE]
             step = self._predict(some["window"].astype(np.uint8), evidence_of(some, short, long))
             against = ((1 - 2 * step.bits) * step.refined).clip(-30, 30)
-            costs[start:][:_GRAMS_AT_ONCE] = np.log1p(np.exp(against)).sum(axis=1, dtype=float)
+            costs[start:][:_GRAMS_AT_ONCE] = np.log1p(np.exp(against)).sum(axis=0, dtype=float)
         return costs / np.log(2)
 
     def learn(self, symbols: np.ndarray, evidence: np.ndarray, weights: np.ndarray) -> None:
@@ -186,7 +214,7 @@ class Mixer:
             part = slice(start, start + _LEARNING_STEP_GRAMS)
             step = self._predict(symbols[part], evidence[part])
             errors = (0.5 + 0.5 * np.tanh(odds / 2) - step.bits for odds in (step.mixed, step.refined))
-            mixed, refined = (error * weights[part, None] for error in errors)
+            mixed, refined = (error * weights[part] for error in errors)
             by_gate = np.stack([np.bincount(step.gates.ravel(), (mixed * one).ravel(), _GATES) for one in step.inputs])
             knots, shares = np.append(step.knots, step.knots + 1), np.stack([1 - step.blend, step.blend])
             by_knot = np.bincount(knots, (refined * shares).ravel(), len(self.refinements))
@@ -198,25 +226,57 @@ class Mixer:
                 values -= _LEARNING_RATE * gradient / np.sqrt(history)
 
     def _predict(self, byte: np.ndarray, evidence: np.ndarray) -> _Prediction:
-        by_context = evidence.transpose(1, 0, 2)
-        inputs = np.ascontiguousarray(by_context[..., :8]) * np.float32(1 / _STRETCH_SCALE)
-        low, high, word = by_context[-3:, :, 8:].astype(np.int64)
-        gates = np.repeat((low * 16 + high * 4 + word) * 8, 4, axis=1) + np.arange(8)
+        by_context = np.ascontiguousarray(evidence.transpose(1, 2, 0))
+        inputs = by_context[:, :8].astype(np.float32) * np.float32(1 / _STRETCH_SCALE)
+        low, high, word = by_context[-3:, 8:].astype(np.int64)
+        gates = np.repeat((low * 16 + high * 4 + word) * 8, 4, axis=0) + np.arange(8)[:, None]
         mixed = (self.weights.take(gates, axis=1) * inputs).sum(axis=0)
         place = (mixed + _KNOTS // 2).clip(0, _KNOTS - 1.001)
         below = np.floor(place)
-        knots, blend = _PREFIXES.take(byte, axis=0) * _KNOTS + below.astype(np.int64), place - below
+        knots, blend = _PREFIXES.take(byte, axis=1) * _KNOTS + below.astype(np.int64), place - below
         refined = mixed + self.refinements.take(knots) * (1 - blend) + self.refinements[1:].take(knots) * blend
-        return _Prediction(_BITS.take(byte, axis=0), inputs, gates, mixed, knots, blend, refined)
+        return _Prediction(_BITS.take(byte, axis=1), inputs, gates, mixed, knots, blend, refined)
+
+
+def _find_slots(
+    grams: np.ndarray, contexts: list[np.ndarray], tables: list[tuple[pd.Index, np.ndarray]]
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """By context and half of the byte: the row of each gram's slot, and the table of those rows."""
+    slots = _slots(contexts, grams["window"].astype(np.uint8))
+    return [(index.get_indexer(keys), table) for keys, (index, table) in zip(slots, tables)]
 
 
-def _word_hashes(data: np.ndarray) -> np.ndarray:
-    """For each byte, a hash of all bytes since the last space, itself included; 0 while a history shows that space."""
-    index = np.arange(len(data), dtype=np.uint32)
-    last_space = np.maximum.accumulate(index * (data <= ord(" ")))
-    places = index - last_space
-    sums = np.cumsum(_PLACE_FACTORS.take(places.astype(np.uint8)) * data)
-    return (sums - sums.take(last_space)) * (places >= _HISTORY)
+def _read_evidence(grams: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    decisions = _DECISIONS.take(grams["window"].astype(np.uint8), axis=2)
+    evidence = np.empty((CONTEXTS, 10, len(grams)), np.int8)
+    for number, (rows, table) in enumerate(found):
+        (context, half), starts = divmod(number, 2), rows * 16
+        evidence[context, 4 * half : 4 * half + 4] = table.ravel().take(starts + decisions[half])
+        evidence[context, 8 + half] = table.ravel().take(starts)
+    # A word of no or one letter is, with the space before it, one of the short contexts.
+    for context, order in reversed(list(enumerate(_SHORT_ORDERS))):
+        begins = np.flatnonzero(grams["window"] >> 8 * order & 255 <= ord(" "))
+        evidence[-1, :, begins] = evidence[context, :, begins]
+    return evidence.transpose(2, 0, 1)
+
+
+def _single_spaced(texts: pa.Array) -> pa.Array:
+    """The words of each text with A to Z in lower case and one space between them."""
+    data, bounds = utf8(pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string()))))
+    blank = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+    surplus = np.flatnonzero(blank[:-1] & blank[1:])
+    data = np.delete(np.maximum(data, blank * np.uint8(ord(" "))), surplus)
+    bounds = (bounds - np.searchsorted(surplus, bounds)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(data))
+
+
+def _word_hashes(histories: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each of the successive ``histories`` inside words, a hash of its word so far. Words begin at ``starts``."""
+    sizes, heads = np.diff(starts, append=len(histories)), histories[starts]
+    terms = _PLACE_FACTORS.take(positions(sizes) + _HISTORY & 255) * (histories & 255)
+    terms[starts] += sum(_PLACE_FACTORS[_HISTORY - back] * (heads >> 8 * back & 255) for back in range(1, _HISTORY))
+    sums = np.cumsum(terms)
+    return sums - np.repeat(sums[starts] - terms[starts], sizes)
 
 
 def _last_contexts(grams: np.ndarray, orders: tuple[int, ...]) -> list[np.ndarray]:

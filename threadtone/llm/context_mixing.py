@@ -17,18 +17,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.llm.batches import map_groups, map_slices, per_worker, positions, run_starts, text_or_empty
-from threadtone.llm.bit_mixer import GRAM, Mixer, Predictors, distinct_grams, evidence_of, gram_keys, grams_of
+from threadtone.llm.bit_mixer import (
+    GRAM,
+    Mixer,
+    Predictors,
+    distinct_grams,
+    evidence_by_fold,
+    gram_keys,
+    gram_parts,
+    grams_of,
+)
 from threadtone.llm.frames import shuffle_tasks
+from threadtone.llm.hashes import HashLookup, group_hashes, rough_order
 from threadtone.llm.words import scramble
 from threadtone.sources.storage import materialize
 
 _FOLDS = 4
 # There is a bucket for each so many bytes of training text.
 _BUCKET_BYTES = 2 << 20
-# A task hands its counts on once it holds this many distinct grams.
-_FLUSH_GRAMS = 1 << 19
-# Every byte of text becomes several 64-bit numbers.
-_SLICE_BYTES = 1 << 19
+# A task counts its grams and hands them on once it holds this many with a word's hash, or four times as many without.
+_FLUSH_GRAMS = 1 << 20
+# Every byte of text becomes several 64-bit numbers, which should stay in the processor's cache.
+_SLICE_BYTES = 1 << 17
 _ROW_RECORDS = 2048
 _RECORDS_AT_ONCE = 1 << 18
 # Costs and parameters are summed as whole multiples of one over these, so the order of the terms does not matter.
@@ -38,11 +48,13 @@ _PARAMETER_SCALE = 1 << 10
 _MAX_STEP_WEIGHT = 4
 
 _PACKED = "bucket long, kind long, size long, records binary"
-_COUNTED, _ASKED, _PRICED = range(3)
+_COUNTED, _ASKED, _PRICED, _PARTIAL = range(4)
 _RECORDS = (
     np.dtype([*GRAM.descr, ("counts", "<i8", _FOLDS)]),
     np.dtype([*GRAM.descr, ("key", "<i8")]),
     np.dtype([("key", "<i8"), ("cost", "<i8"), ("size", "<i8")]),
+    # What a task hands on covers a few million bytes and one more text, so its counts need fewer bits.
+    np.dtype([*GRAM.descr, ("counts", "<u4", _FOLDS)]),
 )
 
 
@@ -63,21 +75,22 @@ class ContextMixingModel:
         bound never changes a result. Scoring teaches the model nothing. Null is the empty text.
         """
         frequent = self._price(self._frequent_grams(max_frequent)).select("key", "cost").toArrow()
-        columns = (column.to_numpy() for column in frequent.columns)
-        known = per_worker(docs.sparkSession, lambda keys, costs: (pd.Index(keys), np.append(costs, 0)), *columns)
+        known = per_worker(docs.sparkSession, HashLookup, *(column.to_numpy() for column in frequent.columns))
         buckets = self.buckets
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            (index, costs), priced = known(), []
+            lookup, priced = known(), []
 
             def rare_grams(batch: pa.RecordBatch) -> np.ndarray:
                 if batch["key"].null_count:
                     raise ValueError(f"{key} must not be null")
                 (grams, sizes), keys = grams_of(batch["text"]), batch["key"].to_numpy()
-                places = index.get_indexer(gram_keys(grams))
-                sums, rare = np.add.reduceat(costs[places], np.cumsum(sizes) - sizes), np.flatnonzero(places < 0)
-                priced.append(_records(_PRICED, keys, sums, sizes))
-                return _questions(grams.take(rare), np.repeat(keys, sizes)[rare])
+                costs, starts = lookup.get(gram_keys(grams)), np.cumsum(sizes) - sizes
+                rare = np.flatnonzero(costs < 0)
+                costs[rare] = 0
+                priced.append(_records(_PRICED, keys, np.add.reduceat(costs, starts), sizes))
+                rare_sizes = np.diff(np.searchsorted(rare, starts), append=len(rare))
+                return _questions(grams.take(rare), np.repeat(keys, rare_sizes))
 
             for records in _gather(map(rare_grams, batches)):
                 yield _pack(_ASKED, records, buckets)
@@ -139,7 +152,7 @@ def train_context_mixing(docs: DataFrame) -> ContextMixingModel:
     buckets = max(size // _BUCKET_BYTES + 1, _FOLDS)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for counted in _accumulate(map(itemgetter(1), _unpack(batches))):
+        for counted in _accumulate(_merge([records]) for _, records in _unpack(batches)):
             yield _pack(_COUNTED, counted, buckets)
 
     partial = _count(texts.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))), buckets)
@@ -152,39 +165,61 @@ def train_context_mixing(docs: DataFrame) -> ContextMixingModel:
 def _count(texts: DataFrame, buckets: int) -> DataFrame:
     flush_grams = _FLUSH_GRAMS
 
-    def counted(batch: pa.RecordBatch) -> np.ndarray:
-        grams, sizes = grams_of(batch["text"])
-        distinct, which = distinct_grams(grams)
-        cells = which * _FOLDS + np.repeat(batch["fold"].to_numpy(), sizes)
-        counts = np.bincount(cells, minlength=len(distinct) * _FOLDS).reshape(-1, _FOLDS)
-        return _records(_COUNTED, distinct["window"], distinct["word"], counts)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in _accumulate(map(counted, batches), flush_grams):
-            yield _pack(_COUNTED, records, buckets)
+        plain, hashed, hashed_folds = [], [], []
+        for batch in batches:
+            windows, deep, grams, sizes = gram_parts(batch["text"])
+            folds = np.repeat(batch["fold"].to_numpy().astype(np.uint8), sizes)
+            plain.append(np.delete(windows * _FOLDS + folds, deep))
+            hashed.append(grams)
+            hashed_folds.append(folds.take(deep))
+            if sum(map(len, plain)) >= 4 * flush_grams:
+                yield _pack(_PARTIAL, _count_plain(_drain(plain)), buckets)
+            if sum(map(len, hashed)) >= flush_grams:
+                yield _pack(_PARTIAL, _count_hashed(_drain(hashed), _drain(hashed_folds)), buckets)
+        if plain:
+            yield _pack(_PARTIAL, _count_plain(_drain(plain)), buckets)
+        if hashed:
+            yield _pack(_PARTIAL, _count_hashed(_drain(hashed), _drain(hashed_folds)), buckets)
 
     return map_slices(texts, count, _PACKED, _SLICE_BYTES)
 
 
-def _accumulate(parts: Iterable[np.ndarray], flush_grams: float = np.inf) -> Iterator[np.ndarray]:
-    """The counts of ``parts`` summed by gram, starting anew whenever there are ``flush_grams``."""
+def _count_plain(cells: np.ndarray) -> np.ndarray:
+    """Count grams without a word's hash. Each fits one number with its fold, so a plain sort groups them."""
+    cells.sort()
+    starts = run_starts(cells)
+    windows = cells[starts] // _FOLDS
+    folds, firsts = (cells[starts] - windows * _FOLDS).view(np.int64), run_starts(windows)
+    which = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(windows)))
+    counts = np.zeros((len(firsts), _FOLDS), np.uint32)
+    counts[which, folds] = np.diff(starts, append=len(cells))
+    return _records(_PARTIAL, windows[firsts], 0, counts)
+
+
+def _count_hashed(grams: np.ndarray, folds: np.ndarray) -> np.ndarray:
+    order, groups, firsts = group_hashes(gram_keys(grams))
+    distinct, cells = grams.take(firsts), groups * _FOLDS + folds.take(order)
+    counts = np.bincount(cells, minlength=len(distinct) * _FOLDS).reshape(-1, _FOLDS)
+    return _records(_PARTIAL, distinct["window"], distinct["word"], counts)
+
+
+def _accumulate(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The counts of ``parts`` summed by gram, if there are any."""
     held = []
     for part in parts:
         held.append(part)
         if sum(map(len, held)) >= 2 * len(held[0]):
             held = [_merge(held)]
-            if len(held[0]) >= flush_grams:
-                yield held.pop()
     if held:
         yield _merge(held)
 
 
 def _merge(parts: list[np.ndarray]) -> np.ndarray:
     records = _drain(parts)
-    merged, which = distinct_grams(records)
-    for fold in range(_FOLDS):
-        merged["counts"][:, fold] = np.bincount(which, records["counts"][:, fold])
-    return merged
+    distinct, which = distinct_grams(records)
+    counts = np.column_stack([np.bincount(which, fold) for fold in records["counts"].T])
+    return _records(_COUNTED, distinct["window"], distinct["word"], counts)
 
 
 def _short_counts(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -224,12 +259,10 @@ def _train_mixer(counts: DataFrame, buckets: int, short_grams: np.ndarray, short
 
 def _learn(counted: np.ndarray, short_without_fold: list[Predictors]) -> Mixer:
     """A mixer that has read all grams of a bucket in random order, each against the counts of the other folds."""
-    totals, folds = counted["counts"].sum(axis=1), []
-    for own, short in zip(counted["counts"].T, short_without_fold):
-        inside, outside = np.flatnonzero(own), np.flatnonzero(totals - own)
-        grams, long = counted.take(inside), Predictors.of_long(counted.take(outside), (totals - own)[outside])
-        folds.append((grams["window"].astype(np.uint8), evidence_of(grams, short, long), own[inside]))
-    symbols, evidence, weights = map(np.concatenate, zip(*folds))
+    grams, counts = counted[list(GRAM.names)].astype(GRAM), np.asfortranarray(counted["counts"])
+    evidence = np.concatenate(list(evidence_by_fold(grams, counts, short_without_fold)))
+    folds, places = np.nonzero(counts.T)
+    symbols, weights = grams["window"].astype(np.uint8)[places], counts[places, folds]
     weights = weights / weights.mean()
     steps = np.ceil(weights / _MAX_STEP_WEIGHT).astype(np.int64)
     order = np.random.default_rng(0).permutation(np.repeat(np.arange(len(steps)), steps))
@@ -265,11 +298,12 @@ def _pack(kind: int, records: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Rows of ``records`` that share a bucket. Similar grams are put side by side, where they compress well."""
     values = records["key"].astype(np.uint64) << 8 if kind == _PRICED else records["window"]
     homes = scramble(values >> 8 & 0xFFFFFF) % np.uint64(buckets)
-    order = np.argsort(homes << 40 | (values >> 8 & 0xFFFFFF) << 16 | values >> 32 & 0xFFFF)
+    ranks = homes << 40 | (values >> 8 & 0xFFFFFF) << 16 | values >> 32 & 0xFFFF
+    order = rough_order(ranks << max(24 - buckets.bit_length(), 0))
     homes = homes[order].view(np.int64)
     starts = np.flatnonzero(positions(np.diff(run_starts(homes), append=len(homes))) % _ROW_RECORDS == 0)
     content, codec = records.take(order).view(np.uint8).reshape(-1, records.itemsize), pa.Codec("zstd", 1)
-    rows = [content[start:end].T.tobytes() for start, end in pairwise([*starts.tolist(), len(homes)])]
+    rows = [content[start:end].T.ravel() for start, end in pairwise([*starts.tolist(), len(homes)])]
     return pa.record_batch(
         {
             "bucket": homes[starts],
